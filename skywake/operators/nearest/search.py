@@ -161,6 +161,8 @@ def _visit(
     )
     residents = lookup_join(candidates.withColumnRenamed("tile", "node"), popular, target)
     residents = residents.select(*target, every_salt(copies).alias(SALT), *compared)
+    # Both sides stem from one table, and a cogroup needs to tell their columns apart.
+    visitors, residents = (side.toDF(*side.columns) for side in (visitors, residents))
 
     def search_tile(seeking: pa.Table, tile: pa.Table) -> pa.Table:
         return pa.table({"point": seeking["point"], "neighbours": in_tile(seeking, tile, search)})
