@@ -32,9 +32,10 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table |
     assert not different, f"{len(different)} of {len(left)} rows differ: {different[:2]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str | Path) -> None:
     """A result has the columns, types and rows that the SQL gives."""
-    expected, result = run_sql(sql, folder), actual.toArrow()
+    expected = run_sql(sql, folder)
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert result.column_names == expected.column_names
     for ours, theirs in zip(result.schema, expected.schema):
         nested = pa.types.is_nested(ours.type) or pa.types.is_timestamp(ours.type)
