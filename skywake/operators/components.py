@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skywake.operators.grouped import map_groups
-from skywake.operators.skew import largest_group, lookup_join, with_group_aggregates
+from skywake.operators.skew import Crowds, lookup_join, with_group_aggregates
 from skywake.session import Limits
 from skywake.sources.workspace import checkpointed, stored
 
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, group: Sequence[str] = ()) -> DataFra
     limit = Limits.of(links.sparkSession).task_rows
     links = checkpointed(links.select(*group, "a", "b"))
     steps = []
-    while largest_group(links, group) > limit:
+    while Crowds.find(links, group, limit):
         leaders = stored(_leaders(links, group, seed=len(steps)))
         links = stored(_contracted(links, leaders, group))
         steps.append(leaders)

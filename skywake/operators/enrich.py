@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from skywake.functions.address import rule_address
 from skywake.functions.clock import SECOND_MS, bucket
 from skywake.functions.velocity import velocity_aggregates
-from skywake.operators.nearest import Search, with_neighbours
-from skywake.operators.skew import with_group_aggregates
+from skywake.operators.nearest import Search, find_crowds, with_neighbours
+from skywake.operators.skew import Crowds, over_small_groups, with_group_aggregates
 
 NEIGHBOUR_COUNT = 5
 
@@ -22,14 +22,17 @@ def with_velocity_statistics(events: DataFrame, group: Sequence[str] = ("bucket"
 
 
 def with_nearest_planes(
-    events: DataFrame, group: Sequence[str] = ("bucket",), k: int = NEIGHBOUR_COUNT
+    events: DataFrame,
+    group: Sequence[str] = ("bucket",),
+    k: int = NEIGHBOUR_COUNT,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Add ``nearest_planes``: the ``k`` nearest events of other planes in the event's group.
 
     The list is a set of (distance, plane) pairs. Equal pairs merge after the cut to ``k``, so it
     may be shorter although there are more candidates, and one plane may fill several places.
     """
-    found = with_neighbours(events, Search(k, tuple(group)))
+    found = with_neighbours(events, Search(k, tuple(group)), crowds)
     return found.select(*events.columns, F.array_distinct("neighbours").alias("nearest_planes"))
 
 
@@ -42,5 +45,11 @@ def with_separation(events: DataFrame) -> DataFrame:
 def enriched(events: DataFrame, width_ms: int = SECOND_MS, k: int = NEIGHBOUR_COUNT) -> DataFrame:
     """Add velocity statistics, nearest planes and the rule's address to every event."""
     bucketed = events.withColumn("bucket", bucket(width_ms=width_ms))
-    complete = with_nearest_planes(with_velocity_statistics(bucketed), k=k)
-    return complete.withColumn("address", rule_address())
+    crowds = find_crowds(bucketed, ["bucket"])
+    if crowds:
+        measured = with_velocity_statistics(bucketed)
+    else:
+        # One shuffle serves both the statistics and the search.
+        together = bucketed.repartition("bucket")
+        measured = over_small_groups(together, ["bucket", "plane_id"], velocity_aggregates())
+    return with_nearest_planes(measured, k=k, crowds=crowds).withColumn("address", rule_address())

@@ -1,6 +1,6 @@
 """Exact search for the nearest events of other planes, at any density and over any distance."""
 
-from skywake.operators.nearest.search import with_neighbours
+from skywake.operators.nearest.search import find_crowds, with_neighbours
 from skywake.operators.nearest.spec import Search
 
-__all__ = ["Search", "with_neighbours"]
+__all__ = ["Search", "find_crowds", "with_neighbours"]

@@ -1,98 +1,162 @@
-"""The arithmetic inside a task: nearest neighbours within one tile of bounded size."""
+"""The arithmetic inside a task: nearest neighbours within tiles of bounded size.
+
+A tile is halved until it falls into leaves of a few dozen points. Each point visits the leaves from
+the nearest outward and stops at the first that cannot improve its list. All points take their next
+step together, as one array operation.
+
+A neighbour is held as ``distance + 1j * rank``, where the rank is its place in tie order. numpy
+orders complex numbers by the real and then the imaginary part, which is the order of the result.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
 from skywake.functions.geometry import AXES
 from skywake.operators.nearest.spec import Search
 
-# Distances held at a time, chosen to stay in the processor's cache.
-_BLOCK = 65_536
-# Stands for a distance that overflowed, since infinity marks a pair as ineligible.
+_LEAF_ROWS = 32
+_SEEKERS_AT_ONCE = 2048
+# Stands for a distance that overflowed, since infinity marks what is ruled out.
 _OVERFLOWED = np.finfo(np.float64).max
 
 Arrays = dict[str, np.ndarray]
+Points = pa.RecordBatch | pa.Table
 
 
 def within_tiles(points: pa.RecordBatch, bounds: np.ndarray, search: Search) -> pa.Array:
-    """Each point's neighbours in its own tile. Tiles of equal size are compared side by side."""
-    values, sizes = _arrays(points, search), np.diff(bounds)
-    tile = np.repeat(np.arange(len(sizes)), sizes)
-    tie_order = np.lexsort([*(values[name] for name in reversed(search.report)), tile])
-    found = _Found(points.num_rows, search)
-    for size in np.unique(sizes[sizes > 1]):
-        members = bounds[:-1][sizes == size, None] + np.arange(size)
-        step = max(1, _BLOCK // size**2)
-        for first in range(0, len(members), step):
-            rows = members[first : first + step]
-            found.compare(values, rows, values, tie_order[rows])
-    return found.as_lists(values)
+    """Each point's neighbours in its own tile; guests get none."""
+    tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    if search.is_timed:
+        tile[points["guest"].to_numpy(zero_copy_only=False)] = -1
+    return _neighbours(points, tile, np.full(len(tile), np.inf), points, bounds, search)
 
 
 def in_tile(seekers: pa.Table, tile: pa.Table, search: Search) -> pa.Array:
     """Each visiting point's neighbours in a tile, as far as they lie within its ``reach``."""
-    own, others = _arrays(seekers, search), _arrays(tile, search)
-    tie_order = np.lexsort([others[name] for name in reversed(search.report)])
-    found = _Found(seekers.num_rows, search)
-    if tile.num_rows:
-        found.compare(own, np.arange(seekers.num_rows)[None], others, tie_order[None])
-    found.distances[found.distances > seekers["reach"].to_numpy()[:, None]] = np.inf
-    return found.as_lists(others)
-
-
-def _arrays(points: pa.RecordBatch | pa.Table, search: Search) -> Arrays:
-    timed = () if search.max_lag_ms is None else ("event_ms",)
-    return {name: points[name].to_numpy() for name in (*AXES, *search.report, *timed)}
-
-
-class _Found:
-    """For each seeking row, the distances and row numbers of its ``k`` nearest candidates."""
-
-    def __init__(self, rows: int, search: Search) -> None:
+    reach, bounds = seekers["reach"].to_numpy(), np.array([0, tile.num_rows])
+    return _neighbours(seekers, np.zeros(len(reach), int), reach, tile, bounds, search)
+
+
+def _neighbours(
+    seekers: Points,
+    tile_of: np.ndarray,
+    reach: np.ndarray,
+    candidates: Points,
+    bounds: np.ndarray,
+    search: Search,
+) -> pa.Array:
+    sizes = np.diff(bounds)
+    own = {name: seekers[name].to_numpy() for name in search.measured}
+    others = {name: candidates[name].to_numpy() for name in search.measured}
+    ties = [others[name] for name in reversed(search.report)]
+    tie_order = np.lexsort([*ties, np.repeat(np.arange(len(sizes)), sizes)])
+    others = {name: values[tie_order] for name, values in others.items()}
+
+    best = np.full((seekers.num_rows, search.k), np.inf, complex)
+    widths = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
+    for width in np.unique(widths[sizes > 0]):
+        tiles = np.flatnonzero(widths == width)
+        leaves = _Leaves(others, bounds[tiles], sizes[tiles], width, search)
+        seeking = np.flatnonzero(np.isin(tile_of, tiles))
+        for rows in np.array_split(seeking, len(seeking) // _SEEKERS_AT_ONCE + 1):
+            party = {name: values[rows, None] for name, values in own.items()}
+            best[rows] = leaves.nearest(party, np.searchsorted(tiles, tile_of[rows]), reach[rows])
+
+    filled = best.real <= np.minimum(reach, _OVERFLOWED)[:, None]
+    distances, ranks = best.real[filled], best.imag[filled].astype(int)
+    columns = [np.where(distances == _OVERFLOWED, np.inf, distances)]
+    columns += [others[name][ranks] for name in search.report]
+    offsets = np.concatenate([[0], filled.sum(axis=1).cumsum()]).astype(np.int32)
+    neighbours = pa.StructArray.from_arrays(columns, ["distance", *search.report])
+    return pa.ListArray.from_arrays(offsets, neighbours)
+
+
+class _Leaves:
+    """Tiles padded to one width and split into leaves; arrays are indexed by tile, leaf and slot."""
+
+    def __init__(
+        self, points: Arrays, starts: np.ndarray, sizes: np.ndarray, width: int, search: Search
+    ) -> None:
+        padding = len(points["x"])
+        spots = np.stack([np.append(points[axis], np.nan) for axis in AXES])
+        slots = np.arange(width)
+        ranks = np.where(slots < sizes[:, None], starts[:, None] + slots, padding)
+        while width > 2 * _LEAF_ROWS and ranks.shape[1] > max(_LEAF_ROWS, width**0.5):
+            inside = spots[:, ranks]
+            extents = np.fmax.reduce(inside, axis=2) / 2 - np.fmin.reduce(inside, axis=2) / 2
+            along_widest = inside[extents.argmax(axis=0), np.arange(len(ranks))]
+            ranks = np.take_along_axis(ranks, along_widest.argsort(kind="stable"), axis=1)
+            ranks = ranks.reshape(2 * len(ranks), -1)
+        used = -(-sizes.max() // ranks.shape[1])
+        self.ranks = np.sort(ranks).reshape(len(sizes), -1, ranks.shape[1])[:, :used]
+        self.vacant = self.ranks == padding
+        # A vacant slot repeats a point of its leaf, so that it does not widen the leaf's ranges.
+        rows = np.minimum(np.where(self.vacant, self.ranks[:, :, :1], self.ranks), padding - 1)
+        self.values = {name: values[rows] for name, values in points.items()}
+        self.low = {name: self.values[name].min(axis=2) for name in (*AXES, "plane_id")}
+        self.high = {name: self.values[name].max(axis=2) for name in self.low}
+        self.planes = points["plane_id"]
         self.search = search
-        self.distances = np.full((rows, search.k), np.inf)
-        self.rows = np.zeros((rows, search.k), np.int64)
-
-    def compare(self, own: Arrays, seeking: np.ndarray, others: Arrays, sought: np.ndarray) -> None:
-        """Fill in the rows ``seeking[t]`` from the candidates ``sought[t]``, given in tie order."""
-        planes = others["plane_id"][sought][:, None, :]
-        step = max(1, _BLOCK // sought.size)
-        for first in range(0, seeking.shape[1], step):
-            rows = seeking[:, first : first + step]
-            distances = self._distances(own, rows, others, sought)
-            np.putmask(distances, own["plane_id"][rows][:, :, None] == planes, np.inf)
-            for place in range(min(self.search.k, sought.shape[1])):
-                best = distances.argmin(axis=2, keepdims=True)
-                self.distances[rows, place] = np.take_along_axis(distances, best, 2)[:, :, 0]
-                self.rows[rows, place] = np.take_along_axis(sought, best[:, :, 0], 1)
-                if self.search.distinct_planes:
-                    np.putmask(distances, np.take_along_axis(planes, best, 2) == planes, np.inf)
-                else:
-                    np.put_along_axis(distances, best, np.inf, 2)
-
-    def as_lists(self, others: Arrays) -> pa.Array:
-        """One list of ``(distance, *report)`` per seeking row."""
-        filled = self.distances < np.inf
-        distances, rows = self.distances[filled], self.rows[filled]
-        neighbours = pa.StructArray.from_arrays(
-            [np.where(distances == _OVERFLOWED, np.inf, distances)]
-            + [others[name][rows] for name in self.search.report],
-            ["distance", *self.search.report],
+
+    def nearest(self, own: Arrays, tile: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The best neighbours of each seeking point in its ``tile``."""
+        gaps = _length(
+            own[axis] - np.minimum(np.maximum(own[axis], self.low[axis][tile]), self.high[axis][tile])
+            for axis in AXES
         )
-        offsets = np.concatenate([[0], filled.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, neighbours)
-
-    def _distances(
-        self, own: Arrays, rows: np.ndarray, others: Arrays, sought: np.ndarray
-    ) -> np.ndarray:
-        def gaps(name: str) -> np.ndarray:
-            return own[name][rows][:, :, None] - others[name][sought][:, None, :]
-
-        with np.errstate(over="ignore"):
-            distances = np.sqrt(gaps("x") ** 2 + gaps("y") ** 2 + gaps("z") ** 2)
-        np.minimum(distances, _OVERFLOWED, out=distances)
-        if self.search.max_lag_ms is not None:
-            np.putmask(distances, np.abs(gaps("event_ms")) > self.search.max_lag_ms, np.inf)
-        return distances
+        one_plane = self.low["plane_id"] == self.high["plane_id"]
+        only_own = one_plane[tile] & (self.low["plane_id"][tile] == own["plane_id"])
+        np.putmask(gaps, only_own | self.vacant[tile, :, 0], np.inf)
+
+        best = np.full((len(tile), self.search.k), np.inf, complex)
+        reach = np.minimum(reach, _OVERFLOWED)
+        rows = np.arange(len(tile))
+        while len(rows):
+            leaf = gaps[rows].argmin(axis=1)
+            gap, last = gaps[rows, leaf], best[rows, -1]
+            hopeful = gap + 1j * self.ranks[tile[rows], leaf, 0] < last
+            hopeful &= gap <= np.minimum(reach[rows], last.real * self.search.thoroughness)
+            rows, leaf = rows[hopeful], leaf[hopeful]
+            gaps[rows, leaf] = np.inf
+            offers = self._offers({name: v[rows] for name, v in own.items()}, (tile[rows], leaf))
+            best[rows] = self._merged(best[rows], offers)
+        return best
+
+    def _offers(self, own: Arrays, leaf: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        distances = _length(own[axis] - self.values[axis][leaf] for axis in AXES)
+        planes = self.values["plane_id"][leaf]
+        ruled_out = self.vacant[leaf] | (planes == own["plane_id"])
+        if self.search.is_timed:
+            lags = np.abs(own["event_ms"] - self.values["event_ms"][leaf])
+            ruled_out |= lags > self.search.max_lag_ms
+        np.putmask(distances, ruled_out, np.inf)
+        rows, offers = np.arange(len(planes)), []
+        for _ in range(min(self.search.k, planes.shape[1])):
+            slot = distances.argmin(axis=1)
+            offers.append(distances[rows, slot] + 1j * self.ranks[(*leaf, slot)])
+            if self.search.distinct_planes:
+                np.putmask(distances, planes == planes[rows, slot, None], np.inf)
+            else:
+                distances[rows, slot] = np.inf
+        return np.column_stack(offers)
+
+    def _merged(self, best: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        both = np.sort(np.hstack([best, offers]))
+        if self.search.distinct_planes:
+            planes = self.planes[both.imag.astype(int)]
+            for lag in range(1, both.shape[1]):
+                both[:, lag:][planes[:, lag:] == planes[:, :-lag]] = np.inf
+            both.sort()
+        return both[:, : self.search.k]
+
+
+def _length(steps: Iterable[np.ndarray]) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        total, y, z = (np.square(step, out=step) for step in steps)
+        total += y
+        total += z
+    return np.minimum(np.sqrt(total, out=total), _OVERFLOWED, out=total)

@@ -1,14 +1,15 @@
 """The neighbour search as a Spark job.
 
-While every group is small, one shuffle brings each group together and it is searched directly.
-Otherwise groups are cut into tiles (see :mod:`.tiles`). A point first searches its own tile; the
-distance of its last neighbour there is its *reach*. It then visits only the tiles within that
-reach, and the results are merged. No task ever holds more than a tile and its share of visitors.
+One shuffle brings each ordinary group together, and it is searched directly. A crowded group is cut
+into tiles (see :mod:`.tiles`). There a point first searches its own tile; the distance of its last
+neighbour is its *reach*. Only if that leads out of the tile does the point visit the other tiles
+within it. No task ever holds more than a tile and its share of visitors.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +17,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skywake.functions.geometry import AXES, distance, vector
+from skywake.functions.geometry import vector
 from skywake.operators.grouped import map_groups
 from skywake.operators.nearest import tiles
 from skywake.operators.nearest.compare import in_tile, within_tiles
 from skywake.operators.nearest.spec import Search
 from skywake.operators.ranking import first_per_group, top_per_group
-from skywake.operators.skew import SALT, every_salt, largest_group, lookup_join, salted_join
+from skywake.operators.skew import SALT, Crowds, every_salt, lookup_join, salted_join
 from skywake.session import Limits
-from skywake.sources.workspace import checkpointed, stored
+from skywake.sources.workspace import checkpointed
 
-# Widens a bound taken from the triangle inequality by more than rounding can have narrowed it.
-_RELATIVE_MARGIN = 1 + 1e-12
-_ABSOLUTE_MARGIN = 1e-150
+# Tiling pays off for groups of more than this many tiles, and so does copying a visited tile.
+_TILES_PER_TASK = 4
 
 
-def with_neighbours(points: DataFrame, search: Search) -> DataFrame:
+def find_crowds(points: DataFrame, group: Sequence[str]) -> Crowds:
+    """The groups that are too large to be searched directly."""
+    return Crowds.find(points, group, _TILES_PER_TASK * Limits.of(points.sparkSession).tile_rows)
+
+
+def with_neighbours(points: DataFrame, search: Search, crowds: Crowds | None = None) -> DataFrame:
     """Add ``neighbours`` to each point: its nearest points of other planes in the same group.
 
     The list is ordered by distance and then by the reported columns. It is empty, never null, for
     a point that has no candidates. Points need ``plane_id`` and finite ``x``, ``y`` and ``z``;
     their other columns pass through, and repeated rows stay. Guests are not returned.
+
+    A caller that has the result of :func:`find_crowds` at hand saves a scan by passing it.
     """
-    largest = largest_group(points, search.group)
-    if largest > Limits.of(points.sparkSession).crowd_rows:
-        return _search_by_tiles(points, search, largest)
+    if crowds is None:
+        crowds = find_crowds(points, search.group)
+    if not crowds:
+        return _search_directly(points, search)
+    ordinary, crowded = crowds.split(points)
+    by_tiles = _search_by_tiles(crowded, search, crowds.largest)
+    return _search_directly(ordinary, search).unionByName(by_tiles)
 
+
+def _search_directly(points: DataFrame, search: Search) -> DataFrame:
     def search_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         return batch.append_column("neighbours", within_tiles(batch, bounds, search))
 
@@ -50,52 +63,35 @@ def with_neighbours(points: DataFrame, search: Search) -> DataFrame:
 
 
 def _without_guests(points: DataFrame, search: Search) -> DataFrame:
-    return points if search.max_lag_ms is None else points.where(~F.col("guest"))
-
-
-def _compared_columns(search: Search) -> list[str]:
-    timed = [] if search.max_lag_ms is None else ["event_ms", "guest"]
-    return list(dict.fromkeys([*AXES, *search.report, *timed]))
-
-
-def _reach(search: Search) -> Column:
-    return F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
+    return points.where(~F.col("guest")) if search.is_timed else points
 
 
 def _search_by_tiles(points: DataFrame, search: Search, largest: int) -> DataFrame:
-    tiled = stored(tiles.cut_into_tiles(points, search).withColumn("reach", _reach(search)))
-    home, compared = [*search.group, "tile"], _compared_columns(search)
-    candidates = tiles.possible_neighbours(tiled.select(*home, *compared, "stacked"), search)
+    tiled = checkpointed(tiles.cut_into_tiles(points, search))
+    candidates = tiles.possible_neighbours(tiled, search)
+    hosts = _without_guests(tiled, search)
+    unsettled = hosts.where(~F.col("settled"))
 
     # A tile's points travel as one party, except that those short of neighbours go by plane.
-    short = F.col("reach") == math.inf
-    seekers = _without_guests(tiled, search).select(
-        *home,
-        *compared,
-        "point",
-        "reach",
-        (F.col("reach") * search.thoroughness).alias("range"),
-        F.when(short, F.col("plane_id")).alias("short_plane"),
-    )
+    short_plane = F.when(F.col("reach") == math.inf, F.col("plane_id")).alias("short_plane")
+    home = [*search.group, "tile"]
+    seekers = unsettled.select(*home, *search.measured, "point", "reach", "range", short_plane)
     parties = seekers.groupBy(*home, F.col("short_plane").alias("party_plane")).agg(
         F.min("point").alias("party"),
         F.count("*").alias("party_size"),
         F.max("range").alias("party_reach"),
         *tiles.box_aggregates("party"),
     )
-    routes = checkpointed(tiles.tiles_in_reach(parties, candidates, search, largest))
-    routes = _shortened_by_scouts(routes, seekers, candidates, search)
-    abroad = _visit(routes.where(F.col("node") != F.col("tile")), seekers, candidates, search)
+    routes = tiles.tiles_in_reach(parties, candidates, search, largest)
+    routes = checkpointed(routes.where(F.col("node") != F.col("tile")))
 
     both = F.sort_array(F.concat("neighbours", "abroad"))
     if search.distinct_planes:
         both = F.transform(F.array(both), _first_of_each_plane)[0]
     merged = F.coalesce(F.slice(both, 1, search.k), "neighbours").alias("neighbours")
-    return (
-        _without_guests(tiled, search)
-        .join(abroad.withColumnRenamed("neighbours", "abroad"), "point", "left")
-        .select(*points.columns, merged)
-    )
+    returned = unsettled.join(_visit(routes, seekers, candidates, search), "point", "left")
+    stayed = hosts.where("settled").select(*points.columns, "neighbours")
+    return stayed.unionByName(returned.select(*points.columns, merged))
 
 
 def _first_of_each_plane(ordered: Column) -> Column:
@@ -103,64 +99,28 @@ def _first_of_each_plane(ordered: Column) -> Column:
     return F.filter(ordered, lambda n, i: F.array_position(planes, n["plane_id"]) == i + 1)
 
 
-def _shortened_by_scouts(
-    routes: DataFrame, seekers: DataFrame, candidates: DataFrame, search: Search
-) -> DataFrame:
-    """Drop the routes that a large party of one plane turns out not to need.
-
-    A plane that floods the feed fills whole tiles, where its points find no neighbour and so no
-    reach. One of them searches first. The rest then need to look no farther than its last
-    neighbour plus the width of the party.
-    """
-    large = F.col("party_size") > math.isqrt(Limits.of(routes.sparkSession).tile_rows)
-    scouted = routes.where(F.col("party_plane").isNotNull() & large)
-    if scouted.isEmpty():
-        return routes
-    scouts = seekers.join(scouted.select(F.col("party").alias("point")).distinct(), "point")
-    reports = _visit(
-        scouted.withColumn("party_size", F.lit(1)),
-        scouts,
-        _without_guests(candidates, search),
-        search,
-    )
-    reports = reports.select(F.col("point").alias("party"), _reach(search).alias("scouted"))
-    bound = (F.col("scouted") + distance(*tiles.box("party"))) * _RELATIVE_MARGIN + _ABSOLUTE_MARGIN
-    return checkpointed(
-        lookup_join(routes, checkpointed(reports), ["party"])
-        .withColumn("party_reach", F.least("party_reach", bound))
-        .where(tiles.least_distance(tiles.box("party"), tiles.box("node")) <= F.col("party_reach"))
-        .drop("scouted")
-    )
-
-
 def _visit(
     routes: DataFrame, seekers: DataFrame, candidates: DataFrame, search: Search
 ) -> DataFrame:
-    """The best ``neighbours`` that each ``point`` finds in the tiles to which its party is routed.
+    """The best neighbours ``abroad`` of each ``point``, in the tiles to which its party is routed.
 
     A tile that very many points visit is copied, and its visitors are dealt out over the copies.
     """
-    task_rows = Limits.of(routes.sparkSession).task_rows
-    target, compared = [*search.group, "node"], _compared_columns(search)
-    demand = routes.groupBy(*target).agg(F.ceil(F.sum("party_size") / task_rows).alias("copies"))
-    popular = checkpointed(demand.where(F.col("copies") > 1))
-    copies = F.coalesce("copies", F.lit(1))
+    visitors_per_copy = _TILES_PER_TASK * Limits.of(routes.sparkSession).tile_rows
+    target = [*search.group, "node"]
+    copies = F.ceil(F.sum("party_size") / visitors_per_copy).alias("copies")
+    visited = checkpointed(routes.groupBy(*target).agg(copies))
 
     gap = tiles.least_distance((vector(), vector()), tiles.box("node"))
+    copy = F.pmod(F.xxhash64("point"), "copies").alias(SALT)
     visitors = (
-        salted_join(lookup_join(routes, popular, target), seekers, [*search.group, "tile"])
+        salted_join(lookup_join(routes, visited, target), seekers, [*search.group, "tile"])
         .where(F.col("party_plane").eqNullSafe(F.col("short_plane")))
         .where(gap <= F.least("range", "party_reach"))
-        .select(
-            *target,
-            F.pmod(F.xxhash64("point"), copies).alias(SALT),
-            "point",
-            *compared,
-            "reach",
-        )
+        .select(*target, copy, *search.measured, "point", "reach")
     )
-    residents = lookup_join(candidates.withColumnRenamed("tile", "node"), popular, target)
-    residents = residents.select(*target, every_salt(copies).alias(SALT), *compared)
+    residents = lookup_join(candidates.withColumnRenamed("tile", "node"), visited, target, "inner")
+    residents = residents.select(*target, every_salt(F.col("copies")).alias(SALT), *search.measured)
     # Both sides stem from one table, and a cogroup needs to tell their columns apart.
     visitors, residents = (side.toDF(*side.columns) for side in (visitors, residents))
 
@@ -178,4 +138,4 @@ def _visit(
     if search.distinct_planes:
         found = first_per_group(found, ["point", "plane_id"], order)
     best = top_per_group(found, ["point"], order, search.k).groupBy("point")
-    return best.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("neighbours"))
+    return best.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("abroad"))

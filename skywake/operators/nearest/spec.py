@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from skywake.functions.geometry import AXES
+
 
 @dataclass(frozen=True)
 class Search:
@@ -36,6 +38,16 @@ class Search:
         if self.k < 1 or not 0 < self.thoroughness <= 1 or "plane_id" not in self.report:
             raise ValueError(f"need k >= 1, 0 < thoroughness <= 1 and plane_id reported: {self}")
 
+    @property
+    def is_timed(self) -> bool:
+        """Whether neighbours must also be near in time."""
+        return self.max_lag_ms is not None
+
+    @property
+    def measured(self) -> list[str]:
+        """The columns whose values decide a point's neighbours or are reported of them."""
+        return list(dict.fromkeys([*AXES, *self.report, *["event_ms"] * self.is_timed]))
+
     @property
     def places_per_plane(self) -> int:
         """How many of a point's places one plane can fill."""

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skywake.functions.clock import quotient
-from skywake.functions.geometry import AXES, length, vector
+from skywake.functions.geometry import AXES, dot, length, vector
 from skywake.operators.grouped import map_adjacent_groups
 from skywake.operators.nearest.compare import within_tiles
 from skywake.operators.nearest.spec import Search
@@ -28,9 +28,11 @@ from skywake.sources.workspace import checkpointed
 
 Box = tuple[list[Column], list[Column]]
 
-# The curve covers -256 to 256 on each axis in 2**21 steps. Points beyond are still found exactly.
+# The curve covers 512 units of each axis in 2**21 steps. Points beyond are still found exactly.
+# It starts at a third of a unit, so that the ground lies on none of its borders.
 _CURVE_BITS = 21
-_CURVE_EXTENT = 256
+_CURVE_UNITS = 512
+_CURVE_START = -256 - 1 / 3
 # Shifts and masks that move bit i of a 21-bit number to bit 3i.
 _BIT_SPREAD = (
     (32, 0x1F00000000FFFF),
@@ -46,31 +48,47 @@ _ROW_BITS = 33
 def cut_into_tiles(points: DataFrame, search: Search) -> DataFrame:
     """Give each point a ``point`` number, a ``tile``, and its ``neighbours`` within that tile.
 
-    A tile is identified by the group and ``tile`` together. ``stacked`` marks tiles whose points
-    all lie on one spot. The numbers depend on the range boundaries, so the result must be stored
-    before it is used twice.
+    A tile is identified by the group and ``tile`` together. The numbers depend on the range
+    boundaries, so the result must be stored before it is used twice. Further columns:
+
+    * ``stacked``: all points of the tile lie on one spot.
+    * ``reach``: the distance of the last neighbour; infinite while places are open.
+    * ``range``: how far to look for better ones; in an exact search, the reach.
+    * ``settled``: no other tile has a point in range. The curve rises along each axis, so it is
+      enough that the two outer corners of the range fall within the tile's stretch of it.
     """
     tile_rows = Limits.of(points.sparkSession).tile_rows
     order = [*search.group, "_curve", *AXES, *search.report, F.xxhash64(*points.columns)]
     row_number = F.col("point") % 2**_ROW_BITS
     numbered = (
-        _with_curve_position(points)
+        _with_curve_positions(points, _curve=vector())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order[:-1])
-        .select(*points.columns, F.monotonically_increasing_id().alias("point"))
+        .withColumn("point", F.monotonically_increasing_id())
         .withColumn("tile", F.col("point") - row_number + quotient(row_number, tile_rows))
     )
+    traits = StructType.fromDDL("stacked boolean, _first bigint, _last bigint")
+    schema = StructType([*numbered.schema, search.neighbours_field(points.schema), *traits])
 
     def search_tiles(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         spots, starts = np.column_stack([batch[axis] for axis in AXES]), bounds[:-1]
         flat = np.minimum.reduceat(spots, starts) == np.maximum.reduceat(spots, starts)
-        stacked = np.repeat(flat.all(axis=1), np.diff(bounds))
-        neighbours = within_tiles(batch, bounds, search)
-        return batch.append_column("neighbours", neighbours).append_column("stacked", stacked)
-
-    added = [search.neighbours_field(points.schema), StructField("stacked", BooleanType())]
-    schema = StructType([*numbered.schema, *added])
-    return map_adjacent_groups(numbered, [*search.group, "tile"], search_tiles, schema)
+        curve = batch["_curve"].to_numpy()
+        per_tile = flat.all(axis=1), curve[starts], curve[bounds[1:] - 1]
+        added = [within_tiles(batch, bounds, search), *(v.repeat(np.diff(bounds)) for v in per_tile)]
+        return pa.record_batch([*batch.columns, *added], names=schema.names)
+
+    reach = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
+    searched = map_adjacent_groups(numbered, [*search.group, "tile"], search_tiles, schema)
+    searched = searched.withColumns({"reach": reach, "range": reach * search.thoroughness})
+    # Widened by more than rounding or underflow can have taken from a distance.
+    radius = F.col("range") * (1 + 1e-12) + 1e-150
+    low, high = ([value + sign * radius for value in vector()] for sign in (-1, 1))
+    return (
+        _with_curve_positions(searched, _low=low, _high=high)
+        .withColumn("settled", (F.col("_first") < F.col("_low")) & (F.col("_high") < F.col("_last")))
+        .drop("_curve", "_first", "_last", "_low", "_high")
+    )
 
 
 def possible_neighbours(tiled: DataFrame, search: Search) -> DataFrame:
@@ -79,11 +97,12 @@ def possible_neighbours(tiled: DataFrame, search: Search) -> DataFrame:
     Points on one spot are equally far from everything, so only the first few in tie order can ever
     win a place. Leaving the rest out keeps a heap of copies from being searched tile by tile.
     """
-    spot = [*search.group, *AXES] + ([] if search.max_lag_ms is None else ["event_ms"])
+    spot = [*search.group, *AXES, *["event_ms"] * search.is_timed]
+    columns = [*search.group, "tile", *search.measured, *["guest"] * search.is_timed]
     each = search.places_per_plane
     heaped = top_per_group(tiled.where("stacked"), [*spot, "plane_id"], search.report, each)
-    heaped = top_per_group(heaped, spot, search.report, search.k + each).drop("place")
-    return tiled.where(~F.col("stacked")).unionByName(checkpointed(heaped))
+    heaped = top_per_group(heaped, spot, search.report, search.k + each).select(*columns)
+    return tiled.where(~F.col("stacked")).select(*columns).unionByName(checkpointed(heaped))
 
 
 def box_aggregates(prefix: str) -> list[Column]:
@@ -114,11 +133,9 @@ def tiles_in_reach(
 
     A party has a ``party`` number, a ``party`` box and a ``party_reach`` beyond which it needs
     nothing. A party of one plane names it as ``party_plane`` and may start with an infinite reach;
-    any node that holds enough points of other planes shortens that reach on the way down.
+    the nodes that hold points of other planes shorten that reach on the way down.
     """
     group = list(search.group)
-    foreign = F.filter("planes", lambda plane: plane != F.col("party_plane"))
-    guaranteed = F.when(F.size(foreign) >= search.k, greatest_distance(box("party"), box("node")))
     only_own = F.col("party_plane").eqNullSafe(F.col("first_plane")) & (
         F.col("first_plane") == F.col("last_plane")
     )
@@ -127,11 +144,9 @@ def tiles_in_reach(
     frontier, keys = parties, group
     for nodes in reversed(_hierarchy(candidates, search, largest_group)):
         pairs = checkpointed(lookup_join(frontier, nodes, keys, "inner").where(in_reach & ~only_own))
-        bounds = pairs.where(guaranteed.isNotNull()).groupBy("party")
-        bounds = bounds.agg(F.min(guaranteed).alias("bound"))
         pairs = (
-            lookup_join(pairs, bounds, ["party"])
-            .withColumn("party_reach", F.least("party_reach", "bound"))
+            pairs.join(_sufficient_reach(pairs, search), "party", "left")
+            .withColumn("party_reach", F.least("party_reach", "sufficient"))
             .where(in_reach)
         )
         frontier = pairs.select(*parties.columns, F.col("node").alias("parent"))
@@ -140,10 +155,21 @@ def tiles_in_reach(
     return pairs.select(*parties.columns, "node", *low, *high)
 
 
+def _sufficient_reach(pairs: DataFrame, search: Search) -> DataFrame:
+    """For parties of one plane, a distance within which all of their places are sure to fill."""
+    foreign = F.filter("planes", lambda plane: plane != F.col("party_plane"))
+    farthest = greatest_distance(box("party"), box("node")).alias("sufficient")
+    witnesses = pairs.select("party", farthest, F.explode(foreign).alias("plane"))
+    if search.distinct_planes:
+        witnesses = first_per_group(witnesses, ["party", "plane"], ["sufficient"])
+    nearest = top_per_group(witnesses, ["party"], ["sufficient"], search.k)
+    return nearest.where(F.col("place") == search.k).select("party", "sufficient")
+
+
 def _hierarchy(candidates: DataFrame, search: Search, largest_group: int) -> list[DataFrame]:
     """Node tables from the tiles upward, until a group has about ``fan_out`` nodes."""
     limits = Limits.of(candidates.sparkSession)
-    always_eligible = F.lit(True) if search.max_lag_ms is None else ~F.col("guest")
+    always_eligible = ~F.col("guest") if search.is_timed else F.lit(True)
     tiles = checkpointed(
         candidates.groupBy(*search.group, F.col("tile").alias("node")).agg(
             *box_aggregates("node"),
@@ -181,10 +207,14 @@ def _witnesses(planes: Column, search: Search) -> Column:
     return F.transform(F.array(F.sort_array(planes)), trim)[0].alias("planes")
 
 
-def _with_curve_position(points: DataFrame) -> DataFrame:
-    steps_per_unit = 2**_CURVE_BITS / (2 * _CURVE_EXTENT)
-    bits = {f"_bits_{axis}": (F.col(axis) + _CURVE_EXTENT) * steps_per_unit for axis in AXES}
+def _with_curve_positions(points: DataFrame, **positions: list[Column]) -> DataFrame:
+    """Add, under each given name, where a position lies along the curve."""
     last_step = F.lit(2.0**_CURVE_BITS - 1)
+    bits = {
+        name + axis: (value - _CURVE_START) * (2**_CURVE_BITS / _CURVE_UNITS)
+        for name, position in positions.items()
+        for axis, value in zip(AXES, position)
+    }
     points = points.withColumns(
         {name: F.greatest(F.least(s, last_step), F.lit(0)).cast("long") for name, s in bits.items()}
     )
@@ -192,5 +222,5 @@ def _with_curve_position(points: DataFrame) -> DataFrame:
         points = points.withColumns(
             {n: F.shiftleft(n, shift).bitwiseOR(F.col(n)).bitwiseAND(mask) for n in bits}
         )
-    x, y, z = map(F.col, bits)
-    return points.withColumn("_curve", 4 * x + 2 * y + z).drop(*bits)
+    woven = {name: dot(vector(name + "{}"), (4, 2, 1)) for name in positions}
+    return points.withColumns(woven).drop(*bits)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skywake.functions.geometry import AXES, distance, vector
 from skywake.operators.components import connected_components
-from skywake.operators.skew import SALT, every_salt, largest_group, lookup_join, salt_of
+from skywake.operators.skew import SALT, Crowds, every_salt, lookup_join, salt_of
 from skywake.session import Limits
 from skywake.sources.workspace import checkpointed
 
@@ -39,7 +39,7 @@ def in_cells(
 
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group has too many rows for them to be compared directly."""
-    return largest_group(rows, keys) > Limits.of(rows.sparkSession).crowd_rows
+    return bool(Crowds.find(rows, keys, Limits.of(rows.sparkSession).crowd_rows))
 
 
 def meet_in_cells(a: DataFrame, b: DataFrame, crowded: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from skywake.session import Limits
 
 SALT = "_salt"
 _SLOTS = 16_384
+_NAMED_CROWDS = 500
 
 
 def _slot(keys: Sequence[str]) -> Column:
@@ -87,6 +88,38 @@ class HotKeys:
         return marked.drop("_slot").fillna(1, ["_pieces"])
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The groups that exceed a size, for work that grows faster than a group's rows.
+
+    At most 500 are told apart, by the hashes of their keys. Where there are more, crowds are the
+    rule, and every group is treated as one.
+    """
+
+    keys: Sequence[str]
+    sizes_by_hash: Mapping[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds:
+        """Scan the key columns once for groups of more than ``limit`` rows."""
+        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+        return cls(keys, dict(sizes.orderBy(F.desc("count")).take(_NAMED_CROWDS + 1)))
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes_by_hash)
+
+    @property
+    def largest(self) -> int:
+        """The number of rows in the largest crowd."""
+        return max(self.sizes_by_hash.values())
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of groups that are known to be within the limit, and the rest."""
+        all_named = len(self.sizes_by_hash) <= _NAMED_CROWDS
+        crowded = F.xxhash64(*self.keys).isin(*self.sizes_by_hash) if all_named else F.lit(True)
+        return rows.where(~crowded), rows.where(crowded)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -120,15 +153,17 @@ def with_group_aggregates(
     """
     hot = HotKeys.find(rows, keys)
     if not hot:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        return over_small_groups(rows, keys, aggregates)
     totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return hot.join(rows, totals).select(*rows.columns, *aggregates)
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group; 0 for an empty table."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def over_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """:func:`with_group_aggregates` for callers that know every group to fit a task."""
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 1000
 # With this many counters, a plane's rows are misjudged by less than 0.1% of the day's.
 _HEAVY_COUNTERS = 3000
 HEAVY_SHARE = 0.0075
-NEAREST_THOROUGHNESS = 0.6
+NEAREST_THOROUGHNESS = 0.7
 
 
 def _quantiles(name: str, *percents: int) -> list[Column]:

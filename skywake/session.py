@@ -18,7 +18,7 @@ class Limits:
     Attributes:
         task_rows: Rows of one key that a task takes whole; a larger key is split.
         broadcast_bytes: Largest measured size of a table that is sent to every executor.
-        crowd_rows: Points of one group or grid cell that are compared directly.
+        crowd_rows: Points of one grid cell that are paired up in one piece.
         tile_rows: Points per tile when a crowded group is cut up in space.
         fan_out: Children per node in the hierarchy of tiles.
         slice_ms: Length of the time slices into which tracks are cut; whole minutes.
@@ -27,7 +27,7 @@ class Limits:
     task_rows: int = 200_000
     broadcast_bytes: int = 32 * 1024 * 1024
     crowd_rows: int = 2048
-    tile_rows: int = 512
+    tile_rows: int = 4096
     fan_out: int = 64
     slice_ms: int = 1_800_000
 
