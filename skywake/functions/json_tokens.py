@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skywake.functions.binding import let
+
 MARK = "~"
 TOKEN_MAP = "map<string, string>"
 
@@ -46,7 +48,7 @@ def parse_object(payload: Column, token_type: str) -> Column:
         intact = document["unreadable"].isNull() & F.get(values, 1)["seal"].isNotNull()
         return F.when(intact, F.get(values, 0))
 
-    return F.transform(F.array(parsed), unsealed)[0]
+    return let(parsed, unsealed)
 
 
 def parse_objects(token: Column, names: Iterable[str]) -> Column:

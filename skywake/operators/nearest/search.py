@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skywake.functions.binding import let
 from skywake.functions.geometry import vector
 from skywake.operators.grouped import map_groups
 from skywake.operators.nearest import tiles
@@ -87,7 +88,7 @@ def _search_by_tiles(points: DataFrame, search: Search, largest: int) -> DataFra
 
     both = F.sort_array(F.concat("neighbours", "abroad"))
     if search.distinct_planes:
-        both = F.transform(F.array(both), _first_of_each_plane)[0]
+        both = let(both, _first_of_each_plane)
     merged = F.coalesce(F.slice(both, 1, search.k), "neighbours").alias("neighbours")
     returned = unsettled.join(_visit(routes, seekers, candidates, search), "point", "left")
     stayed = hosts.where("settled").select(*points.columns, "neighbours")

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skywake.functions.binding import let
 from skywake.functions.clock import quotient
 from skywake.functions.geometry import AXES, dot, length, vector
 from skywake.operators.grouped import map_adjacent_groups
 from skywake.operators.nearest.compare import within_tiles
 from skywake.operators.nearest.spec import Search
-from skywake.operators.ranking import top_per_group
+from skywake.operators.ranking import first_per_group, top_per_group
 from skywake.operators.skew import lookup_join
 from skywake.session import Limits
 from skywake.sources.workspace import checkpointed
@@ -204,7 +205,7 @@ def _witnesses(planes: Column, search: Search) -> Column:
         counted = F.filter(ids, lambda plane, i: ~plane.eqNullSafe(F.get(ids, i - each)))
         return F.slice(counted, 1, search.k + each)
 
-    return F.transform(F.array(F.sort_array(planes)), trim)[0].alias("planes")
+    return let(F.sort_array(planes), trim).alias("planes")
 
 
 def _with_curve_positions(points: DataFrame, **positions: list[Column]) -> DataFrame:

@@ -7,22 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skywake.functions import json_tokens as tokens
+from skywake.functions import json_tokens
+from skywake.functions.binding import let
 from skywake.functions.geometry import is_finite
 
 INTEGER = "bigint"
 NUMBER = "double"
 NEIGHBOURS = "array<struct<distance: double, plane_id: bigint>>"
 _WIRE_NEIGHBOURS = "array<struct<_1: double, _2: bigint>>"
+_VERDICT_SCHEMA = "reason string, bad_fields array<string>"
 
 # Spellings that are certain to be valid: the digit counts rule out overflow.
 _PLAIN_INTEGER = r"-?+(?:0|[1-9]\d{0,17}+)"
 _PLAIN_NUMBER = _PLAIN_INTEGER + r"(?:\.\d{1,30}+)?+(?:[eE][-+]?+\d\d?+)?+"
-_PLAIN_PAIR = rf'\{{"_1":{_PLAIN_NUMBER},"_2":{_PLAIN_INTEGER}\}}'
+_PLAIN_PAIR = rf'\{{"_1": ?+{_PLAIN_NUMBER}, ?+"_2": ?+{_PLAIN_INTEGER}\}}'
 _PLAIN = {
     INTEGER: _PLAIN_INTEGER,
     NUMBER: _PLAIN_NUMBER,
-    NEIGHBOURS: rf"\[(?:{_PLAIN_PAIR}(?:,{_PLAIN_PAIR})*+)?+\]",
+    NEIGHBOURS: rf"\[(?:{_PLAIN_PAIR}(?:, ?+{_PLAIN_PAIR})*+)?+\]",
 }
 
 
@@ -46,7 +48,7 @@ class Field:
 
 @dataclass(frozen=True)
 class MessageFormat:
-    """The fields of a topic's messages, in the order in which they are written."""
+    """The fields of a topic's messages, in written order; a neighbour list comes last."""
 
     fields: tuple[Field, ...]
 
@@ -64,6 +66,12 @@ class MessageFormat:
         """The decoded columns in DDL."""
         return ", ".join(f"{field.column} {field.type}" for field in self.fields)
 
+    @property
+    def plain_pattern(self) -> str:
+        """Matches the valid payloads that hold just these fields, in order, on one line."""
+        members = (f'"{field.name}": ?+{_PLAIN[field.type]}' for field in self.fields)
+        return r"\A\{" + ", ?+".join(members) + r"\}\z"
+
 
 # The wire names of the three topics' fields, in message order.
 POSITION = MessageFormat(
@@ -103,27 +111,31 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     message, else ``empty``, ``malformed``, ``missing_field`` or ``bad_value``; for the last two,
     ``bad_fields`` lists the fields at fault.
 
-    Nearly all payloads are spelled as the producers write them, which a pattern proves and one
-    typed parse reads. Only the rest are examined token by token.
+    Nearly all payloads are spelled as the producers write them. A pattern proves that, and their
+    values are then cut out at the commas. Only the rest are parsed and examined token by token.
     """
-    fields = message_format.fields
-    layout = r"\A\{" + ",".join(f'"{f.name}":{_PLAIN[f.type]}' for f in fields) + r"\}\z"
-    payload, plain = F.col("payload"), F.col("_plain")
-    examined = tokens.parse_object(payload, tokens.token_struct(f.name for f in fields))
-    verdict = "reason string, bad_fields array<string>"
-    wire_schema = ", ".join(f"`{f.name}` {f.wire_type}" for f in fields)
-    decoded_type = f"struct<{message_format.schema}, {verdict}>"
-    trusted = F.from_json(payload, f"{wire_schema}, {verdict}").cast(decoded_type)
-    checked = F.struct(*message_format.columns, *_verdict(fields)).cast(decoded_type)
+    payload, parts = F.col("payload"), F.col("_parts")
+    decoded_type = f"struct<{message_format.schema}, {_VERDICT_SCHEMA}>"
+    plain = _read_plain(parts, message_format.fields).cast(decoded_type)
+    examined = _examine(payload, message_format.fields).cast(decoded_type)
     return (
-        messages.withColumn("_plain", payload.rlike(layout))
-        .withColumn("_tokens", F.when(~plain, examined))
-        .withColumns({field.column: _value(field) for field in fields})
+        messages.withColumn("_parts", plain_parts(payload, message_format))
+        .withColumn("_decoded", F.when(parts.isNotNull(), plain).otherwise(examined))
         # A generator keeps later filters from being pushed down as further copies of the parse.
-        .select(*messages.columns, F.inline(F.array(F.when(plain, trusted).otherwise(checked))))
+        .select(*messages.columns, F.inline(F.array("_decoded")))
     )
 
 
+def plain_parts(payload: Column, message_format: MessageFormat) -> Column:
+    """A plainly spelled payload cut at its commas, one value to a part; null for any other."""
+    return F.when(payload.rlike(message_format.plain_pattern), F.split(payload, ","))
+
+
+def plain_value(parts: Column, index: Column | int) -> Column:
+    """The text of the number in one of the :func:`plain_parts`."""
+    return F.substring_index(F.substring_index(F.get(parts, index), ":", -1), "}", 1)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid messages as typed rows."""
     return decoded.where(F.col("reason").isNull()).drop("payload", "reason", "bad_fields")
@@ -151,44 +163,75 @@ def neighbour_set() -> Column:
     return F.coalesce(pairs, F.array().cast(NEIGHBOURS))
 
 
-def _token(field: Field) -> Column:
-    return F.col("_tokens")[tokens.MARK + field.name]
+def _read_plain(parts: Column, fields: tuple[Field, ...]) -> Column:
+    def pair(index: Column) -> Column:
+        distance, plane = plain_value(parts, index), plain_value(parts, index + 1)
+        return F.struct(distance.cast(NUMBER), plane.cast(INTEGER))
+
+    def value(index: int, field: Field) -> Column:
+        if field.type != NEIGHBOURS:
+            return plain_value(parts, index).cast(field.type)
+        last = F.size(parts) - 1
+        pairs = F.transform(F.sequence(F.lit(index), last, F.lit(2)), pair)
+        return F.when(last > index, pairs).otherwise(F.array())
+
+    no_verdict = F.lit(None), F.lit(None)
+    return F.struct(*(value(index, field) for index, field in enumerate(fields)), *no_verdict)
+
+
+def _examine(payload: Column, fields: tuple[Field, ...]) -> Column:
+    def decoded(tokens: Column) -> Column:
+        def with_verdict(values: Column) -> Column:
+            verdict = _verdict(payload, tokens, values, fields)
+            return F.struct(*(values[field.column] for field in fields), *verdict)
+
+        return let(F.struct(*(_value(tokens, f).alias(f.column) for f in fields)), with_verdict)
+
+    token_type = json_tokens.token_struct(field.name for field in fields)
+    return let(json_tokens.parse_object(payload, token_type), decoded)
+
+
+def _token(tokens: Column, name: str) -> Column:
+    return tokens[json_tokens.MARK + name]
 
 
-def _value(field: Field) -> Column:
+def _value(tokens: Column, field: Field) -> Column:
+    token = _token(tokens, field.name)
     if field.type == INTEGER:
-        return tokens.as_integer(_token(field))
+        return json_tokens.as_integer(token)
     if field.type == NUMBER:
-        return tokens.as_double(_token(field))
+        return json_tokens.as_double(token)
     return F.transform(
-        tokens.parse_objects(_token(field), ["_1", "_2"]),
+        json_tokens.parse_objects(token, ["_1", "_2"]),
         lambda pair: F.struct(
-            tokens.as_double(pair[tokens.MARK + "_1"]).alias("distance"),
-            tokens.as_integer(pair[tokens.MARK + "_2"]).alias("plane_id"),
+            json_tokens.as_double(_token(pair, "_1")).alias("distance"),
+            json_tokens.as_integer(_token(pair, "_2")).alias("plane_id"),
         ),
     )
 
 
-def _is_fit(field: Field) -> Column:
-    value = F.col(field.column)
+def _is_fit(tokens: Column, values: Column, field: Field) -> Column:
+    value = values[field.column]
     if field.type == INTEGER:
         return value.isNotNull()
     if field.type == NUMBER:
         return is_finite(value)
     complete = F.forall(value, lambda p: is_finite(p["distance"]) & p["plane_id"].isNotNull())
-    return _token(field).isNull() | complete
+    return _token(tokens, field.name).isNull() | complete
 
 
-def _verdict(fields: tuple[Field, ...]) -> list[Column]:
+def _verdict(
+    payload: Column, tokens: Column, values: Column, fields: tuple[Field, ...]
+) -> tuple[Column, Column]:
     by_name = sorted(fields, key=lambda field: field.name)
-    unfit = F.array_compact(F.array(*(F.when(_is_fit(f), None).otherwise(f.name) for f in by_name)))
-    absent = F.array(*(_token(field).isNull() for field in fields if field.type != NEIGHBOURS))
-    blank = F.col("payload").isNull() | F.col("payload").rlike(r"\A[ \t\r\n]*+\z")
-    unreadable = F.col("_tokens").isNull()
+    faults = (F.when(_is_fit(tokens, values, f), None).otherwise(f.name) for f in by_name)
+    unfit = F.array_compact(F.array(*faults))
+    required = [field.name for field in fields if field.type != NEIGHBOURS]
+    absent = F.array(*(_token(tokens, name).isNull() for name in required))
     reason = (
-        F.when(blank, "empty")
-        .when(unreadable, "malformed")
+        F.when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*+\z"), "empty")
+        .when(tokens.isNull(), "malformed")
         .when(F.array_contains(absent, True), "missing_field")
         .when(F.size(unfit) > 0, "bad_value")
     )
-    return [reason, F.when(unreadable, F.array()).when(F.size(unfit) > 0, unfit)]
+    return reason, F.when(tokens.isNull(), F.array()).when(F.size(unfit) > 0, unfit)

@@ -102,12 +102,13 @@ def start_message_job(
         decoded = decode(spread(messages, *MESSAGE_KEY), message_format)
         needed_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
         decoded = checkpointed(decoded.withColumn("payload", needed_payload))
-        if strict:
+        invalid, revision = decoded.agg(F.count("reason"), F.max("revision")).first()
+        if invalid and strict:
             require_valid(decoded)
-        quarantine.append(rejected(decoded).hint("rebalance"), batch)
+        if invalid:
+            quarantine.append(rejected(decoded).hint("rebalance"), batch)
         events = accepted(decoded)
-        corrected = not events.where(F.col("revision") > 0).isEmpty()
-        step(latest_revisions(events) if corrected else events, batch)
+        step(latest_revisions(events) if revision else events, batch)
 
     stream = topic_at(at.source).read_stream(spark, pace.files_per_batch)
     return start_batches(stream, take_in, name, at, pace)
