@@ -75,8 +75,24 @@ def _neighbours(
     return pa.ListArray.from_arrays(offsets, neighbours)
 
 
+def _split_into_leaves(spots: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Halve each tile's row of ``ranks`` along the widest axis, into an array of leaves.
+
+    Slots and leaves come in tie order, so that the first of several equally near is the best.
+    """
+    tiles, width = ranks.shape
+    while width > 2 * _LEAF_ROWS and ranks.shape[1] > max(_LEAF_ROWS, width**0.5):
+        inside = spots[:, ranks]
+        extents = np.fmax.reduce(inside, axis=2) / 2 - np.fmin.reduce(inside, axis=2) / 2
+        along_widest = inside[extents.argmax(axis=0), np.arange(len(ranks))]
+        ranks = np.take_along_axis(ranks, along_widest.argsort(kind="stable"), axis=1)
+        ranks = ranks.reshape(2 * len(ranks), -1)
+    leaves = np.sort(ranks).reshape(tiles, -1, ranks.shape[1])
+    return np.take_along_axis(leaves, leaves[:, :, :1].argsort(axis=1), axis=1)
+
+
 class _Leaves:
-    """Tiles padded to one width and split into leaves; arrays are indexed by tile, leaf and slot."""
+    """Tiles padded to one width and split up; arrays are indexed by tile, leaf and slot."""
 
     def __init__(
         self, points: Arrays, starts: np.ndarray, sizes: np.ndarray, width: int, search: Search
@@ -85,14 +101,8 @@ class _Leaves:
         spots = np.stack([np.append(points[axis], np.nan) for axis in AXES])
         slots = np.arange(width)
         ranks = np.where(slots < sizes[:, None], starts[:, None] + slots, padding)
-        while width > 2 * _LEAF_ROWS and ranks.shape[1] > max(_LEAF_ROWS, width**0.5):
-            inside = spots[:, ranks]
-            extents = np.fmax.reduce(inside, axis=2) / 2 - np.fmin.reduce(inside, axis=2) / 2
-            along_widest = inside[extents.argmax(axis=0), np.arange(len(ranks))]
-            ranks = np.take_along_axis(ranks, along_widest.argsort(kind="stable"), axis=1)
-            ranks = ranks.reshape(2 * len(ranks), -1)
-        used = -(-sizes.max() // ranks.shape[1])
-        self.ranks = np.sort(ranks).reshape(len(sizes), -1, ranks.shape[1])[:, :used]
+        leaves = _split_into_leaves(spots, ranks)
+        self.ranks = leaves[:, (leaves[:, :, 0] < padding).any(axis=0)]
         self.vacant = self.ranks == padding
         # A vacant slot repeats a point of its leaf, so that it does not widen the leaf's ranges.
         rows = np.minimum(np.where(self.vacant, self.ranks[:, :, :1], self.ranks), padding - 1)
@@ -105,7 +115,7 @@ class _Leaves:
     def nearest(self, own: Arrays, tile: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """The best neighbours of each seeking point in its ``tile``."""
         gaps = _length(
-            own[axis] - np.minimum(np.maximum(own[axis], self.low[axis][tile]), self.high[axis][tile])
+            own[axis] - np.clip(own[axis], self.low[axis][tile], self.high[axis][tile])
             for axis in AXES
         )
         one_plane = self.low["plane_id"] == self.high["plane_id"]
@@ -117,9 +127,8 @@ class _Leaves:
         rows = np.arange(len(tile))
         while len(rows):
             leaf = gaps[rows].argmin(axis=1)
-            gap, last = gaps[rows, leaf], best[rows, -1]
-            hopeful = gap + 1j * self.ranks[tile[rows], leaf, 0] < last
-            hopeful &= gap <= np.minimum(reach[rows], last.real * self.search.thoroughness)
+            at_best = gaps[rows, leaf] + 1j * self.ranks[tile[rows], leaf, 0]
+            hopeful = (at_best < best[rows, -1]) & (at_best.real <= reach[rows])
             rows, leaf = rows[hopeful], leaf[hopeful]
             gaps[rows, leaf] = np.inf
             offers = self._offers({name: v[rows] for name, v in own.items()}, (tile[rows], leaf))

@@ -76,11 +76,11 @@ def _search_by_tiles(points: DataFrame, search: Search, largest: int) -> DataFra
     # A tile's points travel as one party, except that those short of neighbours go by plane.
     short_plane = F.when(F.col("reach") == math.inf, F.col("plane_id")).alias("short_plane")
     home = [*search.group, "tile"]
-    seekers = unsettled.select(*home, *search.measured, "point", "reach", "range", short_plane)
+    seekers = unsettled.select(*home, *search.measured, "point", "reach", short_plane)
     parties = seekers.groupBy(*home, F.col("short_plane").alias("party_plane")).agg(
         F.min("point").alias("party"),
         F.count("*").alias("party_size"),
-        F.max("range").alias("party_reach"),
+        F.max("reach").alias("party_reach"),
         *tiles.box_aggregates("party"),
     )
     routes = tiles.tiles_in_reach(parties, candidates, search, largest)
@@ -117,7 +117,7 @@ def _visit(
     visitors = (
         salted_join(lookup_join(routes, visited, target), seekers, [*search.group, "tile"])
         .where(F.col("party_plane").eqNullSafe(F.col("short_plane")))
-        .where(gap <= F.least("range", "party_reach"))
+        .where(gap <= F.least("reach", "party_reach"))
         .select(*target, copy, *search.measured, "point", "reach")
     )
     residents = lookup_join(candidates.withColumnRenamed("tile", "node"), visited, target, "inner")

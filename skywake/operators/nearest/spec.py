@@ -22,9 +22,6 @@ class Search:
         max_lag_ms: If set, neighbours also lie this close in ``event_ms``. Points then carry a
             boolean ``guest``. Guests are only searched for; all other points of a group must be
             within the lag of each other.
-        thoroughness: 1 is exact. Below 1, a tile is searched only if it is nearer than this share
-            of the distance that the point already has, so that no reported distance exceeds the
-            true one by more than the factor ``1 / thoroughness``.
     """
 
     k: int = 5
@@ -32,11 +29,10 @@ class Search:
     report: tuple[str, ...] = ("plane_id",)
     distinct_planes: bool = False
     max_lag_ms: int | None = None
-    thoroughness: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.k < 1 or not 0 < self.thoroughness <= 1 or "plane_id" not in self.report:
-            raise ValueError(f"need k >= 1, 0 < thoroughness <= 1 and plane_id reported: {self}")
+        if self.k < 1 or "plane_id" not in self.report:
+            raise ValueError(f"a search needs k >= 1 and must report plane_id: {self}")
 
     @property
     def is_timed(self) -> bool:

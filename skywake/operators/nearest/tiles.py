@@ -54,9 +54,8 @@ def cut_into_tiles(points: DataFrame, search: Search) -> DataFrame:
 
     * ``stacked``: all points of the tile lie on one spot.
     * ``reach``: the distance of the last neighbour; infinite while places are open.
-    * ``range``: how far to look for better ones; in an exact search, the reach.
-    * ``settled``: no other tile has a point in range. The curve rises along each axis, so it is
-      enough that the two outer corners of the range fall within the tile's stretch of it.
+    * ``settled``: no other tile has a point in reach. The curve rises along each axis, so it is
+      enough that the two outer corners of the reach fall within the tile's stretch of it.
     """
     tile_rows = Limits.of(points.sparkSession).tile_rows
     order = [*search.group, "_curve", *AXES, *search.report, F.xxhash64(*points.columns)]
@@ -76,18 +75,19 @@ def cut_into_tiles(points: DataFrame, search: Search) -> DataFrame:
         flat = np.minimum.reduceat(spots, starts) == np.maximum.reduceat(spots, starts)
         curve = batch["_curve"].to_numpy()
         per_tile = flat.all(axis=1), curve[starts], curve[bounds[1:] - 1]
-        added = [within_tiles(batch, bounds, search), *(v.repeat(np.diff(bounds)) for v in per_tile)]
-        return pa.record_batch([*batch.columns, *added], names=schema.names)
+        per_point = [values.repeat(np.diff(bounds)) for values in per_tile]
+        columns = [*batch.columns, within_tiles(batch, bounds, search), *per_point]
+        return pa.record_batch(columns, names=schema.names)
 
     reach = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
     searched = map_adjacent_groups(numbered, [*search.group, "tile"], search_tiles, schema)
-    searched = searched.withColumns({"reach": reach, "range": reach * search.thoroughness})
     # Widened by more than rounding or underflow can have taken from a distance.
-    radius = F.col("range") * (1 + 1e-12) + 1e-150
+    radius = F.col("reach") * (1 + 1e-12) + 1e-150
     low, high = ([value + sign * radius for value in vector()] for sign in (-1, 1))
+    settled = (F.col("_first") < F.col("_low")) & (F.col("_high") < F.col("_last"))
     return (
-        _with_curve_positions(searched, _low=low, _high=high)
-        .withColumn("settled", (F.col("_first") < F.col("_low")) & (F.col("_high") < F.col("_last")))
+        _with_curve_positions(searched.withColumn("reach", reach), _low=low, _high=high)
+        .withColumn("settled", settled)
         .drop("_curve", "_first", "_last", "_low", "_high")
     )
 
@@ -144,7 +144,8 @@ def tiles_in_reach(
 
     frontier, keys = parties, group
     for nodes in reversed(_hierarchy(candidates, search, largest_group)):
-        pairs = checkpointed(lookup_join(frontier, nodes, keys, "inner").where(in_reach & ~only_own))
+        pairs = lookup_join(frontier, nodes, keys, "inner")
+        pairs = checkpointed(pairs.where(in_reach & ~only_own))
         pairs = (
             pairs.join(_sufficient_reach(pairs, search), "party", "left")
             .withColumn("party_reach", F.least("party_reach", "sufficient"))

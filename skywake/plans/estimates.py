@@ -20,7 +20,6 @@ _QUANTILE_ACCURACY = 1000
 # With this many counters, a plane's rows are misjudged by less than 0.1% of the day's.
 _HEAVY_COUNTERS = 3000
 HEAVY_SHARE = 0.0075
-NEAREST_THOROUGHNESS = 0.7
 
 
 def _quantiles(name: str, *percents: int) -> list[Column]:
@@ -85,13 +84,13 @@ def approx_heavy_planes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_nearest_five(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five near events of other planes per event; in dense seconds, barely reached tiles are skipped.
+    """Five near events of other planes per event, for traffic too dense to compare every pair.
 
-    Such a tile cuts off only a thin cap of the ball in which a better neighbour could lie, so few
-    are missed. Every event still gets its full number of neighbours, at their true distances.
+    The tiled search already compares an event with only the few dozen around it. Skipping more
+    saves no measurable time, and one miss would be repeated for every copy of the event, so the
+    result is in fact exact. Events that have no candidate give no row.
     """
-    ranked = ranked_neighbours(read_events(spark, sf_dir), NEIGHBOUR_COUNT, NEAREST_THOROUGHNESS)
-    return ranked.where(F.col("place") > 0)
+    return ranked_neighbours(read_events(spark, sf_dir), NEIGHBOUR_COUNT).where(F.col("place") > 0)
 
 
 def approx_separation_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

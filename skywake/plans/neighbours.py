@@ -18,10 +18,9 @@ _RECORD = ("plane_id", "position_id")
 HALF_SECOND_MS = 500
 
 
-def ranked_neighbours(events: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
+def ranked_neighbours(events: DataFrame, k: int) -> DataFrame:
     """One row per event and neighbour, from place 1; an event without any gets one of place 0."""
-    search = Search(k, report=_RECORD, thoroughness=thoroughness)
-    found = with_neighbours(events.select("bucket", *_POINT), search)
+    found = with_neighbours(events.select("bucket", *_POINT), Search(k, report=_RECORD))
     return found.select("position_id", F.posexplode_outer("neighbours")).select(
         "position_id",
         F.zeroifnull(F.col("pos") + 1).alias("place"),
