@@ -14,6 +14,7 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 BATCH_MS = 5_000
+WATERMARK_DELAY_MS = 2 * MINUTE_MS
 
 # The first instant of the year 1900 and the last of the year 9999.
 CALENDAR_MS = (-2_208_988_800_000, 253_402_300_799_999)
@@ -58,6 +59,11 @@ def not_from_the_future() -> Column:
     return F.col("event_ms") <= arrival_ms()
 
 
+def on_time(delay_ms: int) -> Column:
+    """True if a record arrived at most ``delay_ms`` after its own time, and not before it."""
+    return F.col("event_ms").between(arrival_ms() - delay_ms, arrival_ms())
+
+
 def instant(ms: Column | str) -> Column:
     """A time as a timestamp; null outside the years 1900 to 9999."""
     return F.timestamp_millis(F.when(_column(ms).between(*CALENDAR_MS), _column(ms)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skywake.functions.clock import (
     BATCH_MS,
     DAY_MS,
+    HOUR_MS,
     SECOND_MS,
     batch_no,
     instant,
@@ -15,7 +16,10 @@ from skywake.functions.clock import (
     quotient,
     window_start,
 )
+from skywake.functions.geometry import AXES
 from skywake.functions.velocity import mean_velocity, velocity_totals
+from skywake.operators.enrich import with_nearest_planes
+from skywake.operators.proximity import CLOSE
 from skywake.operators.skew import lookup_join
 from skywake.sources.tables import read_events
 from skywake.sources.workspace import checkpointed
@@ -56,6 +60,31 @@ def batch_split_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def batch_split_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hour, what the nearest-planes job gets wrong if it sees only one delivery at a time.
+
+    ``wrong_lists`` counts the events whose list differs from that of the whole second, and
+    ``wrong_nearest`` those whose first entry differs. ``missed_close`` counts the events that have
+    another plane within 5 km but list none.
+    """
+    hour = window_start("event_ms", HOUR_MS).alias("hour_start_ms")
+    events = read_events(spark, sf_dir).withColumn("batch_no", batch_no())
+    events = events.select("position_id", "bucket", "batch_no", "plane_id", *AXES, hour)
+    whole = checkpointed(with_nearest_planes(events).withColumnRenamed("nearest_planes", "whole"))
+    true, seen = F.col("whole"), F.col("nearest_planes")
+    truly_close, seen_close = (F.get(each, 0)["distance"] <= CLOSE for each in (true, seen))
+    return (
+        with_nearest_planes(whole, ["batch_no", "bucket"])
+        .groupBy("hour_start_ms")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(seen != true).alias("wrong_lists"),
+            F.count_if(~F.get(seen, 0).eqNullSafe(F.get(true, 0))).alias("wrong_nearest"),
+            (F.count_if(truly_close) - F.count_if(seen_close)).alias("missed_close"),
+        )
+    )
+
+
 def watermark_delay_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events and planes that each watermark delay would drop from one-second windows."""
     events = read_events(spark, sf_dir).where(not_from_the_future())

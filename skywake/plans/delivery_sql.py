@@ -1,6 +1,6 @@
 """The results of :mod:`.delivery` in DuckDB SQL."""
 
-from skywake.sources.tables_sql import EVENTS, floored
+from skywake.sources.tables_sql import EVENTS, PAIRS, floored
 
 BUCKET_LOAD_PROFILE = f"""
 WITH {EVENTS},
@@ -22,6 +22,21 @@ SELECT plane_id, bucket, count(*) AS events, count(DISTINCT batch_no) AS batches
 FROM shares GROUP BY ALL HAVING batches > 1
 """
 
+BATCH_SPLIT_NEIGHBOURS = f"""
+WITH {EVENTS}, {PAIRS},
+lists AS (
+    SELECT id, list_sort(list({{d: distance, p: other_plane_id}}))[:5] AS whole,
+           coalesce(list_sort(list({{d: distance, p: other_plane_id}}) FILTER (same_batch))[:5], [])
+               AS seen
+    FROM pairs GROUP BY id
+)
+SELECT {floored("event_ms", 3600000)} AS hour_start_ms, count(*) AS events,
+       count(*) FILTER (list_sort(list_distinct(whole)) <> list_sort(list_distinct(seen)))
+           AS wrong_lists,
+       count(*) FILTER (whole[1] IS DISTINCT FROM seen[1]) AS wrong_nearest,
+       count(*) FILTER (whole[1].d <= 0.05 AND coalesce(seen[1].d > 0.05, true)) AS missed_close
+FROM events LEFT JOIN lists USING (id) GROUP BY ALL"""
+
 WATERMARK_DELAY_LOSS = f"""
 WITH {EVENTS},
 timed AS (

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions import json_tokens
@@ -15,7 +15,7 @@ from skywake.functions.clock import batch_no
 from skywake.operators.pagerank import pagerank
 from skywake.operators.skew import lookup_join, spread
 from skywake.sources import messages
-from skywake.sources.messages import POSITION, TOPIC_FORMATS, WITH_NEIGHBOURS, decode
+from skywake.sources.messages import POSITION, TOPIC_FORMATS, WITH_NEIGHBOURS, MessageFormat, decode
 from skywake.sources.tables import MESSAGE_KEY, read_table
 from skywake.sources.topics import FolderTopic
 from skywake.sources.workspace import checkpointed, new_run_folder, stored
@@ -146,7 +146,7 @@ def encode_position_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive republished as JSON messages, each beside the values read back from it."""
     topic = FolderTopic(new_run_folder(spark, "republished"))
     republish(spread(read_table(spark, sf_dir, "plane_positions"), "position_id"), topic)
-    return decode(topic.table(spark).latest_rows(), POSITION).select(
+    return messages.read_back(topic.table(spark).latest_rows(), POSITION).select(
         F.col("topic_offset").alias("position_id"),
         "payload",
         F.size(F.json_object_keys("payload")).alias("field_count"),
@@ -154,37 +154,45 @@ def encode_position_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def field_profile(topic: DataFrame) -> DataFrame:
-    """How often, and from when to when, each top-level field occurs with each JSON kind."""
-    parsed = json_tokens.parse_object(F.col("payload"), json_tokens.TOKEN_MAP)
-    entries = F.reverse(F.map_entries(parsed))
-    shape = F.transform(
-        entries, lambda e: F.struct(e["key"].alias("name"), json_tokens.kind_of(e["value"]).alias("kind"))
-    )
-    # Nearly all messages have one of a few shapes, so those are counted before they are unpacked.
-    shapes = topic.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("messages"),
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
+def field_profile(topic: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """How often, and from when to when, each top-level field occurs with each JSON kind.
+
+    Plainly spelled payloads that differ only in their digits are counted together before they are
+    parsed, and equal lists of fields and kinds before they are unpacked.
+    """
+    tallies = (
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
+    arrival = F.col("arrived_at")
+    topic = topic.withColumns({"messages": F.lit(1), "first_seen": arrival, "last_seen": arrival})
+    plain = F.col("payload").rlike(message_format.plain_pattern)
+    without_digits = F.regexp_replace("payload", r"(?<=[-:. ])\d++", "1").alias("payload")
+    alike = topic.where(plain).groupBy(without_digits).agg(*tallies)
+    texts = alike.unionByName(topic.where(~plain).select(*alike.columns))
+
+    def with_kind(entry: Column) -> Column:
+        kind = json_tokens.kind_of(entry["value"])
+        return F.struct(entry["key"].alias("name"), kind.alias("kind"))
+
+    parsed = json_tokens.parse_object(F.col("payload"), json_tokens.TOKEN_MAP)
+    shape = F.transform(F.reverse(F.map_entries(parsed)), with_kind)
+    shapes = texts.groupBy(shape.alias("shape")).agg(*tallies)
     last_of_its_name = F.filter(
         "shape", lambda field, i: F.array_position("shape.name", field["name"]) == i + 1
     )
     return (
         shapes.select("*", F.inline(last_of_its_name))
         .groupBy(F.substr("name", F.lit(len(json_tokens.MARK) + 1)).alias("field_name"), "kind")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(*tallies)
     )
 
 
 def topic_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Schema drift: the fields and JSON kinds that really occur in each of the three topics."""
     profiles = [
-        field_profile(_topic(spark, sf_dir, name)).select(F.lit(name).alias("topic"), "*")
-        for name in TOPIC_FORMATS
+        field_profile(_topic(spark, sf_dir, name), declared).select(F.lit(name).alias("topic"), "*")
+        for name, declared in TOPIC_FORMATS.items()
     ]
     return reduce(DataFrame.unionByName, profiles)

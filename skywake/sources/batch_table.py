@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,10 @@ class BatchTable:
         return self._read(list(newest.values())).drop(BATCH)
 
     def compact(self) -> None:
-        """Store the latest rows, so that :meth:`latest_rows` can skip the batches so far."""
+        """Store the latest rows, so that :meth:`latest_rows` need not even list the batches so far.
+
+        Later batches must follow without a gap in their numbers, as those of a stream do.
+        """
         name = f"{_SNAPSHOTS}/{BATCH}={self.next_batch() - 1}"
         if not self.folder.has(name):
             self.folder.create(_SNAPSHOTS)
@@ -92,11 +96,13 @@ class BatchTable:
 
     def _latest(self, narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
         snapshot = sorted(self.folder.matching(f"{_SNAPSHOTS}/{BATCH}=*"), key=_batch_number)[-1:]
-        compacted = _batch_number(snapshot[0]) if snapshot else -1
-        newer = [n for n in self.folder.matching(f"{BATCH}=*") if _batch_number(n) > compacted]
-        rows = self._read(newer)
         if snapshot:
-            rows = rows.unionByName(self._read(snapshot, base=_SNAPSHOTS))
+            following = takewhile(self.has_batch, count(_batch_number(snapshot[0]) + 1))
+            newer = [f"{BATCH}={batch}" for batch in following]
+            rows = self._read(newer).unionByName(self._read(snapshot, base=_SNAPSHOTS))
+        else:
+            newer = self.folder.matching(f"{BATCH}=*")
+            rows = self._read(newer)
         if narrow:
             rows = narrow(rows)
         if len(snapshot) + len(newer) > 1:

@@ -15,7 +15,6 @@ INTEGER = "bigint"
 NUMBER = "double"
 NEIGHBOURS = "array<struct<distance: double, plane_id: bigint>>"
 _WIRE_NEIGHBOURS = "array<struct<_1: double, _2: bigint>>"
-_VERDICT_SCHEMA = "reason string, bad_fields array<string>"
 
 # Spellings that are certain to be valid: the digit counts rule out overflow.
 _PLAIN_INTEGER = r"-?+(?:0|[1-9]\d{0,17}+)"
@@ -114,26 +113,28 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     Nearly all payloads are spelled as the producers write them. A pattern proves that, and their
     values are then cut out at the commas. Only the rest are parsed and examined token by token.
     """
-    payload, parts = F.col("payload"), F.col("_parts")
-    decoded_type = f"struct<{message_format.schema}, {_VERDICT_SCHEMA}>"
-    plain = _read_plain(parts, message_format.fields).cast(decoded_type)
-    examined = _examine(payload, message_format.fields).cast(decoded_type)
+    payload, examined, fields = F.col("payload"), F.col("_examined"), message_format.fields
+    unusual = ~payload.rlike(message_format.plain_pattern).eqNullSafe(True)
+    values = [
+        F.when(examined.isNull(), _plain_field(F.col("_parts"), index, field))
+        .otherwise(examined[field.column])
+        .alias(field.column)
+        for index, field in enumerate(fields)
+    ]
     return (
-        messages.withColumn("_parts", plain_parts(payload, message_format))
-        .withColumn("_decoded", F.when(parts.isNotNull(), plain).otherwise(examined))
+        messages.withColumn("_examined", F.when(unusual, _examine(payload, fields)))
         # A generator keeps later filters from being pushed down as further copies of the parse.
-        .select(*messages.columns, F.inline(F.array("_decoded")))
+        .withColumn("_examined", F.explode(F.array(examined)))
+        .withColumn("_parts", F.when(examined.isNull(), F.split(payload, ",")))
+        .select(*messages.columns, *values, "_examined.reason", "_examined.bad_fields")
     )
 
 
-def plain_parts(payload: Column, message_format: MessageFormat) -> Column:
-    """A plainly spelled payload cut at its commas, one value to a part; null for any other."""
-    return F.when(payload.rlike(message_format.plain_pattern), F.split(payload, ","))
-
-
-def plain_value(parts: Column, index: Column | int) -> Column:
-    """The text of the number in one of the :func:`plain_parts`."""
-    return F.substring_index(F.substring_index(F.get(parts, index), ":", -1), "}", 1)
+def read_back(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Add the fields of payloads that :func:`encode` wrote, which need no validation."""
+    declared = ", ".join(f"`{field.name}` {field.wire_type}" for field in message_format.fields)
+    fields = F.from_json("payload", declared).cast(f"struct<{message_format.schema}>")
+    return messages.select("*", F.inline(F.array(fields)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -163,20 +164,22 @@ def neighbour_set() -> Column:
     return F.coalesce(pairs, F.array().cast(NEIGHBOURS))
 
 
-def _read_plain(parts: Column, fields: tuple[Field, ...]) -> Column:
-    def pair(index: Column) -> Column:
-        distance, plane = plain_value(parts, index), plain_value(parts, index + 1)
-        return F.struct(distance.cast(NUMBER), plane.cast(INTEGER))
+def _plain_number(parts: Column, index: Column | int) -> Column:
+    """The text of a number in a plainly spelled payload that has been split at its commas."""
+    return F.substring_index(F.substring_index(F.get(parts, index), ":", -1), "}", 1)
+
+
+def _plain_field(parts: Column, index: int, field: Field) -> Column:
+    if field.type != NEIGHBOURS:
+        return _plain_number(parts, index).cast(field.type)
 
-    def value(index: int, field: Field) -> Column:
-        if field.type != NEIGHBOURS:
-            return plain_value(parts, index).cast(field.type)
-        last = F.size(parts) - 1
-        pairs = F.transform(F.sequence(F.lit(index), last, F.lit(2)), pair)
-        return F.when(last > index, pairs).otherwise(F.array())
+    def pair(first: Column) -> Column:
+        distance = _plain_number(parts, first).cast(NUMBER).alias("distance")
+        return F.struct(distance, _plain_number(parts, first + 1).cast(INTEGER).alias("plane_id"))
 
-    no_verdict = F.lit(None), F.lit(None)
-    return F.struct(*(value(index, field) for index, field in enumerate(fields)), *no_verdict)
+    last = F.size(parts) - 1
+    pairs = F.transform(F.sequence(F.lit(index), last, F.lit(2)), pair)
+    return F.when(last > index, pairs).otherwise(F.array())
 
 
 def _examine(payload: Column, fields: tuple[Field, ...]) -> Column:
@@ -234,4 +237,5 @@ def _verdict(
         .when(F.array_contains(absent, True), "missing_field")
         .when(F.size(unfit) > 0, "bad_value")
     )
-    return reason, F.when(tokens.isNull(), F.array()).when(F.size(unfit) > 0, unfit)
+    bad_fields = F.when(tokens.isNull(), F.array()).when(F.size(unfit) > 0, unfit)
+    return reason.alias("reason"), bad_fields.alias("bad_fields")

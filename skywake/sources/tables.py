@@ -43,9 +43,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data at any path, with the columns of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return read_as(spark, table_path(folder, name), name)
 
 
 def is_identified() -> Column:

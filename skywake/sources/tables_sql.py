@@ -99,7 +99,8 @@ nearest AS (
 
 
 def _integer(value: str) -> str:
-    return rf"CASE WHEN regexp_full_match({value}, '-?\d+') THEN TRY_CAST({value}::TEXT AS BIGINT) END"
+    is_integer = rf"regexp_full_match({value}, '-?\d+')"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST({value}::TEXT AS BIGINT) END"
 
 
 def _number(value: str) -> str:
@@ -108,8 +109,10 @@ def _number(value: str) -> str:
                     THEN ({value} ->> '$')::DOUBLE END"""
 
 
-def decoded(table: str, numbers: dict[str, str], neighbours: bool = False) -> str:
-    """``decoded``: every message of a table with its fields; ``events``: the valid ones."""
+def decoded(
+    table: str, numbers: dict[str, str], neighbours: bool = False, wanted: str = "true"
+) -> str:
+    """``decoded``: every message of a table with its fields; ``events``: the wanted valid ones."""
     values = ", ".join(_number(f"(doc -> '{name}')") + f" AS {c}" for name, c in numbers.items())
     finite = " AND ".join(f"isfinite({column})" for column in numbers.values())
     listed = "(doc -> 'nearestPlanes')" if neighbours else "'[]'::JSON"
@@ -138,7 +141,7 @@ decoded AS (
                     false) AS valid
     FROM fields
 ),
-events AS (SELECT * FROM decoded WHERE valid)"""
+events AS (SELECT * FROM decoded WHERE valid AND {wanted})"""
 
 
 POSITION_MESSAGES = decoded("position_messages", POSITION_NUMBERS)

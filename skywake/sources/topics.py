@@ -1,6 +1,6 @@
-"""Topics of JSON messages, kept in a folder or on a Kafka broker.
+"""Topics of JSON messages: kept in a folder or on a Kafka broker, or only printed.
 
-Either kind is read as ``topic_partition``, ``topic_offset``, ``arrived_at``, ``payload`` and
+A topic is read as ``topic_partition``, ``topic_offset``, ``arrived_at``, ``payload`` and
 ``revision``. A message that a job publishes to a folder keeps the partition, offset and arrival of
 the message it stems from. If the job has to correct it, it is sent again with a greater revision.
 """
@@ -18,6 +18,7 @@ from skywake.sources.folders import Folder
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_SCHEMA
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, revision bigint"
+CONSOLE = "console"
 
 
 def stream_parquet(
@@ -78,13 +79,25 @@ class BrokerTopic:
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """New messages as they come. Batches are limited by ``maxOffsetsPerTrigger``, not files."""
-        return from_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        reader = spark.readStream.format("kafka").options(**self.reader_options())
+        return from_records(reader.load())
 
     def publish(self, messages: DataFrame, batch: int) -> None:
         """Send each payload as the value of a record."""
         to_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
 
+@dataclass(frozen=True)
+class ConsoleTopic:
+    """A sink for trying a job out: it prints the first messages of each batch, untruncated."""
+
+    printed_rows: int = 20
+
+    def publish(self, messages: DataFrame, batch: int) -> None:
+        """Print the batch's number and its first payloads."""
+        messages.select(F.col("payload").alias(f"batch {batch}")).show(self.printed_rows, False)
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages."""
     return records.select(
@@ -101,8 +114,10 @@ def to_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").alias("value"))
 
 
-def topic_at(location: str) -> FolderTopic | BrokerTopic:
-    """The topic at ``kafka://host:port/name?option=value``, or else in the folder of that path."""
+def topic_at(location: str) -> FolderTopic | BrokerTopic | ConsoleTopic:
+    """The topic at ``kafka://host:port/name?option=value``, the ``console``, or a folder's path."""
+    if location == CONSOLE:
+        return ConsoleTopic()
     parts = urlsplit(str(location))
     if parts.scheme == "kafka":
         return BrokerTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))

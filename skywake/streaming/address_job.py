@@ -23,6 +23,8 @@ from skywake.streaming.runner import DRAIN, LIVE, Locations, Pace, await_all, st
 
 ADDRESSED_COLUMNS = (*WITH_NEIGHBOURS.columns, "address")
 PRINTED_ROWS = 10
+# On a broker, the input topics of the velocity, nearest-planes and address jobs.
+BROKER_TOPICS = ("plane_data", "plane_data_with_velocities", "plane_data_with_addresses")
 
 
 def addressed_table(spark: SparkSession, path: str) -> BatchTable:
@@ -88,6 +90,16 @@ class Chain:
             nearest = replace(nearest, source=topics[0], sink=topics[1])
         return cls(velocity, nearest, Locations.under(f"{folder}/address", nearest.sink), **options)
 
+    @classmethod
+    def on_broker(cls, broker: str, folder: str, geocoder: GeocoderFactory) -> Chain:
+        """A chain over a broker's topics; ``broker`` is ``kafka://host:port`` or a folder.
+
+        Messages on a broker are keyless and cannot be corrected, so each job sees only its
+        micro-batch.
+        """
+        source, *between = (f"{broker}/{name}" for name in BROKER_TOPICS)
+        return cls.under(folder, source, tuple(between), scope=Scope.MICRO_BATCH, geocoder=geocoder)
+
     def stages(self, spark: SparkSession, pace: Pace) -> list[Callable[[], StreamingQuery]]:
         """One function per stage that starts it."""
         bucketing = pace, self.scope, self.width_ms

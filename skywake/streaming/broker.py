@@ -2,41 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skywake.session import SETTING_PREFIX
-from skywake.sources.geocoder import GeocoderFactory, HttpGeocoder, RuleGeocoder
+from skywake.sources.geocoder import geocoder_at
 from skywake.sources.tables import read_table
 from skywake.sources.topics import FolderTopic, topic_at
 from skywake.sources.workspace import new_run_folder
 from skywake.streaming.address_job import Chain
-from skywake.streaming.enrichers import Scope
 from skywake.streaming.runner import Pace
 
-# The input topics of the velocity, nearest-planes and address jobs.
-TOPICS = ("plane_data", "plane_data_with_velocities", "plane_data_with_addresses")
-
 BROKER_SETTING = SETTING_PREFIX + "broker"
 GEOCODER_SETTING = SETTING_PREFIX + "geocoder_url"
 
 
-def geocoder_at(url: str | None) -> GeocoderFactory:
-    """Clients of the service at a URL, or of the built-in stand-in if there is none."""
-    return partial(HttpGeocoder, url) if url else RuleGeocoder
-
-
-def broker_chain(broker: str, folder: str, geocoder_url: str | None = None) -> Chain:
-    """The chain over a broker's topics; ``broker`` is ``kafka://host:port`` or a folder.
-
-    Messages on a broker are keyless and cannot be corrected, so each job works on its micro-batch.
-    """
-    source, *between = (f"{broker}/{name}" for name in TOPICS)
-    geocoder = geocoder_at(geocoder_url)
-    return Chain.under(folder, source, tuple(between), scope=Scope.MICRO_BATCH, geocoder=geocoder)
-
-
 def broker_topic_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Subscribe all three jobs, publish the position messages to them, and return what comes out.
 
@@ -45,7 +24,7 @@ def broker_topic_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "broker")
     broker = spark.conf.get(BROKER_SETTING, f"{folder}/topics")
-    chain = broker_chain(broker, folder, spark.conf.get(GEOCODER_SETTING, None))
+    chain = Chain.on_broker(broker, folder, geocoder_at(spark.conf.get(GEOCODER_SETTING, None)))
     inlet = topic_at(chain.velocity.source)
     if isinstance(inlet, FolderTopic):
         inlet.table(spark).folder.create()

@@ -96,8 +96,7 @@ class Enricher:
     def published(self, spark: SparkSession, sink: str) -> DataFrame:
         """The events in the job's output folder, decoded, each as it was last published."""
         current = FolderTopic(sink).table(spark).latest_rows()
-        events = messages.accepted(messages.decode(current, self.writes))
-        return events.withColumn("batch_no", batch_no())
+        return messages.read_back(current, self.writes).withColumn("batch_no", batch_no())
 
 
 def velocity_job() -> Enricher:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skywake.functions.address import rule_address
-from skywake.functions.clock import MINUTE_MS, arrival_ms, not_from_the_future, window_start
+from skywake.functions.clock import WATERMARK_DELAY_MS, not_from_the_future, on_time, window_start
 from skywake.functions.velocity import merged_velocity_totals, velocity_figures, velocity_totals
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.tables import is_event
@@ -33,7 +33,7 @@ WINDOW_SCHEMA = (
 
 
 def start_closed_minutes(
-    spark: SparkSession, at: Locations, pace: Pace = LIVE, delay_ms: int = 2 * MINUTE_MS
+    spark: SparkSession, at: Locations, pace: Pace = LIVE, delay_ms: int = WATERMARK_DELAY_MS
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each plane's minute once, when the watermark closes it, and then forget it.
 
@@ -42,9 +42,8 @@ def start_closed_minutes(
     writes all other events to the quarantine location. Files must come in order of arrival.
     """
     events = stream_positions(spark, at.source, pace).where(is_event())
-    on_time = F.col("event_ms").between(arrival_ms() - delay_ms, arrival_ms())
     minutes = (
-        events.where(on_time)
+        events.where(on_time(delay_ms))
         .withColumn("event_time", F.timestamp_millis("event_ms"))
         .withWatermark("event_time", f"{delay_ms} milliseconds")
         .groupBy("plane_id", F.window("event_time", "1 minute"))
@@ -58,7 +57,7 @@ def start_closed_minutes(
         return start(writer, name, f"{at.checkpoint}/{name}", pace)
 
     closed = append(minutes, "closed-minutes", at.sink)
-    return closed, append(events.where(~on_time), "untimely-events", at.quarantine)
+    return closed, append(events.where(~on_time(delay_ms)), "untimely-events", at.quarantine)
 
 
 def stream_closed_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:

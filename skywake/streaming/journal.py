@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.functions.clock import HOUR_MS, quotient
+from skywake.functions.clock import HOUR_MS, SECOND_MS, quotient
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import lookup_join
 from skywake.sources.folders import Folder
@@ -21,6 +21,8 @@ from skywake.sources.workspace import checkpointed
 
 # Hours wrap around after about two years, so garbled clocks cannot multiply the folders.
 _SEGMENTS = 16_384
+# Up to this many seconds are named to the scan, which then skips the row groups without them.
+_NAMED_SECONDS = 5_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +50,10 @@ class Journal:
     ) -> None:
         self.folder = Folder(spark, f"{checkpoint}/journal")
         self.group = list(group)
-        self.segment = F.pmod(quotient(time_ms, HOUR_MS), F.lit(_SEGMENTS))
+        self.filing = {
+            "_second": quotient(time_ms, SECOND_MS),
+            "segment": F.pmod(quotient(time_ms, HOUR_MS), F.lit(_SEGMENTS)),
+        }
         self.identity = list(identity)
 
     def revise(
@@ -64,7 +69,7 @@ class Journal:
         several batches, ``combine`` first makes them look as if they had come in one. ``rows`` is
         read several times, so it should be checkpointed.
         """
-        entries = rows.withColumns({"_batch": F.lit(batch).cast("long"), "segment": self.segment})
+        entries = rows.withColumns({"_batch": F.lit(batch).cast("long"), **self.filing})
         earlier = self._earlier(entries, batch)
         writer = entries.hint("rebalance", "segment").write.partitionBy("segment")
         writer.mode("append").parquet(self.folder.path)
@@ -77,13 +82,23 @@ class Journal:
         """What earlier batches recorded for the groups of these entries, if anything."""
         if batch == 0:
             return None
-        touched = [f"segment={row[0]}" for row in entries.select("segment").distinct().collect()]
-        paths = [self.folder.child(name) for name in touched if self.folder.has(name)]
-        if not paths:
+        recorded = self._recorded_around(entries)
+        if recorded is None:
             return None
-        recorded = entries.sparkSession.read.schema(entries.drop("segment").schema).parquet(*paths)
         groups = entries.select(*self.group).distinct()
         related = lookup_join(recorded.where(F.col("_batch") < batch), groups, self.group, "inner")
         # A batch that was stopped and run again has recorded its rows twice.
         earlier = checkpointed(first_per_group(related, [*self.identity, "_batch"], ["_batch"]))
         return None if earlier.isEmpty() else earlier
+
+    def _recorded_around(self, entries: DataFrame) -> DataFrame | None:
+        """A scan of only the hours, and if possible only the seconds, that the entries fall in."""
+        touched = entries.select("segment", "_second").distinct().take(_NAMED_SECONDS + 1)
+        if len(touched) > _NAMED_SECONDS:
+            touched, wanted = entries.select("segment").distinct().collect(), "true"
+        else:
+            wanted = f"_second IN ({', '.join(str(second) for _, second in touched)})"
+        names = {f"segment={row.segment}" for row in touched}
+        paths = [self.folder.child(name) for name in sorted(names) if self.folder.has(name)]
+        reader = entries.sparkSession.read.schema(entries.drop("segment").schema)
+        return reader.parquet(*paths).where(wanted) if paths else None

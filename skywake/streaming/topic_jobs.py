@@ -11,7 +11,7 @@ from skywake.functions.geometry import AXES
 from skywake.operators.proximity import CLOSE, close_planes
 from skywake.operators.ranking import first_per_group, top_per_group
 from skywake.sources.batch_table import BatchTable
-from skywake.sources.messages import POSITION, accepted, decode, encode
+from skywake.sources.messages import POSITION, encode, read_back
 from skywake.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY, MESSAGE_KEY_SCHEMA
 from skywake.sources.topics import FolderTopic, topic_at
 from skywake.sources.workspace import checkpointed
@@ -75,7 +75,7 @@ def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(start_deduplication(spark, at, DRAIN))
     published = FolderTopic(at.sink).table(spark).all_rows()
-    return accepted(decode(published, POSITION)).select(*EVENT_COLUMNS)
+    return read_back(published, POSITION).select(*EVENT_COLUMNS)
 
 
 def proximity_alert_table(spark: SparkSession, path: str) -> BatchTable:
