@@ -66,3 +66,9 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
+def any_tables(request) -> str:
+    """Runs a test on each of the three folders."""
+    return request.getfixturevalue(request.param)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 # Midnight UTC at the start of 2 March 2025.
 MIDNIGHT = 1_740_873_600_000
@@ -59,12 +60,32 @@ def instant(ms: int) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=ms)
 
 
-def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
-    """Write rows, in the column order of one of the input tables, as a Parquet file."""
+def as_arrow(table: str, rows: list[tuple]) -> pa.Table:
+    """Rows in the column order of one of the input tables."""
     schema = pa.schema(COLUMNS[table])
-    path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    return pa.Table.from_pylist(records, schema)
+
+
+def as_frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """Rows of one of the input tables as a DataFrame."""
+    return spark.createDataFrame(as_arrow(table, rows))
+
+
+def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write rows of one of the input tables as a Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(table, rows), path)
+
+
+def archived(reports: list[tuple], first_id: int = 1) -> list[tuple]:
+    """Archive rows for reports of plane, time, x, y, z and velocity."""
+    return [(n, *report, instant(MIDNIGHT)) for n, report in enumerate(reports, first_id)]
+
+
+def delivered(payloads: list[str | None], first_offset: int = 0, ms: int = MIDNIGHT) -> list[tuple]:
+    """Messages that arrive together in partition 0."""
+    return [(0, n, instant(ms), text) for n, text in enumerate(payloads, first_offset)]
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
@@ -80,6 +101,13 @@ def payload(plane, ms, x=0.0, y=0.0, z=0.0, velocity=100.0, **more) -> str:
     return json.dumps(fields, separators=(",", ":"))
 
 
+def neighbour_payload(plane, ms, x=0.0, y=0.0, pairs=()) -> str:
+    """A neighbour message that lists the given pairs of distance and plane."""
+    figures = dict(avgVelocity=100.0, maxVelocity=100.0, minVelocity=100.0)
+    listed = [{"_1": distance, "_2": other} for distance, other in pairs]
+    return payload(plane, ms, x, y, **figures, nearestPlanes=listed)
+
+
 def awkward_rows() -> dict[str, list[tuple]]:
     """Rows for all tables, full of hot keys, ties, copies, wrong clocks and missing values."""
     chance = random.Random(7)
@@ -89,7 +117,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
     def neighbours() -> dict:
         pairs = [{"_1": chance.randrange(4) / 8, "_2": chance.choice(planes)} for _ in range(4)]
-        lists = [pairs, pairs[:1] * 2, [{"_1": 1.5, "_2": 404}], [], None, [3], [{"_1": 0.5}]]
+        lists = [pairs, pairs[:1] * 6, [{"_1": -1.5, "_2": 404}], [], None, [3], [{"_1": 0.5}]]
         return claimed | {"nearestPlanes": chance.choices(lists, [30, 3, 3, 3, 1, 1, 1])[0]}
 
     return {

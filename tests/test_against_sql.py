@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
-from inspect import isfunction, signature
+import sys
 
 import pytest
 
-from skywake import plans, streaming
+from skywake.cli import all_queries
 from tests.comparison import assert_matches_sql
+from tests.overlap import overlapping
 
 SETTINGS = {
     "sample": ("spark", "sample_tables"),
@@ -18,37 +16,23 @@ SETTINGS = {
     "awkward-split": ("tight_spark", "awkward_tables"),
     "empty": ("spark", "empty_tables"),
 }
-
-
-def _statements() -> dict:
-    """Each query with the constant of the same name in the ``_sql`` module beside it."""
-    found = {}
-    for package in (plans, streaming):
-        for _, name, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if name.endswith("_sql"):
-                module = importlib.import_module(name.removesuffix("_sql"))
-                for constant, sql in vars(importlib.import_module(name)).items():
-                    query = getattr(module, constant.lower(), None)
-                    if isfunction(query) and "sf_dir" in signature(query).parameters:
-                        found[query] = sql
-    return found
-
-
-STATEMENTS = _statements()
+QUERIES = all_queries()
+# A query's SQL is the constant of the same name in the ``_sql`` module beside it.
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(sys.modules.get(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def results(request):
-    """The folder and the selected queries' results. Small jobs leave cores idle, so they overlap."""
     spark, folder = map(request.getfixturevalue, SETTINGS[request.param])
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [case["query"] for case in cases if case["results"] == request.param]
-    pool = ThreadPoolExecutor(5)
-    yield folder, {q: pool.submit(lambda q=q: q(spark, folder).toArrow()) for q in selected}
-    pool.shutdown(cancel_futures=True)
+    with overlapping(request, "name", lambda n: QUERIES[n](spark, folder).toArrow()) as running:
+        yield folder, running
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_equals_sql(results, query):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_result_equals_sql(results, name):
     folder, running = results
-    assert_matches_sql(running[query].result(), STATEMENTS[query], folder)
+    assert_matches_sql(running[name].result(), STATEMENTS[name], folder)
