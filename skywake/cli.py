@@ -26,7 +26,7 @@ from skywake.plans.consumers import ADDRESS_GROUP, AddressConsumer
 from skywake.plans.geocoder_log import GeocodeCache
 from skywake.plans.payloads import decode_whole_batches, republish
 from skywake.session import build_session
-from skywake.sources.geocoder import geocoder_at
+from skywake.sources.geocoder import HTTP_CLIENTS, GeocodingService
 from skywake.sources.tables import read_as
 from skywake.sources.topics import FolderTopic
 from skywake.streaming import fleet, presence, topic_jobs
@@ -59,6 +59,7 @@ OPTIONS = {
     "strict": dict(action="store_true", help="stop at the first invalid message"),
     "geocoder_url": dict(help="the geocoding service (default: the built-in rule)"),
     "retries": dict(type=int, default=0, help="further attempts after a failed lookup"),
+    "clients": dict(type=int, default=HTTP_CLIENTS, help="lookups at once (default: %(default)s)"),
     "broker": dict(required=True, help="kafka://host:port"),
     "cells": dict(required=True, help="Parquet table of addresses by map cell"),
     "commits": dict(required=True, help="Parquet table of committed offsets"),
@@ -73,6 +74,7 @@ _COMPOUNDS = {
     "spark": (),
     "at": ("source", "sink", "checkpoint", "quarantine"),
     "pace": ("interval", "drain", "files_per_batch"),
+    "geocoder": ("geocoder_url", "retries", "clients"),
 }
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -97,25 +99,22 @@ def run_nearest(spark, at, pace, scope, width_ms, neighbours, strict) -> None:
 
 
 @command
-def run_address(spark, at, pace, geocoder_url, retries, strict) -> None:
+def run_address(spark, at, pace, geocoder, strict) -> None:
     """Stream neighbour messages, adding the geocoder's address."""
-    await_all(start_address_job(spark, at, pace, geocoder_at(geocoder_url), retries, strict))
+    await_all(start_address_job(spark, at, pace, geocoder, strict))
 
 
 @command
-def run_chain(
-    spark, source, folder, pace, scope, width_ms, neighbours, geocoder_url, retries
-) -> None:
+def run_chain(spark, source, folder, pace, scope, width_ms, neighbours, geocoder) -> None:
     """Run the three enrichment jobs together, over topic folders."""
-    lookups = dict(geocoder=geocoder_at(geocoder_url), retries=retries)
-    chain = Chain.under(folder, source, scope=scope, width_ms=width_ms, k=neighbours, **lookups)
-    chain.run(spark, pace)
+    settings = dict(scope=scope, width_ms=width_ms, k=neighbours, geocoder=geocoder)
+    Chain.under(folder, source, **settings).run(spark, pace)
 
 
 @command
-def run_broker_chain(spark, broker, folder, pace, geocoder_url) -> None:
+def run_broker_chain(spark, broker, folder, pace, geocoder) -> None:
     """Run the three enrichment jobs together, over a broker's topics."""
-    Chain.on_broker(broker, folder, geocoder_at(geocoder_url)).run(spark, pace)
+    Chain.on_broker(broker, folder, geocoder).run(spark, pace)
 
 
 @command
@@ -194,18 +193,18 @@ def run_merge_late(spark, source, sink, width_ms, neighbours) -> None:
 
 
 @command
-def run_resume(spark, source, commits, sink, group, geocoder_url) -> None:
+def run_resume(spark, source, commits, sink, group, geocoder) -> None:
     """Add addresses to the neighbour messages beyond a consumer group's committed offsets."""
-    consumer = AddressConsumer(spark, sink, group, geocoder_at(geocoder_url))
+    consumer = AddressConsumer(spark, sink, group, geocoder)
     topic = read_as(spark, source, "neighbour_messages")
     consumer.catch_up(topic, read_as(spark, commits, "offset_commits"))
 
 
 @command
-def run_geocode(spark, source, sink, geocoder_url, retries) -> None:
+def run_geocode(spark, source, sink, geocoder) -> None:
     """Add addresses to archived positions, asking the service once for each place."""
     positions = read_as(spark, source, "plane_positions")
-    geocode_archive(positions, sink, geocoder_at(geocoder_url), retries)
+    geocode_archive(positions, sink, geocoder)
 
 
 @command
@@ -287,6 +286,8 @@ def _argument(parameter: str, options: argparse.Namespace) -> object:
         return Locations(options.source, options.sink, options.checkpoint, quarantine)
     if parameter == "pace":
         return Pace(None if options.drain else options.interval, options.files_per_batch)
+    if parameter == "geocoder":
+        return GeocodingService.at(options.geocoder_url, options.retries, options.clients)
     return getattr(options, parameter)
 
 

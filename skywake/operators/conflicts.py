@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skywake.functions.clock import SECOND_MS, bucket
 from skywake.functions.geometry import AXES, dot, length, minus, vector
-from skywake.operators.proximity import CELL, cell_of, in_cells, is_crowded, meet_in_cells
+from skywake.operators import grid
 from skywake.operators.tracks import track_order, with_previous
 from skywake.sources.workspace import checkpointed
 
@@ -51,15 +51,13 @@ def conflicts(points: DataFrame, separation: float = 0.02, horizon_s: float = 60
     """
     tracks = checkpointed(courses(points))
     margin = separation / 2 + _NEGLIGIBLE
-    ends = [(at, at + v * horizon_s) for at, v in zip(vector(), vector("speed_{}"))]
-    low = [F.least(*pair) - margin for pair in ends]
-    high = [F.greatest(*pair) + margin for pair in ends]
-    firsts = {f"first_{name}": cell for name, cell in cell_of(low, _CELL_SIDE).items()}
-    entered = in_cells(tracks.withColumns(firsts), low, high, _CELL_SIDE)
-    own = [name for name in entered.columns if name not in ("bucket", *CELL)]
-    a, b = (entered.withColumnsRenamed({name: f"{name}_{end}" for name in own}) for end in "ab")
+    met = grid.crowded_buckets(tracks).apply(
+        tracks,
+        ordinary=lambda rows: grid.meet_in_cells(*_swept_cells(rows, margin, horizon_s)),
+        crowded=lambda rows: grid.meet_in_divided_cells(*_swept_cells(rows, margin, horizon_s)),
+    )
     first_shared = reduce(
-        operator.and_, (F.greatest(f"first_{c}_a", f"first_{c}_b") == F.col(c) for c in CELL)
+        operator.and_, (F.greatest(f"first_{c}_a", f"first_{c}_b") == F.col(c) for c in grid.CELL)
     )
 
     apart = minus(vector("{}_a"), vector("{}_b"))
@@ -68,8 +66,7 @@ def conflicts(points: DataFrame, separation: float = 0.02, horizon_s: float = 60
     moment = F.greatest(F.lit(0.0), F.least(unbounded, F.lit(horizon_s)))
     least = length([d + v * F.col("seconds_ahead") for d, v in zip(apart, closing)])
     return (
-        meet_in_cells(a, b, is_crowded(tracks, ["bucket"]))
-        .where(first_shared)
+        met.where(first_shared)
         .withColumn("seconds_ahead", moment)
         .withColumn("min_distance", least)
         .where(F.col("min_distance") <= separation)
@@ -77,5 +74,16 @@ def conflicts(points: DataFrame, separation: float = 0.02, horizon_s: float = 60
     )
 
 
+def _swept_cells(tracks: DataFrame, margin: float, horizon_s: float) -> list[DataFrame]:
+    """Each course in the cells around its path, twice: with its columns ending in _a and in _b."""
+    ends = [(at, at + v * horizon_s) for at, v in zip(vector(), vector("speed_{}"))]
+    low = [F.least(*pair) - margin for pair in ends]
+    high = [F.greatest(*pair) + margin for pair in ends]
+    firsts = {f"first_{name}": cell for name, cell in grid.cell_of(low, _CELL_SIDE).items()}
+    entered = grid.in_cells(tracks.withColumns(firsts), low, high, _CELL_SIDE)
+    own = [name for name in entered.columns if name not in ("bucket", *grid.CELL)]
+    return [entered.withColumnsRenamed({name: f"{name}_{end}" for name in own}) for end in "ab"]
+
+
 def _tidy(name: str) -> Column:
     return F.when(F.col(name) < _NEGLIGIBLE, 0.0).otherwise(F.col(name)).alias(name)

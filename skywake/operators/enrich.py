@@ -12,6 +12,7 @@ from skywake.functions.clock import SECOND_MS, bucket
 from skywake.functions.velocity import velocity_aggregates
 from skywake.operators.nearest import Search, find_crowds, with_neighbours
 from skywake.operators.skew import Crowds, over_small_groups, with_group_aggregates
+from skywake.sources.workspace import checkpointed
 
 NEIGHBOUR_COUNT = 5
 
@@ -46,10 +47,14 @@ def enriched(events: DataFrame, width_ms: int = SECOND_MS, k: int = NEIGHBOUR_CO
     """Add velocity statistics, nearest planes and the rule's address to every event."""
     bucketed = events.withColumn("bucket", bucket(width_ms=width_ms))
     crowds = find_crowds(bucketed, ["bucket"])
-    if crowds:
-        measured = with_velocity_statistics(bucketed)
-    else:
-        # One shuffle serves both the statistics and the search.
-        together = bucketed.repartition("bucket")
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        together = rows.repartition("bucket")
         measured = over_small_groups(together, ["bucket", "plane_id"], velocity_aggregates())
-    return with_nearest_planes(measured, k=k, crowds=crowds).withColumn("address", rule_address())
+        return with_nearest_planes(measured, k=k, crowds=Crowds(["bucket"], {}))
+
+    def step_by_step(rows: DataFrame) -> DataFrame:
+        return with_nearest_planes(with_velocity_statistics(checkpointed(rows)), k=k, crowds=crowds)
+
+    complete = crowds.apply(bucketed, ordinary=in_one_shuffle, crowded=step_by_step)
+    return complete.withColumn("address", rule_address())

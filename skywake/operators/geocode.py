@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator
 from contextlib import closing
 
@@ -14,39 +13,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skywake.functions.geometry import all_finite, grid_index
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import lookup_join, salted_join
-from skywake.sources.geocoder import Geocoder, GeocoderFactory, NoAddressError
+from skywake.sources.geocoder import GeocodingService
 
-_FIRST_RETRY_PAUSE_S = 0.05
 
-
-def resolve_places(rows: DataFrame, geocoder: GeocoderFactory, retries: int = 0) -> DataFrame:
+def resolve_places(rows: DataFrame, geocoder: GeocodingService) -> DataFrame:
     """One row per distinct finite ``x`` and ``y``, with its number of ``events`` and ``address``.
 
     x is the latitude and y the longitude. A lookup that still fails after the retries gives a null
     address. Every action on the result asks the service again, so store it before using it twice.
     """
     places = rows.where(all_finite("x", "y")).groupBy("x", "y").agg(F.count("*").alias("events"))
+    if geocoder.clients:
+        places = places.repartition(geocoder.clients, "x", "y")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(geocoder()) as client:
+        with closing(geocoder.connect()) as client:
             for batch in batches:
                 coordinates = zip(batch["x"].to_numpy().tolist(), batch["y"].to_numpy().tolist())
-                answers = [_answer(client, x, y, retries) for x, y in coordinates]
+                answers = [geocoder.answer(client, x, y) for x, y in coordinates]
                 yield batch.append_column("address", pa.array(answers, pa.string()))
 
-    return places.mapInArrow(ask, StructType([*places.schema, StructField("address", StringType())]))
-
-
-def _answer(client: Geocoder, latitude: float, longitude: float, retries: int) -> str | None:
-    for attempt in range(retries + 1):
-        try:
-            return client.lookup(latitude, longitude)
-        except NoAddressError:
-            break
-        except Exception:
-            if attempt < retries:
-                time.sleep(_FIRST_RETRY_PAUSE_S * 2**attempt)
-    return None
+    schema = StructType([*places.schema, StructField("address", StringType())])
+    return places.mapInArrow(ask, schema)
 
 
 def with_place_address(rows: DataFrame, places: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ def with_neighbours(points: DataFrame, search: Search, crowds: Crowds | None = N
     """
     if crowds is None:
         crowds = find_crowds(points, search.group)
-    if not crowds:
-        return _search_directly(points, search)
-    ordinary, crowded = crowds.split(points)
-    by_tiles = _search_by_tiles(crowded, search, crowds.largest)
-    return _search_directly(ordinary, search).unionByName(by_tiles)
+    return crowds.apply(
+        points,
+        ordinary=lambda rows: _search_directly(rows, search),
+        crowded=lambda rows: _search_by_tiles(rows, search, crowds.largest),
+    )
 
 
 def _search_directly(points: DataFrame, search: Search) -> DataFrame:

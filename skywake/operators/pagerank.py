@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skywake.operators.skew import HotKeys, with_group_aggregates
+from skywake.operators.skew import SALT, HotKeys, with_group_aggregates
 from skywake.sources.workspace import checkpointed
 
 
@@ -16,29 +16,44 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     links shares its score among all nodes. That total is the only value that leaves the cluster in
     an iteration, and it is observed while the scores are checkpointed.
     """
-    links = with_group_aggregates(checkpointed(links), ["source"], {"total": F.sum("weight")})
+    flows = checkpointed(_flows(checkpointed(links)))
+    hot = HotKeys.find(flows, ["node"])
+    keys = ["node", SALT] if hot else ["node"]
+    # The flows are partitioned and sorted once; each iteration only brings the scores to them.
+    flows = hot.scatter(flows).repartition(max(flows.rdd.getNumPartitions(), 1), *keys)
+    flows = flows.sortWithinPartitions(*keys).persist()
+    try:
+        nodes = checkpointed(_per_target(flows))
+        count, dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
+        scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
+        stranded = dead_ends / max(count, 1)
+        for _ in range(iterations if count else 0):
+            sent = flows.join(hot.replicate(scores.select("node", "score")).hint("merge"), keys)
+            inflow = F.zeroifnull(F.sum(F.col("score") * F.col("share"))) + stranded / count
+            scores = _per_target(sent, ((1 - damping) / count + damping * inflow).alias("score"))
+            seen = Observation()
+            at_dead_ends = F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0))
+            scores = checkpointed(scores.observe(seen, at_dead_ends.alias("stranded")))
+            stranded = seen.get["stranded"]
+    finally:
+        flows.unpersist()
+    return scores.select("node", "score", "incoming")
+
+
+def _flows(links: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` sends to each ``target``.
+
+    A null share from each sender to itself keeps it in every result, and marks it as a sender.
+    """
+    links = with_group_aggregates(links, ["source"], {"total": F.sum("weight")})
     links = links.select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
-    # A share of nothing from each sender to itself keeps it in every result, and marks it.
     senders = links.select("source", F.col("source").alias("target")).distinct()
-    flows = links.unionByName(senders, allowMissingColumns=True)
-    flows = checkpointed(flows.withColumnRenamed("source", "node"))
-    hot = HotKeys.find(flows, ["node"])
+    return links.unionByName(senders, allowMissingColumns=True).withColumnRenamed("source", "node")
 
-    degree = [
+
+def _per_target(flows: DataFrame, *aggregates: Column) -> DataFrame:
+    return flows.groupBy(F.col("target").alias("node")).agg(
         F.count("share").alias("incoming"),
         F.bool_and(F.col("share").isNotNull()).alias("dead_end"),
-    ]
-    target = F.col("target").alias("node")
-    nodes = checkpointed(flows.groupBy(target).agg(*degree))
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
-    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    stranded = dead_ends / max(count, 1)
-    for _ in range(iterations if count else 0):
-        inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)) + stranded / count
-        score = ((1 - damping) / count + damping * inflow).alias("score")
-        scores = hot.join(flows, scores.select("node", "score")).groupBy(target).agg(score, *degree)
-        seen = Observation()
-        at_dead_ends = F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0))
-        scores = checkpointed(scores.observe(seen, at_dead_ends.alias("stranded")))
-        stranded = seen.get["stranded"]
-    return scores.select("node", "score", "incoming")
+        *aggregates,
+    )

@@ -1,132 +1,78 @@
-"""Planes that are close to each other in a bucket, found by an equi-join on grid cells."""
+"""Planes that are close to each other in a bucket, and the clusters that they form."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions.geometry import AXES, distance, vector
+from skywake.operators import grid
 from skywake.operators.components import connected_components
-from skywake.operators.skew import SALT, Crowds, every_salt, lookup_join, salt_of
-from skywake.session import Limits
+from skywake.operators.skew import lookup_join
 from skywake.sources.workspace import checkpointed
 
 # Two planes are close within 0.05 units, which is 5 km.
 CLOSE = 0.05
-CELL = tuple(f"cell_{axis}" for axis in AXES)
 
-# Copying a point to a neighbouring cell costs far more than a comparison, so cells are wide.
-_CELL_RADII = 4
+_SPOT = ("bucket", "plane_id", *AXES)
+# Copying a point to a neighbouring cell costs far more than a comparison, so cells are many radii
+# wide, and the wider the thinner the traffic is.
+_CELL_RADII = 16
+_CROWDED_CELL_RADII = 4
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
-def cell_of(position: Sequence[Column], side: float) -> dict[str, Column]:
-    """The grid cell that holds a position. The grid is offset so that no border lies at height 0."""
-    return {name: F.floor(value / side + 0.25) for name, value in zip(CELL, position)}
-
-
-def in_cells(
-    rows: DataFrame, low: Sequence[Column], high: Sequence[Column], side: float
-) -> DataFrame:
-    """Repeat each row for every grid cell that its box overlaps."""
-    last = cell_of(high, side)
-    for name, first in cell_of(low, side).items():
-        rows = rows.withColumn(name, F.explode(F.sequence(first, last[name])))
-    return rows
-
-
-def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has too many rows for them to be compared directly."""
-    return bool(Crowds.find(rows, keys, Limits.of(rows.sparkSession).crowd_rows))
-
-
-def meet_in_cells(a: DataFrame, b: DataFrame, crowded: bool) -> DataFrame:
-    """Join rows that share a bucket and a cell, where ``plane_a`` is less than ``plane_b``.
-
-    If buckets are ``crowded``, each overfull cell of ``a`` is divided into pieces of bounded size.
-    A plane that fills pieces by itself gets its own, which its rows in ``b`` never visit, so a
-    plane that floods one cell is not compared with itself.
-    """
-    keys, ordered = ["bucket", *CELL], F.col("plane_a") < F.col("plane_b")
-    if not crowded:
-        return a.join(b.hint("merge"), keys).where(ordered)
-
-    limit = Limits.of(a.sparkSession).crowd_rows
-    owner = F.when(F.col("count") > limit, F.col("plane_a")).alias("_owner")
-    lanes = a.groupBy(*keys, "plane_a").count().groupBy(*keys, owner)
-    lanes = lanes.agg(F.ceil(F.sum("count") / limit).alias("_pieces"))
-    lanes = checkpointed(lanes.where(F.col("_pieces") > 1))
-    if lanes.isEmpty():
-        return meet_in_cells(a, b, crowded=False)
-    owned = lanes.where(F.col("_owner").isNotNull())
-    shared = lanes.where(F.col("_owner").isNull()).select(*keys, F.col("_pieces").alias("_shared"))
-
-    no_owner = F.lit(None).cast("long").alias("_owner")
-    placed = lookup_join(a, owned.withColumn("plane_a", F.col("_owner")), [*keys, "plane_a"])
-    placed = lookup_join(placed, shared, keys).select(
-        *a.columns, "_owner", salt_of(a, F.coalesce("_pieces", "_shared", F.lit(1))).alias(SALT)
-    )
-    to_shared = lookup_join(b, shared, keys).select(
-        *b.columns, no_owner, every_salt(F.coalesce("_shared", F.lit(1))).alias(SALT)
-    )
-    to_owned = lookup_join(b, owned, keys, "inner").where(F.col("_owner") < F.col("plane_b"))
-    to_owned = to_owned.select(*b.columns, "_owner", every_salt(F.col("_pieces")).alias(SALT))
-
-    # The work of a piece is far greater than its bytes suggest, so partitions must not be merged.
-    partitions = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = [*keys, "_owned", "_owner", SALT]
-    left, right = (
-        side.withColumn("_owned", F.col("_owner").isNotNull())
-        .fillna(0, ["_owner"])
-        .repartition(partitions, *piece)
-        for side in (placed, to_shared.unionByName(to_owned))
-    )
-    return left.join(right.hint("merge"), piece).where(ordered).drop("_owned", "_owner", SALT)
-
-
 def close_events(events: DataFrame, radius: float = CLOSE) -> DataFrame:
     """Each pair of events of different planes that lie within the radius in one bucket, once."""
-    sides = events.withColumnRenamed("position_id", "position")
-    return _close_pairs(sides, "position", radius, is_crowded(events, ["bucket"]))
+    return grid.crowded_buckets(events).apply(
+        events.select(*_SPOT, F.col("position_id").alias("position")),
+        ordinary=lambda rows: _close_pairs(rows, radius),
+        crowded=lambda rows: _close_pairs(checkpointed(rows), radius, crowded=True),
+    )
 
 
 def close_planes(events: DataFrame, radius: float = CLOSE) -> DataFrame:
     """One row per bucket and pair of close planes, with ``min_distance`` and ``event_pairs``.
 
-    In crowded traffic the copies of an event are compared once and counted by their number.
+    In a crowded bucket the copies of an event are compared once and counted by their number.
     """
-    crowded = is_crowded(events, ["bucket"])
-    if crowded:
-        spots = checkpointed(events.groupBy("bucket", "plane_id", *AXES).count())
-    else:
-        spots = events.withColumn("count", F.lit(1))
-    pairs = _close_pairs(spots, "count", radius, crowded)
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        return _close_pairs(rows.withColumn("count", F.lit(1).cast("long")), radius)
+
+    def copies_together(rows: DataFrame) -> DataFrame:
+        return _close_pairs(checkpointed(rows.groupBy(*_SPOT).count()), radius, crowded=True)
+
+    pairs = grid.crowded_buckets(events).apply(events.select(*_SPOT), one_by_one, copies_together)
     return pairs.groupBy("bucket", "plane_a", "plane_b").agg(
         F.min("distance").alias("min_distance"),
         F.sum(F.col("count_a") * F.col("count_b")).alias("event_pairs"),
     )
 
 
-def clusters(events: DataFrame, radius: float = CLOSE) -> DataFrame:
+def clusters(events: DataFrame, radius: float = CLOSE, min_size: int = 1) -> DataFrame:
     """Each plane's ``cluster_id`` and ``cluster_size`` in each bucket, by chains of close planes.
 
-    In crowded traffic the close pairs far outnumber the planes, and most are not needed. Planes
+    In a crowded bucket the close pairs far outnumber the planes, and most are not needed. Planes
     are then first joined into cores without listing pairs, and only different cores are compared.
     """
-    events = events.select("bucket", "plane_id", *AXES)
-    if is_crowded(events, ["bucket"]):
-        events = checkpointed(events.distinct())
-        cores = checkpointed(_cores(events, radius))
-        members = _links(cores, "plane_id", "core")
-        events = lookup_join(events, cores, ["bucket", "plane_id"], "inner")
-        events = events.withColumn("plane_id", F.col("core"))
-    else:
-        members = _links(events, "plane_id", "plane_id")
-    links = members.unionByName(_links(close_planes(events, radius), "plane_a", "plane_b"))
+
+    def between_planes(rows: DataFrame) -> DataFrame:
+        links = _links(_close_pairs(rows, radius), "plane_a", "plane_b").distinct()
+        return links if min_size > 1 else links.unionByName(_links(rows, "plane_id", "plane_id"))
+
+    def through_cores(rows: DataFrame) -> DataFrame:
+        spots = checkpointed(rows.distinct())
+        cores = checkpointed(_cores(spots, radius))
+        spots = lookup_join(spots, cores, ["bucket", "plane_id"], "inner")
+        close_cores = close_planes(spots.withColumn("plane_id", F.col("core")), radius)
+        within_cores = _links(cores, "plane_id", "core")
+        return within_cores.unionByName(_links(close_cores, "plane_a", "plane_b"))
+
+    links = grid.crowded_buckets(events).apply(events.select(*_SPOT), between_planes, through_cores)
     names = {"node": "plane_id", "component": "cluster_id", "size": "cluster_size"}
-    return connected_components(links, ["bucket"]).withColumnsRenamed(names)
+    members = connected_components(links, ["bucket"]).where(F.col("size") >= min_size)
+    return members.withColumnsRenamed(names)
 
 
 def _links(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -143,9 +89,9 @@ def _cores(events: DataFrame, radius: float) -> DataFrame:
     # Far out, rounding would widen a cube, so each coordinate there is a cube of its own.
     corners = {
         name: F.when(F.abs(value) < 1e9 * side, F.floor(value / side) * side).otherwise(value)
-        for name, value in zip(CELL, vector())
+        for name, value in zip(grid.CELL, vector())
     }
-    cube = ["bucket", *CELL]
+    cube = ["bucket", *grid.CELL]
     occupants = events.withColumns(corners).groupBy(*cube, "plane_id")
     occupants = checkpointed(occupants.agg(F.min(F.struct(*AXES)).alias("spot")))
     firsts = occupants.groupBy(*cube).agg(F.min(F.struct("plane_id", "spot")).alias("first"))
@@ -159,22 +105,28 @@ def _cores(events: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _close_pairs(points: DataFrame, carried: str, radius: float, crowded: bool) -> DataFrame:
+def _close_pairs(points: DataFrame, radius: float, crowded: bool = False) -> DataFrame:
+    """The close pairs with their ``distance``; further columns follow both ends as _a and _b.
+
+    One end stays in its cell, and the other is entered in all cells within the radius.
+    """
     if not radius > 0:
         raise ValueError(f"radius must be positive: {radius}")
+    carried = [name for name in points.columns if name not in _SPOT]
 
-    def named(suffix: str) -> DataFrame:
-        columns = [F.col(name).alias(f"{name}_{suffix}") for name in (*AXES, carried)]
-        return points.select("bucket", F.col("plane_id").alias(f"plane_{suffix}"), *columns)
+    def named(end: str) -> DataFrame:
+        columns = [F.col(name).alias(f"{name}_{end}") for name in (*AXES, *carried)]
+        return points.select("bucket", F.col("plane_id").alias(f"plane_{end}"), *columns)
 
     reach = radius * _ROUNDING_MARGIN
-    side = reach * _CELL_RADII
+    side = reach * (_CROWDED_CELL_RADII if crowded else _CELL_RADII)
     at_a, at_b = vector("{}_a"), vector("{}_b")
-    a = named("a").withColumns(cell_of(at_a, side))
-    b = in_cells(named("b"), [v - reach for v in at_b], [v + reach for v in at_b], side)
+    a = named("a").withColumns(grid.cell_of(at_a, side))
+    b = grid.in_cells(named("b"), [v - reach for v in at_b], [v + reach for v in at_b], side)
+    met = grid.meet_in_divided_cells(a, b) if crowded else grid.meet_in_cells(a, b)
+    both_ends = [f"{name}_{end}" for name in carried for end in "ab"]
     return (
-        meet_in_cells(a, b, crowded)
-        .withColumn("distance", distance(at_a, at_b))
+        met.withColumn("distance", distance(at_a, at_b))
         .where(F.col("distance") <= radius)
-        .select(f"{carried}_a", f"{carried}_b", "bucket", "plane_a", "plane_b", "distance")
+        .select(*both_ends, "bucket", "plane_a", "plane_b", "distance")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ SALT = "_salt"
 _SLOTS = 16_384
 _NAMED_CROWDS = 500
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
@@ -113,11 +115,14 @@ class Crowds:
         """The number of rows in the largest crowd."""
         return max(self.sizes_by_hash.values())
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of groups that are known to be within the limit, and the rest."""
-        all_named = len(self.sizes_by_hash) <= _NAMED_CROWDS
-        crowded = F.xxhash64(*self.keys).isin(*self.sizes_by_hash) if all_named else F.lit(True)
-        return rows.where(~crowded), rows.where(crowded)
+    def apply(self, rows: DataFrame, ordinary: Transform, crowded: Transform) -> DataFrame:
+        """Treat the groups within the limit in the cheap way, and only the rest in the safe one."""
+        if not self:
+            return ordinary(rows)
+        if len(self.sizes_by_hash) > _NAMED_CROWDS:
+            return crowded(rows)
+        in_a_crowd = F.xxhash64(*self.keys).isin(*self.sizes_by_hash)
+        return ordinary(rows.where(~in_a_crowd)).unionByName(crowded(rows.where(in_a_crowd)))
 
 
 def salted_join(

@@ -1,67 +1,113 @@
-"""Point-in-polygon join by the even-odd rule."""
+"""Point-in-polygon join by the even-odd rule.
+
+A position is inside if a ray from it to the east crosses an odd number of edges. Zones are cut into
+whole-unit map cells, which positions find by an equi-join, and a cell keeps only the edges that
+come near it. The others are not needed: every stretch of the outline that lies east of the cell's
+column begins and ends at an edge that leaves the column, and the ray crosses the stretch an odd
+number of times exactly if one of those two *exits* lies north of it. Counting the exits to the
+north therefore stands in for all edges to the east.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions.geometry import MAX_LATITUDE, MAX_LONGITUDE, is_finite
-from skywake.operators.skew import lookup_join
+from skywake.operators.skew import fits_broadcast, salted_join
 from skywake.sources.workspace import checkpointed
 
+_CELL = ["band", "column"]
+
 
-def zone_tests(positions: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pair each position with the zones around it, and tell by ``inside`` whether they hold it.
+def locate_in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """For each ``position_id``, the number of ``zones`` around it and the finest one's ``zone_id``.
 
-    A position near no zone stays, with null zone columns. Outlines that are missing, have fewer
-    than three corners or have a corner that is not finite are ignored.
+    The finest has the greatest level and then the smallest id. Outlines that are missing, have
+    fewer than three corners or have a corner that is not finite are ignored.
 
-    The ray from a position runs along its latitude, so it can only cross edges in the position's
-    band of latitude. Each zone is therefore entered in the map cells it spans, with just the edges
-    of the cell's band, and positions find them by an equi-join on the cell.
+    If the cells measure small enough to broadcast, the positions are not shuffled at all.
     """
+    entries = checkpointed(_zones_by_cell(zones))
+    located = positions.withColumns({"band": _band(F.col("x")), "column": _column(F.col("y"))})
+    if fits_broadcast(entries):
+        cells = entries.groupBy(*_CELL).agg(F.collect_list("zone").alias("nearby"))
+        holding = F.filter("nearby", _holds_position)["precedence"].alias("holding")
+        tested = located.join(F.broadcast(cells), _CELL, "left").select("position_id", holding)
+        found = tested.select("position_id", F.array_size("holding"), F.array_min("holding"))
+    else:
+        holding = F.when(_holds_position(F.col("zone")), F.col("zone.precedence")).alias("holding")
+        tested = salted_join(located, entries, _CELL, "left").select("position_id", holding)
+        found = tested.groupBy("position_id").agg(F.count("holding"), F.min("holding"))
+    return found.toDF("position_id", "zones", "finest").select(
+        "position_id", F.zeroifnull("zones").cast("int").alias("zones"), "finest.zone_id"
+    )
+
+
+def _holds_position(zone: Column) -> Column:
     x, y = F.col("x"), F.col("y")
 
-    def crossed(edge: Column) -> Column:
+    def changes_side(edge: Column) -> Column:
         a, b = edge["a"], edge["b"]
         meets_at = (b["lon"] - a["lon"]) * (x - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
-        return F.when((a["lat"] > x) != (b["lat"] > x), y < meets_at)
+        crossed = F.when((a["lat"] > x) != (b["lat"] > x), y < meets_at).otherwise(False)
+        return crossed != (edge["exit_lat"] > x)
 
-    located = positions.withColumns(
-        {"_band": _cell(x, MAX_LATITUDE), "_column": _cell(y, MAX_LONGITUDE)}
-    )
-    tested = lookup_join(located, checkpointed(_edges_by_cell(zones)), ["_band", "_column"])
-    inside = F.coalesce(F.array_size(F.filter("_edges", crossed)) % 2 == 1, F.lit(False))
-    return tested.withColumn("inside", inside).drop("_band", "_column", "_edges")
+    return (F.size(F.filter(zone["edges"], changes_side)) + zone["exits_beyond"]) % 2 == 1
 
 
-def _cell(value: Column, limit: int) -> Column:
-    """Whole-unit cell of a coordinate. The outermost cells take all that lies beyond the map."""
-    return F.when(is_finite(value), F.floor(F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))))
+def _zones_by_cell(zones: DataFrame) -> DataFrame:
+    """One row per ``zone`` and cell that it reaches.
+
+    The zone has the ``edges`` near the cell, and the number of exits on edges wholly north of it.
+    """
+    band = F.col("band")
+    near = F.filter("edges", lambda edge: band.between(edge["south"], edge["north"]))
+    beyond = F.filter("edges", lambda edge: (edge["south"] > band) & is_finite(edge["exit_lat"]))
+    precedence = F.struct(-F.col("zone_level").cast("long"), "zone_id").alias("precedence")
+    zone = F.struct(precedence, near.alias("edges"), F.size(beyond).alias("exits_beyond"))
+    return (
+        _edges_by_column(zones)
+        .groupBy("zone_id", "zone_level", "column")
+        .agg(
+            F.collect_list(F.struct("a", "b", "exit_lat", "south", "north")).alias("edges"),
+            F.sequence(F.min("south"), F.max("north")).alias("bands"),
+        )
+        .withColumn("band", F.explode("bands"))
+        .select(*_CELL, zone.alias("zone"))
+        .where((F.size("zone.edges") > 0) | (F.col("zone.exits_beyond") % 2 == 1))
+    )
 
 
-def _edges_by_cell(zones: DataFrame) -> DataFrame:
+def _edges_by_column(zones: DataFrame) -> DataFrame:
+    """Each edge from ``a`` to ``b``, once for every column of cells that it spans."""
     outline, corners = F.col("outline"), F.size("outline")
     sound = F.forall(outline, lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
-    edges = F.transform(
-        outline, lambda corner, i: F.struct(corner.alias("a"), outline[(i + 1) % corners].alias("b"))
-    )
-    attributes = [name for name in zones.columns if name != "outline"]
-    south, north = (_cell(end("a.lat", "b.lat"), MAX_LATITUDE) for end in (F.least, F.greatest))
-    west, east = (_cell(end("a.lon", "b.lon"), MAX_LONGITUDE) for end in (F.least, F.greatest))
-    bands = (
+    following = F.concat(F.slice(outline, 2, corners), F.slice(outline, 1, 1))
+    edges = F.arrays_zip(outline.alias("a"), following.alias("b"))
+    west, east = (_column(end("a.lon", "b.lon")) for end in (F.least, F.greatest))
+    south, north = (_band(end("a.lat", "b.lat")) for end in (F.least, F.greatest))
+    east_end = F.when(F.col("a.lon") > F.col("b.lon"), F.col("a")).otherwise(F.col("b"))
+    exit_lat = F.when(east > F.col("column"), east_end["lat"]).otherwise(-math.inf)
+    return (
         zones.where((corners >= 3) & sound)
-        .select(*attributes, F.inline(edges))
-        .withColumn("_band", F.explode(F.sequence(south, north)))
-        .groupBy(*attributes, "_band")
-        .agg(
-            F.collect_list(F.struct("a", "b")).alias("_edges"),
-            F.sequence(F.min(west), F.max(east)).alias("_columns"),
-        )
+        .select("zone_id", "zone_level", F.inline(edges))
+        .withColumn("column", F.explode(F.sequence(west, east)))
+        .withColumns({"south": south, "north": north, "exit_lat": exit_lat})
     )
 
-    def not_behind(edge: Column) -> Column:
-        return _cell(F.greatest(edge["a"]["lon"], edge["b"]["lon"]), MAX_LONGITUDE) >= F.col("_column")
 
-    cells = bands.withColumn("_column", F.explode("_columns"))
-    return cells.select(*attributes, "_band", "_column", F.filter("_edges", not_behind).alias("_edges"))
+def _band(latitude: Column) -> Column:
+    return _whole_units(latitude, MAX_LATITUDE)
+
+
+def _column(longitude: Column) -> Column:
+    return _whole_units(longitude, MAX_LONGITUDE)
+
+
+def _whole_units(value: Column, limit: int) -> Column:
+    """A coordinate rounded down. The outermost cells take all that lies beyond the map."""
+    clamped = F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+    return F.when(is_finite(value), F.floor(clamped))

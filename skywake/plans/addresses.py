@@ -16,8 +16,8 @@ from skywake.operators.enrich import with_separation
 from skywake.operators.proximity import CLOSE
 from skywake.operators.ranking import top_per_group
 from skywake.operators.skew import lookup_join, spread
-from skywake.operators.zones import zone_tests
-from skywake.sources.geocoder import GeocoderFactory, RuleGeocoder
+from skywake.operators.zones import locate_in_zones
+from skywake.sources.geocoder import STAND_IN, GeocodingService
 from skywake.sources.tables import read_events, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder, stored
 
@@ -46,10 +46,10 @@ class GeocodedArchive:
 
 
 def geocode_archive(
-    positions: DataFrame, output: str, geocoder: GeocoderFactory = RuleGeocoder, retries: int = 0
+    positions: DataFrame, output: str, geocoder: GeocodingService = STAND_IN
 ) -> GeocodedArchive:
     """Ask the service once per distinct place, and write every row with its address."""
-    places = stored(geocode.resolve_places(positions, geocoder, retries), f"{output}/places")
+    places = stored(geocode.resolve_places(positions, geocoder), f"{output}/places")
     addressed = stored(geocode.with_place_address(positions, places), f"{output}/positions")
     lookups, answers = places.agg(F.count("*"), F.count("address")).first()
     logger.info("%d lookups, %d failed", lookups, lookups - answers)
@@ -85,12 +85,7 @@ def address_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def address_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every archived row with the number of address polygons around it, and the finest of them."""
     zones = read_table(spark, sf_dir, "geocode_zones")
-    tests = zone_tests(spread(_places(spark, sf_dir), "position_id"), zones.drop("address"))
-    precedence = F.struct(-F.col("zone_level").cast("long"), "zone_id")
-    located = tests.groupBy("position_id").agg(
-        F.count_if("inside").cast("int").alias("zones"),
-        F.min(F.when(F.col("inside"), precedence))["zone_id"].alias("zone_id"),
-    )
+    located = locate_in_zones(spread(_places(spark, sf_dir), "position_id"), zones)
     named = lookup_join(located, zones.select("zone_id", "address"), ["zone_id"])
     return named.select(*located.columns, "address")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, arrival_ms, bucket, utc_date
@@ -34,6 +34,9 @@ class EnrichedHistory:
     def __init__(
         self, spark: SparkSession, path: str, width_ms: int = SECOND_MS, k: int = NEIGHBOUR_COUNT
     ) -> None:
+        if not 0 < width_ms <= DAY_MS:
+            raise ValueError(f"a bucket must be from a millisecond to a day wide: {width_ms}")
+
         def by_date(name: str, schema: str) -> BatchTable:
             columns = f"{schema}, event_date date"
             return BatchTable(spark, f"{path}/{name}", columns, partition_by="event_date")
@@ -54,7 +57,7 @@ class EnrichedHistory:
         With ``dates``, only those dates are computed and replaced.
         """
         positions = positions.withColumn("event_date", utc_date("event_ms"))
-        wanted = F.col("event_date").isin(*dates) if dates else F.lit(True)
+        wanted = _is_on(dates) if dates else F.lit(True)
         if dates:
             # A bucket can reach across midnight, and its events there count as well.
             margin = 2 * self.width_ms
@@ -75,30 +78,45 @@ class EnrichedHistory:
         Events that the table already holds with the same values are ignored, so merging them again
         writes nothing.
         """
-        table = self.read().withColumn("bucket", bucket(width_ms=self.width_ms))
-        offered = positions.where(is_event()).select(*_REPORT)
-        namesakes = checkpointed(table.select(*_REPORT).join(offered, "position_id", "left_semi"))
+        table, number = self.read(), bucket(width_ms=self.width_ms)
+        offered = checkpointed(positions.where(is_event()).select(*_REPORT))
+        ids = offered.select("position_id")
+        namesakes = checkpointed(lookup_join(table.select(*_REPORT), ids, ["position_id"], "inner"))
         new = checkpointed(offered.join(namesakes, list(_REPORT), "left_anti"))
         if new.isEmpty():
             return
-        moved = new.unionByName(namesakes.join(new, "position_id", "left_semi"))
-        touched = moved.select(bucket(width_ms=self.width_ms).alias("bucket")).distinct()
-        table = lookup_join(table, touched.withColumn("touched", F.lit(True)), ["bucket"])
+
+        # An event whose time is corrected also changes the bucket that it leaves.
+        changed = new.unionByName(namesakes.join(new, "position_id", "left_semi"))
+        touched = changed.select(number.alias("bucket"), F.lit(True).alias("touched"))
+        touched = checkpointed(touched.distinct())
+        dates = self._dates_of(touched)
+        table = table.where(_is_on(dates)).withColumn("bucket", number)
+        table = lookup_join(table, touched, ["bucket"])
+
         peers = table.where("touched").select(*_REPORT).join(new, "position_id", "left_anti")
         redone = checkpointed(
             peers.withColumn("merge_action", F.lit("refreshed"))
             .unionByName(new.withColumn("merge_action", F.lit("inserted")))
             .withColumn("event_date", utc_date("event_ms"))
         )
-        days = redone.select("event_date").union(moved.select(utc_date("event_ms"))).distinct()
-        dates = [day for (day,) in days.collect()]
-        on_those_dates = F.coalesce(
-            F.col("event_date").isin([day for day in dates if day] or [date.min]), F.lit(None in dates)
-        )
-        kept = table.where(on_those_dates & F.col("touched").isNull()).drop("touched")
+        kept = table.where(F.col("touched").isNull()).drop("touched")
         rows = kept.unionByName(enriched(redone, self.width_ms, self.k))
         self.events.append(rows, self.events.next_batch(), dates)
 
+    def _dates_of(self, buckets: DataFrame) -> list[date | None]:
+        """The dates on which buckets begin or end; None stands for times beyond the calendar."""
+        number, rest = F.col("bucket"), self.width_ms - 1
+        # A bucket reaches from its multiple of the width away from the epoch.
+        shifts = F.when(number <= 0, -rest).otherwise(0), F.when(number >= 0, rest).otherwise(0)
+        ends = F.array(*(utc_date(F.try_add(number * self.width_ms, shift)) for shift in shifts))
+        return [day for (day,) in buckets.select(F.explode(ends)).distinct().collect()]
+
+
+def _is_on(dates: Sequence[date | None]) -> Column:
+    listed = F.col("event_date").isin([day for day in dates if day])
+    return listed | F.col("event_date").isNull() if None in dates else listed
+
 
 def enrichment_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every archived event with its velocity statistics, five nearest planes and address."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skywake.operators.skew import every_salt, lookup_join, spread
 from skywake.sources.batch_table import BatchTable
-from skywake.sources.geocoder import GeocoderFactory, RuleGeocoder
+from skywake.sources.geocoder import STAND_IN, GeocodingService
 from skywake.sources.messages import WITH_NEIGHBOURS, accepted, decode, rejected
 from skywake.sources.tables import MESSAGE_KEY, SCHEMAS, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder
@@ -66,7 +66,7 @@ class AddressConsumer:
         spark: SparkSession,
         path: str,
         group: str = ADDRESS_GROUP,
-        geocoder: GeocoderFactory = RuleGeocoder,
+        geocoder: GeocodingService = STAND_IN,
     ) -> None:
         self.ranges = BatchTable(spark, f"{path}/ranges", f"{SCHEMAS['offset_commits']}, end_offset bigint")
         self.events = addressed_table(spark, f"{path}/events")

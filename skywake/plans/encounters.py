@@ -59,7 +59,7 @@ def convoy_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     A cluster continues that of the second before if each of its members was in a cluster of the
     same id and size then. Member lists are therefore built only for the convoys that are reported.
     """
-    members = clusters(read_events(spark, sf_dir)).where(F.col("cluster_size") >= CONVOY_MIN_PLANES)
+    members = clusters(read_events(spark, sf_dir), min_size=CONVOY_MIN_PLANES)
     members = checkpointed(members.withColumnRenamed("cluster_id", "lead_plane_id"))
     before = members.withColumns({"bucket": F.col("bucket") + 1, "stayed": F.lit(True)})
     continues = (F.count("stayed") == F.count("*")).cast("int")

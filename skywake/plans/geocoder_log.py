@@ -70,7 +70,7 @@ class GeocodeCache:
         merged = answers.join(cached, list(TILE), "left").select(
             *TILE, F.greatest(answer, "cached").alias("latest"), counts.alias("calls_by_day")
         )
-        self.table.append(merged.select("*", "latest.*"), self.table.next_batch())
+        self.table.upsert(merged.select("*", "latest.*"), self.table.next_batch())
 
     def read(self) -> DataFrame:
         """One row per tile, with its latest answer and its number of successful calls."""

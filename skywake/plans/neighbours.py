@@ -12,6 +12,7 @@ from skywake.operators.enrich import NEIGHBOUR_COUNT
 from skywake.operators.nearest import Search, with_neighbours
 from skywake.operators.ranking import first_per_group, top_per_group
 from skywake.sources.tables import read_events
+from skywake.sources.workspace import checkpointed
 
 _POINT = ("position_id", "plane_id", *AXES)
 _RECORD = ("plane_id", "position_id")
@@ -61,7 +62,7 @@ def nearest_planes_five_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     window = window_start("event_ms", 5 * MINUTE_MS).alias("window_start_ms")
     latest = F.max(F.struct("event_ms", "position_id", *AXES)).alias("last")
     standing = read_events(spark, sf_dir).groupBy(window, "plane_id").agg(latest)
-    standing = standing.select("window_start_ms", "plane_id", "last.*")
+    standing = checkpointed(standing.select("window_start_ms", "plane_id", "last.*"))
     found = with_neighbours(standing, Search(NEIGHBOUR_COUNT, ("window_start_ms",)))
     nearest = F.col("neighbours").alias("nearest_planes")
     return found.select("window_start_ms", "plane_id", "position_id", nearest)

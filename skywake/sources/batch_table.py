@@ -8,7 +8,7 @@ batch supersedes rows or partitions of an earlier one when the table is read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skywake.operators.ranking import first_per_group
+from skywake.operators.skew import Transform
 from skywake.sources.folders import Folder
 
 BATCH = "batch"
 WITHDRAWN = "withdrawn"
 _SNAPSHOTS = "_snapshots"
+_BATCHES_PER_COMPACTION = 100
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -66,6 +68,12 @@ class BatchTable:
         if not self.has_batch(batch):
             self._write(rows, f"{BATCH}={batch}", covers)
 
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch of new or changed rows to a keyed table, and compact it now and then."""
+        self.append(rows, batch)
+        if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.compact()
+
     def all_rows(self) -> DataFrame:
         """The rows of every batch."""
         return self._read([""] if self.folder.has("") else []).drop(BATCH)
@@ -74,7 +82,7 @@ class BatchTable:
         """The rows of one batch; none if it has not been written."""
         return self._read([f"{BATCH}={batch}"] if self.has_batch(batch) else []).drop(BATCH)
 
-    def latest_rows(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def latest_rows(self, narrow: Transform | None = None) -> DataFrame:
         """The newest row of each key. ``narrow`` can discard whole keys ahead of the shuffle."""
         return self._latest(narrow).drop(BATCH, WITHDRAWN)
 
@@ -85,7 +93,7 @@ class BatchTable:
         return self._read(list(newest.values())).drop(BATCH)
 
     def compact(self) -> None:
-        """Store the latest rows, so that :meth:`latest_rows` need not even list the batches so far.
+        """Store the latest rows, so that :meth:`latest_rows` need not list the batches so far.
 
         Later batches must follow without a gap in their numbers, as those of a stream do.
         """
@@ -94,7 +102,7 @@ class BatchTable:
             self.folder.create(_SNAPSHOTS)
             self._write(self._latest(None), name, ())
 
-    def _latest(self, narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    def _latest(self, narrow: Transform | None) -> DataFrame:
         snapshot = sorted(self.folder.matching(f"{_SNAPSHOTS}/{BATCH}=*"), key=_batch_number)[-1:]
         if snapshot:
             following = takewhile(self.has_batch, count(_batch_number(snapshot[0]) + 1))

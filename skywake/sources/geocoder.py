@@ -1,20 +1,21 @@
-"""Clients that turn a place into an address.
-
-Jobs take a *factory*: any picklable callable that returns a client. Each task makes one client and
-uses it for all of its lookups.
-"""
+"""Clients that turn a place into an address, and the terms on which jobs use them."""
 
 from __future__ import annotations
 
 import http.client
 import math
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 from urllib.parse import urlencode, urlsplit
 
 from skywake.functions.address import COUNTRIES, SUM_LIMIT
 
+HTTP_CLIENTS = 64
+_FIRST_RETRY_PAUSE_S = 0.05
+
 
 class NoAddressError(LookupError):
     """The geocoder has no address for the place; asking again would not help."""
@@ -30,9 +31,6 @@ class Geocoder(Protocol):
         """Release connections."""
 
 
-GeocoderFactory = Callable[[], Geocoder]
-
-
 class RuleGeocoder:
     """Stands in for the service, with the answers of :func:`~.functions.address.rule_address`."""
 
@@ -88,6 +86,37 @@ class HttpGeocoder:
         self._connection.close()
 
 
-def geocoder_at(url: str | None) -> GeocoderFactory:
-    """Clients of the service at a URL, or of the built-in stand-in if there is none."""
-    return partial(HttpGeocoder, url) if url else RuleGeocoder
+@dataclass(frozen=True)
+class GeocodingService:
+    """How a job asks for addresses.
+
+    Attributes:
+        connect: Makes a client; any picklable callable. A task uses one for all of its lookups.
+        retries: Further attempts after a failed lookup, with doubling pauses.
+        clients: Tasks among which the lookups are shared, which limits the load on the service.
+            Without it, Spark sizes the tasks by their bytes, which suits only a fast client.
+    """
+
+    connect: Callable[[], Geocoder] = RuleGeocoder
+    retries: int = 0
+    clients: int | None = None
+
+    @classmethod
+    def at(cls, url: str | None, retries: int = 0, clients: int = HTTP_CLIENTS) -> GeocodingService:
+        """The service at a URL, or the built-in stand-in if there is none."""
+        return cls(partial(HttpGeocoder, url), retries, clients) if url else cls()
+
+    def answer(self, client: Geocoder, latitude: float, longitude: float) -> str | None:
+        """The address of a place, or None if the client fails in any way on every attempt."""
+        for attempt in range(self.retries + 1):
+            try:
+                return client.lookup(latitude, longitude)
+            except NoAddressError:
+                break
+            except Exception:
+                if attempt < self.retries:
+                    time.sleep(_FIRST_RETRY_PAUSE_S * 2**attempt)
+        return None
+
+
+STAND_IN = GeocodingService()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
         for index, field in enumerate(fields)
     ]
     return (
-        messages.withColumn("_examined", F.when(unusual, _examine(payload, fields)))
+        messages.withColumn("_examined", F.when(unusual, _examined_payload(fields)))
         # A generator keeps later filters from being pushed down as further copies of the parse.
         .withColumn("_examined", F.explode(F.array(examined)))
         .withColumn("_parts", F.when(examined.isNull(), F.split(payload, ",")))
@@ -182,7 +183,11 @@ def _plain_field(parts: Column, index: int, field: Field) -> Column:
     return F.when(last > index, pairs).otherwise(F.array())
 
 
-def _examine(payload: Column, fields: tuple[Field, ...]) -> Column:
+@cache
+def _examined_payload(fields: tuple[Field, ...]) -> Column:
+    """The fields and the verdict, from tokens. The expression is large, so it is built once."""
+    payload = F.col("payload")
+
     def decoded(tokens: Column) -> Column:
         def with_verdict(values: Column) -> Column:
             verdict = _verdict(payload, tokens, values, fields)

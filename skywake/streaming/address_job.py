@@ -14,7 +14,7 @@ from skywake.functions.clock import SECOND_MS
 from skywake.operators.enrich import NEIGHBOUR_COUNT
 from skywake.operators.geocode import resolve_places, with_place_address
 from skywake.sources.batch_table import BatchTable
-from skywake.sources.geocoder import GeocoderFactory, RuleGeocoder
+from skywake.sources.geocoder import STAND_IN, GeocodingService
 from skywake.sources.messages import WITH_NEIGHBOURS, neighbour_set
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_KEY_SCHEMA, table_path
 from skywake.sources.workspace import new_run_folder
@@ -33,18 +33,17 @@ def addressed_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, schema, MESSAGE_KEY, version="revision")
 
 
-def with_address(events: DataFrame, geocoder: GeocoderFactory, retries: int = 0) -> DataFrame:
+def with_address(events: DataFrame, geocoder: GeocodingService) -> DataFrame:
     """Decoded neighbour messages with their ``address``, which is null where the lookup fails."""
     events = events.withColumn("nearest_planes", neighbour_set())
-    return with_place_address(events, resolve_places(events, geocoder, retries))
+    return with_place_address(events, resolve_places(events, geocoder))
 
 
 def start_address_job(
     spark: SparkSession,
     at: Locations,
     pace: Pace = LIVE,
-    geocoder: GeocoderFactory = RuleGeocoder,
-    retries: int = 0,
+    geocoder: GeocodingService = STAND_IN,
     strict: bool = False,
     printed_rows: int = PRINTED_ROWS,
 ) -> StreamingQuery:
@@ -55,7 +54,7 @@ def start_address_job(
     table = addressed_table(spark, at.sink)
 
     def step(events: DataFrame, batch: int) -> None:
-        table.append(with_address(events, geocoder, retries), batch)
+        table.append(with_address(events, geocoder), batch)
         if printed_rows:
             table.batch_rows(batch).select(*ADDRESSED_COLUMNS).show(printed_rows, truncate=False)
 
@@ -73,8 +72,7 @@ class Chain:
     nearest: Locations
     address: Locations
     scope: Scope = Scope.EVENT_TIME
-    geocoder: GeocoderFactory = RuleGeocoder
-    retries: int = 0
+    geocoder: GeocodingService = STAND_IN
     width_ms: int = SECOND_MS
     k: int = NEIGHBOUR_COUNT
 
@@ -91,7 +89,7 @@ class Chain:
         return cls(velocity, nearest, Locations.under(f"{folder}/address", nearest.sink), **options)
 
     @classmethod
-    def on_broker(cls, broker: str, folder: str, geocoder: GeocoderFactory) -> Chain:
+    def on_broker(cls, broker: str, folder: str, geocoder: GeocodingService) -> Chain:
         """A chain over a broker's topics; ``broker`` is ``kafka://host:port`` or a folder.
 
         Messages on a broker are keyless and cannot be corrected, so each job sees only its
@@ -106,7 +104,7 @@ class Chain:
         return [
             partial(velocity_job().start, spark, self.velocity, *bucketing),
             partial(nearest_planes_job(self.k).start, spark, self.nearest, *bucketing),
-            partial(start_address_job, spark, self.address, pace, self.geocoder, self.retries),
+            partial(start_address_job, spark, self.address, pace, self.geocoder),
         ]
 
     @contextmanager

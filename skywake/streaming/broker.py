@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skywake.session import SETTING_PREFIX
-from skywake.sources.geocoder import geocoder_at
+from skywake.sources.geocoder import GeocodingService
 from skywake.sources.tables import read_table
 from skywake.sources.topics import FolderTopic, topic_at
 from skywake.sources.workspace import new_run_folder
@@ -24,7 +24,8 @@ def broker_topic_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "broker")
     broker = spark.conf.get(BROKER_SETTING, f"{folder}/topics")
-    chain = Chain.on_broker(broker, folder, geocoder_at(spark.conf.get(GEOCODER_SETTING, None)))
+    geocoder = GeocodingService.at(spark.conf.get(GEOCODER_SETTING, None))
+    chain = Chain.on_broker(broker, folder, geocoder)
     inlet = topic_at(chain.velocity.source)
     if isinstance(inlet, FolderTopic):
         inlet.table(spark).folder.create()

@@ -22,7 +22,6 @@ from skywake.streaming.runner import (
     start,
     start_batches,
     stream_positions,
-    upsert,
 )
 
 WINDOW_KEY = ("plane_id", "window_start_ms")
@@ -91,7 +90,7 @@ def start_sliding_velocity(
         totals = events.groupBy("plane_id", slide).agg(*velocity_totals())
         windows = checkpointed(merged(totals.withColumn("window_start_ms", F.explode(starts))))
         changed = journal.revise(windows, batch, combine=merged)
-        upsert(table, changed.select(*WINDOW_KEY, "events", *velocity_figures()), batch)
+        table.upsert(changed.select(*WINDOW_KEY, "events", *velocity_figures()), batch)
 
     events = stream_positions(spark, at.source, pace).where(is_event())
     needed = events.select("plane_id", "event_ms", "velocity")
@@ -131,7 +130,7 @@ def start_plane_states(spark: SparkSession, at: Locations, pace: Pace = LIVE) ->
         if table.has_batch(batch):
             # The state store commits a repeated batch only if its rows are consumed.
             changed.count()
-        upsert(table, changed, batch)
+        table.upsert(changed, batch)
 
     return start_batches(states, step, "plane-states", at, pace, mode="update")
 

@@ -8,14 +8,14 @@ skew-safe operator as the batch jobs on them, and sends on only the rows that ha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import HOUR_MS, SECOND_MS, quotient
 from skywake.operators.ranking import first_per_group
-from skywake.operators.skew import lookup_join
+from skywake.operators.skew import Transform, lookup_join
 from skywake.sources.folders import Folder
 from skywake.sources.workspace import checkpointed
 
@@ -24,8 +24,6 @@ _SEGMENTS = 16_384
 # Up to this many seconds are named to the scan, which then skips the row groups without them.
 _NAMED_SECONDS = 5_000
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows

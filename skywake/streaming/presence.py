@@ -26,7 +26,6 @@ from skywake.streaming.runner import (
     await_all,
     start_batches,
     stream_positions,
-    upsert,
 )
 
 
@@ -75,7 +74,7 @@ def start_address_visits(
 
         before = table.latest_rows(reachable)
         after = merge_runs(before.unionByName(spans), keys, gap_ms, sums)
-        upsert(table, changes(before, after, table.key), batch)
+        table.upsert(changes(before, after, table.key), batch)
 
     events = stream_positions(spark, at.source, pace).where(is_event())
     needed = events.select("plane_id", "event_ms", "x", "y", "velocity")
@@ -126,7 +125,7 @@ def start_signal_loss(
         # The contact that holds the clock is not lost, so it is always among these.
         clock = F.lit(contacts.agg(F.max("end_ms")).first()[0]).cast("long")
         after = contacts.withColumn("lost", F.col("end_ms") + silence_ms < clock)
-        upsert(table, changes(before, after, table.key), batch)
+        table.upsert(changes(before, after, table.key), batch)
 
     heard = stream_positions(spark, at.source, pace).where(is_identified() & not_from_the_future())
     return start_batches(heard.select("plane_id", "event_ms"), step, "signal-loss", at, pace)

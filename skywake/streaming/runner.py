@@ -19,7 +19,6 @@ from skywake.sources.topics import FolderTopic, stream_parquet, topic_at
 from skywake.sources.workspace import checkpointed, new_run_folder
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, bad_fields array<string>"
-_BATCHES_PER_COMPACTION = 100
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -129,13 +128,6 @@ def latest_revisions(events: DataFrame) -> DataFrame:
     return first_per_group(events, MESSAGE_KEY, [F.desc("revision")])
 
 
-def upsert(table: BatchTable, rows: DataFrame, batch: int) -> None:
-    """Add a batch of changed rows to a keyed table, and compact the table now and then."""
-    table.append(rows, batch)
-    if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
-        table.compact()
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop them all."""
     try:

@@ -24,7 +24,6 @@ from skywake.streaming.runner import (
     await_all,
     start_batches,
     start_message_job,
-    upsert,
 )
 
 PREVIEW_ROWS = 10
@@ -93,7 +92,7 @@ def start_proximity_alerts(
 
     def step(events: DataFrame, batch: int) -> None:
         events = events.select(*MESSAGE_KEY, bucket().alias("bucket"), "plane_id", *AXES)
-        upsert(alerts, journal.revise(events, batch, lambda e: close_planes(e, radius)), batch)
+        alerts.upsert(journal.revise(events, batch, lambda e: close_planes(e, radius)), batch)
 
     return start_message_job(spark, POSITION, step, "proximity-alerts", at, pace)
 
@@ -129,7 +128,7 @@ def start_preview(
 
     def step(messages: DataFrame, batch: int) -> None:
         own = heads(messages.withColumns({"batch_no": batch_no(), "counts_for": F.lit(1)}))
-        upsert(previews, journal.revise(checkpointed(own), batch, combine=merged_heads), batch)
+        previews.upsert(journal.revise(checkpointed(own), batch, combine=merged_heads), batch)
         if console:
             for row in previews.batch_rows(batch).orderBy(*previews.key).toLocalIterator():
                 print(*row, sep="\t")

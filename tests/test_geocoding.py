@@ -19,7 +19,7 @@ from skywake.plans.addresses import geocode_archive
 from skywake.plans.consumers import AddressConsumer
 from skywake.plans.geocoder_log import GeocodeCache
 from skywake.plans.geocoder_log_sql import GEOCODE_CACHE_UPSERT
-from skywake.sources.geocoder import HttpGeocoder, NoAddressError, RuleGeocoder
+from skywake.sources.geocoder import GeocodingService, HttpGeocoder, NoAddressError, RuleGeocoder
 from skywake.sources.tables import read_table
 from skywake.streaming.address_job import addressed_table, start_address_job
 from skywake.streaming.runner import DRAIN, Locations, await_all, quarantine_table
@@ -100,12 +100,13 @@ def test_each_place_is_asked_for_once(either_spark, tmp_path_factory):
     latitudes = [0.0, -0.0] * 60 + [float(n) for n in range(1, 50)] * 2 + [None, math.nan]
     rows = made_up.archived([(1, MIDNIGHT, x, 7.0, None, None) for x in latitudes])
     positions = as_frame(either_spark, "plane_positions", rows)
-    result = geocode_archive(positions, str(output), partial(FlakyGeocoder, logs), retries=2)
+    service = GeocodingService(partial(FlakyGeocoder, logs), retries=2, clients=3)
+    result = geocode_archive(positions, str(output), service)
 
     clients = [log.read_text().split() for log in logs.iterdir()]
     calls = Counter(float(latitude) for client in clients for latitude in client)
     assert calls == dict.fromkeys(range(50), 1) | {1: 2, 2: 3}
-    assert len(clients) <= 8
+    assert len(clients) == 3
     assert (result.lookups, result.failures) == (50, 2)
     answers = {n: f"{n}/7" for n in range(50) if n not in (2, 3)}
     expected = [(row[0], answers.get(row[3])) for row in rows]
@@ -131,7 +132,7 @@ def test_consumer_finishes_a_stopped_run_and_then_only_takes_new_messages(spark,
     rows = delivered([neighbour_payload(n, 0) if n != 3 else "oops" for n in range(8)])
     earlier, later = (as_frame(spark, "neighbour_messages", part) for part in (rows[:6], rows))
     commits = as_frame(spark, "offset_commits", [("address_enricher", 0, 2, instant(4 * 10**12))])
-    stopped = AddressConsumer(spark, str(tmp_path), geocoder=unavailable_geocoder)
+    stopped = AddressConsumer(spark, str(tmp_path), geocoder=GeocodingService(unavailable_geocoder))
     with pytest.raises(Exception, match="no client can be made"):
         stopped.catch_up(earlier, commits)
     assert stopped.commits.all_rows().isEmpty()
