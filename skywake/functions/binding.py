@@ -1,4 +1,4 @@
-"""Names an intermediate value inside one column expression."""
+"""Ways to have a costly expression computed once, where Spark would repeat it."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark does not share subexpressions within a conditional branch or a lambda by itself.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """A column for ``withColumn`` that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the expression, but not below a generator.
+    """
+    return F.explode(F.array(value))

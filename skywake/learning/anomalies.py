@@ -61,12 +61,18 @@ def flight_traits(points: DataFrame) -> DataFrame:
         "closeness": CLOSE / (F.min("separation") + CLOSE / 100),
         "crowding": F.avg((F.col("separation") <= CLOSE).cast("int")),
     }
-    scaled = [F.log1p(F.least(F.abs(F.zeroifnull(traits[n])), F.lit(1e12))).alias(n) for n in TRAITS]
+    scaled = [_logarithmic(traits[name]).alias(name) for name in TRAITS]
     flights = tracks.within_spans(legs, tracks.sessions(legs).select(*_FLIGHT))
     return flights.groupBy(*_FLIGHT).agg(F.count("*").alias("points"), *scaled)
 
 
+def _logarithmic(trait: Column) -> Column:
+    """A trait's size on a scale that stays finite; one that cannot be measured counts as 0."""
+    return F.log1p(F.least(F.abs(F.zeroifnull(trait)), F.lit(1e12)))
+
+
 def _moments(flights: DataFrame) -> DataFrame:
+    """The model, as one row: the traits' means and the means of their pairwise products."""
     means = F.array(*(F.zeroifnull(F.avg(name)) for name in TRAITS))
     products = [f"coalesce(avg({min(a, b)} * {max(a, b)}), 0)" for a in TRAITS for b in TRAITS]
     return flights.agg(means.alias("means"), F.array(*map(F.expr, products)).alias("products"))

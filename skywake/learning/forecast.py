@@ -25,6 +25,7 @@ _NOISE_UNITS = 0.001
 
 
 def _reachable(other: str) -> Column:
+    """True if a plane can have flown between the point and another; a jump is no movement."""
     elapsed = F.abs(F.col("event_ms") - F.col(f"{other}.event_ms"))
     return distance(vector(), vector(other + ".{}")) * KMH_PER_UNIT_PER_MS <= JUMP_KMH * elapsed
 
@@ -34,15 +35,17 @@ def forecast_cases(points: DataFrame) -> DataFrame:
     track, point = Window.partitionBy("plane_id", SLICE), F.struct("event_ms", "position_id", *AXES)
 
     def nearest_beyond(order: Column, lag_ms: int) -> Column:
-        return F.last(point).over(track.orderBy(order).rangeBetween(Window.unboundedPreceding, -lag_ms))
+        beyond = track.orderBy(order).rangeBetween(Window.unboundedPreceding, -lag_ms)
+        return F.last(point).over(beyond)
 
     def trusted(name: str) -> Column:
         recent = F.col("event_ms") - F.col(f"{name}.event_ms") <= _MEMORY_MS
         return F.when(recent & _reachable(name), F.col(name))
 
+    earlier = {name: nearest_beyond(F.asc("event_ms"), lag) for name, lag in _LOOK_BACK_MS.items()}
     return (
         in_slices(points, _MEMORY_MS, HORIZON_MS[1])
-        .withColumns({n: nearest_beyond(F.asc("event_ms"), lag) for n, lag in _LOOK_BACK_MS.items()})
+        .withColumns(earlier)
         .withColumn("target", nearest_beyond(F.desc("event_ms"), HORIZON_MS[0]))
         .withColumn("horizon_ms", F.col("target.event_ms") - F.col("event_ms"))
         .where(~F.col("overlap") & (F.col("horizon_ms") <= HORIZON_MS[1]))
@@ -53,6 +56,7 @@ def forecast_cases(points: DataFrame) -> DataFrame:
 
 
 def _features(axis: str) -> list[Column]:
+    """How far each look-back's speed, and the change in speed, would carry the plane."""
     horizon = F.col("horizon_ms")
     ages = {name: F.col("event_ms") - F.col(f"{name}.event_ms") for name in _LOOK_BACK_MS}
     speeds = {name: (F.col(axis) - F.col(f"{name}.{axis}")) / age for name, age in ages.items()}
@@ -68,7 +72,8 @@ def train_forecast(cases: DataFrame, path: str) -> None:
         return F.struct(*named, (F.col(f"target.{axis}") - F.col(axis)).alias("label"))
 
     usable = cases.where(_reachable("target") & F.col("near").isNotNull())
-    train_linear(usable.select(F.inline(F.array(*map(sample, AXES)))), _DEAD_RECKONING, _NOISE_UNITS, path)
+    samples = usable.select(F.inline(F.array(*map(sample, AXES))))
+    train_linear(samples, _DEAD_RECKONING, _NOISE_UNITS, path)
 
 
 def with_forecast(cases: DataFrame, path: str) -> DataFrame:
@@ -80,7 +85,11 @@ def with_forecast(cases: DataFrame, path: str) -> DataFrame:
 
 
 def learned_position_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each point's forecast for five to ten seconds ahead; one plane in five is never trained on."""
+    """Each point's forecast for five to ten seconds ahead.
+
+    The target is the plane's earliest point in that time. One plane in five is held out from
+    training, so that the forecasts for it measure the model.
+    """
     cases = forecast_cases(track_points(read_mapped_events(spark, sf_dir)))
     cases = checkpointed(cases.withColumn("held_out", F.col("plane_id") % HELD_OUT_EVERY == 0))
     model = new_run_folder(spark, "forecast-model")

@@ -27,9 +27,12 @@ def train_linear(samples: DataFrame, prior: Mapping[str, float], noise: float, p
         dict.fromkeys(names, 0.0) | {name: noise, "label": weight * noise, "weight": 1.0}
         for name, weight in prior.items()
     ]
-    weighted = weighted.unionByName(samples.sparkSession.createDataFrame(pa.Table.from_pylist(faint)))
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-12)
-    regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(weighted)).save(path)
+    prior_samples = samples.sparkSession.createDataFrame(pa.Table.from_pylist(faint))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    regression = LinearRegression(
+        weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-12
+    )
+    regression.fit(assembler.transform(weighted.unionByName(prior_samples))).save(path)
 
 
 def load_linear(path: str) -> list[Column]:

@@ -86,7 +86,11 @@ def with_filled_velocity(reports: DataFrame, moments: DataFrame, path: str) -> D
 
 
 def learned_velocity_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every positioned report with a usable velocity; a tenth of the sound ones test the model."""
+    """Every positioned report with a usable velocity; a tenth of the sound ones test the model.
+
+    ``status`` is ``repaired`` for a missing or impossible reading, ``held_out`` for a sound one
+    that is hidden from the model and estimated as well, and else ``observed``.
+    """
     held_out = F.col("position_id") % HELD_OUT_EVERY == 0
     status = F.when(plausible_velocity(), F.when(held_out, "held_out").otherwise("observed"))
     reports = (

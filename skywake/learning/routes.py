@@ -34,10 +34,12 @@ def flight_paths(points: DataFrame) -> DataFrame:
     legs = checkpointed(tracks.with_legs(points))
     flown = F.col("leg") * KMH_PER_UNIT_PER_MS <= JUMP_KMH * F.col("gap_ms")
     elapsed, duration = (F.col(name) - F.col("start_ms") for name in ("event_ms", "end_ms"))
+    # A point after a jump is taken only if there is no other; a tenth of a ms breaks ties.
     doubt = F.when(flown, 0).otherwise(duration)
+    misses = [F.abs(elapsed - duration * i / (WAYPOINTS - 1) + 0.1) for i in range(WAYPOINTS)]
     waypoints = [
-        F.min_by(axis, F.abs(elapsed - duration * i / (WAYPOINTS - 1) + 0.1) + doubt).alias(f"{axis}{i}")
-        for i in range(WAYPOINTS)
+        F.min_by(axis, miss + doubt).alias(f"{axis}{i}")
+        for i, miss in enumerate(misses)
         for axis in "xy"
     ]
     flights = tracks.within_spans(legs, tracks.sessions(legs).select(*_FLIGHT))

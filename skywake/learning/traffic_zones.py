@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from itertools import compress
+
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ _SQUARES_PER_DEVIATION = 32
 
 
 def train_zones(events: DataFrame, path: str, count: int = ZONE_COUNT) -> None:
-    """Fit k-means to the events' x and y, and save the model.
+    """Fit k-means to the events' x and y, and save the centres that have traffic as a table.
 
     The events are first summed up on a grid that is far finer than a zone. The iterations then run
     over weighted squares, whose number depends on the spread of the traffic and not its volume.
@@ -28,12 +31,15 @@ def train_zones(events: DataFrame, path: str, count: int = ZONE_COUNT) -> None:
         F.count("*").alias("weight"),
     )
     kmeans = KMeans(k=count, weightCol="weight", tol=side, seed=1)
-    kmeans.fit(checkpointed(squares.select("features", "weight"))).save(path)
+    model = kmeans.fit(checkpointed(squares.select("features", "weight")))
+    xs, ys = zip(*compress(model.clusterCenters(), model.summary.clusterSizes))
+    centres = events.sparkSession.createDataFrame(pa.table({"centre_x": xs, "centre_y": ys}))
+    centres.coalesce(1).write.parquet(path)
 
 
 def with_zone(events: DataFrame, path: str) -> DataFrame:
     """Add the nearest saved centre: ``zone``, ``centre_x``, ``centre_y`` and ``squared_error``."""
-    centres = sorted({(float(x), float(y)) for x, y in KMeansModel.load(path).clusterCenters()})
+    centres = sorted(set(events.sparkSession.read.parquet(path).collect()))
     offsets = [(F.col("x") - x, F.col("y") - y) for x, y in centres]
     xs, ys = (F.lit(list(values)) for values in zip(*centres))
     return (
@@ -46,7 +52,10 @@ def with_zone(events: DataFrame, path: str) -> DataFrame:
 
 
 def learned_traffic_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Up to sixteen traffic zones, each with its centre, its events and their squared error."""
+    """Up to sixteen traffic zones, each with its centre, its events and their squared error.
+
+    Zones are numbered by their centres' x and then y, and an event belongs to the nearest centre.
+    """
     events = read_mapped_events(spark, sf_dir).select("x", "y")
     if events.isEmpty():
         return spark.createDataFrame([], ZONE_SCHEMA)

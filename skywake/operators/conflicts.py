@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skywake.functions.binding import computed_once
 from skywake.functions.clock import SECOND_MS, bucket
 from skywake.functions.geometry import AXES, dot, length, minus, vector
 from skywake.operators import grid
@@ -67,7 +68,7 @@ def conflicts(points: DataFrame, separation: float = 0.02, horizon_s: float = 60
     least = length([d + v * F.col("seconds_ahead") for d, v in zip(apart, closing)])
     return (
         met.where(first_shared)
-        .withColumn("seconds_ahead", moment)
+        .withColumn("seconds_ahead", computed_once(moment))
         .withColumn("min_distance", least)
         .where(F.col("min_distance") <= separation)
         .select("bucket", "plane_a", "plane_b", _tidy("min_distance"), _tidy("seconds_ahead"))

@@ -55,4 +55,5 @@ def _composed(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
             stride *= 2
         return pa.record_batch([*batch.columns[:-2], kept, added], schema=batch.schema)
 
-    return map_adjacent_groups(steps.sortWithinPartitions(*keys, order), keys, compose, steps.schema)
+    ordered = steps.sortWithinPartitions(*keys, order)
+    return map_adjacent_groups(ordered, keys, compose, steps.schema)

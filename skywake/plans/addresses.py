@@ -23,6 +23,7 @@ from skywake.sources.workspace import checkpointed, new_run_folder, stored
 
 logger = logging.getLogger(__name__)
 
+ADDRESS_LEVELS = ("town", "province", "country")
 FASTEST_PLANES = 5
 
 
@@ -31,7 +32,10 @@ def _places(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def address_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every archived row with the address that the geocoder's rule gives, without any call."""
+    """Every archived row with the address that the geocoder's rule gives, without any call.
+
+    The address is null where the service would fail, and for coordinates that are not finite.
+    """
     return _places(spark, sf_dir).withColumn("address", rule_address())
 
 
@@ -57,7 +61,10 @@ def geocode_archive(
 
 
 def address_by_resolver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct place of the archive with the service's answer, and whether it failed."""
+    """Each distinct place of the archive with the service's answer, and whether it failed.
+
+    The archive's rows are also written with their addresses; see :func:`geocode_archive`.
+    """
     positions = read_table(spark, sf_dir, "plane_positions")
     places = geocode_archive(positions, new_run_folder(spark, "geocoded")).places
     places = places.withColumnsRenamed({"x": "latitude", "y": "longitude"})
@@ -65,18 +72,25 @@ def address_by_resolver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def address_by_cell_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every archived row with the latest lookup entry for its cell, if there is one."""
+    """Every archived row with the latest lookup entry for its cell, if there is one.
+
+    The latest entry counts even if its address is null. Coordinates that are missing, not finite or
+    huge match nothing.
+    """
     cells = geocode.current_cells(read_table(spark, sf_dir, "geocode_cells").drop("components"))
     return geocode.with_cell_entry(_places(spark, sf_dir), checkpointed(cells)).drop("x", "y")
 
 
 def address_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every archived row with the town, province and country of its cell."""
+    """Every archived row with the town, province and country of its cell.
+
+    Each is the first component of that type in the cell's latest entry, or null if there is none.
+    """
     parts = F.col("components")
     cells = geocode.current_cells(read_table(spark, sf_dir, "geocode_cells")).select(
         "lat_cell",
         "lon_cell",
-        *(component(parts, kind)["long_name"].alias(kind) for kind in ("town", "province", "country")),
+        *(component(parts, kind)["long_name"].alias(kind) for kind in ADDRESS_LEVELS),
         component(parts, "country")["short_name"].alias("country_code"),
     )
     return geocode.with_cell_entry(_places(spark, sf_dir), checkpointed(cells)).drop("x", "y")
@@ -91,7 +105,11 @@ def address_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def address_traffic_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Traffic, velocity and crowding per address and minute."""
+    """Traffic, velocity and crowding per address and minute.
+
+    An event is crowded if another plane, at any address, is within 5 km in its second. Events
+    without an address are reported under ``unknown``.
+    """
     events = with_separation(read_events(spark, sf_dir).drop("arrived_at"))
     minute = window_start("event_ms", MINUTE_MS).alias("minute_start_ms")
     return events.groupBy(or_unknown(rule_address()).alias("address"), minute).agg(
@@ -105,7 +123,10 @@ def address_traffic_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fastest_planes_per_address(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five fastest planes over each address in each hour, by plausible readings."""
+    """The five fastest planes over each address in each hour, by plausible readings.
+
+    Planes rank by their greatest velocity, and the smaller id wins a tie.
+    """
     hour = window_start("event_ms", HOUR_MS).alias("hour_start_ms")
     planes = (
         read_events(spark, sf_dir)

@@ -119,14 +119,21 @@ def _is_on(dates: Sequence[date | None]) -> Column:
 
 
 def enrichment_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every archived event with its velocity statistics, five nearest planes and address."""
+    """Every archived event with its velocity statistics, five nearest planes and address.
+
+    Rows that are not events are quarantined. The result is read back from the written history.
+    """
     history = EnrichedHistory(spark, new_run_folder(spark, "history"))
     history.backfill(read_table(spark, sf_dir, "plane_positions"))
     return history.read().drop("merge_action", "event_date")
 
 
 def late_event_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The enriched history after the events that came over a minute late were merged into it."""
+    """The enriched history after the events that came over a minute late were merged into it.
+
+    All figures are as if everything had been loaded at once. ``merge_action`` is ``inserted`` for a
+    late event, ``refreshed`` for the other events of its second, and ``kept`` for the rest.
+    """
     positions = read_table(spark, sf_dir, "plane_positions")
     late = (F.col("event_ms") < arrival_ms() - LATE_AFTER_MS).eqNullSafe(True)
     history = EnrichedHistory(spark, new_run_folder(spark, "history"))

@@ -21,8 +21,8 @@ _REPORT_SHARDS = 16
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's last commit per partition. It counts even if it rewinds an earlier one."""
-    last = commits.groupBy(*_CONSUMER).agg(F.max(F.struct("committed_at", "next_offset")).alias("last"))
-    return last.select(*_CONSUMER, "last.*")
+    last = F.max(F.struct("committed_at", "next_offset")).alias("last")
+    return commits.groupBy(*_CONSUMER).agg(last).select(*_CONSUMER, "last.*")
 
 
 def _end_offsets(topic: DataFrame) -> DataFrame:
@@ -30,10 +30,14 @@ def _end_offsets(topic: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many messages each consumer group has yet to process in each partition."""
+    """How many messages each consumer group has yet to process in each partition.
+
+    Gaps in the offsets are not messages. A group without a commit would start at the end, so it has
+    nothing pending.
+    """
     topic = read_table(spark, sf_dir, "neighbour_messages").drop("payload")
     commits = latest_commits(read_table(spark, sf_dir, "offset_commits"))
-    commits = checkpointed(commits.select(*_CONSUMER, F.col("next_offset").alias("committed_offset")))
+    commits = checkpointed(commits.withColumnRenamed("next_offset", "committed_offset"))
     backlog = (
         lookup_join(topic, commits, ["topic_partition"], "inner")
         .where(F.col("topic_offset") >= F.col("committed_offset"))
@@ -68,10 +72,11 @@ class AddressConsumer:
         group: str = ADDRESS_GROUP,
         geocoder: GeocodingService = STAND_IN,
     ) -> None:
-        self.ranges = BatchTable(spark, f"{path}/ranges", f"{SCHEMAS['offset_commits']}, end_offset bigint")
+        commit_schema = SCHEMAS["offset_commits"]
+        self.ranges = BatchTable(spark, f"{path}/ranges", f"{commit_schema}, end_offset bigint")
         self.events = addressed_table(spark, f"{path}/events")
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
-        self.commits = BatchTable(spark, f"{path}/commits", SCHEMAS["offset_commits"])
+        self.commits = BatchTable(spark, f"{path}/commits", commit_schema)
         self.group = group
         self.geocoder = geocoder
 
@@ -83,9 +88,9 @@ class AddressConsumer:
         run = self.commits.next_batch()
         self.ranges.append(self._due_ranges(topic, commits), run)
         ranges = self.ranges.batch_rows(run)
-        due = lookup_join(topic, ranges, ["topic_partition"], "inner").where(
-            (F.col("topic_offset") >= F.col("next_offset")) & (F.col("topic_offset") < F.col("end_offset"))
-        )
+        offset = F.col("topic_offset")
+        in_range = (offset >= F.col("next_offset")) & (offset < F.col("end_offset"))
+        due = lookup_join(topic, ranges, ["topic_partition"], "inner").where(in_range)
         decoded = checkpointed(decode(due.select(*topic.columns), WITH_NEIGHBOURS))
         self.quarantine.append(rejected(decoded), run)
         events = accepted(decoded).withColumn("revision", F.lit(run).cast("long"))
@@ -103,9 +108,8 @@ class AddressConsumer:
         known = commits.unionByName(self.commits.all_rows())
         latest = latest_commits(known.where(F.col("consumer_group") == self.group))
         ranges = _end_offsets(topic).join(latest, "topic_partition", "left")
-        return ranges.withColumns(
-            {"consumer_group": F.lit(self.group), "next_offset": F.coalesce("next_offset", "end_offset")}
-        )
+        start = F.coalesce("next_offset", "end_offset")
+        return ranges.withColumns({"consumer_group": F.lit(self.group), "next_offset": start})
 
 
 def address_enricher_resume(spark: SparkSession, sf_dir: str) -> DataFrame:

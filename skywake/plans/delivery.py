@@ -28,7 +28,10 @@ WATERMARK_DELAYS_MS = (0, 2_000, 10_000, 60_000, 600_000)
 
 
 def bucket_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much neighbour work each second holds. Pairs are counted by formula, not listed."""
+    """How much neighbour work each second holds. Pairs are counted by formula, not listed.
+
+    ``candidate_pairs`` is the number of ordered pairs of events of different planes.
+    """
     per_plane = read_events(spark, sf_dir).groupBy("bucket", "plane_id")
     per_plane = per_plane.agg(F.count("*").alias("own"), F.min("event_ms").alias("first_ms"))
     own, total = F.col("own").cast("decimal(19)"), F.sum("own").cast("decimal(19)")
@@ -86,7 +89,12 @@ def batch_split_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def watermark_delay_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The events and planes that each watermark delay would drop from one-second windows."""
+    """The events and planes that each watermark delay would drop from one-second windows.
+
+    A delivery's watermark is the greatest event time of all earlier deliveries, less the delay. An
+    event is dropped if its second ends at or before that. Events that claim a time after their
+    arrival are left out, since they would push the watermark ahead.
+    """
     events = read_events(spark, sf_dir).where(not_from_the_future())
     events = events.select("position_id", "plane_id", "event_ms", batch_no().alias("batch_no"))
     overdue = F.col("clock_ms") - (window_start("event_ms", SECOND_MS) + SECOND_MS)

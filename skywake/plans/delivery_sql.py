@@ -15,7 +15,9 @@ FROM planes GROUP BY bucket
 
 BATCH_SPLIT_ERROR = f"""
 WITH {EVENTS},
-shares AS (SELECT *, avg(velocity) OVER (PARTITION BY plane_id, bucket, batch_no) AS own FROM events)
+shares AS (
+    SELECT *, avg(velocity) OVER (PARTITION BY plane_id, bucket, batch_no) AS own FROM events
+)
 SELECT plane_id, bucket, count(*) AS events, count(DISTINCT batch_no) AS batches,
        avg(velocity) AS avg_velocity, arg_min(own, batch_no) AS first_batch_avg,
        min(own) AS lowest_batch_avg, max(own) AS highest_batch_avg

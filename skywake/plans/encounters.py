@@ -23,12 +23,18 @@ SQUARES_PER_UNIT = 16
 
 
 def close_event_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pairs of events of different planes that lie within 5 km in the same second."""
+    """The pairs of events of different planes that lie within 5 km in the same second.
+
+    Each pair comes once, with the smaller plane first. Repeated events form pairs of their own.
+    """
     return close_events(read_events(spark, sf_dir))
 
 
 def encounter_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Seconds in which two planes are close, merged into episodes across gaps of up to five."""
+    """Seconds in which two planes are close, merged into episodes across gaps of up to five.
+
+    ``closest_bucket`` is the earliest second in which the episode's least distance is reached.
+    """
     seconds = close_planes(read_events(spark, sf_dir))
     seconds = seconds.withColumns({"first_bucket": F.col("bucket"), "last_bucket": F.col("bucket")})
     closest = F.min(F.struct("min_distance", F.col("bucket").alias("closest_bucket")))
@@ -44,12 +50,19 @@ def encounter_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def predicted_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Planes that will come within 2 km in the next minute if both hold course and speed."""
+    """Planes that will come within 2 km in the next minute if both hold course and speed.
+
+    There is one warning per second and pair. The minute starts at the end of that second, and
+    ``seconds_ahead`` is the earliest moment of the least distance.
+    """
     return conflicts(track_points(read_mapped_events(spark, sf_dir)))
 
 
 def proximity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """In each second, the groups of planes that chains of close neighbours link."""
+    """In each second, the groups of planes that chains of close neighbours link.
+
+    A cluster is named after its smallest plane. A plane that is close to none is a cluster of one.
+    """
     return clusters(read_events(spark, sf_dir))
 
 
@@ -79,7 +92,11 @@ def convoy_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encounter_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fleet divided into groups that close encounters at any time connect."""
+    """The fleet divided into groups that close encounters at any time connect.
+
+    A group is named after its smallest plane. ``partners`` counts the planes that a plane has met
+    itself.
+    """
     events = read_events(spark, sf_dir)
     partners = checkpointed(close_planes(events).select("plane_a", "plane_b").distinct())
     links = partners.union(events.select("plane_id", "plane_id").distinct()).toDF("a", "b")
@@ -90,7 +107,11 @@ def encounter_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def density_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Map squares that several planes use, joined across sides and corners into hotspots."""
+    """Map squares that several planes use, joined across sides and corners into hotspots.
+
+    A square is a sixteenth of a unit wide. A hotspot is named after its first square, by x and then
+    y.
+    """
     # Squares are numbered row by row, with a spare column so that rows do not touch at their ends.
     half_x, half_y = MAX_LATITUDE * SQUARES_PER_UNIT, MAX_LONGITUDE * SQUARES_PER_UNIT
     row = 2 * half_y + 2

@@ -32,19 +32,31 @@ def deduplicate_reports(events: DataFrame, output: str) -> DataFrame:
 
 
 def report_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One report per plane and moment, with how many copies there were and how many differed."""
+    """One report per plane and moment, with how many copies there were and how many differed.
+
+    The report with the smallest record number is kept. More than one variant marks a conflict.
+    """
     return deduplicate_reports(read_events(spark, sf_dir), new_run_folder(spark, "reports"))
 
 
 def flight_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plane's continuous flights, with their times, path length and velocity statistics."""
+    """Each plane's continuous flights, with their times, path length and velocity statistics.
+
+    A gap of over a minute ends a flight. The path runs through every point, jumps included.
+    """
     flights = tracks.sessions(tracks.with_legs(_points(spark, sf_dir)))
     points = F.col("events").alias("points")
-    return flights.select("plane_id", "start_ms", "end_ms", points, "path_length", *velocity_figures())
+    return flights.select(
+        "plane_id", "start_ms", "end_ms", points, "path_length", *velocity_figures()
+    )
 
 
 def track_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The speed that consecutive positions imply, beside the reported one; jumps are flagged."""
+    """The speed that consecutive positions imply, beside the reported one; jumps are flagged.
+
+    There is a row for each point that follows another within a minute. ``acceleration`` is in km/h
+    per second, and a jump implies more than 2000 km/h.
+    """
     implied = F.col("leg") * KMH_PER_UNIT_PER_MS / F.col("gap_ms")
     change = F.col("velocity") - F.col("previous_velocity")
     legs = tracks.with_legs(_points(spark, sf_dir)).where(F.col("gap_ms").isNotNull())
@@ -61,7 +73,10 @@ def track_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def track_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All planes on a common clock: position and velocity at every whole second."""
+    """All planes on a common clock: position and velocity at every whole second.
+
+    Gaps of over ten seconds stay empty, and nothing is extrapolated.
+    """
     return tracks.resampled(_points(spark, sf_dir))
 
 
@@ -71,7 +86,10 @@ def track_simplification(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def address_crossings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every passage of a plane from one address into another."""
+    """Every passage of a plane from one address into another.
+
+    Points without an address are passed over, and the two points may be a minute apart at most.
+    """
     points = _points(spark, sf_dir).withColumn("address", rule_address())
     points = points.where(F.col("address").isNotNull())
     return (
@@ -90,7 +108,11 @@ def address_crossings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def origin_destination_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flights counted by the addresses where they begin and end."""
+    """Flights counted by the addresses where they begin and end.
+
+    A single point is not a flight. Addresses come from the cell table; a missing one is
+    ``unknown``.
+    """
     cells = current_cells(read_table(spark, sf_dir, "geocode_cells"))
     cells = checkpointed(cells.select("lat_cell", "lon_cell", "address"))
     flights = tracks.sessions(_points(spark, sf_dir)).where(F.col("events") > 1)

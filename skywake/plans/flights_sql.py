@@ -31,7 +31,8 @@ FROM legs WHERE gap_ms <= 60000
 TRACK_RESAMPLING = f"""
 WITH {POINTS},
 ticks AS (
-    SELECT *, unnest(range({floored("(event_ms - gap_ms)", 1000)} + 1000, event_ms, 1000)) AS tick_ms
+    SELECT *,
+           unnest(range({floored("(event_ms - gap_ms)", 1000)} + 1000, event_ms, 1000)) AS tick_ms
     FROM legs WHERE gap_ms <= 10000
 ),
 shares AS (SELECT *, (tick_ms - event_ms + gap_ms) / gap_ms AS f FROM ticks)

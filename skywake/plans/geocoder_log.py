@@ -30,15 +30,12 @@ def _answers(calls: DataFrame) -> DataFrame:
     )
 
 
-def _latest_answer() -> Column:
-    return F.max(F.struct("called_at", "call_id", "address")).alias("latest")
-
-
 def daily_answers(calls: DataFrame) -> DataFrame:
     """Per UTC ``day`` and tile, the latest successful answer and the number of such ``calls``."""
     day = window_no(F.unix_millis("called_at"), DAY_MS).alias("day")
-    days = _answers(calls).distinct().groupBy(day, *TILE)
-    return days.agg(_latest_answer(), F.count("*").alias("calls")).select("*", "latest.*").drop("latest")
+    latest = F.max(F.struct("called_at", "call_id", "address")).alias("latest")
+    days = _answers(calls).distinct().groupBy(day, *TILE).agg(latest, F.count("*").alias("calls"))
+    return days.select("day", *TILE, "calls", "latest.*")
 
 
 class GeocodeCache:
@@ -79,14 +76,21 @@ class GeocodeCache:
 
 
 def geocode_cache_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cache of geocoder answers after each day's calls have been merged into it."""
+    """The cache of geocoder answers after each day's calls have been merged into it.
+
+    A tile is a quarter of a unit wide. Failed calls change nothing, and a call that was logged
+    twice counts once.
+    """
     cache = GeocodeCache(spark, new_run_folder(spark, "geocode-cache"))
     cache.merge_calls(read_table(spark, sf_dir, "geocode_calls"))
     return cache.read()
 
 
 def address_as_of_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last answer for each event's tile at its time, and whether it is missing or a day old."""
+    """The last answer for each event's tile at its time, and whether it is missing or a day old.
+
+    Only successful calls at or before the event's time count; of simultaneous ones, the last by id.
+    """
     events = read_mapped_events(spark, sf_dir).select("position_id", *_tile("x", "y"), "event_ms")
     answers = _answers(read_table(spark, sf_dir, "geocode_calls"))
     answers = answers.withColumn("event_ms", F.unix_millis("called_at")).drop("called_at")
@@ -101,7 +105,11 @@ def address_as_of_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def geocoder_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per hour: the geocoder's failures, its latency, and the calls a cache would have saved."""
+    """Per hour: the geocoder's failures, its latency, and the calls a cache would have saved.
+
+    A call was avoidable if exactly its place had been answered before, in any hour. The 95th
+    percentile is exact. A call that was logged twice counts once.
+    """
     hour = F.timestamp_millis(window_start(F.unix_millis("called_at"), HOUR_MS))
     calls = read_table(spark, sf_dir, "geocode_calls").drop("body").distinct()
     calls = checkpointed(calls.withColumn("hour_start", hour))

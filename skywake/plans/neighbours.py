@@ -48,12 +48,18 @@ def nearest_planes(events: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_five_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each event's five nearest events of other planes in its second, as flat, traceable rows."""
+    """Each event's five nearest events of other planes in its second, as flat, traceable rows.
+
+    Ties go to the smaller plane and then the smaller record. One plane may fill several places.
+    """
     return ranked_neighbours(read_events(spark, sf_dir), NEIGHBOUR_COUNT)
 
 
 def nearest_distinct_planes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plane's five nearest different planes per second; no neighbour fills two places."""
+    """Each plane's five nearest different planes per second; no neighbour fills two places.
+
+    Two planes are as near as their nearest events. A plane that is alone in a second gives no row.
+    """
     return nearest_planes(read_events(spark, sf_dir), NEIGHBOUR_COUNT)
 
 
@@ -92,7 +98,10 @@ def nearest_across_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mutual_nearest_planes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of planes that are each other's nearest neighbour, and in how many seconds."""
+    """Pairs of planes that are each other's nearest neighbour, and in how many seconds.
+
+    Distance has no limit, and of equally near planes the smaller id is the nearest.
+    """
     pair = (
         F.least("plane_id", "neighbour_id").alias("plane_a"),
         F.greatest("plane_id", "neighbour_id").alias("plane_b"),
@@ -113,7 +122,10 @@ def mutual_nearest_planes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def closest_approach_per_plane(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily safety report: each plane's closest approach, with both velocities and the address."""
+    """Daily safety report: each plane's closest approach, with both velocities and the address.
+
+    Ties go to the plane's own earliest record, and then to that of the other plane.
+    """
     events = read_events(spark, sf_dir).select("bucket", "event_ms", "velocity", *_POINT)
     found = with_neighbours(events, Search(1, report=("position_id", "plane_id", "velocity")))
     approaches = found.withColumn("other", F.explode("neighbours")).select(

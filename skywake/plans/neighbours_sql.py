@@ -68,5 +68,6 @@ own AS (SELECT *, {floored("event_ms", 86400000)} AS day_start_ms, {ADDRESS} AS
 SELECT a.plane_id, a.day_start_ms, a.event_ms, a.velocity, a.address,
        b.plane_id AS other_plane_id, b.velocity AS other_velocity, {DISTANCE} AS distance
 FROM own a JOIN events b ON a.bucket = b.bucket AND a.plane_id <> b.plane_id
-QUALIFY row_number() OVER (PARTITION BY a.plane_id, a.day_start_ms ORDER BY distance, a.id, b.id) = 1
+QUALIFY row_number() OVER (PARTITION BY a.plane_id, a.day_start_ms
+                           ORDER BY distance, a.id, b.id) = 1
 """

@@ -34,7 +34,11 @@ def _neighbour_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def decode_permissive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every position message with whichever of its fields can be read."""
+    """Every position message with whichever of its fields can be read.
+
+    A field of the wrong kind is null and the others survive. If the payload is not one whole JSON
+    object, all are null.
+    """
     decoded = decode(_topic(spark, sf_dir, "position_messages"), POSITION)
     return decoded.select(*MESSAGE_KEY, *POSITION.columns)
 
@@ -61,7 +65,8 @@ def decode_whole_batches(topic: DataFrame, output: str, stop_at_invalid: bool =
     if stop_at_invalid:
         earliest = verdicts.where(~F.col("passed")).agg(F.min("batch_no")).first()[0]
         messages.require_valid(decoded.where(F.col("batch_no") == earliest))
-    passed = lookup_join(decoded, verdicts.where("passed").select("batch_no"), ["batch_no"], "inner")
+    flawless = verdicts.where("passed").select("batch_no")
+    passed = lookup_join(decoded, flawless, ["batch_no"], "inner")
     stored(messages.accepted(passed).withColumn("nearest_planes", messages.neighbour_set()), output)
     return verdicts
 
@@ -105,14 +110,18 @@ def quarantine_topics(
 
 def quarantine_bad_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each invalid position or velocity message, with the reason and the fields at fault."""
-    topics = {name: _topic(spark, sf_dir, name) for name in ("position_messages", "velocity_messages")}
+    names = "position_messages", "velocity_messages"
+    topics = {name: _topic(spark, sf_dir, name) for name in names}
     return quarantine_topics(topics, new_run_folder(spark, "quarantine"))[0]
 
 
 def decode_neighbour_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The published neighbour sets as flat rows; a message without any gets one of place 0."""
-    pairs = _neighbour_events(spark, sf_dir).select("*", F.posexplode_outer(messages.neighbour_set()))
-    return pairs.select(
+    """The published neighbour sets as flat rows; a message without any gets one of place 0.
+
+    Places are counted by distance and then by neighbour. Invalid messages give no row.
+    """
+    events = _neighbour_events(spark, sf_dir)
+    return events.select("*", F.posexplode_outer(messages.neighbour_set())).select(
         *MESSAGE_KEY,
         F.zeroifnull(F.col("pos") + 1).alias("place"),
         "plane_id",
@@ -122,7 +131,11 @@ def decode_neighbour_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def neighbour_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How central each plane is in the published neighbour lists, by weighted PageRank."""
+    """How central each plane is in the published neighbour lists, by weighted PageRank.
+
+    A link weighs the number of the sender's valid messages that list the other plane. The scores
+    add up to 1.
+    """
     listed = F.explode(F.array_distinct("nearest_planes.plane_id")).alias("target")
     links = (
         _neighbour_events(spark, sf_dir)
@@ -168,9 +181,9 @@ def field_profile(topic: DataFrame, message_format: MessageFormat) -> DataFrame:
     arrival = F.col("arrived_at")
     topic = topic.withColumns({"messages": F.lit(1), "first_seen": arrival, "last_seen": arrival})
     plain = F.col("payload").rlike(message_format.plain_pattern)
-    without_digits = F.regexp_replace("payload", r"(?<=[-:. ])\d++", "1").alias("payload")
-    alike = topic.where(plain).groupBy(without_digits).agg(*tallies)
-    texts = alike.unionByName(topic.where(~plain).select(*alike.columns))
+    without_digits = F.regexp_replace("payload", r"(?<=[-:. ])\d++", "1")
+    text = F.when(plain, without_digits).otherwise(F.col("payload")).alias("payload")
+    texts = topic.groupBy(text).agg(*tallies)
 
     def with_kind(entry: Column) -> Column:
         kind = json_tokens.kind_of(entry["value"])
@@ -190,7 +203,10 @@ def field_profile(topic: DataFrame, message_format: MessageFormat) -> DataFrame:
 
 
 def topic_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Schema drift: the fields and JSON kinds that really occur in each of the three topics."""
+    """Schema drift: the fields and JSON kinds that really occur in each of the three topics.
+
+    Only top-level names of whole JSON objects count, and of a name given twice, the last.
+    """
     profiles = [
         field_profile(_topic(spark, sf_dir, name), declared).select(F.lit(name).alias("topic"), "*")
         for name, declared in TOPIC_FORMATS.items()

@@ -25,13 +25,19 @@ OUTLIER_KMH = 100
 
 
 def velocity_stats_per_second(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean, greatest and least velocity per plane and second."""
+    """Mean, greatest and least velocity per plane and second.
+
+    Repeats count, and no finite reading is left out for being implausible.
+    """
     totals = read_events(spark, sf_dir).groupBy("plane_id", "bucket").agg(*velocity_totals())
     return totals.select("plane_id", "bucket", "events", *velocity_figures())
 
 
 def velocity_minute_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every identified report with the statistics of its plane's finite velocities that minute."""
+    """Every identified report with the statistics of its plane's finite velocities that minute.
+
+    A report whose own velocity is unusable stays, and gets the figures of the others.
+    """
     reports = read_table(spark, sf_dir, "plane_positions").where(is_identified())
     minute = window_start("event_ms", MINUTE_MS).alias("window_start_ms")
     return with_group_aggregates(

@@ -78,9 +78,9 @@ class BatchTable:
         """The rows of every batch."""
         return self._read([""] if self.folder.has("") else []).drop(BATCH)
 
-    def batch_rows(self, batch: int) -> DataFrame:
-        """The rows of one batch; none if it has not been written."""
-        return self._read([f"{BATCH}={batch}"] if self.has_batch(batch) else []).drop(BATCH)
+    def batch_rows(self, *batches: int) -> DataFrame:
+        """The rows of the given batches, as far as those have been written."""
+        return self._read([f"{BATCH}={n}" for n in batches if self.has_batch(n)]).drop(BATCH)
 
     def latest_rows(self, narrow: Transform | None = None) -> DataFrame:
         """The newest row of each key. ``narrow`` can discard whole keys ahead of the shuffle."""

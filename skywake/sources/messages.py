@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions import json_tokens
-from skywake.functions.binding import let
+from skywake.functions.binding import computed_once, let
 from skywake.functions.geometry import is_finite
 
 INTEGER = "bigint"
@@ -124,8 +124,7 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     ]
     return (
         messages.withColumn("_examined", F.when(unusual, _examined_payload(fields)))
-        # A generator keeps later filters from being pushed down as further copies of the parse.
-        .withColumn("_examined", F.explode(F.array(examined)))
+        .withColumn("_examined", computed_once(examined))
         .withColumn("_parts", F.when(examined.isNull(), F.split(payload, ",")))
         .select(*messages.columns, *values, "_examined.reason", "_examined.bad_fields")
     )

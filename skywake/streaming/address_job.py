@@ -132,7 +132,11 @@ class Chain:
 
 
 def address_enricher(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every valid neighbour message with the geocoder's address, or null if the lookup failed."""
+    """Every valid neighbour message with the geocoder's address, or null if the lookup failed.
+
+    The sender's figures are passed on unchanged, and its neighbour list is sorted and freed of
+    repeated pairs. Invalid messages are quarantined.
+    """
     at = Locations.for_table(spark, sf_dir, "neighbour_messages")
     await_all(start_address_job(spark, at, DRAIN))
     return addressed_table(spark, at.sink).latest_rows().select(*ADDRESSED_COLUMNS)

@@ -79,7 +79,11 @@ def start_closed_seconds(
 
 
 def stream_closed_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """On-time position messages with velocity statistics and nearest planes, for closed seconds."""
+    """On-time position messages with velocity statistics and nearest planes, for closed seconds.
+
+    A message is on time if it arrives within two minutes after its own time. The seconds within two
+    minutes of the newest such time stay open at the end of the input and give no row.
+    """
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(*start_closed_seconds(spark, at, DRAIN))
     events = messages.read_back(FolderTopic(at.sink).table(spark).all_rows(), WITH_NEIGHBOURS)

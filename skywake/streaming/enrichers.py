@@ -75,7 +75,7 @@ class Enricher:
             group, time_ms = ["batch_no", "bucket"], F.col("batch_no") * BATCH_MS
         else:
             group, time_ms = ["bucket"], F.col("bucket") * width_ms
-        journal = Journal(spark, at.checkpoint, [*group, *self.also_by], time_ms, MESSAGE_KEY)
+        journal = Journal(spark, at.checkpoint, [*group, *self.also_by], time_ms)
 
         def as_messages(events: DataFrame) -> DataFrame:
             complete = self.enrich(events, group)
@@ -85,7 +85,8 @@ class Enricher:
             return checkpointed(latest_revisions(events))
 
         def step(events: DataFrame, batch: int) -> None:
-            events = events.withColumns({"bucket": bucket(width_ms=width_ms), "batch_no": batch_no()})
+            events = events.withColumn("bucket", bucket(width_ms=width_ms))
+            events = events.withColumn("batch_no", batch_no())
             if scope is Scope.MICRO_BATCH:
                 sink.publish(as_messages(events), batch)
             else:
@@ -111,31 +112,49 @@ def nearest_planes_job(k: int = NEIGHBOUR_COUNT) -> Enricher:
     return Enricher("nearest-planes", *formats, partial(with_nearest_planes, k=k))
 
 
-def _drained(spark: SparkSession, sf_dir: str, table: str, job: Enricher, scope: Scope) -> DataFrame:
+def _drained(
+    spark: SparkSession, sf_dir: str, table: str, job: Enricher, scope: Scope
+) -> DataFrame:
     at = Locations.for_table(spark, sf_dir, table)
     await_all(job.start(spark, at, DRAIN, scope))
     return job.published(spark, at.sink)
 
 
 def velocity_enricher(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every valid position message with its plane's velocity statistics for that second."""
+    """Every valid position message with its plane's velocity statistics for that second.
+
+    Repeats count in the statistics and keep their rows. Invalid messages are quarantined. The rows
+    are read back from the published topic, and do not depend on lateness or batch cuts.
+    """
     events = _drained(spark, sf_dir, "position_messages", velocity_job(), Scope.EVENT_TIME)
     return events.select(*messages.WITH_VELOCITIES.columns)
 
 
 def nearest_planes_enricher(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every valid velocity message with the five nearest events of other planes in that second."""
+    """Every valid velocity message with the five nearest events of other planes in that second.
+
+    Neighbours are ordered by distance and then by plane, however far away they are. An event that
+    is alone in its second gets an empty list. The rows are read back from the published topic.
+    """
     events = _drained(spark, sf_dir, "velocity_messages", nearest_planes_job(), Scope.EVENT_TIME)
     return events.select(*messages.WITH_NEIGHBOURS.columns)
 
 
 def velocity_enricher_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Velocity statistics without waiting: from the events of the same 5-second delivery only."""
+    """Velocity statistics without waiting: from the events of the same 5-second delivery only.
+
+    A second that spans deliveries gets separate figures in each. Deliveries are told by arrival
+    time, so a replay gives the same rows however Spark cuts its batches.
+    """
     events = _drained(spark, sf_dir, "position_messages", velocity_job(), Scope.DELIVERY)
     return events.select(*MESSAGE_KEY, "batch_no", *messages.WITH_VELOCITIES.columns)
 
 
 def nearest_planes_enricher_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearest planes without waiting: from the events of the same 5-second delivery only."""
+    """Nearest planes without waiting: from the events of the same 5-second delivery only.
+
+    A later delivery never changes an earlier row, at the price of missing the neighbours that it
+    brings.
+    """
     events = _drained(spark, sf_dir, "velocity_messages", nearest_planes_job(), Scope.DELIVERY)
     return events.select(*MESSAGE_KEY, "batch_no", "plane_id", "event_ms", "nearest_planes")

@@ -11,7 +11,6 @@ from skywake.functions.clock import WATERMARK_DELAY_MS, not_from_the_future, on_
 from skywake.functions.velocity import merged_velocity_totals, velocity_figures, velocity_totals
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.tables import is_event
-from skywake.sources.workspace import checkpointed
 from skywake.streaming.journal import Journal
 from skywake.streaming.runner import (
     DRAIN,
@@ -60,7 +59,11 @@ def start_closed_minutes(
 
 
 def stream_closed_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Velocity statistics of each plane's minutes that a two-minute watermark has closed."""
+    """Velocity statistics of each plane's minutes that a two-minute watermark has closed.
+
+    Only events that arrive within two minutes after their time count. The newest minutes stay open
+    at the end of the input and give no row.
+    """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
     await_all(*start_closed_minutes(spark, at, DRAIN))
     return spark.read.schema(WINDOW_SCHEMA).parquet(at.sink)
@@ -79,7 +82,7 @@ def start_sliding_velocity(
     Events are summed up per slide first, so only those totals are repeated for each window.
     """
     table = sliding_velocity_table(spark, at.sink)
-    journal = Journal(spark, at.checkpoint, WINDOW_KEY, F.col("window_start_ms"), WINDOW_KEY)
+    journal = Journal(spark, at.checkpoint, WINDOW_KEY, F.col("window_start_ms"))
 
     def merged(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*WINDOW_KEY).agg(*merged_velocity_totals())
@@ -88,7 +91,7 @@ def start_sliding_velocity(
         slide = window_start("event_ms", slide_ms).alias("slide")
         starts = F.sequence(F.col("slide") - (slides - 1) * slide_ms, "slide", F.lit(slide_ms))
         totals = events.groupBy("plane_id", slide).agg(*velocity_totals())
-        windows = checkpointed(merged(totals.withColumn("window_start_ms", F.explode(starts))))
+        windows = merged(totals.withColumn("window_start_ms", F.explode(starts)))
         changed = journal.revise(windows, batch, combine=merged)
         table.upsert(changed.select(*WINDOW_KEY, "events", *velocity_figures()), batch)
 
@@ -98,7 +101,10 @@ def start_sliding_velocity(
 
 
 def stream_sliding_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plane's velocity statistics over the last minute, every ten seconds."""
+    """Each plane's velocity statistics over the last minute, every ten seconds.
+
+    Every event lies in six windows, and updates them however late it comes.
+    """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
     await_all(start_sliding_velocity(spark, at, DRAIN))
     return sliding_velocity_table(spark, at.sink).latest_rows()
@@ -136,7 +142,12 @@ def start_plane_states(spark: SparkSession, at: Locations, pace: Pace = LIVE) ->
 
 
 def stream_latest_plane_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every plane is now, with its velocity and address."""
+    """Where every plane is now, with its velocity and address.
+
+    The latest event is that of the greatest time and then the greatest record number, so an old
+    event that comes late is counted but moves nothing. Events that claim a time after their arrival
+    are ignored.
+    """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
     await_all(start_plane_states(spark, at, DRAIN))
     return plane_state_table(spark, at.sink).latest_rows()

@@ -2,8 +2,9 @@
 
 Without a bound on lateness nothing can be forgotten, and a state store would have to hold the whole
 history, with each hot key in one task. A journal holds it in Parquet on shared storage instead,
-divided by the hour of the event. A batch reads back only the groups it touches, runs the same
-skew-safe operator as the batch jobs on them, and sends on only the rows that have changed.
+with a small table of which batches have rows of which second. A batch reads back only the groups it
+touches, runs the same skew-safe operator as the batch jobs on them, and sends on only the rows that
+have changed.
 """
 
 from __future__ import annotations
@@ -13,17 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.functions.clock import HOUR_MS, SECOND_MS, quotient
-from skywake.operators.ranking import first_per_group
+from skywake.functions.clock import bucket
 from skywake.operators.skew import Transform, lookup_join
-from skywake.sources.folders import Folder
+from skywake.sources.batch_table import BatchTable
 from skywake.sources.workspace import checkpointed
 
-# Hours wrap around after about two years, so garbled clocks cannot multiply the folders.
-_SEGMENTS = 16_384
-# Up to this many seconds are named to the scan, which then skips the row groups without them.
-_NAMED_SECONDS = 5_000
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -35,24 +30,18 @@ class Journal:
     Args:
         group: Columns such that a result row depends only on the rows of one group.
         time_ms: A time that all rows of a group share.
-        identity: Columns that tell the rows of one batch apart.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        checkpoint: str,
-        group: Sequence[str],
-        time_ms: Column,
-        identity: Sequence[str],
+        self, spark: SparkSession, checkpoint: str, group: Sequence[str], time_ms: Column
     ) -> None:
-        self.folder = Folder(spark, f"{checkpoint}/journal")
+        self.spark = spark
+        self.path = f"{checkpoint}/journal"
         self.group = list(group)
-        self.filing = {
-            "_second": quotient(time_ms, SECOND_MS),
-            "segment": F.pmod(quotient(time_ms, HOUR_MS), F.lit(_SEGMENTS)),
-        }
-        self.identity = list(identity)
+        self.second = bucket(time_ms)
+        self.seconds = BatchTable(
+            spark, f"{self.path}/seconds", "second bigint, holder bigint", ["second", "holder"]
+        )
 
     def revise(
         self,
@@ -64,39 +53,34 @@ class Journal:
         """Record a batch's rows, and return the result rows that they add or alter.
 
         ``compute`` gives distinct result rows from whole groups. If a group's rows stem from
-        several batches, ``combine`` first makes them look as if they had come in one. ``rows`` is
-        read several times, so it should be checkpointed.
+        several batches, ``combine`` first makes them look as if they had come in one.
         """
-        entries = rows.withColumns({"_batch": F.lit(batch).cast("long"), **self.filing})
-        earlier = self._earlier(entries, batch)
-        writer = entries.hint("rebalance", "segment").write.partitionBy("segment")
-        writer.mode("append").parquet(self.folder.path)
+        entries = rows.withColumn("second", self.second)
+        recorded = BatchTable(self.spark, f"{self.path}/rows", entries.schema.toDDL())
+        recorded.append(entries.sortWithinPartitions("second"), batch)
+        entries = recorded.batch_rows(batch)
+        holder = F.lit(batch).cast("long").alias("holder")
+        self.seconds.upsert(entries.select("second", holder).distinct(), batch)
+
+        new = entries.drop("second")
+        earlier = self._earlier(recorded, new, batch) if batch > 0 else None
         if earlier is None:
-            return compute(rows)
-        earlier = earlier.select(*rows.columns)
-        return compute(combine(earlier.unionByName(rows))).subtract(compute(combine(earlier)))
+            return compute(new)
+        return compute(combine(earlier.unionByName(new))).subtract(compute(combine(earlier)))
 
-    def _earlier(self, entries: DataFrame, batch: int) -> DataFrame | None:
-        """What earlier batches recorded for the groups of these entries, if anything."""
-        if batch == 0:
-            return None
-        recorded = self._recorded_around(entries)
-        if recorded is None:
+    def _earlier(self, recorded: BatchTable, new: DataFrame, batch: int) -> DataFrame | None:
+        """What earlier batches recorded for the groups of the new rows, if anything."""
+        own_seconds = self.seconds.batch_rows(batch).select("second")
+
+        def shared(seconds: DataFrame) -> DataFrame:
+            before = seconds.where(F.col("holder") < batch)
+            return lookup_join(before, own_seconds, ["second"], "inner")
+
+        overlap = F.collect_set("holder"), F.min("second"), F.max("second")
+        holders, first, last = self.seconds.latest_rows(shared).agg(*overlap).first()
+        if not holders:
             return None
-        groups = entries.select(*self.group).distinct()
-        related = lookup_join(recorded.where(F.col("_batch") < batch), groups, self.group, "inner")
-        # A batch that was stopped and run again has recorded its rows twice.
-        earlier = checkpointed(first_per_group(related, [*self.identity, "_batch"], ["_batch"]))
+        candidates = recorded.batch_rows(*holders).where(F.col("second").between(first, last))
+        related = lookup_join(candidates, new.select(*self.group).distinct(), self.group, "inner")
+        earlier = checkpointed(related.select(*new.columns))
         return None if earlier.isEmpty() else earlier
-
-    def _recorded_around(self, entries: DataFrame) -> DataFrame | None:
-        """A scan of only the hours, and if possible only the seconds, that the entries fall in."""
-        touched = entries.select("segment", "_second").distinct().take(_NAMED_SECONDS + 1)
-        if len(touched) > _NAMED_SECONDS:
-            touched, wanted = entries.select("segment").distinct().collect(), "true"
-        else:
-            wanted = f"_second IN ({', '.join(str(second) for _, second in touched)})"
-        names = {f"segment={row.segment}" for row in touched}
-        paths = [self.folder.child(name) for name in sorted(names) if self.folder.has(name)]
-        reader = entries.sparkSession.read.schema(entries.drop("segment").schema)
-        return reader.parquet(*paths).where(wanted) if paths else None

@@ -82,7 +82,10 @@ def start_address_visits(
 
 
 def stream_address_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plane's stays over an address, where a minute without an event there ends a stay."""
+    """Each plane's stays over an address, where a minute without an event there ends a stay.
+
+    Events elsewhere in between do not end a stay, and events without an address are ignored.
+    """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
     await_all(start_address_visits(spark, at, read_table(spark, sf_dir, "geocode_cells"), DRAIN))
     return current_visits(spark, at.sink)
@@ -132,7 +135,10 @@ def start_signal_loss(
 
 
 def stream_signal_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every silence of a plane that lasted more than ten seconds, and when it ended."""
+    """Every silence of a plane that lasted more than ten seconds, and when it ended.
+
+    Any identified report counts as a sign of life, unless it claims a time after its arrival.
+    """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
     await_all(start_signal_loss(spark, at, DRAIN))
     return current_signal_losses(spark, at.sink)

@@ -5,7 +5,8 @@ from skywake.sources.tables_sql import ARRIVAL_MS, CELLS, EVENTS
 STREAM_ADDRESS_VISITS = f"""
 WITH {EVENTS}, {CELLS},
 located AS (
-    SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY plane_id, address ORDER BY event_ms) AS gap
+    SELECT *,
+           event_ms - lag(event_ms) OVER (PARTITION BY plane_id, address ORDER BY event_ms) AS gap
     FROM events JOIN cells ON lat_cell = floor(x) AND lon_cell = floor(y) WHERE address IS NOT NULL
 ),
 numbered AS (

@@ -14,7 +14,6 @@ from skywake.sources.batch_table import BatchTable
 from skywake.sources.messages import POSITION, encode, read_back
 from skywake.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY, MESSAGE_KEY_SCHEMA
 from skywake.sources.topics import FolderTopic, topic_at
-from skywake.sources.workspace import checkpointed
 from skywake.streaming.journal import Journal
 from skywake.streaming.runner import (
     DRAIN,
@@ -46,7 +45,10 @@ def start_archive(spark: SparkSession, at: Locations, pace: Pace = LIVE) -> Stre
 
 
 def topic_archive_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typed, date-partitioned archive of the valid position messages."""
+    """The typed, date-partitioned archive of the valid position messages.
+
+    Equal payloads at different offsets each give a row. The date is that of arrival, in UTC.
+    """
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(start_archive(spark, at, DRAIN))
     return archive_table(spark, at.sink).all_rows()
@@ -55,22 +57,25 @@ def topic_archive_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def start_deduplication(spark: SparkSession, at: Locations, pace: Pace = LIVE) -> StreamingQuery:
     """Publish each distinct position event once, however late its repeats come."""
     sink = topic_at(at.sink)
-    journal = Journal(spark, at.checkpoint, EVENT_COLUMNS, F.col("event_ms"), EVENT_COLUMNS)
+    journal = Journal(spark, at.checkpoint, EVENT_COLUMNS, F.col("event_ms"))
 
     def first_deliveries(events: DataFrame) -> DataFrame:
         return first_per_group(events, EVENT_COLUMNS, ["first_batch", "arrived_at", *MESSAGE_KEY])
 
     def step(events: DataFrame, batch: int) -> None:
         events = events.withColumn("first_batch", F.lit(batch).cast("long"))
-        distinct = checkpointed(first_deliveries(events))
-        unseen = journal.revise(distinct, batch, combine=first_deliveries)
+        unseen = journal.revise(first_deliveries(events), batch, combine=first_deliveries)
         sink.publish(unseen.select(*MESSAGE_KEY, "arrived_at", encode(POSITION)), batch)
 
     return start_message_job(spark, POSITION, step, "deduplication", at, pace)
 
 
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The position events without redeliveries, which would distort averages and neighbours."""
+    """The position events without redeliveries, which would distort averages and neighbours.
+
+    Messages are repeats if their six values are equal as numbers, whatever their spelling, further
+    fields or offsets.
+    """
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(start_deduplication(spark, at, DRAIN))
     published = FolderTopic(at.sink).table(spark).all_rows()
@@ -79,7 +84,9 @@ def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def proximity_alert_table(spark: SparkSession, path: str) -> BatchTable:
     """One alert per second and pair of close planes."""
-    schema = "bucket bigint, plane_a bigint, plane_b bigint, min_distance double, event_pairs bigint"
+    schema = (
+        "bucket bigint, plane_a bigint, plane_b bigint, min_distance double, event_pairs bigint"
+    )
     return BatchTable(spark, path, schema, ["bucket", "plane_a", "plane_b"])
 
 
@@ -88,7 +95,7 @@ def start_proximity_alerts(
 ) -> StreamingQuery:
     """Raise an alert as soon as both events of a close pair are in, and update it for more."""
     alerts = proximity_alert_table(spark, at.sink)
-    journal = Journal(spark, at.checkpoint, ["bucket"], F.col("bucket") * SECOND_MS, MESSAGE_KEY)
+    journal = Journal(spark, at.checkpoint, ["bucket"], F.col("bucket") * SECOND_MS)
 
     def step(events: DataFrame, batch: int) -> None:
         events = events.select(*MESSAGE_KEY, bucket().alias("bucket"), "plane_id", *AXES)
@@ -98,7 +105,10 @@ def start_proximity_alerts(
 
 
 def stream_proximity_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An alert for each second in which two planes of the position topic came within 5 km."""
+    """An alert for each second in which two planes of the position topic came within 5 km.
+
+    ``event_pairs`` counts the two planes' pairs of events within that distance, repeats included.
+    """
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(start_proximity_alerts(spark, at, DRAIN))
     return proximity_alert_table(spark, at.sink).latest_rows()
@@ -115,7 +125,7 @@ def start_preview(
 ) -> StreamingQuery:
     """Watch a topic. With ``console``, previews are also printed, with their payloads whole."""
     previews = preview_table(spark, at.sink)
-    journal = Journal(spark, at.checkpoint, ["batch_no"], F.col("batch_no") * BATCH_MS, MESSAGE_KEY)
+    journal = Journal(spark, at.checkpoint, ["batch_no"], F.col("batch_no") * BATCH_MS)
 
     def heads(counted: DataFrame) -> DataFrame:
         sizes = counted.groupBy("batch_no").agg(F.sum("counts_for").alias("batch_size"))
@@ -128,7 +138,7 @@ def start_preview(
 
     def step(messages: DataFrame, batch: int) -> None:
         own = heads(messages.withColumns({"batch_no": batch_no(), "counts_for": F.lit(1)}))
-        previews.upsert(journal.revise(checkpointed(own), batch, combine=merged_heads), batch)
+        previews.upsert(journal.revise(own, batch, combine=merged_heads), batch)
         if console:
             for row in previews.batch_rows(batch).orderBy(*previews.key).toLocalIterator():
                 print(*row, sep="\t")
@@ -138,7 +148,10 @@ def start_preview(
 
 
 def batch_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The first ten neighbour messages of every 5-second delivery, untruncated."""
+    """The first ten neighbour messages of every 5-second delivery, untruncated.
+
+    Messages are ordered by partition and offset, and invalid ones are shown like any other.
+    """
     at = Locations.for_table(spark, sf_dir, "neighbour_messages")
     await_all(start_preview(spark, at, DRAIN, console=False))
     return preview_table(spark, at.sink).latest_rows()

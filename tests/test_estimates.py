@@ -113,9 +113,8 @@ def assert_near_neighbours(spark, folder: str) -> None:
     SELECT id, bucket, plane_id, x, y, z, coalesce(len(five), 0) AS places, list_max(five) AS reach
     FROM events LEFT JOIN nearest USING (id) ORDER BY id"""
     events = run_sql(sql, folder).to_pandas().set_index("id")
-    own, other = (
-        events.loc[rows[column]].reset_index() for column in ("position_id", "neighbour_position_id")
-    )
+    own = events.loc[rows.position_id].reset_index()
+    other = events.loc[rows.neighbour_position_id].reset_index()
     places = [[number, p + 1] for number, count in events.places.items() for p in range(count)]
     assert rows[["position_id", "place"]].to_numpy().tolist() == places
     assert not rows.duplicated(["position_id", "neighbour_position_id"]).any()

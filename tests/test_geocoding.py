@@ -124,7 +124,8 @@ def test_a_failed_batch_records_no_progress(spark, tmp_path, capfd):
     await_all(start_address_job(spark, at, DRAIN))
     written = addressed_table(spark, at.sink).all_rows().select("plane_id", "address")
     assert_same_rows(written, [(n, None if n % 2 else "USA") for n in range(14)])
-    assert_same_rows(quarantine_table(spark, at.quarantine).all_rows(), [(*rows[-1], "malformed", [])])
+    set_aside = quarantine_table(spark, at.quarantine).all_rows()
+    assert_same_rows(set_aside, [(*rows[-1], "malformed", [])])
     assert capfd.readouterr().out.count("|[] ") == 10
 
 
@@ -141,7 +142,8 @@ def test_consumer_finishes_a_stopped_run_and_then_only_takes_new_messages(spark,
     for offsets in ([2, 4, 5], [2, 4, 5, 6, 7], [2, 4, 5, 6, 7]):
         consumer.catch_up(later, commits)
         assert sorted(row.topic_offset for row in consumer.events.all_rows().collect()) == offsets
-    assert_same_rows(consumer.quarantine.all_rows().select("topic_offset", "payload"), [(3, "oops")])
+    set_aside = consumer.quarantine.all_rows()
+    assert_same_rows(set_aside.select("topic_offset", "payload"), [(3, "oops")])
 
 
 def test_cache_is_the_same_for_any_order_and_repetition_of_days(spark, awkward_tables, tmp_path):

@@ -44,7 +44,8 @@ def test_a_rerun_replaces_only_its_dates(spark, tmp_path):
 
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path):
     history = EnrichedHistory(spark, str(tmp_path))
-    staying = [(1, MIDNIGHT, 1.0), (2, MIDNIGHT + 5000, 1.0), (3, MIDNIGHT - DAY, 1.0), (4, -5, 1.0)]
+    staying = [(1, MIDNIGHT, 1.0), (2, MIDNIGHT + 5000, 1.0)]
+    staying += [(3, MIDNIGHT - DAY, 1.0), (4, -5, 1.0)]
     history.backfill(positions(spark, [*staying, (5, MIDNIGHT + DAY, 1.0)]))
     # The first corrects the time of record 5; the last shares its bucket with another date.
     late = [(5, MIDNIGHT + 1, 1.0), (1, MIDNIGHT + 2, 3.0), (6, 5, 1.0)]

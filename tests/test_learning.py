@@ -46,7 +46,8 @@ def test_position_forecast(spark, any_tables, sample_tables):
     WHERE horizon_ms <= 10000"""
     keys = ["position_id", "target_position_id", "horizon_ms", "held_out"]
     rows = beside_truth(learned_position_forecast(spark, any_tables), sql, any_tables, keys)
-    predicted, target = rows.filter(like="predicted").to_numpy(), rows[["x1", "y1", "z1"]].to_numpy()
+    predicted = rows.filter(like="predicted").to_numpy()
+    target = rows[["x1", "y1", "z1"]].to_numpy()
     assert np.isfinite(predicted).all()
     if any_tables == sample_tables:
         errors = np.linalg.norm(predicted - target, axis=1)[rows.held_out]
@@ -105,7 +106,8 @@ def test_offline_geocoder(spark, any_tables, sample_tables):
 def classified(spark, folder: str) -> pd.DataFrame:
     sql = f"""WITH {EVENTS}
     SELECT plane_id, count(*) AS events, plane_class,
-           if(plane_class IS NULL, 'unlabelled', if(plane_id % 5 = 0, 'held_out', 'train')) AS status
+           if(plane_class IS NULL, 'unlabelled', if(plane_id % 5 = 0, 'held_out', 'train'))
+           AS status
     FROM events LEFT JOIN plane_labels USING (plane_id) GROUP BY ALL"""
     keys = ["plane_id", "events", "status"]
     return beside_truth(learned_plane_class(spark, folder), sql, folder, keys)
@@ -118,7 +120,7 @@ def test_every_plane_gets_a_class_that_was_learned(spark, any_tables):
 
 def test_held_out_planes_are_classified_well(spark, tmp_path):
     chance = random.Random(4)
-    kinds = {"jet": (760, 0.11), "turboprop": (480, 0.07), "piston": (260, 0.03), "rotor": (170, 0.01)}
+    kinds = dict(jet=(760, 0.11), turboprop=(480, 0.07), piston=(260, 0.03), rotor=(170, 0.01))
     labels = [(plane, chance.choice(list(kinds))) for plane in range(500)]
     reports = []
     for plane, kind in labels:

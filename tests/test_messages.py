@@ -31,8 +31,9 @@ KINDS = {
     dict: "object",
 }
 VALUES = [
-    *'null true "5" "NaN" "-Infinity" "nan" NaN Infinity [1] {} {"x":1} 5. .5 +5 05 0x10 1d'.split(),
-    *"5 -0 5.0 5E0 1e-3 1E+2 1e308 1e999 -1e999 1e-999 0.1234567890123456789012345678901234".split(),
+    *'null true "5" "NaN" "-Infinity" "nan" NaN Infinity [1] {} {"x":1}'.split(),
+    *"5. .5 +5 05 0x10 1d 5 -0 5.0 5E0 1e-3 1E+2 1e308 1e999 -1e999 1e-999".split(),
+    "0.1234567890123456789012345678901234",
     *(str(n) for n in (2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**30)),
 ]
 LISTS = [
@@ -103,7 +104,8 @@ def expected_decoding(text: str | None, fields) -> tuple:
     values = [(integer if f.type == INTEGER else double)(document.get(f.name)) for f in scalars]
     unfit = sorted(f.name for f in fields if not fits(document.get(f.name), f.type))
     absent = any(document.get(field.name) is None for field in scalars)
-    return *values, *(("missing_field" if absent else "bad_value", unfit) if unfit else (None, None))
+    reason = "missing_field" if absent else "bad_value" if unfit else None
+    return *values, reason, unfit or None
 
 
 @pytest.fixture(scope="module")

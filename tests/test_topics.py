@@ -1,4 +1,4 @@
-"""Topics and the live running of jobs. No broker is started; its options and records are checked."""
+"""Topics and live jobs. No broker is started; only its options and records are checked."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skywake.sources.topics import BrokerTopic, FolderTopic, from_records, to_records, topic_at
-from skywake.streaming import journal
 from skywake.streaming.address_job_sql import CHAINED_ENRICHERS
 from skywake.streaming.broker import broker_topic_enrichers
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
+from skywake.streaming.journal import Journal
 from skywake.streaming.runner import DRAIN, Locations, Pace, await_all
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import MIDNIGHT, delivered, instant, neighbour_payload, payload, write_rows
@@ -39,13 +40,24 @@ def test_micro_batch_scope_sees_only_what_is_read_together(spark, split_second):
     assert mean_velocities(spark, split_second, Scope.MICRO_BATCH) == [200, 200, 500]
 
 
-def test_corrections_are_found_when_a_batch_has_too_many_seconds_to_name(
-    spark, split_second, monkeypatch
-):
-    monkeypatch.setattr(journal, "_NAMED_SECONDS", 0)
+def test_event_time_scope_corrects_what_it_has_published(spark, split_second):
     assert mean_velocities(spark, split_second, Scope.EVENT_TIME) == [300, 300, 300]
 
 
+def test_journal_opens_only_the_batches_that_share_a_second(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), ["ms"], F.col("ms"))
+
+    def revised(batch: int, *rows: tuple) -> list:
+        new = spark.createDataFrame(rows, "ms bigint, value bigint").coalesce(1)
+        return journal.revise(new, batch, lambda both: both.groupBy("ms").max("value")).collect()
+
+    assert sorted(revised(0, (1000, 5), (1001, 5))) == [(1000, 5), (1001, 5)]
+    assert revised(1, (2000, 5)) == [(2000, 5)]
+    for file in (tmp_path / "journal" / "rows" / "batch=1").glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert revised(2, (1000, 4), (1001, 6)) == [(1001, 6)]
+
+
 def test_a_used_sink_is_refused_with_a_new_checkpoint(spark, split_second, tmp_path):
     await_all(velocity_job().start(spark, split_second, DRAIN))
     with pytest.raises(ValueError, match="was not written from the checkpoint"):
