@@ -19,7 +19,7 @@ from skywake.functions.geometry import AXES
 from skywake.operators.nearest.spec import Search
 
 _LEAF_ROWS = 32
-_SEEKERS_AT_ONCE = 2048
+_SEEKERS_AT_ONCE = 512
 # Stands for a distance that overflowed, since infinity marks what is ruled out.
 _OVERFLOWED = np.finfo(np.float64).max
 

@@ -28,13 +28,10 @@ from skywake.operators.skew import SALT, Crowds, every_salt, lookup_join, salted
 from skywake.session import Limits
 from skywake.sources.workspace import checkpointed
 
-# Tiling pays off for groups of more than this many tiles, and so does copying a visited tile.
-_TILES_PER_TASK = 4
-
 
 def find_crowds(points: DataFrame, group: Sequence[str]) -> Crowds:
     """The groups that are too large to be searched directly."""
-    return Crowds.find(points, group, _TILES_PER_TASK * Limits.of(points.sparkSession).tile_rows)
+    return Crowds.find(points, group, Limits.of(points.sparkSession).search_rows)
 
 
 def with_neighbours(points: DataFrame, search: Search, crowds: Crowds | None = None) -> DataFrame:
@@ -107,7 +104,7 @@ def _visit(
 
     A tile that very many points visit is copied, and its visitors are dealt out over the copies.
     """
-    visitors_per_copy = _TILES_PER_TASK * Limits.of(routes.sparkSession).tile_rows
+    visitors_per_copy = Limits.of(routes.sparkSession).search_rows
     target = [*search.group, "node"]
     copies = F.ceil(F.sum("party_size") / visitors_per_copy).alias("copies")
     visited = checkpointed(routes.groupBy(*target).agg(copies))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.skywake."
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class Limits:
         task_rows: Rows of one key that a task takes whole; a larger key is split.
         broadcast_bytes: Largest measured size of a table that is sent to every executor.
         crowd_rows: Points of one grid cell that are paired up in one piece.
+        search_rows: Points of one group that a task searches whole for neighbours.
         tile_rows: Points per tile when a crowded group is cut up in space.
         fan_out: Children per node in the hierarchy of tiles.
         slice_ms: Length of the time slices into which tracks are cut; whole minutes.
@@ -27,12 +29,13 @@ class Limits:
     task_rows: int = 200_000
     broadcast_bytes: int = 32 * 1024 * 1024
     crowd_rows: int = 2048
+    search_rows: int = 65_536
     tile_rows: int = 4096
     fan_out: int = 64
-    slice_ms: int = 1_800_000
+    slice_ms: int = 600_000
 
     def __post_init__(self) -> None:
-        if min(self.task_rows, self.crowd_rows, self.tile_rows, self.fan_out) < 2:
+        if min(self.task_rows, self.crowd_rows, self.search_rows, self.tile_rows, self.fan_out) < 2:
             raise ValueError(f"row limits and fan_out must be at least 2: {self}")
         if self.slice_ms <= 0 or self.slice_ms % 60_000:
             raise ValueError(f"slice_ms must be a whole number of minutes: {self.slice_ms}")
@@ -57,6 +60,8 @@ def build_session(
         # Spark may broadcast a side that it has measured, but not one that it has only estimated.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -16,6 +16,7 @@ TIGHT_LIMITS = {
     "task_rows": 40,
     "broadcast_bytes": 2_000,
     "crowd_rows": 30,
+    "search_rows": 64,
     "tile_rows": 16,
     "fan_out": 4,
     "slice_ms": 60_000,
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "FATAL",
