@@ -33,7 +33,7 @@ from skywake.streaming import fleet, presence, topic_jobs
 from skywake.streaming.address_job import Chain, start_address_job
 from skywake.streaming.closed_seconds import start_closed_seconds
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
-from skywake.streaming.runner import LIVE, Locations, Pace, await_all
+from skywake.streaming.runner import LIVE, Intake, Locations, Pace, await_all
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,7 @@ _COMPOUNDS = {
     "at": ("source", "sink", "checkpoint", "quarantine"),
     "pace": ("interval", "drain", "files_per_batch"),
     "geocoder": ("geocoder_url", "retries", "clients"),
+    "intake": ("strict",),
 }
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -87,21 +88,21 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def run_velocity(spark, at, pace, scope, width_ms, strict) -> None:
+def run_velocity(spark, at, pace, scope, width_ms, intake) -> None:
     """Stream position messages, adding each plane's velocity statistics."""
-    await_all(velocity_job().start(spark, at, pace, scope, width_ms, strict))
+    await_all(velocity_job().start(spark, at, pace, scope, width_ms, intake))
 
 
 @command
-def run_nearest(spark, at, pace, scope, width_ms, neighbours, strict) -> None:
+def run_nearest(spark, at, pace, scope, width_ms, neighbours, intake) -> None:
     """Stream velocity messages, adding the nearest events of other planes."""
-    await_all(nearest_planes_job(neighbours).start(spark, at, pace, scope, width_ms, strict))
+    await_all(nearest_planes_job(neighbours).start(spark, at, pace, scope, width_ms, intake))
 
 
 @command
-def run_address(spark, at, pace, geocoder, strict) -> None:
+def run_address(spark, at, pace, geocoder, intake) -> None:
     """Stream neighbour messages, adding the geocoder's address."""
-    await_all(start_address_job(spark, at, pace, geocoder, strict))
+    await_all(start_address_job(spark, at, pace, geocoder, intake))
 
 
 @command
@@ -288,6 +289,8 @@ def _argument(parameter: str, options: argparse.Namespace) -> object:
         return Pace(None if options.drain else options.interval, options.files_per_batch)
     if parameter == "geocoder":
         return GeocodingService.at(options.geocoder_url, options.retries, options.clients)
+    if parameter == "intake":
+        return Intake.STRICT if options.strict else Intake.TOLERANT
     return getattr(options, parameter)
 
 

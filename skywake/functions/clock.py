@@ -18,6 +18,7 @@ WATERMARK_DELAY_MS = 2 * MINUTE_MS
 
 # The first instant of the year 1900 and the last of the year 9999.
 CALENDAR_MS = (-2_208_988_800_000, 253_402_300_799_999)
+_LEAST_LONG = -(2**63)
 
 
 def _column(value: Column | str) -> Column:
@@ -34,14 +35,20 @@ def bucket(ms: Column | str = "event_ms", width_ms: int = SECOND_MS) -> Column:
     return quotient(ms, width_ms)
 
 
+def earlier_by(ms: Column | str, duration_ms: Column | int) -> Column:
+    """A time less a duration. It stops at the least long, which senders use for "unknown"."""
+    overflows = _column(ms) < F.lit(duration_ms) + _LEAST_LONG
+    return F.when(overflows, _LEAST_LONG).otherwise(_column(ms) - duration_ms)
+
+
 def window_start(ms: Column | str, width_ms: Column | int) -> Column:
     """A time rounded down to a multiple of the width, also before the epoch."""
-    return _column(ms) - F.pmod(_column(ms), F.lit(width_ms))
+    return earlier_by(ms, F.pmod(_column(ms), F.lit(width_ms)))
 
 
 def window_no(ms: Column | str, width_ms: int) -> Column:
     """Number of the tumbling window that holds a time."""
-    return quotient(window_start(ms, width_ms), width_ms)
+    return quotient(ms, width_ms) - (_column(ms) % width_ms < 0).cast("int")
 
 
 def arrival_ms() -> Column:

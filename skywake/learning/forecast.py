@@ -13,6 +13,7 @@ from skywake.functions.geometry import AXES, KMH_PER_UNIT_PER_MS, distance, dot,
 from skywake.functions.velocity import JUMP_KMH
 from skywake.learning.linear import load_linear, train_linear
 from skywake.operators.tracks import SLICE, in_slices, track_points
+from skywake.session import Limits
 from skywake.sources.tables import read_mapped_events
 from skywake.sources.workspace import checkpointed, new_run_folder
 
@@ -33,6 +34,8 @@ def _reachable(other: str) -> Column:
 def forecast_cases(points: DataFrame) -> DataFrame:
     """Each point that has a ``target``, with the earlier points from which it is predicted."""
     track, point = Window.partitionBy("plane_id", SLICE), F.struct("event_ms", "position_id", *AXES)
+    # Counted from the slice's start, so that no clock can overflow a window's bounds.
+    clock = F.col("event_ms") - F.col(SLICE) * Limits.of(points.sparkSession).slice_ms
 
     def nearest_beyond(order: Column, lag_ms: int) -> Column:
         beyond = track.orderBy(order).rangeBetween(Window.unboundedPreceding, -lag_ms)
@@ -42,16 +45,17 @@ def forecast_cases(points: DataFrame) -> DataFrame:
         recent = F.col("event_ms") - F.col(f"{name}.event_ms") <= _MEMORY_MS
         return F.when(recent & _reachable(name), F.col(name))
 
-    earlier = {name: nearest_beyond(F.asc("event_ms"), lag) for name, lag in _LOOK_BACK_MS.items()}
+    earlier = {name: nearest_beyond(F.asc("clock"), lag) for name, lag in _LOOK_BACK_MS.items()}
     return (
         in_slices(points, _MEMORY_MS, HORIZON_MS[1])
+        .withColumn("clock", clock)
         .withColumns(earlier)
-        .withColumn("target", nearest_beyond(F.desc("event_ms"), HORIZON_MS[0]))
+        .withColumn("target", nearest_beyond(F.desc("clock"), HORIZON_MS[0]))
         .withColumn("horizon_ms", F.col("target.event_ms") - F.col("event_ms"))
         .where(~F.col("overlap") & (F.col("horizon_ms") <= HORIZON_MS[1]))
         .withColumns({name: trusted(name) for name in _LOOK_BACK_MS})
         .withColumns({name: F.coalesce(name, *_LOOK_BACK_MS) for name in _LOOK_BACK_MS})
-        .drop(SLICE, "overlap", "velocity")
+        .drop(SLICE, "overlap", "clock", "velocity")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skywake.functions.clock import MINUTE_MS, SECOND_MS, quotient, window_no, window_start
+from skywake.functions.clock import MINUTE_MS, SECOND_MS, earlier_by, quotient, window_no
 from skywake.functions.geometry import AXES, distance, vector
 from skywake.functions.velocity import merged_velocity_totals, velocity_totals
 from skywake.operators.runs import merge_runs
@@ -125,7 +125,8 @@ def resampled(points: DataFrame, step_ms: int = SECOND_MS, max_gap_ms: int = 10_
     Each point gives the ticks after its predecessor, up to and including its own time.
     """
     now, tick = F.col("event_ms"), F.col("tick_ms")
-    first = window_start(now - F.coalesce("gap_ms", F.lit(1)), step_ms) + step_ms
+    first = window_no(earlier_by(now, F.coalesce("gap_ms", F.lit(1))), step_ms) + 1
+    last = window_no(now, step_ms)
     share = (tick - (now - F.col("gap_ms"))) / F.col("gap_ms")
     values = []
     for name in MEASURES:
@@ -133,8 +134,9 @@ def resampled(points: DataFrame, step_ms: int = SECOND_MS, max_gap_ms: int = 10_
         values.append(F.when(tick == now, after).otherwise(before + (after - before) * share))
     return (
         with_previous(points, MEASURES, max_gap_ms)
-        .where(first <= now)
-        .withColumn("tick_ms", F.explode(F.sequence(first, now, F.lit(step_ms))))
+        .where(first <= last)
+        .withColumn("tick_no", F.explode(F.sequence(first, last)))
+        .withColumn("tick_ms", F.col("tick_no") * step_ms)
         .select(
             "plane_id",
             "tick_ms",

@@ -69,7 +69,7 @@ class BatchTable:
             self._write(rows, f"{BATCH}={batch}", covers)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of new or changed rows to a keyed table, and compact it now and then."""
+        """Add a batch of new or changed rows, and compact the table now and then."""
         self.append(rows, batch)
         if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
             self.compact()
@@ -83,8 +83,13 @@ class BatchTable:
         return self._read([f"{BATCH}={n}" for n in batches if self.has_batch(n)]).drop(BATCH)
 
     def latest_rows(self, narrow: Transform | None = None) -> DataFrame:
-        """The newest row of each key. ``narrow`` can discard whole keys ahead of the shuffle."""
-        return self._latest(narrow).drop(BATCH, WITHDRAWN)
+        """The newest row of each key, or every row of a table without a key.
+
+        ``narrow`` selects among these. It is also applied to the oldest and largest part of the
+        table ahead of the shuffle, which is safe because that part supersedes nothing.
+        """
+        rows = self._latest(narrow).drop(BATCH, WITHDRAWN)
+        return narrow(rows) if narrow else rows
 
     def latest_partitions(self) -> DataFrame:
         """Each partition as the newest batch that covers it left it."""
@@ -103,20 +108,24 @@ class BatchTable:
             self._write(self._latest(None), name, ())
 
     def _latest(self, narrow: Transform | None) -> DataFrame:
-        snapshot = sorted(self.folder.matching(f"{_SNAPSHOTS}/{BATCH}=*"), key=_batch_number)[-1:]
-        if snapshot:
-            following = takewhile(self.has_batch, count(_batch_number(snapshot[0]) + 1))
-            newer = [f"{BATCH}={batch}" for batch in following]
-            rows = self._read(newer).unionByName(self._read(snapshot, base=_SNAPSHOTS))
-        else:
-            newer = self.folder.matching(f"{BATCH}=*")
-            rows = self._read(newer)
-        if narrow:
-            rows = narrow(rows)
-        if len(snapshot) + len(newer) > 1:
+        oldest, newer = self._oldest_and_newer()
+        rows = narrow(oldest) if narrow and newer else oldest
+        if newer:
+            rows = rows.unionByName(self._read(newer))
+        if newer and self.key:
             rows = first_per_group(rows, self.key, [F.desc(self.version)])
         return rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in self.schema.names else rows
 
+    def _oldest_and_newer(self) -> tuple[DataFrame, list[str]]:
+        """The rows of the last snapshot or else the first batch, and the names of later batches."""
+        snapshots = self.folder.matching(f"{_SNAPSHOTS}/{BATCH}=*")
+        if not snapshots:
+            batches = sorted(self.folder.matching(f"{BATCH}=*"), key=_batch_number)
+            return self._read(batches[:1]), batches[1:]
+        last = max(snapshots, key=_batch_number)
+        following = takewhile(self.has_batch, count(_batch_number(last) + 1))
+        return self._read([last], base=_SNAPSHOTS), [f"{BATCH}={batch}" for batch in following]
+
     def _write(self, rows: DataFrame, name: str, covers: Iterable[object]) -> None:
         hidden = f"_writing-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,7 +19,16 @@ from skywake.sources.messages import WITH_NEIGHBOURS, neighbour_set
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_KEY_SCHEMA, table_path
 from skywake.sources.workspace import new_run_folder
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
-from skywake.streaming.runner import DRAIN, LIVE, Locations, Pace, await_all, start_message_job
+from skywake.streaming.runner import (
+    DRAIN,
+    LIVE,
+    Intake,
+    Locations,
+    Pace,
+    await_all,
+    start_message_job,
+    start_together,
+)
 
 ADDRESSED_COLUMNS = (*WITH_NEIGHBOURS.columns, "address")
 PRINTED_ROWS = 10
@@ -44,7 +53,7 @@ def start_address_job(
     at: Locations,
     pace: Pace = LIVE,
     geocoder: GeocodingService = STAND_IN,
-    strict: bool = False,
+    intake: Intake = Intake.TOLERANT,
     printed_rows: int = PRINTED_ROWS,
 ) -> StreamingQuery:
     """Start the address job, or restart it from its checkpoint.
@@ -58,7 +67,7 @@ def start_address_job(
         if printed_rows:
             table.batch_rows(batch).select(*ADDRESSED_COLUMNS).show(printed_rows, truncate=False)
 
-    return start_message_job(spark, WITH_NEIGHBOURS, step, "address", at, pace, strict)
+    return start_message_job(spark, WITH_NEIGHBOURS, step, "address", at, pace, intake)
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,7 @@ class Chain:
     """The velocity, nearest-planes and address jobs, each reading the topic of the one before.
 
     Each stage has a checkpoint of its own, so it can also be stopped and restarted alone.
+    ``later_intake`` is how the second and third stage treat what the stage before them sends.
     """
 
     velocity: Locations
@@ -75,53 +85,52 @@ class Chain:
     geocoder: GeocodingService = STAND_IN
     width_ms: int = SECOND_MS
     k: int = NEIGHBOUR_COUNT
+    later_intake: Intake = Intake.TOLERANT
 
     @classmethod
-    def under(
-        cls, folder: str, source: str, topics: tuple[str, str] | None = None, **options
-    ) -> Chain:
-        """A chain that keeps everything in one folder, but for the two ``topics`` if given."""
+    def under(cls, folder: str, source: str, **options) -> Chain:
+        """A chain that keeps its topics, checkpoints and output in one folder of its own."""
         velocity = Locations.under(f"{folder}/velocity", source)
         nearest = Locations.under(f"{folder}/nearest", velocity.sink)
-        if topics:
-            velocity = replace(velocity, sink=topics[0])
-            nearest = replace(nearest, source=topics[0], sink=topics[1])
-        return cls(velocity, nearest, Locations.under(f"{folder}/address", nearest.sink), **options)
+        address = Locations.under(f"{folder}/address", nearest.sink)
+        return cls(velocity, nearest, address, later_intake=Intake.TRUSTING, **options)
 
     @classmethod
     def on_broker(cls, broker: str, folder: str, geocoder: GeocodingService) -> Chain:
         """A chain over a broker's topics; ``broker`` is ``kafka://host:port`` or a folder.
 
         Messages on a broker are keyless and cannot be corrected, so each job sees only its
-        micro-batch.
+        micro-batch. Anyone may write to the topics, so each job checks its input.
         """
-        source, *between = (f"{broker}/{name}" for name in BROKER_TOPICS)
-        return cls.under(folder, source, tuple(between), scope=Scope.MICRO_BATCH, geocoder=geocoder)
+        first, second, third = (f"{broker}/{name}" for name in BROKER_TOPICS)
+        velocity = replace(Locations.under(f"{folder}/velocity", first), sink=second)
+        nearest = replace(Locations.under(f"{folder}/nearest", second), sink=third)
+        address = Locations.under(f"{folder}/address", third)
+        return cls(velocity, nearest, address, Scope.MICRO_BATCH, geocoder)
 
     def stages(self, spark: SparkSession, pace: Pace) -> list[Callable[[], StreamingQuery]]:
         """One function per stage that starts it."""
-        bucketing = pace, self.scope, self.width_ms
+        bucketing, intake = (pace, self.scope, self.width_ms), self.later_intake
         return [
             partial(velocity_job().start, spark, self.velocity, *bucketing),
-            partial(nearest_planes_job(self.k).start, spark, self.nearest, *bucketing),
-            partial(start_address_job, spark, self.address, pace, self.geocoder),
+            partial(nearest_planes_job(self.k).start, spark, self.nearest, *bucketing, intake),
+            partial(start_address_job, spark, self.address, pace, self.geocoder, intake),
         ]
 
     @contextmanager
-    def running(self, spark: SparkSession, pace: Pace = LIVE) -> Iterator[list[StreamingQuery]]:
+    def running(self, spark: SparkSession, pace: Pace = LIVE) -> Iterator[Sequence[StreamingQuery]]:
         """Keep all stages running for the duration of a ``with`` block."""
-        with ExitStack() as stack:
-            queries = []
-            for start in self.stages(spark, pace):
-                queries.append(start())
-                stack.callback(queries[-1].stop)
+        queries = start_together(*self.stages(spark, pace))
+        try:
             yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
     def run(self, spark: SparkSession, pace: Pace = LIVE) -> None:
         """Run until interrupted; or, at a pace without interval, drain the stages in turn."""
         if pace.interval:
-            with self.running(spark, pace) as queries:
-                await_all(*queries)
+            await_all(*start_together(*self.stages(spark, pace)))
         else:
             for start in self.stages(spark, pace):
                 await_all(start())

@@ -29,6 +29,7 @@ from skywake.streaming.runner import (
     await_all,
     quarantine_table,
     start_batches,
+    start_together,
 )
 
 UNTIMELY = "untimely"
@@ -52,7 +53,7 @@ def start_closed_seconds(
     delay_ms: int = WATERMARK_DELAY_MS,
     width_ms: int = SECOND_MS,
     k: int = NEIGHBOUR_COUNT,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """Turn position messages into neighbour messages once their bucket is complete.
 
     Only events that are on time move the watermark, so one wrong clock cannot close buckets early.
@@ -72,9 +73,10 @@ def start_closed_seconds(
     closed = held_until_closed(messages.accepted(decoded), width_ms, delay_ms)
     main = replace(at, checkpoint=f"{at.checkpoint}/closed-seconds")
     aside = replace(at, checkpoint=f"{at.checkpoint}/set-aside", sink=at.quarantine)
-    return (
-        start_batches(closed, publish, "closed-seconds", main, pace),
-        start_batches(messages.rejected(decoded), quarantine.append, "set-aside", aside, pace),
+    unusable = messages.rejected(decoded)
+    return start_together(
+        lambda: start_batches(closed, publish, "closed-seconds", main, pace),
+        lambda: start_batches(unusable, quarantine.append, "set-aside", aside, pace),
     )
 
 

@@ -22,6 +22,7 @@ from skywake.streaming.journal import Journal
 from skywake.streaming.runner import (
     DRAIN,
     LIVE,
+    Intake,
     Locations,
     Pace,
     await_all,
@@ -65,7 +66,7 @@ class Enricher:
         pace: Pace = LIVE,
         scope: Scope = Scope.EVENT_TIME,
         width_ms: int = SECOND_MS,
-        strict: bool = False,
+        intake: Intake = Intake.TOLERANT,
     ) -> StreamingQuery:
         """Start the job, or restart it from its checkpoint."""
         sink = topic_at(at.sink)
@@ -92,7 +93,7 @@ class Enricher:
             else:
                 sink.publish(journal.revise(events, batch, as_messages, settled), batch)
 
-        return start_message_job(spark, self.reads, step, self.name, at, pace, strict)
+        return start_message_job(spark, self.reads, step, self.name, at, pace, intake)
 
     def published(self, spark: SparkSession, sink: str) -> DataFrame:
         """The events in the job's output folder, decoded, each as it was last published."""

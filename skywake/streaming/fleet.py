@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skywake.functions.address import rule_address
-from skywake.functions.clock import WATERMARK_DELAY_MS, not_from_the_future, on_time, window_start
+from skywake.functions.clock import (
+    WATERMARK_DELAY_MS,
+    earlier_by,
+    not_from_the_future,
+    on_time,
+    window_start,
+)
 from skywake.functions.velocity import merged_velocity_totals, velocity_figures, velocity_totals
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.tables import is_event
@@ -20,6 +26,7 @@ from skywake.streaming.runner import (
     await_all,
     start,
     start_batches,
+    start_together,
     stream_positions,
 )
 
@@ -32,7 +39,7 @@ WINDOW_SCHEMA = (
 
 def start_closed_minutes(
     spark: SparkSession, at: Locations, pace: Pace = LIVE, delay_ms: int = WATERMARK_DELAY_MS
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """Append each plane's minute once, when the watermark closes it, and then forget it.
 
     An event is on time if it arrives at most ``delay_ms`` after its own time, and not before it.
@@ -54,8 +61,10 @@ def start_closed_minutes(
         writer = rows.writeStream.format("parquet").option("path", path)
         return start(writer, name, f"{at.checkpoint}/{name}", pace)
 
-    closed = append(minutes, "closed-minutes", at.sink)
-    return closed, append(events.where(~on_time(delay_ms)), "untimely-events", at.quarantine)
+    return start_together(
+        lambda: append(minutes, "closed-minutes", at.sink),
+        lambda: append(events.where(~on_time(delay_ms)), "untimely-events", at.quarantine),
+    )
 
 
 def stream_closed_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +98,7 @@ def start_sliding_velocity(
 
     def step(events: DataFrame, batch: int) -> None:
         slide = window_start("event_ms", slide_ms).alias("slide")
-        starts = F.sequence(F.col("slide") - (slides - 1) * slide_ms, "slide", F.lit(slide_ms))
+        starts = F.sequence(earlier_by("slide", (slides - 1) * slide_ms), "slide", F.lit(slide_ms))
         totals = events.groupBy("plane_id", slide).agg(*velocity_totals())
         windows = merged(totals.withColumn("window_start_ms", F.explode(starts)))
         changed = journal.revise(windows, batch, combine=merged)

@@ -39,9 +39,7 @@ class Journal:
         self.path = f"{checkpoint}/journal"
         self.group = list(group)
         self.second = bucket(time_ms)
-        self.seconds = BatchTable(
-            spark, f"{self.path}/seconds", "second bigint, holder bigint", ["second", "holder"]
-        )
+        self.seconds = BatchTable(spark, f"{self.path}/seconds", "second bigint, holder bigint")
 
     def revise(
         self,
@@ -70,14 +68,11 @@ class Journal:
 
     def _earlier(self, recorded: BatchTable, new: DataFrame, batch: int) -> DataFrame | None:
         """What earlier batches recorded for the groups of the new rows, if anything."""
-        own_seconds = self.seconds.batch_rows(batch).select("second")
-
-        def shared(seconds: DataFrame) -> DataFrame:
-            before = seconds.where(F.col("holder") < batch)
-            return lookup_join(before, own_seconds, ["second"], "inner")
-
+        before = self.seconds.latest_rows().where(F.col("holder") < batch)
+        own = self.seconds.batch_rows(batch).select("second")
+        shared = lookup_join(before, own, ["second"], "inner")
         overlap = F.collect_set("holder"), F.min("second"), F.max("second")
-        holders, first, last = self.seconds.latest_rows(shared).agg(*overlap).first()
+        holders, first, last = shared.agg(*overlap).first()
         if not holders:
             return None
         candidates = recorded.batch_rows(*holders).where(F.col("second").between(first, last))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skywake.functions.clock import MINUTE_MS, not_from_the_future, window_no
+from skywake.functions.clock import MINUTE_MS, earlier_by, not_from_the_future, window_no
 from skywake.functions.velocity import mean_velocity
 from skywake.operators.geocode import current_cells, with_cell_entry
 from skywake.operators.runs import merge_runs
@@ -68,9 +68,8 @@ def start_address_visits(
         spans = _spans(located, keys, gap_ms, *totals)
 
         def reachable(visits: DataFrame) -> DataFrame:
-            # A visit only ever grows, so its newest row is kept whenever an older one is.
             joined = visits.join(_earliest(spans, keys), keys)
-            return joined.where(F.col("end_ms") >= F.col("_since") - gap_ms).drop("_since")
+            return joined.where(F.col("end_ms") >= earlier_by("_since", gap_ms)).drop("_since")
 
         before = table.latest_rows(reachable)
         after = merge_runs(before.unionByName(spans), keys, gap_ms, sums)
@@ -119,9 +118,13 @@ def start_signal_loss(
 
     def step(heard: DataFrame, batch: int) -> None:
         spans = _spans(heard, keys, silence_ms)
-        touched = F.coalesce("resumed_ms", "_since") >= F.col("_since")
-        before = table.latest_rows().join(_earliest(spans, keys), keys, "left")
-        before = before.where(touched | ~F.col("lost")).drop("_since")
+
+        def reachable_or_open(contacts: DataFrame) -> DataFrame:
+            reachable = F.coalesce("resumed_ms", "_since") >= F.col("_since")
+            joined = contacts.join(_earliest(spans, keys), keys, "left")
+            return joined.where(reachable | ~F.col("lost")).drop("_since")
+
+        before = table.latest_rows(reachable_or_open)
         contacts = merge_runs(before.select(*spans.columns).unionByName(spans), keys, silence_ms)
         following = F.lead("start_ms").over(Window.partitionBy(*keys).orderBy("start_ms"))
         contacts = checkpointed(contacts.withColumn("resumed_ms", following))

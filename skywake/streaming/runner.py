@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,14 @@ from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import spread
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.folders import Folder
-from skywake.sources.messages import MessageFormat, accepted, decode, rejected, require_valid
+from skywake.sources.messages import (
+    MessageFormat,
+    accepted,
+    decode,
+    read_back,
+    rejected,
+    require_valid,
+)
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_SCHEMA, SCHEMAS, table_path
 from skywake.sources.topics import FolderTopic, stream_parquet, topic_at
 from skywake.sources.workspace import checkpointed, new_run_folder
@@ -58,6 +67,19 @@ LIVE = Pace()
 DRAIN = Pace(interval=None)
 
 
+class Intake(Enum):
+    """How a job treats the messages that it reads."""
+
+    TOLERANT = "tolerant"
+    """Invalid messages go to the quarantine table."""
+
+    STRICT = "strict"
+    """The first invalid message stops the job."""
+
+    TRUSTING = "trusting"
+    """Only the job before writes the topic, so its messages are read without checks."""
+
+
 def start(writer: DataStreamWriter, name: str, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query that restarts from the given checkpoint."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -89,20 +111,15 @@ def start_message_job(
     name: str,
     at: Locations,
     pace: Pace,
-    strict: bool = False,
+    intake: Intake = Intake.TOLERANT,
 ) -> StreamingQuery:
-    """Run a step on the valid messages of each micro-batch, as typed rows.
-
-    Invalid messages go to the quarantine table; in ``strict`` mode the first one stops the job.
-    """
+    """Run a step on the valid messages of each micro-batch, as typed rows."""
     quarantine = quarantine_table(spark, at.quarantine)
 
     def take_in(messages: DataFrame, batch: int) -> None:
-        decoded = decode(spread(messages, *MESSAGE_KEY), message_format)
-        needed_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        decoded = checkpointed(decoded.withColumn("payload", needed_payload))
+        decoded = checkpointed(_decoded(spread(messages, *MESSAGE_KEY), message_format, intake))
         invalid, revision = decoded.agg(F.count("reason"), F.max("revision")).first()
-        if invalid and strict:
+        if invalid and intake is Intake.STRICT:
             require_valid(decoded)
         if invalid:
             quarantine.append(rejected(decoded).hint("rebalance"), batch)
@@ -113,6 +130,15 @@ def start_message_job(
     return start_batches(stream, take_in, name, at, pace)
 
 
+def _decoded(messages: DataFrame, message_format: MessageFormat, intake: Intake) -> DataFrame:
+    """The messages with their fields and ``reason``; only invalid ones keep their payload."""
+    if intake is Intake.TRUSTING:
+        no_reason = F.lit(None).cast("string")
+        return read_back(messages, message_format).drop("payload").withColumn("reason", no_reason)
+    needed_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return decode(messages, message_format).withColumn("payload", needed_payload)
+
+
 def stream_positions(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The position archive as a stream."""
     return stream_parquet(spark, path, SCHEMAS["plane_positions"], pace.files_per_batch)
@@ -128,6 +154,17 @@ def latest_revisions(events: DataFrame) -> DataFrame:
     return first_per_group(events, MESSAGE_KEY, [F.desc("revision")])
 
 
+def start_together(*starters: Callable[[], StreamingQuery]) -> tuple[StreamingQuery, ...]:
+    """Start several queries. If one cannot start, those before it are stopped again."""
+    with ExitStack() as undo:
+        queries = []
+        for starter in starters:
+            queries.append(starter())
+            undo.callback(queries[-1].stop)
+        undo.pop_all()
+    return tuple(queries)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop them all."""
     try:

@@ -22,7 +22,7 @@ from skywake.plans.geocoder_log_sql import GEOCODE_CACHE_UPSERT
 from skywake.sources.geocoder import GeocodingService, HttpGeocoder, NoAddressError, RuleGeocoder
 from skywake.sources.tables import read_table
 from skywake.streaming.address_job import addressed_table, start_address_job
-from skywake.streaming.runner import DRAIN, Locations, await_all, quarantine_table
+from skywake.streaming.runner import DRAIN, Intake, Locations, await_all, quarantine_table
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import MIDNIGHT, as_frame, delivered, instant, neighbour_payload
@@ -118,7 +118,7 @@ def test_a_failed_batch_records_no_progress(spark, tmp_path, capfd):
     rows = delivered([neighbour_payload(n, 0, x=-1.0 * (n % 2)) for n in range(14)] + ["oops"])
     made_up.write_rows(tmp_path / "input" / "0.parquet", "neighbour_messages", rows)
     with pytest.raises(StreamingQueryException, match="offset 14: malformed"):
-        await_all(start_address_job(spark, at, DRAIN, strict=True))
+        await_all(start_address_job(spark, at, DRAIN, intake=Intake.STRICT))
     assert addressed_table(spark, at.sink).all_rows().isEmpty()
 
     await_all(start_address_job(spark, at, DRAIN))

@@ -80,4 +80,5 @@ def test_later_batches_supersede_and_withdraw_rows_across_a_compaction(spark, tm
     append(2, (2, "c", False))
     append(3, (3, None, True))
     assert_same_rows(table.latest_rows(), [(1, "b"), (2, "c")])
+    assert table.latest_rows(lambda rows: rows.where("value = 'a'")).isEmpty()
     assert not any("batch=0" in name for name in table.latest_rows().inputFiles())
