@@ -7,16 +7,12 @@ of them once.
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from skywake import learning, plans, streaming
+from skywake.catalog import CURRENT_OUTPUTS, all_queries
 from skywake.functions.clock import SECOND_MS, WATERMARK_DELAY_MS
 from skywake.operators.enrich import NEIGHBOUR_COUNT
 from skywake.operators.proximity import CLOSE
@@ -35,8 +31,6 @@ from skywake.streaming.closed_seconds import start_closed_seconds
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
 from skywake.streaming.runner import LIVE, Intake, Locations, Pace, await_all
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 OPTIONS = {
     "source": dict(required=True, help="input: a Parquet folder, or kafka://host:port/topic"),
     "sink": dict(required=True, help="output folder; for messages also kafka://... or console"),
@@ -65,6 +59,7 @@ OPTIONS = {
     "commits": dict(required=True, help="Parquet table of committed offsets"),
     "group": dict(default=ADDRESS_GROUP, help="consumer group (default: %(default)s)"),
     "dates": dict(type=date.fromisoformat, nargs="+", default=(), help="UTC dates to replace"),
+    "kind": dict(required=True, choices=CURRENT_OUTPUTS, help="what the source holds"),
     "name": dict(required=True, help="the query; the list command shows them"),
     "tables": dict(required=True, help="folder of the input tables"),
     "output": dict(help="new Parquet folder for the result (default: print its first rows)"),
@@ -226,6 +221,12 @@ def run_republish(spark, source, sink) -> None:
     republish(read_as(spark, source, "plane_positions"), FolderTopic(sink))
 
 
+@command
+def run_export(spark, kind, source, sink) -> None:
+    """Write a job's output as it now stands, without superseded rows, as a new plain table."""
+    CURRENT_OUTPUTS[kind](spark, source).write.parquet(sink)
+
+
 @command
 def run_report(spark, name, tables, output) -> None:
     """Run a query over a folder of the input tables."""
@@ -246,18 +247,6 @@ def run_list() -> None:
         print(f"{name:34} {_summary(query)}")
 
 
-def all_queries() -> dict[str, Query]:
-    """The library's public functions of ``(spark, sf_dir)``, by name."""
-    found = {}
-    for package in (streaming, plans, learning):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                if _parameters(function) == ["spark", "sf_dir"] and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("skywake", description="Jobs on plane position reports.")

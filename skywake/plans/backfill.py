@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skywake.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, arrival_ms, bucket, utc_date
 from skywake.operators.enrich import NEIGHBOUR_COUNT, enriched
 from skywake.operators.skew import lookup_join
+from skywake.session import side_by_side
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.messages import WITH_NEIGHBOURS
 from skywake.sources.tables import EVENT_COLUMNS, SCHEMAS, is_event, read_table
@@ -64,13 +65,17 @@ class EnrichedHistory:
             starts = [(day - _EPOCH).days * DAY_MS for day in dates]
             near = [F.col("event_ms").between(s - margin, s + DAY_MS + margin) for s in starts]
             positions = positions.where(reduce(operator.or_, near))
-        unusable = positions.where(wanted & ~is_event().eqNullSafe(True))
-        self.quarantine.append(unusable, self.quarantine.next_batch(), dates)
-        events = positions.where(is_event()).select(*_REPORT, "event_date")
-        rows = enriched(events, self.width_ms, self.k).where(wanted)
-        self.events.append(
-            rows.withColumn("merge_action", F.lit("kept")), self.events.next_batch(), dates
-        )
+
+        def write_unusable() -> None:
+            unusable = positions.where(wanted & ~is_event().eqNullSafe(True))
+            self.quarantine.append(unusable, self.quarantine.next_batch(), dates)
+
+        def write_events() -> None:
+            events = positions.where(is_event()).select(*_REPORT, "event_date")
+            rows = enriched(events, self.width_ms, self.k).withColumn("merge_action", F.lit("kept"))
+            self.events.append(rows.where(wanted), self.events.next_batch(), dates)
+
+        side_by_side(positions.sparkSession, write_unusable, write_events)
 
     def merge(self, positions: DataFrame) -> None:
         """Insert or update events by ``position_id``, recomputing only the buckets they touch.

@@ -1,9 +1,12 @@
-"""Session set-up, and the size limits at which operators change strategy."""
+"""Session set-up, concurrent writes, and the size limits at which operators change strategy."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.skywake."
@@ -69,3 +72,15 @@ def build_session(
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes at the same time, so that the cores one leaves idle serve another.
+
+    All have ended when this returns or raises. They keep the caller's job group, so stopping a
+    streaming query cancels them.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()

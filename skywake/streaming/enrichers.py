@@ -91,7 +91,7 @@ class Enricher:
             if scope is Scope.MICRO_BATCH:
                 sink.publish(as_messages(events), batch)
             else:
-                sink.publish(journal.revise(events, batch, as_messages, settled), batch)
+                journal.revise(events, batch, sink.publish, as_messages, settled)
 
         return start_message_job(spark, self.reads, step, self.name, at, pace, intake)
 

@@ -17,6 +17,7 @@ from skywake.functions.clock import (
 from skywake.functions.velocity import merged_velocity_totals, velocity_figures, velocity_totals
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.tables import is_event
+from skywake.sources.workspace import checkpointed
 from skywake.streaming.journal import Journal
 from skywake.streaming.runner import (
     DRAIN,
@@ -96,13 +97,15 @@ def start_sliding_velocity(
     def merged(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*WINDOW_KEY).agg(*merged_velocity_totals())
 
+    def figures(totals: DataFrame) -> DataFrame:
+        return totals.select(*WINDOW_KEY, "events", *velocity_figures())
+
     def step(events: DataFrame, batch: int) -> None:
         slide = window_start("event_ms", slide_ms).alias("slide")
         starts = F.sequence(earlier_by("slide", (slides - 1) * slide_ms), "slide", F.lit(slide_ms))
         totals = events.groupBy("plane_id", slide).agg(*velocity_totals())
-        windows = merged(totals.withColumn("window_start_ms", F.explode(starts)))
-        changed = journal.revise(windows, batch, combine=merged)
-        table.upsert(changed.select(*WINDOW_KEY, "events", *velocity_figures()), batch)
+        windows = checkpointed(merged(totals.withColumn("window_start_ms", F.explode(starts))))
+        journal.revise(windows, batch, table.upsert, figures, merged)
 
     events = stream_positions(spark, at.source, pace).where(is_event())
     needed = events.select("plane_id", "event_ms", "velocity")

@@ -9,13 +9,14 @@ have changed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import bucket
 from skywake.operators.skew import Transform, lookup_join
+from skywake.session import side_by_side
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.workspace import checkpointed
 
@@ -45,37 +46,45 @@ class Journal:
         self,
         rows: DataFrame,
         batch: int,
+        write: Callable[[DataFrame, int], None],
         compute: Transform = _unchanged,
         combine: Transform = _unchanged,
-    ) -> DataFrame:
-        """Record a batch's rows, and return the result rows that they add or alter.
+    ) -> None:
+        """Record a batch's rows, and ``write`` the result rows that they add or alter.
 
         ``compute`` gives distinct result rows from whole groups. If a group's rows stem from
-        several batches, ``combine`` first makes them look as if they had come in one.
+        several batches, ``combine`` first makes them look as if they had come in one. ``rows`` is
+        read several times, so it should be checkpointed.
         """
         entries = rows.withColumn("second", self.second)
+        seconds = entries.select("second").distinct()
         recorded = BatchTable(self.spark, f"{self.path}/rows", entries.schema.toDDL())
-        recorded.append(entries.sortWithinPartitions("second"), batch)
-        entries = recorded.batch_rows(batch)
-        holder = F.lit(batch).cast("long").alias("holder")
-        self.seconds.upsert(entries.select("second", holder).distinct(), batch)
-
-        new = entries.drop("second")
-        earlier = self._earlier(recorded, new, batch) if batch > 0 else None
-        if earlier is None:
-            return compute(new)
-        return compute(combine(earlier.unionByName(new))).subtract(compute(combine(earlier)))
-
-    def _earlier(self, recorded: BatchTable, new: DataFrame, batch: int) -> DataFrame | None:
-        """What earlier batches recorded for the groups of the new rows, if anything."""
+
+        def record() -> None:
+            recorded.append(entries.sortWithinPartitions("second"), batch)
+            self.seconds.upsert(seconds.withColumn("holder", F.lit(batch).cast("long")), batch)
+
+        def write_changes() -> None:
+            earlier = self._earlier(recorded, rows, seconds, batch) if batch > 0 else None
+            if earlier is None:
+                write(compute(rows), batch)
+            else:
+                before, after = combine(earlier), combine(earlier.unionByName(rows))
+                write(compute(after).subtract(compute(before)), batch)
+
+        side_by_side(self.spark, record, write_changes)
+
+    def _earlier(
+        self, recorded: BatchTable, rows: DataFrame, seconds: DataFrame, batch: int
+    ) -> DataFrame | None:
+        """What earlier batches recorded for the groups of these rows, if anything."""
         before = self.seconds.latest_rows().where(F.col("holder") < batch)
-        own = self.seconds.batch_rows(batch).select("second")
-        shared = lookup_join(before, own, ["second"], "inner")
+        shared = lookup_join(before, seconds, ["second"], "inner")
         overlap = F.collect_set("holder"), F.min("second"), F.max("second")
         holders, first, last = shared.agg(*overlap).first()
         if not holders:
             return None
         candidates = recorded.batch_rows(*holders).where(F.col("second").between(first, last))
-        related = lookup_join(candidates, new.select(*self.group).distinct(), self.group, "inner")
-        earlier = checkpointed(related.select(*new.columns))
+        related = lookup_join(candidates, rows.select(*self.group).distinct(), self.group, "inner")
+        earlier = checkpointed(related.select(*rows.columns))
         return None if earlier.isEmpty() else earlier

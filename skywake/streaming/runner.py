@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import spread
+from skywake.session import side_by_side
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.folders import Folder
 from skywake.sources.messages import (
@@ -121,10 +122,11 @@ def start_message_job(
         invalid, revision = decoded.agg(F.count("reason"), F.max("revision")).first()
         if invalid and intake is Intake.STRICT:
             require_valid(decoded)
+        events = latest_revisions(accepted(decoded)) if revision else accepted(decoded)
+        writes = [lambda: step(events, batch)]
         if invalid:
-            quarantine.append(rejected(decoded).hint("rebalance"), batch)
-        events = accepted(decoded)
-        step(latest_revisions(events) if revision else events, batch)
+            writes.append(lambda: quarantine.append(rejected(decoded).hint("rebalance"), batch))
+        side_by_side(spark, *writes)
 
     stream = topic_at(at.source).read_stream(spark, pace.files_per_batch)
     return start_batches(stream, take_in, name, at, pace)

@@ -14,6 +14,7 @@ from skywake.sources.batch_table import BatchTable
 from skywake.sources.messages import POSITION, encode, read_back
 from skywake.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY, MESSAGE_KEY_SCHEMA
 from skywake.sources.topics import FolderTopic, topic_at
+from skywake.sources.workspace import checkpointed
 from skywake.streaming.journal import Journal
 from skywake.streaming.runner import (
     DRAIN,
@@ -62,10 +63,13 @@ def start_deduplication(spark: SparkSession, at: Locations, pace: Pace = LIVE) -
     def first_deliveries(events: DataFrame) -> DataFrame:
         return first_per_group(events, EVENT_COLUMNS, ["first_batch", "arrived_at", *MESSAGE_KEY])
 
+    def publish(unseen: DataFrame, batch: int) -> None:
+        sink.publish(unseen.select(*MESSAGE_KEY, "arrived_at", encode(POSITION)), batch)
+
     def step(events: DataFrame, batch: int) -> None:
         events = events.withColumn("first_batch", F.lit(batch).cast("long"))
-        unseen = journal.revise(first_deliveries(events), batch, combine=first_deliveries)
-        sink.publish(unseen.select(*MESSAGE_KEY, "arrived_at", encode(POSITION)), batch)
+        distinct = checkpointed(first_deliveries(events))
+        journal.revise(distinct, batch, publish, combine=first_deliveries)
 
     return start_message_job(spark, POSITION, step, "deduplication", at, pace)
 
@@ -99,7 +103,7 @@ def start_proximity_alerts(
 
     def step(events: DataFrame, batch: int) -> None:
         events = events.select(*MESSAGE_KEY, bucket().alias("bucket"), "plane_id", *AXES)
-        alerts.upsert(journal.revise(events, batch, lambda e: close_planes(e, radius)), batch)
+        journal.revise(events, batch, alerts.upsert, lambda rows: close_planes(rows, radius))
 
     return start_message_job(spark, POSITION, step, "proximity-alerts", at, pace)
 
@@ -138,7 +142,7 @@ def start_preview(
 
     def step(messages: DataFrame, batch: int) -> None:
         own = heads(messages.withColumns({"batch_no": batch_no(), "counts_for": F.lit(1)}))
-        previews.upsert(journal.revise(own, batch, combine=merged_heads), batch)
+        journal.revise(checkpointed(own), batch, previews.upsert, combine=merged_heads)
         if console:
             for row in previews.batch_rows(batch).orderBy(*previews.key).toLocalIterator():
                 print(*row, sep="\t")

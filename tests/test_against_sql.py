@@ -6,7 +6,7 @@ import sys
 
 import pytest
 
-from skywake.cli import all_queries
+from skywake.catalog import all_queries
 from tests.comparison import assert_matches_sql
 from tests.overlap import overlapping
 

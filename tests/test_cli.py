@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skywake import cli
+from skywake.catalog import CURRENT_OUTPUTS, all_queries
 from tests.overlap import overlapping
 
 _STREAM = "--sink {out} --checkpoint {out}-checkpoint --drain --source {tables}/"
@@ -41,6 +42,8 @@ MAIN_TABLES = {
     "resume": "events",
     "geocode": "positions",
 }
+EXPORTED_AS = {"velocity": "messages", "backfill": "history", "cache-answers": "cache"}
+EXPORTED_AS |= {kind: kind for kind in CURRENT_OUTPUTS if kind in COMMAND_LINES}
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +53,10 @@ def outputs(request, spark, awkward_tables, tmp_path_factory):
     def run(command: str):
         words = [command, *COMMAND_LINES[command].split()]
         cli.main([word.format(tables=awkward_tables, out=root / command) for word in words])
-        return root / command / MAIN_TABLES.get(command, "")
+        if command in EXPORTED_AS:
+            source, sink = (str(root / name) for name in (command, f"{command}-export"))
+            cli.main(["export", "--kind", EXPORTED_AS[command], "--source", source, "--sink", sink])
+        return root / command / MAIN_TABLES.get(command, ""), root / f"{command}-export"
 
     with overlapping(request, "command", run) as running:
         yield running
@@ -58,17 +64,20 @@ def outputs(request, spark, awkward_tables, tmp_path_factory):
 
 @pytest.mark.parametrize("command", COMMAND_LINES)
 def test_command_writes_a_table_that_plain_spark_reads(spark, outputs, command):
-    assert not spark.read.parquet(str(outputs[command].result())).isEmpty()
+    written, exported = map(str, outputs[command].result())
+    assert not spark.read.parquet(written).isEmpty()
+    assert command not in EXPORTED_AS or not spark.read.parquet(exported).isEmpty()
 
 
 def test_no_command_goes_untried_but_for_want_of_a_broker():
-    assert cli.COMMANDS.keys() - COMMAND_LINES.keys() == {"list", "broker-chain"}
+    assert cli.COMMANDS.keys() - COMMAND_LINES.keys() - {"list", "export"} == {"broker-chain"}
+    assert set(EXPORTED_AS.values()) == set(CURRENT_OUTPUTS)
 
 
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == list(cli.all_queries())
+    assert [name for name, _ in lines] == list(all_queries())
 
 
 @pytest.mark.parametrize("line", ["", "velocity --source in", "report --name none --tables in"])

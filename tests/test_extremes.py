@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from skywake.cli import all_queries
+from skywake.catalog import all_queries
 from tests import made_up
 from tests.overlap import overlapping
 

@@ -11,9 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from skywake.sources.folders import Folder
 from skywake.sources.messages import POSITION, WITH_NEIGHBOURS, read_back
 from skywake.sources.tables import read_table
 from skywake.sources.topics import FolderTopic
@@ -31,7 +34,7 @@ from skywake.streaming import (
     topic_jobs_sql,
 )
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
-from skywake.streaming.runner import DRAIN, Locations, await_all
+from skywake.streaming.runner import DRAIN, Locations, await_all, quarantine_table
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
 from tests.overlap import overlapping
@@ -212,3 +215,27 @@ def test_stages_of_the_chain_restart_alone(spark, tmp_path, awkward_tables):
         lose_last_commits(Path(chain.velocity.checkpoint))
     expected = run_sql(address_job_sql.CHAINED_ENRICHERS, awkward_tables)
     assert_same_rows(chain.enriched(spark), expected)
+
+
+@pytest.mark.parametrize("lost", ["output", "rows", "seconds", "quarantine"])
+def test_a_batch_is_completed_whichever_of_its_writes_failed(spark, tmp_path, lost):
+    at, rename = Locations.under(str(tmp_path), str(tmp_path / "input")), Folder.rename
+
+    def deliver(number: int, *texts: str) -> None:
+        rows = made_up.delivered(list(texts), first_offset=10 * number)
+        made_up.write_rows(tmp_path / "input" / f"{number}.parquet", "position_messages", rows)
+        await_all(velocity_job().start(spark, at, DRAIN))
+
+    def rename_or_fail(folder: Folder, *names: str) -> None:
+        if folder.path.endswith(f"/{lost}"):
+            raise OSError("made-up outage")
+        rename(folder, *names)
+
+    with patch.object(Folder, "rename", rename_or_fail):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            deliver(0, made_up.payload(1, 100, velocity=100.0), "deliberately not JSON")
+    deliver(1, made_up.payload(1, 900, velocity=300.0))
+
+    published = velocity_job().published(spark, at.sink)
+    assert_same_rows(published.select("event_ms", "avg_velocity"), [(100, 200.0), (900, 200.0)])
+    assert quarantine_table(spark, at.quarantine).all_rows().count() == 1

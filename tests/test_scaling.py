@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skywake.cli import all_queries
+from skywake.catalog import all_queries
 from skywake.operators.components import connected_components
 from skywake.operators.skew import SALT, HotKeys, fits_broadcast, lookup_join
-from skywake.session import Limits
+from skywake.session import Limits, side_by_side
 from skywake.sources.workspace import checkpointed, shared_folder
 from tests.comparison import assert_same_rows
 
@@ -74,6 +74,19 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_writes_side_by_side_keep_the_job_group_and_report_a_failure(spark):
+    context, groups = spark.sparkContext, []
+
+    def note_group() -> None:
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "stream")
+    with pytest.raises(OSError):
+        side_by_side(spark, Mock(side_effect=OSError), note_group)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["stream"]
+
+
 @pytest.mark.parametrize(
     "name, shuffles, python_steps",
     [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,8 +49,9 @@ def test_journal_opens_only_the_batches_that_share_a_second(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), ["ms"], F.col("ms"))
 
     def revised(batch: int, *rows: tuple) -> list:
-        new = spark.createDataFrame(rows, "ms bigint, value bigint").coalesce(1)
-        return journal.revise(new, batch, lambda both: both.groupBy("ms").max("value")).collect()
+        new, write = spark.createDataFrame(rows, "ms bigint, value bigint").coalesce(1), Mock()
+        journal.revise(new, batch, write, lambda both: both.groupBy("ms").max("value"))
+        return write.call_args.args[0].collect()
 
     assert sorted(revised(0, (1000, 5), (1001, 5))) == [(1000, 5), (1001, 5)]
     assert revised(1, (2000, 5)) == [(2000, 5)]
