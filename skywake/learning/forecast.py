@@ -82,7 +82,7 @@ def train_forecast(cases: DataFrame, path: str) -> None:
 
 def with_forecast(cases: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_x``, ``predicted_y`` and ``predicted_z`` from a saved model."""
-    weights = load_linear(path)
+    weights = load_linear(cases.sparkSession, path)
     return cases.withColumns(
         {f"predicted_{axis}": F.col(axis) + dot(_features(axis), weights) for axis in AXES}
     )

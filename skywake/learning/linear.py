@@ -4,37 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.geometry import dot
 
 
 def train_linear(samples: DataFrame, prior: Mapping[str, float], noise: float, path: str) -> None:
-    """Fit ``label`` to the features named in ``prior``, without intercept, and save the model.
+    """Fit ``label`` to the features named in ``prior``, and save the weights as a one-row table.
 
-    A sample counts less the further it lies from what the prior weights predict, in multiples of
-    ``noise``, which keeps sensor faults from steering the fit. The prior also enters as one faint
-    sample per feature, so it is the answer wherever the data says nothing.
+    This is weighted least squares without intercept; one aggregate over the samples gives its
+    normal equations. A sample counts less the further it lies from what the prior weights predict,
+    in multiples of ``noise``, which keeps sensor faults from steering the fit. A faint pull toward
+    the prior makes that the answer wherever the data says nothing.
     """
-    names = list(prior)
-    surprise = (F.col("label") - dot(map(F.col, names), prior.values())) / noise
-    weighted = samples.select(*names, "label", (1 / (1 + surprise * surprise)).alias("weight"))
-    faint = [
-        dict.fromkeys(names, 0.0) | {name: noise, "label": weight * noise, "weight": 1.0}
-        for name, weight in prior.items()
-    ]
-    prior_samples = samples.sparkSession.createDataFrame(pa.Table.from_pylist(faint))
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-12
-    )
-    regression.fit(assembler.transform(weighted.unionByName(prior_samples))).save(path)
-
-
-def load_linear(path: str) -> list[Column]:
-    """A saved model's weights, for use in column expressions."""
-    return [F.lit(float(weight)) for weight in LinearRegressionModel.load(path).coefficients]
+    residual = F.col("label") - dot(map(F.col, prior), prior.values())
+    trust = 1 / (1 + (residual / noise) ** 2)
+    terms = [F.col("trust") * F.col(a) * F.col(b) for a in prior for b in (*prior, "residual")]
+    sums = samples.withColumns({"residual": residual, "trust": trust}).agg(*map(F.sum, terms))
+    equations = np.reshape([total or 0.0 for total in sums.first()], (len(prior), -1))
+
+    pull = noise**2 * np.eye(len(prior))
+    corrections = np.linalg.lstsq(equations[:, :-1] + pull, equations[:, -1], rcond=None)[0]
+    weights = (F.lit(prior[name] + c).alias(name) for name, c in zip(prior, corrections.tolist()))
+    samples.sparkSession.range(0, 1, numPartitions=1).select(*weights).write.parquet(path)
+
+
+def load_linear(spark: SparkSession, path: str) -> list[float]:
+    """A saved model's weights, in the order of its features."""
+    return list(spark.read.parquet(path).first())

@@ -77,7 +77,7 @@ def train_repair(moments: DataFrame, path: str) -> None:
 
 def with_filled_velocity(reports: DataFrame, moments: DataFrame, path: str) -> DataFrame:
     """Add ``filled_velocity``: the ``observed`` one, or else the saved model's estimate."""
-    blend = dot(map(F.col, _INTERPOLATION), load_linear(path))
+    blend = dot(map(F.col, _INTERPOLATION), load_linear(reports.sparkSession, path))
     estimate = F.least(F.greatest(blend, F.lit(0.0)), F.lit(float(MAX_PLAUSIBLE_KMH)))
     estimates = moments.select(*_MOMENT, estimate.alias("filled_velocity"))
     known = F.col("observed").isNotNull()

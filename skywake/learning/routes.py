@@ -1,8 +1,9 @@
 """Groups flights with similar paths into routes.
 
-A path is reduced to a few waypoints at equal shares of its duration. Paths are counted on a grid of
-where they start and end, and each occupied square follows the busiest square next to it whose mean
-path is similar. The squares that lead to the same peak form a route. The number of routes thus
+A path is reduced to a few waypoints at equal shares of its duration, and prolonged at both ends
+along its overall heading, so that even short flights differ by their direction. Paths are counted
+on a grid of those two ends, and each occupied square follows the busiest square next to it whose
+mean path is similar. The squares that lead to the same peak form a route. The number of routes thus
 follows from the traffic, and no two flights are ever compared.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.functions.geometry import KMH_PER_UNIT_PER_MS, distance
+from skywake.functions.geometry import KMH_PER_UNIT_PER_MS, distance, minus
 from skywake.functions.velocity import JUMP_KMH
 from skywake.operators import tracks
 from skywake.operators.components import connected_components
@@ -20,12 +21,14 @@ from skywake.sources.tables import read_mapped_events
 from skywake.sources.workspace import checkpointed
 
 WAYPOINTS = 5
-# Paths are similar if their waypoints lie 15 km apart or less, as a root mean square.
-TOLERANCE = 0.15
+# Paths are similar if their points lie 10 km apart or less, as a root mean square.
+TOLERANCE = 0.1
+# Prolonged by this much, paths whose headings differ by 20 degrees end the tolerance apart.
+PROLONGATION = 0.3
 
 _FLIGHT = ("plane_id", "start_ms", "end_ms")
-_PATH = tuple(f"{axis}{i}" for i in range(WAYPOINTS) for axis in "xy")
-_ENDS = (*_PATH[:2], *_PATH[-2:])
+_ENDS = ("x_behind", "y_behind", "x_ahead", "y_ahead")
+_PATH = (*(f"{axis}{i}" for i in range(WAYPOINTS) for axis in "xy"), *_ENDS)
 _SQUARE = tuple(f"square_{name}" for name in _ENDS)
 
 
@@ -46,8 +49,19 @@ def flight_paths(points: DataFrame) -> DataFrame:
     return flights.groupBy(*_FLIGHT).agg(*waypoints)
 
 
+def _prolonged(paths: DataFrame) -> DataFrame:
+    """Add the points behind and ahead of each path. One that goes nowhere is not prolonged."""
+    first, last = ([F.col(f"{axis}{i}") for axis in "xy"] for i in (0, WAYPOINTS - 1))
+    stretch = F.zeroifnull(F.try_divide(F.lit(PROLONGATION), distance(last, first)))
+    step = [along * stretch for along in minus(last, first)]
+    ends = [*minus(first, step), *(at + along for at, along in zip(last, step))]
+    return paths.withColumns(dict(zip(_ENDS, ends)))
+
+
 def _apart(prefix: str) -> Column:
-    return distance(map(F.col, _PATH), (F.col(prefix + name) for name in _PATH)) / WAYPOINTS**0.5
+    """Root mean square distance between a path and the one whose columns have the prefix."""
+    points = len(_PATH) // 2
+    return distance(map(F.col, _PATH), (F.col(prefix + name) for name in _PATH)) / points**0.5
 
 
 def _peaks(paths: DataFrame, tolerance: float) -> DataFrame:
@@ -70,7 +84,7 @@ def _peaks(paths: DataFrame, tolerance: float) -> DataFrame:
 def with_route(paths: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Give each flight its route, which is named after its most typical flight."""
     squares = {square: F.floor(F.col(name) / tolerance) for square, name in zip(_SQUARE, _ENDS)}
-    paths = checkpointed(paths.withColumns(squares))
+    paths = checkpointed(_prolonged(paths).withColumns(squares))
     members = lookup_join(paths, checkpointed(_peaks(paths, tolerance)), _SQUARE)
     members = with_group_aggregates(members, ["peak"], {f"mean_{n}": F.avg(n) for n in _PATH})
     track = F.array(

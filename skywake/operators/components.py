@@ -29,17 +29,27 @@ def connected_components(links: DataFrame, group: Sequence[str] = ()) -> DataFra
     if not group:
         return connected_components(links.withColumn("_graph", F.lit(0)), ["_graph"]).drop("_graph")
     group = list(group)
-    limit = Limits.of(links.sparkSession).task_rows
     links = checkpointed(links.select(*group, "a", "b"))
+    return _large_graphs(links, group).apply(
+        links,
+        ordinary=lambda rows: _finish(rows, group),
+        crowded=lambda rows: _by_contraction(rows, group),
+    )
+
+
+def _large_graphs(links: DataFrame, group: list[str]) -> Crowds:
+    return Crowds.find(links, group, Limits.of(links.sparkSession).task_rows)
+
+
+def _by_contraction(links: DataFrame, group: list[str]) -> DataFrame:
+    """Contract until every graph fits a task, label those, and hand the labels back down."""
     steps = []
-    while Crowds.find(links, group, limit):
+    while not steps or _large_graphs(links, group):
         leaders = stored(_leaders(links, group, seed=len(steps)))
         links = stored(_contracted(links, leaders, group))
         steps.append(leaders)
 
     labels = _finish(links, group)
-    if not steps:
-        return labels
     for leaders in reversed(steps):
         known = checkpointed(labels.select(*group, F.col("node").alias("leader"), "component"))
         labels = lookup_join(leaders, known, [*group, "leader"]).select(
@@ -51,6 +61,7 @@ def connected_components(links: DataFrame, group: Sequence[str] = ()) -> DataFra
 
 
 def _leaders(links: DataFrame, group: list[str], seed: int) -> DataFrame:
+    """Each node's ``leader``: the one with the least hash among itself and its neighbours."""
     ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
     offers = links.select(
         *group, F.explode(F.array("a", "b")).alias("node"), F.least(*ends)["node"].alias("leader")
@@ -60,6 +71,7 @@ def _leaders(links: DataFrame, group: list[str], seed: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, leaders: DataFrame, group: list[str]) -> DataFrame:
+    """The distinct links that remain between different leaders."""
     between_nodes = F.col("a") != F.col("b")
     links = links.where(between_nodes)
     for end in "ab":
@@ -70,6 +82,7 @@ def _contracted(links: DataFrame, leaders: DataFrame, group: list[str]) -> DataF
 
 
 def _finish(links: DataFrame, group: list[str]) -> DataFrame:
+    """Label graphs of at most ``task_rows`` links, many to a batch."""
     def label(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         ids, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
         graph = np.tile(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), 2)

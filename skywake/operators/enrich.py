@@ -51,7 +51,8 @@ def enriched(events: DataFrame, width_ms: int = SECOND_MS, k: int = NEIGHBOUR_CO
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         together = rows.repartition("bucket")
         measured = over_small_groups(together, ["bucket", "plane_id"], velocity_aggregates())
-        return with_nearest_planes(measured, k=k, crowds=Crowds(["bucket"], {}))
+        no_crowds = Crowds(["bucket"], sizes_by_hash={})
+        return with_nearest_planes(measured, k=k, crowds=no_crowds)
 
     def step_by_step(rows: DataFrame) -> DataFrame:
         return with_nearest_planes(with_velocity_statistics(checkpointed(rows)), k=k, crowds=crowds)

@@ -49,6 +49,11 @@ def _neighbours(
     bounds: np.ndarray,
     search: Search,
 ) -> pa.Array:
+    """A list for each seeker, from the tile of ``candidates`` that ``tile_of`` names for it.
+
+    Tile ``i`` holds the candidates from ``bounds[i]`` up to ``bounds[i + 1]``. Tiles of similar
+    size are padded to the same power of two and searched together.
+    """
     sizes = np.diff(bounds)
     own = {name: seekers[name].to_numpy() for name in search.measured}
     others = {name: candidates[name].to_numpy() for name in search.measured}
@@ -136,6 +141,7 @@ class _Leaves:
         return best
 
     def _offers(self, own: Arrays, leaf: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Each seeker's best ``k`` in its leaf, which is given by tile and leaf number."""
         distances = _length(own[axis] - self.values[axis][leaf] for axis in AXES)
         planes = self.values["plane_id"][leaf]
         ruled_out = self.vacant[leaf] | (planes == own["plane_id"])
@@ -154,6 +160,7 @@ class _Leaves:
         return np.column_stack(offers)
 
     def _merged(self, best: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        """The best ``k`` of both; in a search for distinct planes, only each plane's first."""
         both = np.sort(np.hstack([best, offers]))
         if self.search.distinct_planes:
             planes = self.planes[both.imag.astype(int)]

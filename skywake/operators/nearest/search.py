@@ -53,6 +53,7 @@ def with_neighbours(points: DataFrame, search: Search, crowds: Crowds | None = N
 
 
 def _search_directly(points: DataFrame, search: Search) -> DataFrame:
+    """Search groups of at most ``search_rows`` points, each within one task."""
     def search_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         return batch.append_column("neighbours", within_tiles(batch, bounds, search))
 
@@ -65,6 +66,11 @@ def _without_guests(points: DataFrame, search: Search) -> DataFrame:
 
 
 def _search_by_tiles(points: DataFrame, search: Search, largest: int) -> DataFrame:
+    """Search crowded groups, of which the ``largest`` has that many points.
+
+    The unsettled points of a tile are *seekers*. Routes are worked out for a whole *party* of them
+    by its bounding box, which takes far fewer rows than doing so point by point.
+    """
     tiled = checkpointed(tiles.cut_into_tiles(points, search))
     candidates = tiles.possible_neighbours(tiled, search)
     hosts = _without_guests(tiled, search)

@@ -24,7 +24,11 @@ def _slot(keys: Sequence[str]) -> Column:
 
 
 def salt_of(rows: DataFrame, pieces: Column) -> Column:
-    """A piece number for each row. It hashes the row, so a retried task makes the same choice."""
+    """A piece number for each row.
+
+    It hashes the row, so a retried task makes the same choice. Copies are therefore spread only if
+    the rows carry something that tells them apart, such as a record number.
+    """
     return F.pmod(F.xxhash64(*rows.columns), pieces)
 
 

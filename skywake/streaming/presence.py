@@ -76,7 +76,7 @@ def start_address_visits(
         table.upsert(changes(before, after, table.key), batch)
 
     events = stream_positions(spark, at.source, pace).where(is_event())
-    needed = events.select("plane_id", "event_ms", "x", "y", "velocity")
+    needed = events.select("position_id", "plane_id", "event_ms", "x", "y", "velocity")
     return start_batches(needed, step, "address-visits", at, pace)
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from skywake.learning.anomalies import learned_track_anomalies
 from skywake.learning.forecast import learned_position_forecast
+from skywake.learning.linear import load_linear, train_linear
 from skywake.learning.offline_geocoder import learned_offline_geocoder
 from skywake.learning.plane_class import learned_plane_class
 from skywake.learning.repair import learned_velocity_repair
@@ -38,6 +39,13 @@ def flight(plane: int, start: tuple, end: tuple, z: float, velocities: list[floa
     return [(plane, MIDNIGHT + 1000 * n, *spots[n], z, v) for n, v in enumerate(velocities)]
 
 
+def test_linear_fit_ignores_faults_and_keeps_the_prior_of_a_silent_feature(spark, tmp_path):
+    samples = spark.range(2000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "0d AS silent")
+    samples = samples.selectExpr("*", "if(id % 20 = 0, 9999, 1.5 * a - 0.25 * b) AS label")
+    train_linear(samples, {"a": 1.0, "b": 0.0, "silent": 7.0}, 0.5, str(tmp_path / "model"))
+    assert load_linear(spark, str(tmp_path / "model")) == pytest.approx([1.5, -0.25, 7], abs=0.01)
+
+
 def test_position_forecast(spark, any_tables, sample_tables):
     sql = f"""WITH {POINTS}
     SELECT a.position_id, b.position_id AS target_position_id, a.plane_id % 5 = 0 AS held_out,
@@ -186,3 +194,11 @@ def test_planted_routes_are_found(spark, tmp_path):
     for row in learned_common_routes(spark, folder).collect():
         assert (row.route_plane_id % 4, row.route_flights) == (row.plane_id % 4, 10)
         assert row.route_track[0] == pytest.approx(routes[row.plane_id % 4][0], abs=0.1)
+
+
+def test_short_flights_over_one_place_are_told_apart_by_heading(spark, tmp_path):
+    ends = [(0.01, 0), (-0.01, 0), (0, 0.01), (0.007, 0.007), (0, 0)]
+    reports = [r for n in range(30) for r in flight(n, (0, 0), ends[n % 5], 0.1, [700.0] * 6)]
+    folder = made_up.write_tables(tmp_path, plane_positions=made_up.archived(reports))
+    for row in learned_common_routes(spark, folder).collect():
+        assert (row.route_plane_id % 5, row.route_flights) == (row.plane_id % 5, 6)
