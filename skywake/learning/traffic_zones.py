@@ -30,7 +30,8 @@ def train_zones(events: DataFrame, path: str, count: int = ZONE_COUNT) -> None:
         array_to_vector(F.array(F.avg("x"), F.avg("y"))).alias("features"),
         F.count("*").alias("weight"),
     )
-    kmeans = KMeans(k=count, weightCol="weight", tol=side, seed=1)
+    # The block solver fails if all traffic lies on one spot.
+    kmeans = KMeans(k=count, weightCol="weight", tol=side, seed=1, solver="row")
     model = kmeans.fit(checkpointed(squares.select("features", "weight")))
     xs, ys = zip(*compress(model.clusterCenters(), model.summary.clusterSizes))
     centres = events.sparkSession.createDataFrame(pa.table({"centre_x": xs, "centre_y": ys}))

@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "FATAL",
     }
     session = build_session("tests", "local[*]", settings)

@@ -154,6 +154,12 @@ def test_traffic_zones(spark, any_tables):
         assert errors.min(1).sum() <= 0.1 * ((spots - spots.mean(axis=0)) ** 2).sum()
 
 
+def test_traffic_on_one_spot_is_one_zone(spark, tmp_path):
+    parked = made_up.archived(flight(1, (1, 2), (1, 2), 0.0, [0.0] * 3))
+    zones = learned_traffic_zones(spark, made_up.write_tables(tmp_path, plane_positions=parked))
+    assert_same_rows(zones, [(0, 1.0, 2.0, 3, 0.0)])
+
+
 def test_every_flight_gets_a_finite_score(spark, any_tables):
     rows = learned_track_anomalies(spark, any_tables).collect()
     assert_same_rows([row[:3] for row in rows], run_sql(FLIGHTS, any_tables))
