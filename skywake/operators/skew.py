@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +88,9 @@ class HotKeys:
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows
-        slots, pieces = zip(*self.pieces_by_slot.items())
-        hot = rows.sparkSession.createDataFrame(pa.table({"_slot": slots, "_pieces": pieces}))
+        listed = json.dumps([{"_slot": s, "_pieces": n} for s, n in self.pieces_by_slot.items()])
+        entries = F.from_json(F.lit(listed), "array<struct<_slot: bigint, _pieces: bigint>>")
+        hot = rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
         marked = rows.join(F.broadcast(hot), _slot(self.keys) == F.col("_slot"), "left")
         return marked.drop("_slot").fillna(1, ["_pieces"])
 

@@ -21,6 +21,10 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self, name: str = "") -> None:
         """Make the folder itself, or a folder in it, unless it exists."""
         self._files.mkdirs(self._hadoop_path(self.child(name)))

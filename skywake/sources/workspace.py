@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,3 +52,34 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_run_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`stored`, with Spark releasing the shuffle files behind the table once it is written.
+
+    Nothing reads them again, but they would otherwise stay until a garbage collection. A job of
+    several heavy steps then needs the disk of its largest step rather than that of all.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stored(rows, path)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """:func:`settled` for tables that are needed only within the block.
+
+    They go to a new folder of a random name, which is made here and removed at the end.
+    """
+    name = new_run_folder(spark, "scratch")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    try:
+        yield lambda rows: settled(rows, f"{name}/{uuid.uuid4().hex}")
+    finally:
+        files.delete(folder, True)
