@@ -48,6 +48,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return settled(first_per_group(packed, [key], order).select("row.*"))
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that no join broadcasts it while it is small."""
+    return table.hint("merge")
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that none of the given columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -15,7 +15,7 @@ each other without linking. It is spread over as many tasks as it has pairs of b
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywake.llm.batches import bounds_of, lists, text_slices
-from skywake.llm.corpus import one_row_per_id
+from skywake.llm.corpus import growing, one_row_per_id
 from skywake.llm.partenum import Sets, Similarity
 from skywake.llm.repeats import repeated_keys
 from skywake.operators.components import connected_components
 from skywake.operators.grouped import map_groups
-from skywake.operators.skew import salted_join, with_group_aggregates
+from skywake.operators.skew import salted_join
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 BLOCK_SETS = 512
@@ -72,25 +72,27 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     """The document with the least id of each of the :func:`similar_groups`, with all columns."""
     docs = one_row_per_id(docs)
     members = _join(docs, similarity, BLOCK_SETS).members
-    return docs.join(members.where("doc_id <> component_id"), "doc_id", "left_anti")
+    return docs.join(growing(members.where("doc_id <> component_id")), "doc_id", "left_anti")
 
 
 def _join(docs: DataFrame, similarity: Similarity, block_sets: int) -> Groups:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession) as store:
-        classes = store(_equal_sets(store(_fingerprints(docs, similarity))))
-        distinct = docs.join(classes.where("doc_id = representative_id"), "doc_id", "left_semi")
-        canopies = store(_canopies(store(repeated_keys(distinct, similarity.signatures))))
-        suspects = docs.join(canopies, "doc_id", "left_semi")
-        sets = store(_shingle_sets(suspects, similarity))
-        canopies = store(_in_blocks(canopies.join(classes, "doc_id"), block_sets))
+        classes = store(_equal_sets(store(_fingerprints(docs, similarity)), store))
+        representatives = growing(classes.where("doc_id = representative_id"))
+        distinct = docs.join(representatives, "doc_id", "left_semi")
+        signatures = store(repeated_keys(distinct, similarity.signatures))
+        canopies = store(_canopies(signatures, store).join(representatives, "doc_id"))
+        suspects = docs.join(growing(canopies), "doc_id", "left_semi")
+        sets = growing(store(_shingle_sets(suspects, similarity)))
+        canopies = store(_in_blocks(canopies, block_sets, store))
 
         links = settled(_verified(_blocks(canopies), ["pivot", "block"], sets, similarity))
         components = store(connected_components(links))
         divided = canopies.where("blocks > 1")
         if not divided.isEmpty():
             linkable = store(_labelled(_linkable(divided, sets, similarity), "doc_id", components))
-            tiles = _tiles(linkable, block_sets)
+            tiles = _tiles(linkable, block_sets, store)
             more = settled(_verified(tiles, ["pivot", "low", "high"], sets, similarity))
             links = links.union(more).distinct()
             components = store(connected_components(links))
@@ -119,17 +121,25 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, shingles array<bigint>")
 
 
-def _equal_sets(fingerprints: DataFrame) -> DataFrame:
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], store: Store
+) -> DataFrame:
+    """Aggregate on the map side and join back, so that a group of any size is shared by tasks."""
+    grouped = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return salted_join(rows, growing(store(grouped)), keys)
+
+
+def _equal_sets(fingerprints: DataFrame, store: Store) -> DataFrame:
     """Each document's ``representative_id``. An empty set represents only itself."""
     keys = ["low", "high", "n_shingles"]
-    grouped = with_group_aggregates(fingerprints, keys, {"least": F.min("doc_id")})
+    grouped = _with_totals(fingerprints, keys, {"least": F.min("doc_id")}, store)
     representative = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", representative.alias("representative_id"))
 
 
-def _canopies(signatures: DataFrame) -> DataFrame:
+def _canopies(signatures: DataFrame, store: Store) -> DataFrame:
     """Each ``pivot`` with its documents, and how many ``shared`` signatures these have in all."""
-    pivoted = with_group_aggregates(signatures, ["key"], {"pivot": F.min("doc_id")})
+    pivoted = _with_totals(signatures, ["key"], {"pivot": F.min("doc_id")}, store)
     members = pivoted.groupBy("doc_id", "pivot").count()
     shared = F.sum("count").over(Window.partitionBy("doc_id"))
     return members.select("pivot", "doc_id", shared.alias("shared"))
@@ -144,7 +154,7 @@ def _blocks_for(load: str, block_sets: int) -> Column:
     return F.ceil(F.col(load) / (block_sets * _SHINGLES_PER_SET))
 
 
-def _in_blocks(canopies: DataFrame, block_sets: int) -> DataFrame:
+def _in_blocks(canopies: DataFrame, block_sets: int, store: Store) -> DataFrame:
     """Add each canopy's number of ``blocks``, and its ``hub``, which sits in all of them.
 
     The hub is the member with the most shared signatures. Among edited copies of one text that is
@@ -152,7 +162,7 @@ def _in_blocks(canopies: DataFrame, block_sets: int) -> DataFrame:
     """
     hub = F.max_by("doc_id", F.struct("shared", "doc_id"))
     members = canopies.select("pivot", "doc_id", "shared", "n_shingles")
-    sized = with_group_aggregates(members, ["pivot"], {"load": _load(), "hub": hub})
+    sized = _with_totals(members, ["pivot"], {"load": _load(), "hub": hub}, store)
     return sized.withColumn("blocks", _blocks_for("load", block_sets)).drop("shared", "load")
 
 
@@ -177,18 +187,18 @@ def _linkable(canopies: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     )
     own = holders.where("holders = 1").groupBy("pivot", "doc_id").count()
     shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-    counted = canopies.join(own, ["pivot", "doc_id"], "left")
+    counted = canopies.join(growing(own), ["pivot", "doc_id"], "left")
     return counted.where(100 * shared >= similarity.percent * F.col("n_shingles")).drop("count")
 
 
 def _labelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the ``component_id`` of a column of ids. A document without links is its own."""
     labels = components.select(F.col("node").alias(node), "component")
-    labelled = salted_join(rows, labels, [node], "left")
+    labelled = salted_join(rows, growing(labels), [node], "left")
     return labelled.withColumn("component_id", F.coalesce("component", node)).drop("component")
 
 
-def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
+def _tiles(members: DataFrame, block_sets: int, store: Store) -> DataFrame:
     """Deal the members of canopies out to the pairs of blocks that may hold a new link.
 
     Strays, which are outside the hub's component, fill the first blocks. These meet every block,
@@ -198,8 +208,8 @@ def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
     choices = {"hub_component": hub_component, "least_component": F.min("component_id")}
     is_stray = F.col("component_id") != F.coalesce(*choices)
     loads = {"stray_load": _load(is_stray), "main_load": _load(~is_stray)}
-    marked = with_group_aggregates(members, ["pivot"], choices)
-    sized = with_group_aggregates(marked, ["pivot"], loads)
+    marked = _with_totals(members, ["pivot"], choices, store)
+    sized = _with_totals(marked, ["pivot"], loads, store)
 
     strays, mains = (_blocks_for(load, block_sets) for load in loads)
     place = F.xxhash64("doc_id")
