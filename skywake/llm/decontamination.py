@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import quotient
-from skywake.llm.corpus import one_row_per_id
+from skywake.llm.corpus import growing, one_row_per_id
 from skywake.llm.expressions import text_or_empty, window_starts, words_of
-from skywake.operators.skew import lookup_join, with_group_aggregates
+from skywake.operators.skew import fits_broadcast, lookup_join, with_group_aggregates
 from skywake.sources.workspace import scratch_tables, settled
 
 _AGREEMENTS = 2
@@ -49,7 +49,7 @@ def decontaminate(
 ) -> DataFrame:
     """The documents, with all columns, in which :func:`find_contamination` finds no item."""
     docs = one_row_per_id(docs)
-    return docs.join(_matches(docs, benchmark, shingle_words, percent), "doc_id", "left_anti")
+    return _among(docs, _matches(docs, benchmark, shingle_words, percent), "left_anti")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -70,6 +70,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, percent:
         return settled(named.select("doc_id", "item_id", "n_shingles", "n_found", share))
 
 
+def _among(docs: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Select documents by the pairs that name them. Few do as a rule, and then no text moves."""
+    ids = pairs.select("doc_id")
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else growing(ids), "doc_id", how)
+
+
 def _words() -> Column:
     return words_of(F.lower(text_or_empty()), r"[\p{L}\p{M}\p{N}]+")
 
@@ -128,9 +134,9 @@ def _count_shingles(
     docs: DataFrame, candidates: DataFrame, shingles: DataFrame, widths: Sequence[int]
 ) -> DataFrame:
     """For each candidate pair, how many of the item's shingles the document has, word for word."""
-    suspects = _document_shingles(docs.join(candidates, "doc_id", "left_semi"), widths)
+    suspects = _document_shingles(_among(docs, candidates, "left_semi"), widths)
     known = shingles.select("shingle").distinct()
     present = lookup_join(suspects.select("doc_id", "shingle"), known, ["shingle"], "inner")
     wanted = lookup_join(candidates, shingles.drop("width", "hash"), ["item"], "inner")
-    found = wanted.join(present, ["doc_id", "shingle"], "left_semi")
+    found = wanted.join(growing(present), ["doc_id", "shingle"], "left_semi")
     return found.groupBy("doc_id", "item", "n_shingles").agg(F.count("*").alias("n_found"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skywake.functions.binding import let
 from skywake.functions.clock import quotient
-from skywake.llm.corpus import one_row_per_id, unused_name, with_fields
+from skywake.llm.corpus import growing, one_row_per_id, unused_name, with_fields
 from skywake.llm.expressions import text_or_empty
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import salted_join
@@ -51,12 +51,12 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         else:
             suspects = _framed_lines(docs, firsts, store)
         near = _near_an_earlier_line(store(suspects), max_edits, store)
-        lines = firsts.join(near.withColumn("near", F.lit(True)), _PLACE, "left")
+        lines = firsts.join(growing(near.withColumn("near", F.lit(True))), _PLACE, "left")
         kept = F.collect_list(F.when(F.isnull("near"), F.col("line_no"))).alias("kept")
         verdict, name = F.struct(kept, F.count("near").alias("n_near")), unused_name(docs)
         verdicts = settled(lines.groupBy("doc_id").agg(verdict.alias(name)))
     rewritten = let(F.split(text_or_empty(), "\n"), lambda each: _rewritten(each, F.col(name)))
-    return with_fields(docs.join(verdicts, "doc_id", "left"), rewritten).drop(name)
+    return with_fields(docs.join(growing(verdicts), "doc_id", "left"), rewritten).drop(name)
 
 
 def _trimmed(line: Column) -> Column:
@@ -117,7 +117,7 @@ def _framed_lines(docs: DataFrame, firsts: DataFrame, store: Store) -> DataFrame
     frames = firsts.select(*_PLACE, F.posexplode("frames").alias("number", "frame"))
     shared = store(frames.groupBy("frame").count().where(F.col("count") > 1).select("frame"))
     wanted = (
-        salted_join(frames, shared, ["frame"])
+        salted_join(frames, growing(shared), ["frame"])
         .repartition("doc_id")
         .groupBy(*_PLACE)
         .agg(F.collect_list("number").alias("numbers"))
@@ -129,7 +129,7 @@ def _framed_lines(docs: DataFrame, firsts: DataFrame, store: Store) -> DataFrame
         return F.transform("wanted", lambda w: w.withField("line", _trimmed(lines[w["line_no"]])))
 
     picked = F.inline(let(F.split("text", "\n"), pick))
-    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", picked)
+    lines = docs.select("doc_id", "text").join(growing(wanted), "doc_id").select("doc_id", picked)
     open_ones = let(_stretches(F.col("line")), lambda s: F.transform("numbers", lambda n: s[n]))
     return lines.select(*_PLACE, "line", open_ones.alias("stretches"))
 
@@ -138,7 +138,8 @@ def _whole_lines(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFram
     """All distinct lines, each as a single stretch."""
     fields = {"frame": 0, "head": 0, "tail": 0, "deletions": max_edits}
     whole = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-    return _lines(docs).join(firsts, _PLACE, "left_semi").withColumn("stretches", F.array(whole))
+    distinct = _lines(docs).join(growing(firsts), _PLACE, "left_semi")
+    return distinct.withColumn("stretches", F.array(whole))
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -191,7 +192,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, store: Store) -> Dat
         .distinct()
     )
     originals = lines.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("original"))
-    pairs = salted_join(candidates, originals, ["earlier"]).join(lines, _PLACE)
+    pairs = salted_join(candidates, growing(originals), ["earlier"]).join(growing(lines), _PLACE)
     # Spark's Levenshtein takes quadratic time even with a bound, so it gets the stretches alone.
     both = F.col("line"), F.col("original")
     own_frame, other_frame = (_frame(line, F.col("head"), F.col("tail")) for line in both)

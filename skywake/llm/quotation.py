@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import quotient
-from skywake.llm.corpus import one_row_per_id
+from skywake.llm.corpus import growing, one_row_per_id
 from skywake.operators.as_of import as_of_join
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import over_small_groups, salted_join
@@ -61,7 +61,8 @@ def build_conversations(
     messages = one_row_per_id(messages, "message_id")
     with scratch_tables(messages.sparkSession) as store:
         links = store(_parents(messages, scope, least_chars, store))
-        placed = settled(links.join(_chain_positions(links, store), "message_id", "left"))
+        positions = growing(_chain_positions(links, store))
+        placed = growing(settled(links.join(positions, "message_id", "left")))
     own_text = F.arrow_udf(_own_texts, "string")("text").alias("text")
     turns = messages.select("message_id", "role", own_text).join(placed, "message_id", "left")
     return turns.select(
@@ -143,7 +144,8 @@ def _parents(messages: DataFrame, scope: str | None, least_chars: int, store: St
     just_before = F.try_subtract("sent_ms", F.lit(1))
     quotes = passages.where("depth > 0").withColumn("sent_ms", just_before).dropna()
     own = passages.where("depth = 0").select("hash", "sent_ms", "message_id")
-    originals = store(salted_join(own, quotes.select("hash").distinct(), ["hash"]))
+    quoted = growing(store(quotes.select("hash").distinct()))
+    originals = store(salted_join(own, quoted, ["hash"]))
 
     traced = as_of_join(quotes, originals, ["hash"], "sent_ms", "source").repartition("message_id")
     votes = traced.groupBy("message_id", "sent_ms", "depth", "source")
@@ -171,7 +173,7 @@ def _chain_positions(links: DataFrame, store: Store) -> DataFrame:
     )
     while not (looking := chains.where("NOT done")).isEmpty():
         ahead = chains.select(F.col("message_id").alias("head"), F.struct("*").alias("next"))
-        jumped = looking.join(ahead, "head", "left").select(
+        jumped = looking.join(growing(ahead), "head", "left").select(
             "message_id",
             F.coalesce("next.head", "head").alias("head"),
             (F.col("turn") + F.coalesce("next.turn", F.lit(0))).alias("turn"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skywake.llm import batches
 from skywake.llm.batches import Words
-from skywake.llm.corpus import one_row_per_id, unused_name, with_fields
+from skywake.llm.corpus import growing, one_row_per_id, unused_name, with_fields
 from skywake.llm.repeats import Keys, repeated_keys
 from skywake.sources.workspace import settled
 
@@ -44,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     name = unused_name(docs)
     occurrences = repeated_keys(docs, partial(_window_keys, width=window_words))
     by_document = occurrences.repartition("doc_id").groupBy("doc_id")
-    repeats = settled(by_document.agg(F.collect_set("key").alias(name)))
+    repeats = growing(settled(by_document.agg(F.collect_set("key").alias(name))))
 
     @F.arrow_udf(_RESULT)
     def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:

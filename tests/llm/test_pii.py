@@ -64,7 +64,8 @@ def test_samples_equal_brute_force(spark, sample_tables):
 def test_jumbled_fragments_equal_brute_force(spark, tmp_path):
     chance = random.Random(4)
     fragments = [
-        *"a@b.c x_y @ . - _ + ( ) 😀 é 0 7 255 256 1.2.3.4 000000000000000000001 99999999999".split(),
+        *"a@b.c x_y @ . - _ + ( ) 😀 é 0 7 255 256 1.2.3.4".split(),
+        *("0" * 20 + "1", "9" * 11),
         *(" ", "\n", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999"),
     ]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(1500)]
