@@ -1,13 +1,13 @@
 """Fills in missing or impossible velocities from the surrounding track.
 
 The estimate is a learned blend of the readings just before and after, the mean of a few more, and
-the speed that the positions imply. A moment's own readings never enter its features, so every
-observed moment can serve for training.
+the speed that the positions imply, all from within a minute. A moment's own readings never enter
+its features, so every observed moment can serve for training.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import MINUTE_MS
@@ -34,11 +34,17 @@ def moment_features(reports: DataFrame) -> DataFrame:
     now, order = F.col("event_ms"), track_order()
     reading = F.last(F.when(F.col("label").isNotNull(), F.struct(now, "label")), ignorenulls=True)
     past = Window.partitionBy("plane_id", SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    nearby = order.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
-    others_sum = F.sum("label").over(nearby) - F.zeroifnull("label")
-    others = F.count("label").over(nearby) - F.col("label").isNotNull().cast("int")
-    *start, started = (F.coalesce(F.lag(c).over(order), c) for c in (*AXES, "event_ms"))
-    *end, ended = (F.coalesce(F.lead(c).over(order), c) for c in (*AXES, "event_ms"))
+
+    def neighbour(step: int, column: str) -> Column:
+        """A value of the moment so many before; null beyond the minute by which slices overlap."""
+        is_near = F.abs(F.lag(now, step).over(order) - now) <= MINUTE_MS
+        return F.when(is_near, F.lag(column, step).over(order))
+
+    labels = [neighbour(step, "label") for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step]
+    others_sum = sum(map(F.zeroifnull, labels))
+    others = sum(label.isNotNull().cast("int") for label in labels)
+    *start, started = (F.coalesce(neighbour(1, c), c) for c in (*AXES, "event_ms"))
+    *end, ended = (F.coalesce(neighbour(-1, c), c) for c in (*AXES, "event_ms"))
     surroundings = {
         "before": reading.over(past.orderBy(now)),
         "around": F.try_divide(others_sum, others),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,22 @@ def test_held_out_planes_are_classified_well(spark, tmp_path):
     assert (rows.predicted_class == rows.plane_class).mean() >= 0.9
 
 
+def test_sample_planes_are_classified_far_better_than_by_the_commonest_class(spark, sample_tables):
+    rows = classified(spark, str(Path(sample_tables).with_name("sf0.1")))
+    commonest = rows.query("status == 'train'").plane_class.mode()[0]
+    held_out = rows.query("status == 'held_out'")
+    right, guessed = map(held_out.plane_class.eq, (held_out.predicted_class, commonest))
+    assert len(held_out) >= 100 and right.mean() >= guessed.mean() + 0.2
+
+
+def test_repaired_velocities_do_not_depend_on_the_slices(spark, tight_spark, sample_tables):
+    long, short = (
+        learned_velocity_repair(session, sample_tables).toArrow().sort_by("position_id")
+        for session in (spark, tight_spark)
+    )
+    assert np.allclose(long["filled_velocity"], short["filled_velocity"], rtol=0, atol=1e-6)
+
+
 def test_traffic_zones(spark, any_tables):
     zones = sorted(learned_traffic_zones(spark, any_tables).collect())
     spots = run_sql(f"WITH {MAPPED} SELECT x, y FROM mapped", any_tables).to_pandas().to_numpy()
