@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions.geometry import AXES
-from skywake.operators.skew import SALT, Crowds, every_salt, lookup_join, salt_of
+from skywake.operators.skew import SALT, Crowds, every_salt, lookup_in, salt_of
 from skywake.session import Limits
 from skywake.sources.workspace import checkpointed
 
@@ -56,14 +56,15 @@ def meet_in_divided_cells(a: DataFrame, b: DataFrame) -> DataFrame:
     shared = shared.select(*keys, F.col("_pieces").alias("_shared"))
 
     no_owner = F.lit(None).cast("long").alias("_owner")
-    placed = lookup_join(a, owned.withColumn("plane_a", F.col("_owner")), [*keys, "plane_a"])
-    placed = lookup_join(placed, shared, keys).select(
+    with_owned = lookup_in(owned.withColumn("plane_a", F.col("_owner")))
+    with_shared = lookup_in(shared)
+    placed = with_shared(with_owned(a, [*keys, "plane_a"]), keys).select(
         *a.columns, "_owner", salt_of(a, F.coalesce("_pieces", "_shared", F.lit(1))).alias(SALT)
     )
-    to_shared = lookup_join(b, shared, keys).select(
+    to_shared = with_shared(b, keys).select(
         *b.columns, no_owner, every_salt(F.coalesce("_shared", F.lit(1))).alias(SALT)
     )
-    to_owned = lookup_join(b, owned, keys, "inner").where(F.col("_owner") < F.col("plane_b"))
+    to_owned = with_owned(b, keys, "inner").where(F.col("_owner") < F.col("plane_b"))
     to_owned = to_owned.select(*b.columns, "_owner", every_salt(F.col("_pieces")).alias(SALT))
 
     # The work of a piece is far greater than its bytes suggest, so partitions must not be merged.

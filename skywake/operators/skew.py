@@ -43,6 +43,10 @@ class HotKeys:
 
     Rows are counted by hash slot rather than by key. The count is therefore finished on the map
     side, and its result has at most 16,384 rows however many keys there are.
+
+    A key is split if it exceeds ``task_rows``. In a table so large that most slots do, over 3.3
+    billion rows by default, it is split if it exceeds the median slot, about 1/16,384 of the table:
+    what each task gets anyway in a shuffle of that many partitions.
     """
 
     keys: Sequence[str]
@@ -139,18 +143,33 @@ def salted_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, long strings and nested values included, against the broadcast limit."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + 8 * len(table.columns)
+    row_bytes = F.lit(16 * len(table.columns))
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif "<" in kind:
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(name)))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= Limits.of(table.sparkSession).broadcast_bytes
 
 
+def lookup_in(table: DataFrame) -> Callable[..., DataFrame]:
+    """:func:`lookup_join` with a table that is measured once, however often it is joined."""
+    small = fits_broadcast(table)
+
+    def join(rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        if small:
+            return rows.join(F.broadcast(table), list(keys), how)
+        return salted_join(rows, table, keys, how)
+
+    return join
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join a table that is usually small: by broadcast if it measures small, else salted."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return lookup_in(table)(rows, keys, how)
 
 
 def with_group_aggregates(
