@@ -25,7 +25,7 @@ def _latest(table_at: Callable[[SparkSession, str], BatchTable]) -> Reader:
 
 # The outputs in which later batches correct earlier ones, each read as it now stands.
 CURRENT_OUTPUTS: dict[str, Reader] = {
-    "messages": _latest(lambda spark, path: FolderTopic(path).table(spark)),
+    "messages": lambda spark, path: FolderTopic(path).messages(spark),
     "address": _latest(address_job.addressed_table),
     "proximity-alerts": _latest(topic_jobs.proximity_alert_table),
     "preview": _latest(topic_jobs.preview_table),

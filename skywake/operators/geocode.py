@@ -6,14 +6,22 @@ from collections.abc import Iterator
 from contextlib import closing
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skywake.functions.geometry import all_finite, grid_index
 from skywake.operators.ranking import first_per_group
 from skywake.operators.skew import lookup_join, salted_join
-from skywake.sources.geocoder import GeocodingService
+from skywake.sources.geocoder import ClientPool, GeocodingService
+
+TILES_PER_UNIT = 4
+TILE = ("lat_tile", "lon_tile")
+
+
+def tile_of(latitude: str, longitude: str) -> list[Column]:
+    """The columns :data:`TILE` for a place. The service has one address for each tile."""
+    return [grid_index(c, TILES_PER_UNIT).alias(n) for c, n in zip((latitude, longitude), TILE)]
 
 
 def resolve_places(rows: DataFrame, geocoder: GeocodingService) -> DataFrame:
@@ -27,10 +35,9 @@ def resolve_places(rows: DataFrame, geocoder: GeocodingService) -> DataFrame:
         places = places.repartition(geocoder.clients, "x", "y")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(geocoder.connect()) as client:
+        with closing(ClientPool(geocoder)) as pool:
             for batch in batches:
-                coordinates = zip(batch["x"].to_numpy().tolist(), batch["y"].to_numpy().tolist())
-                answers = [geocoder.answer(client, x, y) for x, y in coordinates]
+                answers = pool.answers(*(batch[axis].to_numpy().tolist() for axis in "xy"))
                 yield batch.append_column("address", pa.array(answers, pa.string()))
 
     schema = StructType([*places.schema, StructField("address", StringType())])
@@ -43,6 +50,23 @@ def with_place_address(rows: DataFrame, places: DataFrame) -> DataFrame:
     return addressed.select(*rows.columns, "address")
 
 
+def with_geocoded_address(
+    rows: DataFrame, geocoder: GeocodingService, cached: DataFrame | None = None
+) -> DataFrame:
+    """Give each row its ``address`` in the cheapest way, or null if the lookup fails.
+
+    ``cached`` has an ``address`` for some tiles. The geocoder is asked only about the others.
+    """
+    if cached is not None:
+        tiled = rows.select("*", *tile_of("x", "y"))
+        known = lookup_join(tiled, cached.select(*TILE, "address"), TILE).drop(*TILE)
+        asked = with_geocoded_address(known.where(F.isnull("address")).drop("address"), geocoder)
+        return known.where(F.isnotnull("address")).unionByName(asked)
+    if geocoder.expression:
+        return rows.withColumn("address", geocoder.expression())
+    return with_place_address(rows, resolve_places(rows, geocoder))
+
+
 def current_cells(cells: DataFrame) -> DataFrame:
     """The latest revision of each entry of the cell table."""
     return first_per_group(cells, ["lat_cell", "lon_cell"], [F.desc("entry_id")])

@@ -12,9 +12,9 @@ from skywake.sources.messages import WITH_NEIGHBOURS, accepted, decode, rejected
 from skywake.sources.tables import MESSAGE_KEY, SCHEMAS, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder
 from skywake.streaming.address_job import addressed_table, with_address
+from skywake.streaming.commit_log import ADDRESS_GROUP
 from skywake.streaming.runner import quarantine_table
 
-ADDRESS_GROUP = "address_enricher"
 _CONSUMER = ("consumer_group", "topic_partition")
 _REPORT_SHARDS = 16
 
@@ -35,9 +35,14 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     Gaps in the offsets are not messages. A group without a commit would start at the end, so it has
     nothing pending.
     """
-    topic = read_table(spark, sf_dir, "neighbour_messages").drop("payload")
-    commits = latest_commits(read_table(spark, sf_dir, "offset_commits"))
-    commits = checkpointed(commits.withColumnRenamed("next_offset", "committed_offset"))
+    topic = read_table(spark, sf_dir, "neighbour_messages")
+    return lag_report(topic, read_table(spark, sf_dir, "offset_commits"))
+
+
+def lag_report(topic: DataFrame, commits: DataFrame) -> DataFrame:
+    """:func:`consumer_lag` for any messages and commits, such as those of a running job."""
+    commits = latest_commits(commits).withColumnRenamed("next_offset", "committed_offset")
+    commits = checkpointed(commits)
     backlog = (
         lookup_join(topic, commits, ["topic_partition"], "inner")
         .where(F.col("topic_offset") >= F.col("committed_offset"))

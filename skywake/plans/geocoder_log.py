@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import DAY_MS, HOUR_MS, window_no, window_start
-from skywake.functions.geometry import all_finite, grid_index, on_the_map
+from skywake.functions.geometry import all_finite, on_the_map
 from skywake.operators.as_of import as_of_join
+from skywake.operators.geocode import TILE, tile_of
 from skywake.operators.ranking import values_at_ranks
 from skywake.operators.skew import with_group_aggregates
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.tables import call_succeeded, read_mapped_events, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder
 
-TILES_PER_UNIT = 4
-TILE = ("lat_tile", "lon_tile")
 MAX_ANSWER_AGE_MS = DAY_MS
 
 
-def _tile(latitude: str, longitude: str) -> list[Column]:
-    return [grid_index(c, TILES_PER_UNIT).alias(n) for c, n in zip((latitude, longitude), TILE)]
-
-
 def _answers(calls: DataFrame) -> DataFrame:
     usable = call_succeeded() & F.col("body").isNotNull() & on_the_map("latitude", "longitude")
     return calls.where(usable).select(
-        *_tile("latitude", "longitude"), "called_at", "call_id", F.col("body").alias("address")
+        *tile_of("latitude", "longitude"), "called_at", "call_id", F.col("body").alias("address")
     )
 
 
@@ -91,7 +86,7 @@ def address_as_of_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only successful calls at or before the event's time count; of simultaneous ones, the last by id.
     """
-    events = read_mapped_events(spark, sf_dir).select("position_id", *_tile("x", "y"), "event_ms")
+    events = read_mapped_events(spark, sf_dir).select("position_id", *tile_of("x", "y"), "event_ms")
     answers = _answers(read_table(spark, sf_dir, "geocode_calls"))
     answers = answers.withColumn("event_ms", F.unix_millis("called_at")).drop("called_at")
     age = F.col("event_ms") - F.col("answer.event_ms")

@@ -159,7 +159,7 @@ def encode_position_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive republished as JSON messages, each beside the values read back from it."""
     topic = FolderTopic(new_run_folder(spark, "republished"))
     republish(spread(read_table(spark, sf_dir, "plane_positions"), "position_id"), topic)
-    return messages.read_back(topic.table(spark).latest_rows(), POSITION).select(
+    return messages.read_back(topic.messages(spark), POSITION).select(
         F.col("topic_offset").alias("position_id"),
         "payload",
         F.size(F.json_object_keys("payload")).alias("field_count"),

@@ -2,27 +2,28 @@
 
 A batch is written under a hidden name and then renamed to ``batch=<n>``. Writing a batch again does
 nothing, which is what makes a restarted job exactly-once. Files are never overwritten: a later
-batch supersedes rows or partitions of an earlier one when the table is read.
+batch supersedes rows or partitions of an earlier one.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from itertools import count, takewhile
+from functools import reduce
+from itertools import groupby
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skywake.operators.ranking import first_per_group
-from skywake.operators.skew import Transform
 from skywake.sources.folders import Folder
 
 BATCH = "batch"
 WITHDRAWN = "withdrawn"
-_SNAPSHOTS = "_snapshots"
-_BATCHES_PER_COMPACTION = 100
+RUN_BATCHES = 16
+_FILE_ROWS = 1_000_000
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,6 +35,7 @@ class BatchTable:
         key: Columns by which later rows supersede earlier ones in :meth:`latest_rows`.
         partition_by: Column by whose values each batch is divided into folders.
         version: Column that tells which row of a key is the later one.
+        sort_by: Column by which files are sorted, so that a filter on it skips most of them.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class BatchTable:
         key: Sequence[str] = (),
         partition_by: str | None = None,
         version: str = BATCH,
+        sort_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -51,14 +54,20 @@ class BatchTable:
         self.key = list(key)
         self.partition_by = partition_by
         self.version = version
+        self.sort_by = sort_by
+        self._appended: set[int] = set()
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch has been written to its end."""
-        return self.folder.has(f"{BATCH}={batch}")
+        return self.folder.has(_name(batch))
+
+    def batches(self) -> list[int]:
+        """The numbers of all batches, in order."""
+        return sorted(map(_batch_number, self.folder.matching(f"{BATCH}=*")))
 
     def next_batch(self) -> int:
         """The number after that of the newest batch; 0 for a new table."""
-        return max(map(_batch_number, self.folder.matching(f"{BATCH}=*")), default=-1) + 1
+        return max([-1, *self.batches()]) + 1
 
     def append(self, rows: DataFrame, batch: int, covers: Iterable[object] = ()) -> None:
         """Write a batch, unless it exists. A batch holds each key at most once.
@@ -66,90 +75,153 @@ class BatchTable:
         ``covers`` names partitions that the batch supersedes even if it has no row for them.
         """
         if not self.has_batch(batch):
-            self._write(rows, f"{BATCH}={batch}", covers)
+            self._write(rows, _name(batch), covers)
+            self._appended.add(batch)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of new or changed rows, and compact the table now and then."""
+        """Add a batch of new or changed rows, in a table whose batches are numbered without gaps.
+
+        Every 16 batches are merged into a run, every 16 runs into a longer one, and so on. A merge
+        writes only what its own batches changed, so a row is rewritten a logarithmic number of
+        times, and a reader opens a logarithmic number of folders.
+        """
         self.append(rows, batch)
-        if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
-            self.compact()
+        span, end = RUN_BATCHES, batch + 1
+        while end % span == 0:
+            if not self.folder.has(name := _name(batch, span)):
+                merged = self._newest(end - span, end, F.lit(True))
+                self.folder.create(dirname(name))
+                self._write(merged.orderBy(self.sort_by) if self.sort_by else merged, name)
+            span *= RUN_BATCHES
+
+    def retract(self, keys: DataFrame, batch: int) -> None:
+        """Take rows out of earlier batches, for a table that plain Parquet readers must see right.
+
+        ``keys`` has the key and the ``batch`` of each row. Only the files that hold such a row are
+        written anew, and their old versions stay beside them under hidden names. A retraction that
+        was stopped is completed by calling this again for the same ``batch``.
+        """
+        staged, on = f"_retracted/{batch}", [*self.key, BATCH]
+        if not self.folder.has(staged):
+            holders = [_name(number) for (number,) in keys.select(BATCH).distinct().collect()]
+            if not holders:
+                return
+            file = F.format_string(f"{BATCH}=%d/%s", BATCH, "_metadata.file_name").alias("file")
+            found = self._read(holders, more=[file]).join(keys, on, "left_semi")
+            files = [name for (name,) in found.select("file").distinct().collect()]
+            hidden = f"_writing-{uuid.uuid4().hex}"
+            staying = self._read(files).join(keys, on, "left_anti")
+            staying.write.parquet(self.folder.child(hidden), partitionBy=BATCH)
+            self.folder.write_json(f"{hidden}/replaced.json", files)
+            self.folder.create(dirname(staged))
+            self.folder.rename(hidden, staged)
+        for name in filter(self.folder.has, self.folder.read_json(f"{staged}/replaced.json")):
+            self.folder.rename(name, name.replace("/", f"/_until-{batch}-"))
+        for name in self.folder.matching(f"{staged}/{BATCH}=*/part-*"):
+            self.folder.rename(name, name.removeprefix(f"{staged}/"))
+
+    def forget_all_but(self, needed: Iterable[int]) -> None:
+        """Remove the other batches that this very object has written, and never any else."""
+        for batch in self._appended.difference(needed):
+            self.folder.remove(_name(batch))
+            self._appended.remove(batch)
 
     def all_rows(self) -> DataFrame:
         """The rows of every batch."""
-        return self._read([""] if self.folder.has("") else []).drop(BATCH)
+        return self.numbered_rows().drop(BATCH)
+
+    def numbered_rows(self) -> DataFrame:
+        """The rows of every batch, with its number as ``batch``."""
+        return self._read([""] if self.folder.has("") else [])
 
     def batch_rows(self, *batches: int) -> DataFrame:
         """The rows of the given batches, as far as those have been written."""
-        return self._read([f"{BATCH}={n}" for n in batches if self.has_batch(n)]).drop(BATCH)
+        return self._read([_name(n) for n in batches if self.has_batch(n)]).drop(BATCH)
 
-    def latest_rows(self, narrow: Transform | None = None) -> DataFrame:
+    def latest_rows(self, where: Column | None = None, before: int | None = None) -> DataFrame:
         """The newest row of each key, or every row of a table without a key.
 
-        ``narrow`` selects among these. It is also applied to the oldest and largest part of the
-        table ahead of the shuffle, which is safe because that part supersedes nothing.
+        ``where`` is pushed into the scan, so it must hold for a key's newest row if it holds for
+        any. ``before`` reads the table as that batch found it, without listing all batches.
         """
-        rows = self._latest(narrow).drop(BATCH, WITHDRAWN)
-        return narrow(rows) if narrow else rows
+        end = self.next_batch() if before is None else before
+        rows = self._newest(0, end, F.lit(True) if where is None else where)
+        standing = rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in self.schema.names else rows
+        return standing.drop(BATCH, WITHDRAWN)
 
-    def latest_partitions(self) -> DataFrame:
-        """Each partition as the newest batch that covers it left it."""
+    def partition_batches(self) -> dict[str | None, int]:
+        """The newest batch that covers each partition, by the partition's value as text."""
         names = sorted(self.folder.matching(f"{BATCH}=*/{self.partition_by}=*"), key=_batch_number)
-        newest = {name.split("/")[1]: name for name in names}
-        return self._read(list(newest.values())).drop(BATCH)
-
-    def compact(self) -> None:
-        """Store the latest rows, so that :meth:`latest_rows` need not list the batches so far.
+        newest = {name.rpartition("=")[2]: _batch_number(name) for name in names}
+        return {None if value == _NULL else value: batch for value, batch in newest.items()}
 
-        Later batches must follow without a gap in their numbers, as those of a stream do.
-        """
-        name = f"{_SNAPSHOTS}/{BATCH}={self.next_batch() - 1}"
-        if not self.folder.has(name):
-            self.folder.create(_SNAPSHOTS)
-            self._write(self._latest(None), name, ())
-
-    def _latest(self, narrow: Transform | None) -> DataFrame:
-        oldest, newer = self._oldest_and_newer()
-        rows = narrow(oldest) if narrow and newer else oldest
-        if newer:
-            rows = rows.unionByName(self._read(newer))
-        if newer and self.key:
-            rows = first_per_group(rows, self.key, [F.desc(self.version)])
-        return rows.where(~F.col(WITHDRAWN)) if WITHDRAWN in self.schema.names else rows
-
-    def _oldest_and_newer(self) -> tuple[DataFrame, list[str]]:
-        """The rows of the last snapshot or else the first batch, and the names of later batches."""
-        snapshots = self.folder.matching(f"{_SNAPSHOTS}/{BATCH}=*")
-        if not snapshots:
-            batches = sorted(self.folder.matching(f"{BATCH}=*"), key=_batch_number)
-            return self._read(batches[:1]), batches[1:]
-        last = max(snapshots, key=_batch_number)
-        following = takewhile(self.has_batch, count(_batch_number(last) + 1))
-        return self._read([last], base=_SNAPSHOTS), [f"{BATCH}={batch}" for batch in following]
-
-    def _write(self, rows: DataFrame, name: str, covers: Iterable[object]) -> None:
+    def latest_partitions(self) -> DataFrame:
+        """Each partition as the newest batch that covers it left it, with that ``batch``."""
+        newest = self.partition_batches().items()
+        return self._read([f"{_name(batch)}/{self._partition(value)}" for value, batch in newest])
+
+    def _partition(self, value: object) -> str:
+        return f"{self.partition_by}={_NULL if value is None else value}"
+
+    def _newest(self, first: int, end: int, where: Column) -> DataFrame:
+        """The last row of each key, withdrawals included, in a range of batches."""
+        names = self._runs(first, end)
+        parts = [self._read(list(same), base) for base, same in groupby(names, dirname)]
+        rows = reduce(DataFrame.unionByName, parts or [self._read([])]).where(where)
+        if len(names) > 1 and self.key:
+            return first_per_group(rows, self.key, [F.desc(self.version)])
+        return rows
+
+    def _runs(self, first: int, end: int) -> list[str]:
+        """The names of the fewest runs and batches that make up a range of batches."""
+        names = []
+        while end > first:
+            span = 1
+            while (wider := span * RUN_BATCHES) <= end - first and end % wider == 0:
+                if not self.folder.has(_name(end - 1, wider)):
+                    break
+                span = wider
+            names.append(_name(end - 1, span))
+            end -= span
+        return list(filter(self.folder.has, names))
+
+    def _write(self, rows: DataFrame, name: str, covers: Iterable[object] = ()) -> None:
         hidden = f"_writing-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(self.folder.child(hidden), partitionBy=self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
+        writer = rows.write.option("maxRecordsPerFile", _FILE_ROWS)
+        writer.parquet(self.folder.child(hidden), partitionBy=self.partition_by)
         for value in covers:
-            self.folder.create(f"{hidden}/{self.partition_by}={_NULL if value is None else value}")
+            self.folder.create(f"{hidden}/{self._partition(value)}")
         self.folder.rename(hidden, name)
 
-    def _read(self, names: list[str], base: str = "") -> DataFrame:
+    def _read(self, names: list[str], base: str = "", more: Sequence[Column] = ()) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not names:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.child(base))
-        return reader.parquet(*map(self.folder.child, names)).select(*schema.names)
+        return reader.parquet(*map(self.folder.child, names)).select(*schema.names, *more)
 
 
 def changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch that turns one set of rows into another: new or altered rows, and withdrawals."""
-    gone = before.join(after, list(key), "left_anti").withColumn(WITHDRAWN, F.lit(True))
-    fresh = after.subtract(before.select(*after.columns)).withColumn(WITHDRAWN, F.lit(False))
-    return fresh.unionByName(gone)
+    # Structs compare their null fields as equal.
+    old, new = (
+        rows.select(F.struct(*key).alias("key"), F.struct(*after.columns).alias(name))
+        for rows, name in ((before, "old"), (after, "new"))
+    )
+    different = old.join(new, "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    row = F.coalesce("new", "old").alias("row")
+    return different.select(row, F.isnull("new").alias(WITHDRAWN)).select("row.*", WITHDRAWN)
+
+
+def _name(batch: int, span: int = 1) -> str:
+    """The folder of a batch, or of the run of so many batches that ends with it."""
+    return f"{BATCH}={batch}" if span == 1 else f"_runs-of-{span}/{BATCH}={batch}"
 
 
 def _batch_number(name: str) -> int:

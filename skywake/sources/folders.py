@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from posixpath import dirname
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the file system that its path names. It offers no way to delete anything."""
+    """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._streams = spark._jvm.org.apache.commons.io.IOUtils
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,3 +46,26 @@ class Folder:
         source, target = (self._hadoop_path(self.child(each)) for each in (name, new_name))
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. This is only for what the caller has made itself in the same run."""
+        self._files.delete(self._hadoop_path(self.child(name)), True)
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a small value as a new file, which appears whole or not at all."""
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self.child(hidden)))
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        self.create(dirname(name))
+        self.rename(hidden, name)
+
+    def read_json(self, name: str) -> Any:
+        """The value that :meth:`write_json` wrote."""
+        stream = self._files.open(self._hadoop_path(self.child(name)))
+        try:
+            return json.loads(self._streams.toByteArray(stream))
+        finally:
+            stream.close()

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import http.client
 import math
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 from urllib.parse import urlencode, urlsplit
 
-from skywake.functions.address import COUNTRIES, SUM_LIMIT
+from pyspark.sql import Column
+
+from skywake.functions.address import COUNTRIES, SUM_LIMIT, rule_address
 
 HTTP_CLIENTS = 64
+HTTP_CONNECTIONS = 8
 _FIRST_RETRY_PAUSE_S = 0.05
 
 
@@ -91,32 +97,66 @@ class GeocodingService:
     """How a job asks for addresses.
 
     Attributes:
-        connect: Makes a client; any picklable callable. A task uses one for all of its lookups.
-        retries: Further attempts after a failed lookup, with doubling pauses.
+        connect: Makes a client; any picklable callable. A task keeps its clients for all lookups.
+        retries: Further attempts after a failed connection or lookup, with doubling pauses.
         clients: Tasks among which the lookups are shared, which limits the load on the service.
             Without it, Spark sizes the tasks by their bytes, which suits only a fast client.
+        connections: Lookups that each task has under way at once, each with a client of its own.
+        expression: Gives the same answers as a column over ``x`` and ``y``, for a geocoder that
+            needs no calls. Jobs that only add addresses then use it in place of clients.
     """
 
     connect: Callable[[], Geocoder] = RuleGeocoder
     retries: int = 0
     clients: int | None = None
+    connections: int = 1
+    expression: Callable[[], Column] | None = None
 
     @classmethod
-    def at(cls, url: str | None, retries: int = 0, clients: int = HTTP_CLIENTS) -> GeocodingService:
+    def at(
+        cls,
+        url: str | None,
+        retries: int = 0,
+        clients: int = HTTP_CLIENTS,
+        connections: int = HTTP_CONNECTIONS,
+    ) -> GeocodingService:
         """The service at a URL, or the built-in stand-in if there is none."""
-        return cls(partial(HttpGeocoder, url), retries, clients) if url else cls()
+        return cls(partial(HttpGeocoder, url), retries, clients, connections) if url else STAND_IN
+
+
+class ClientPool:
+    """The clients of one task. No error of theirs, in connecting, asking or closing, escapes."""
 
-    def answer(self, client: Geocoder, latitude: float, longitude: float) -> str | None:
-        """The address of a place, or None if the client fails in any way on every attempt."""
-        for attempt in range(self.retries + 1):
+    def __init__(self, service: GeocodingService) -> None:
+        self._service = service
+        self._clients: dict[int, Geocoder] = {}
+        self._threads = ThreadPoolExecutor(service.connections)
+
+    def answers(self, latitudes: Iterable[float], longitudes: Iterable[float]) -> list[str | None]:
+        """The address of each place, in order; None where every attempt has failed."""
+        each = self._threads.map if self._service.connections > 1 else map
+        return list(each(self._answer, latitudes, longitudes))
+
+    def close(self) -> None:
+        """Release the threads and the clients' connections."""
+        self._threads.shutdown()
+        for client in self._clients.values():
+            with suppress(Exception):
+                client.close()
+
+    def _answer(self, latitude: float, longitude: float) -> str | None:
+        thread = threading.get_ident()
+        for attempt in range(self._service.retries + 1):
             try:
-                return client.lookup(latitude, longitude)
+                if thread not in self._clients:
+                    self._clients[thread] = self._service.connect()
+                return self._clients[thread].lookup(latitude, longitude)
             except NoAddressError:
                 break
             except Exception:
-                if attempt < self.retries:
+                if attempt < self._service.retries:
                     time.sleep(_FIRST_RETRY_PAUSE_S * 2**attempt)
         return None
 
 
-STAND_IN = GeocodingService()
+STAND_IN = GeocodingService(expression=rule_address)

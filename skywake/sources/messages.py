@@ -142,6 +142,11 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("payload", "reason", "bad_fields")
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the payload only of invalid messages, which are set aside with it."""
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The invalid messages."""
     return decoded.where(F.col("reason").isNotNull())

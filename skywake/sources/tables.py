@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skywake.functions.clock import bucket
 from skywake.functions.geometry import all_finite, on_the_map
@@ -48,6 +49,14 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """:func:`read_as` for a path that a user names. Missing columns are an error, not nulls."""
+    wanted, found = StructType.fromDDL(SCHEMAS[name]).names, spark.read.parquet(path).columns
+    if missing := [column for column in wanted if column not in found]:
+        raise ValueError(f"{path} holds no {name}: it lacks {', '.join(missing)}")
+    return read_as(spark, path, name).select(*wanted)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables."""
     return read_as(spark, table_path(folder, name), name)

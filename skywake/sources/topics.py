@@ -2,29 +2,47 @@
 
 A topic is read as ``topic_partition``, ``topic_offset``, ``arrived_at``, ``payload`` and
 ``revision``. A message that a job publishes to a folder keeps the partition, offset and arrival of
-the message it stems from. If the job has to correct it, it is sent again with a greater revision.
+the message it stems from. Its revision is 0, or greater if it corrects one that was sent before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.sources.batch_table import BatchTable
+from skywake.functions.clock import arrival_ms
+from skywake.sources.batch_table import BATCH, BatchTable
 from skywake.sources.folders import Folder
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_SCHEMA
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, revision bigint"
 CONSOLE = "console"
+FILE = "source_file"
+_CHANGES = "_changes"
+_RETAINED = "_retained"
+_MESSAGE_COLUMNS = (*MESSAGE_KEY, "arrived_at", "payload")
+
+
+def _source_file() -> Column:
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("path")
+    return F.struct(path, F.unix_millis("_metadata.file_modification_time").alias("modified_ms"))
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    with_files: bool = False,
 ) -> DataFrame:
-    """A Parquet file, or a growing folder of them, as a stream that skips no file for its age."""
+    """A Parquet file, or a growing folder of them, as a stream that skips no file for its age.
+
+    ``with_files`` adds each row's ``source_file``: its path and its time of modification.
+    """
     if not Folder(spark, path).has(""):
         raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -32,28 +50,122 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a pattern.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    rows = reader.parquet(f"{parent}{slash}{{{name}}}")
+    return rows.withColumn(FILE, _source_file()) if with_files else rows
+
+
+def earliest_unread_arrival(
+    spark: SparkSession, path: str, modified_ms: int, read: Collection[str]
+) -> int | None:
+    """The least arrival in the files that a stream has yet to take, if there are any.
+
+    Spark takes files by their time of modification. The stream has come as far as ``modified_ms``,
+    and has ``read`` these paths of that very time. Older files are not opened.
+    """
+    rows = spark.read.schema("arrived_at timestamp").parquet(path, recursiveFileLookup=True)
+    is_newer = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(modified_ms))
+    unread = rows.where(is_newer & ~_source_file()["path"].isin(list(read)))
+    return unread.agg(F.min(arrival_ms())).first()[0]
+
+
+def is_first_sending() -> Column:
+    """False for a message that corrects an earlier one."""
+    return F.zeroifnull("revision") == 0
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in Parquet files. Publishing to it is exactly-once."""
+    """A topic in Parquet files, with one message per event. Publishing to it is exactly-once.
+
+    Where a job corrects its messages, the folder holds each as it now stands, and a hidden log in
+    it holds every sending. Streams read that log, so that they see each change once.
+    """
 
     path: str
 
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """All messages from the beginning, and new ones as they come."""
-        return stream_parquet(spark, self.path, TOPIC_SCHEMA, files_per_batch)
+    def read_stream(
+        self,
+        spark: SparkSession,
+        files_per_batch: int | None = None,
+        corrections: bool = False,
+        with_files: bool = False,
+    ) -> DataFrame:
+        """All messages from the beginning, and new ones as they come.
+
+        Each comes once, as it was first sent, unless its ``corrections`` are wanted too.
+        """
+        path = self.stream_path(spark)
+        sendings = stream_parquet(spark, path, TOPIC_SCHEMA, files_per_batch, with_files)
+        return sendings if corrections else sendings.where(is_first_sending())
+
+    def stream_path(self, spark: SparkSession) -> str:
+        """The folder whose files a stream of this topic reads."""
+        folder = Folder(spark, self.path)
+        return folder.child(_CHANGES) if folder.has(_CHANGES) else self.path
+
+    def messages(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The messages as they stand, or those published ``before`` a batch, less expired ones."""
+        sent = spark.read.schema(f"{MESSAGE_SCHEMA}, {BATCH} bigint").parquet(self.path)
+        number = F.coalesce(BATCH, F.lit(0))
+        if before:
+            sent = sent.where(number < before)
+        generations = self._generations(spark)
+        if not generations:
+            return sent.select(*_MESSAGE_COLUMNS)
+        retained = self._retained(spark, generations - 1)
+        (end,) = retained.batches()
+        newer = sent.where(~number.between(0, end - 1)).select(*_MESSAGE_COLUMNS)
+        return retained.all_rows().join(newer, list(MESSAGE_KEY), "left_anti").union(newer)
 
     def table(self, spark: SparkSession) -> BatchTable:
-        """The published batches; their latest rows are one message per event."""
+        """The published batches."""
         return BatchTable(spark, self.path, TOPIC_SCHEMA, MESSAGE_KEY)
 
-    def publish(self, messages: DataFrame, batch: int) -> None:
-        """Add a batch of messages, unless it is there already."""
-        self.table(messages.sparkSession).append(
-            messages.withColumn("revision", F.lit(batch).cast("long")), batch
-        )
+    def allow_corrections(self, spark: SparkSession) -> None:
+        """Keep a log of all sendings. This must precede the first message and the first reader."""
+        Folder(spark, self.path).create(_CHANGES)
+
+    def publish(self, messages: DataFrame, batch: int, earlier: DataFrame | None = None) -> None:
+        """Add a batch of messages, unless it is there already.
+
+        ``earlier`` gives the key and ``batch`` of messages that have been sent before. Those that
+        are among the new ones are replaced by them.
+        """
+        spark = messages.sparkSession
+        current, log_path = self.table(spark), self.stream_path(spark)
+        if earlier is None:
+            sendings = messages.withColumn("replaces", F.lit(None).cast("long"))
+        else:
+            places = earlier.select(*MESSAGE_KEY, F.col(BATCH).alias("replaces"))
+            sendings = messages.join(places, list(MESSAGE_KEY), "left")
+        revision = F.when(F.isnull("replaces"), 0).otherwise(abs(batch)).cast("long")
+        sendings = sendings.withColumn("revision", revision)
+        if log_path != self.path:
+            log = BatchTable(spark, log_path, f"{TOPIC_SCHEMA}, replaces bigint")
+            log.append(sendings, batch)
+            sendings = log.batch_rows(batch)
+        elif earlier is not None:
+            raise ValueError(f"{self.path} was not set up for corrections")
+        if earlier is not None:
+            corrections = sendings.where(~is_first_sending())
+            current.retract(corrections.select(*MESSAGE_KEY, F.col("replaces").alias(BATCH)), batch)
+        current.append(sendings, batch)
+
+    def retain(self, kept: DataFrame, before: int) -> None:
+        """Let a few merged files of ``kept`` messages stand for all batches ``before`` a number.
+
+        They are a new generation, which :meth:`messages` sees entirely or not at all. The batches
+        and generations that it supersedes are left as they are, since a stream may be reading them.
+        """
+        generation = self._retained(kept.sparkSession, self._generations(kept.sparkSession))
+        generation.append(kept.hint("rebalance"), max(before, 1))
+
+    def _generations(self, spark: SparkSession) -> int:
+        names = Folder(spark, self.path).matching(f"{_RETAINED}/*/{BATCH}=*")
+        return max((int(name.split("/")[1]) + 1 for name in names), default=0)
+
+    def _retained(self, spark: SparkSession, generation: int) -> BatchTable:
+        return BatchTable(spark, f"{self.path}/{_RETAINED}/{generation}", MESSAGE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -77,8 +189,17 @@ class BrokerTopic:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
 
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """New messages as they come. Batches are limited by ``maxOffsetsPerTrigger``, not files."""
+    def read_stream(
+        self,
+        spark: SparkSession,
+        files_per_batch: int | None = None,
+        corrections: bool = False,
+        with_files: bool = False,
+    ) -> DataFrame:
+        """New messages as they come.
+
+        A broker has neither files nor corrections; ``maxOffsetsPerTrigger`` limits its batches.
+        """
         reader = spark.readStream.format("kafka").options(**self.reader_options())
         return from_records(reader.load())
 
@@ -93,8 +214,8 @@ class ConsoleTopic:
 
     printed_rows: int = 20
 
-    def publish(self, messages: DataFrame, batch: int) -> None:
-        """Print the batch's number and its first payloads."""
+    def publish(self, messages: DataFrame, batch: int, earlier: DataFrame | None = None) -> None:
+        """Print the batch's number and its first payloads, whether new or corrected."""
         messages.select(F.col("payload").alias(f"batch {batch}")).show(self.printed_rows, False)
 
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skywake.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -75,11 +77,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     They go to a new folder of a random name, which is made here and removed at the end.
     """
-    name = new_run_folder(spark, "scratch")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(folder)
+    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    shared.create(name)
     try:
-        yield lambda rows: settled(rows, f"{name}/{uuid.uuid4().hex}")
+        yield lambda rows: settled(rows, shared.child(f"{name}/{uuid.uuid4().hex}"))
     finally:
-        files.delete(folder, True)
+        shared.remove(name)

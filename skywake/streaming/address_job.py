@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skywake.functions.clock import SECOND_MS
 from skywake.operators.enrich import NEIGHBOUR_COUNT
-from skywake.operators.geocode import resolve_places, with_place_address
+from skywake.operators.geocode import with_geocoded_address
+from skywake.session import side_by_side
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.geocoder import STAND_IN, GeocodingService
 from skywake.sources.messages import WITH_NEIGHBOURS, neighbour_set
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_KEY_SCHEMA, table_path
 from skywake.sources.workspace import new_run_folder
+from skywake.streaming.commit_log import ADDRESS_GROUP, CommitLog
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
 from skywake.streaming.runner import (
     DRAIN,
@@ -30,6 +34,8 @@ from skywake.streaming.runner import (
     start_together,
 )
 
+logger = logging.getLogger(__name__)
+
 ADDRESSED_COLUMNS = (*WITH_NEIGHBOURS.columns, "address")
 PRINTED_ROWS = 10
 # On a broker, the input topics of the velocity, nearest-planes and address jobs.
@@ -42,10 +48,17 @@ def addressed_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, schema, MESSAGE_KEY, version="revision")
 
 
-def with_address(events: DataFrame, geocoder: GeocodingService) -> DataFrame:
+def with_address(
+    events: DataFrame, geocoder: GeocodingService, cached: DataFrame | None = None
+) -> DataFrame:
     """Decoded neighbour messages with their ``address``, which is null where the lookup fails."""
     events = events.withColumn("nearest_planes", neighbour_set())
-    return with_place_address(events, resolve_places(events, geocoder))
+    return with_geocoded_address(events, geocoder, cached)
+
+
+def commit_log(spark: SparkSession, at: Locations, group: str = ADDRESS_GROUP) -> CommitLog:
+    """Where the address job commits its offsets: ``offset_commits`` beside its checkpoint."""
+    return CommitLog(spark, f"{at.checkpoint}/offset_commits", group)
 
 
 def start_address_job(
@@ -55,19 +68,33 @@ def start_address_job(
     geocoder: GeocodingService = STAND_IN,
     intake: Intake = Intake.TOLERANT,
     printed_rows: int = PRINTED_ROWS,
+    group: str = ADDRESS_GROUP,
+    cached: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the address job, or restart it from its checkpoint.
 
-    Each batch asks the geocoder once per place, writes all of its events, and prints a few.
+    Each batch asks the geocoder once per place that is not ``cached``, writes all of its events,
+    prints a few and logs how many have no address. Only then does it commit its offsets.
     """
     table = addressed_table(spark, at.sink)
 
     def step(events: DataFrame, batch: int) -> None:
-        table.append(with_address(events, geocoder), batch)
+        table.append(with_address(events, geocoder, cached), batch)
+
+    def report(batch: int) -> None:
+        written = table.batch_rows(batch).select(*ADDRESSED_COLUMNS)
+        events, addressed = written.agg(F.count("*"), F.count("address")).first()
+        logger.info("batch %d: %d events, lookups failed for %d", batch, events, events - addressed)
         if printed_rows:
-            table.batch_rows(batch).select(*ADDRESSED_COLUMNS).show(printed_rows, truncate=False)
+            written.show(printed_rows, truncate=False)
+
+    def finish(decoded: DataFrame, batch: int) -> None:
+        commit = partial(commit_log(spark, at, group).commit, decoded, batch)
+        side_by_side(spark, commit, partial(report, batch))
 
-    return start_message_job(spark, WITH_NEIGHBOURS, step, "address", at, pace, intake)
+    return start_message_job(
+        spark, WITH_NEIGHBOURS, step, "address", at, pace, intake, corrections=True, after=finish
+    )
 
 
 @dataclass(frozen=True)
@@ -151,6 +178,17 @@ def address_enricher(spark: SparkSession, sf_dir: str) -> DataFrame:
     return addressed_table(spark, at.sink).latest_rows().select(*ADDRESSED_COLUMNS)
 
 
+def address_enricher_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The offsets that the address job has committed, per 5-second delivery and partition.
+
+    ``written`` counts the valid messages and ``set_aside`` the others. ``next_offset`` lies past
+    every message of the partition so far, so it never falls.
+    """
+    at = Locations.for_table(spark, sf_dir, "neighbour_messages")
+    await_all(start_address_job(spark, at, DRAIN, printed_rows=0))
+    return commit_log(spark, at).deliveries()
+
+
 def chained_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid position message after all three jobs, passed between them as JSON topics."""
     chain = Chain.under(new_run_folder(spark, "chain"), table_path(sf_dir, "position_messages"))

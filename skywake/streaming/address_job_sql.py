@@ -21,3 +21,13 @@ SELECT plane_id, x, y, z, event_ms, velocity, {velocity_window("bucket")}, neare
        {ADDRESS} AS address
 FROM events JOIN nearest USING (id)
 """
+
+ADDRESS_ENRICHER_COMMITS = f"""
+WITH {NEIGHBOUR_MESSAGES}
+SELECT 'address_enricher' AS consumer_group, batch_no, topic_partition,
+       min(topic_offset) AS from_offset,
+       1 + max(max(topic_offset)) OVER (PARTITION BY topic_partition ORDER BY batch_no)
+       AS next_offset,
+       count(*) FILTER (valid) AS written, count(*) FILTER (NOT valid) AS set_aside
+FROM decoded GROUP BY batch_no, topic_partition
+"""

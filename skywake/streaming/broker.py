@@ -14,6 +14,7 @@ from skywake.streaming.runner import Pace
 
 BROKER_SETTING = SETTING_PREFIX + "broker"
 GEOCODER_SETTING = SETTING_PREFIX + "geocoder_url"
+REPLAY_SETTING = SETTING_PREFIX + "replay_to_broker"
 
 
 def broker_topic_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,18 +22,22 @@ def broker_topic_enrichers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The settings ``spark.skywake.broker`` and ``spark.skywake.geocoder_url`` name the broker and
     the service. Where they are unset, topic folders and the stand-in geocoder take their places.
+    A real broker's input topic may have other consumers, so the table is published to it only if
+    ``spark.skywake.replay_to_broker`` is true. Otherwise the jobs take what its producers send.
     """
     folder = new_run_folder(spark, "broker")
     broker = spark.conf.get(BROKER_SETTING, f"{folder}/topics")
     geocoder = GeocodingService.at(spark.conf.get(GEOCODER_SETTING, None))
     chain = Chain.on_broker(broker, folder, geocoder)
     inlet = topic_at(chain.velocity.source)
+    replays = broker.startswith(folder) or spark.conf.get(REPLAY_SETTING, "").lower() == "true"
     if isinstance(inlet, FolderTopic):
         inlet.table(spark).folder.create()
     with chain.running(spark, Pace("100 milliseconds")) as queries:
         for query in queries:
             query.processAllAvailable()
-        inlet.publish(read_table(spark, sf_dir, "position_messages"), batch=0)
+        if replays:
+            inlet.publish(read_table(spark, sf_dir, "position_messages"), batch=0)
         for query in queries:
             query.processAllAvailable()
     return chain.enriched(spark)

@@ -1,26 +1,35 @@
 """The velocity and nearest-planes jobs as one, with bounded state and without corrections.
 
-Events wait in the state store until the watermark closes their bucket. A bucket's events are then
-all released in the same micro-batch, enriched by the batch operators and published exactly once,
-which also suits a broker topic. The state is keyed by message, so a busy second or plane is spread
-over all tasks like any other traffic.
+Events are held until the watermark closes their bucket. A bucket's events are then all released in
+the same micro-batch, enriched by the batch operators and published exactly once, which also suits
+a broker topic. Events that miss their bucket are set aside, and can be merged into a folder later.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skywake.functions.clock import SECOND_MS, WATERMARK_DELAY_MS, on_time
+from skywake.functions.clock import (
+    CALENDAR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    WATERMARK_DELAY_MS,
+    bucket,
+    on_time,
+)
 from skywake.operators.enrich import NEIGHBOUR_COUNT, enriched
+from skywake.operators.skew import lookup_join, spread
+from skywake.operators.time_ranges import covering_ranges, meets_any
+from skywake.session import side_by_side
 from skywake.sources import messages
+from skywake.sources.batch_table import BATCH
 from skywake.sources.messages import POSITION, WITH_NEIGHBOURS
 from skywake.sources.tables import MESSAGE_KEY
 from skywake.sources.topics import FolderTopic, topic_at
 from skywake.sources.workspace import checkpointed
+from skywake.streaming.holding import CLOSES, Holding
 from skywake.streaming.runner import (
     DRAIN,
     LIVE,
@@ -29,21 +38,19 @@ from skywake.streaming.runner import (
     await_all,
     quarantine_table,
     start_batches,
-    start_together,
 )
 
 UNTIMELY = "untimely"
+_ENVELOPE = (*MESSAGE_KEY, "arrived_at")
+
 
+def _bucket_end(width_ms: int) -> Column:
+    return F.try_multiply(bucket(width_ms=width_ms) + 1, F.lit(width_ms))
 
-def held_until_closed(events: DataFrame, width_ms: int, delay_ms: int) -> DataFrame:
-    """A stream of distinct events, each delayed until the watermark has passed its bucket."""
-    return (
-        events.withColumn("event_time", F.timestamp_millis("event_ms"))
-        .withWatermark("event_time", f"{delay_ms} milliseconds")
-        .groupBy(F.window("event_time", f"{width_ms} milliseconds"), *events.columns)
-        .count()
-        .select(*events.columns)
-    )
+
+def _as_messages(events: DataFrame, width_ms: int, k: int) -> DataFrame:
+    complete = enriched(events.select(*_ENVELOPE, *POSITION.columns), width_ms, k)
+    return complete.select(*_ENVELOPE, messages.encode(WITH_NEIGHBOURS))
 
 
 def start_closed_seconds(
@@ -53,31 +60,76 @@ def start_closed_seconds(
     delay_ms: int = WATERMARK_DELAY_MS,
     width_ms: int = SECOND_MS,
     k: int = NEIGHBOUR_COUNT,
-) -> tuple[StreamingQuery, ...]:
+) -> StreamingQuery:
     """Turn position messages into neighbour messages once their bucket is complete.
 
     Only events that are on time move the watermark, so one wrong clock cannot close buckets early.
-    The second query quarantines the others as ``untimely``, along with the invalid messages.
-    Messages must come in order of arrival.
+    The others are quarantined as ``untimely``, and so are those whose bucket was closed before they
+    were read. Every message is thus published, set aside or still held.
     """
     sink, quarantine = topic_at(at.sink), quarantine_table(spark, at.quarantine)
-    stream = topic_at(at.source).read_stream(spark, pace.files_per_batch).drop("revision")
-    reason = F.coalesce("reason", F.when(~on_time(delay_ms), UNTIMELY))
-    decoded = messages.decode(stream, POSITION).withColumn("reason", reason)
-
-    def publish(events: DataFrame, batch: int) -> None:
-        complete = enriched(checkpointed(events), width_ms, k)
-        payload = messages.encode(WITH_NEIGHBOURS)
-        sink.publish(complete.select(*MESSAGE_KEY, "arrived_at", payload), batch)
+    holding = Holding(spark, at, pace, delay_ms)
+    if isinstance(sink, FolderTopic):
+        sink.allow_corrections(spark)
+
+    def step(arrivals: DataFrame, batch: int) -> None:
+        holding.watch(arrivals, batch)
+        is_open = _bucket_end(width_ms) > holding.watermark_before(batch)
+        reason = F.coalesce("reason", F.when(~(on_time(delay_ms) & is_open), UNTIMELY))
+        raw = spread(arrivals.select(*_ENVELOPE, "payload"), *MESSAGE_KEY)
+        decoded = messages.decode(raw, POSITION).withColumn("reason", reason)
+        decoded = checkpointed(messages.without_valid_payloads(decoded))
+        events = messages.accepted(decoded).withColumn(CLOSES, _bucket_end(width_ms))
+        closed = holding.release(events, F.col("event_ms"), batch)
+        side_by_side(
+            spark,
+            lambda: sink.publish(_as_messages(closed, width_ms, k), batch),
+            lambda: quarantine.append(messages.rejected(decoded).hint("rebalance"), batch),
+        )
+
+    stream = topic_at(at.source).read_stream(spark, pace.files_per_batch, with_files=True)
+    return start_batches(stream, step, "closed-seconds", at, pace)
+
+
+def merge_untimely(
+    spark: SparkSession,
+    at: Locations,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    width_ms: int = SECOND_MS,
+    k: int = NEIGHBOUR_COUNT,
+) -> None:
+    """Merge the events that :func:`start_closed_seconds` set aside into its output folder.
 
-    closed = held_until_closed(messages.accepted(decoded), width_ms, delay_ms)
-    main = replace(at, checkpoint=f"{at.checkpoint}/closed-seconds")
-    aside = replace(at, checkpoint=f"{at.checkpoint}/set-aside", sink=at.quarantine)
-    unusable = messages.rejected(decoded)
-    return start_together(
-        lambda: start_batches(closed, publish, "closed-seconds", main, pace),
-        lambda: start_batches(unusable, quarantine.append, "set-aside", aside, pace),
-    )
+    Give it the job's own locations and settings. Only the buckets of these events are enriched
+    again, and only the messages that change are corrected. An event whose bucket is still open
+    waits for a later merge. A merge can be repeated, and completes one that was stopped.
+    """
+    topic = FolderTopic(at.sink)
+    table = topic.table(spark)
+    # Merges count down from -1, so that their numbers never meet those of the running job.
+    number = min([0, *table.batches()]) - 1
+    watermark = Holding(spark, at, DRAIN).watermark_before(table.next_batch())
+    published = table.numbered_rows()
+    was_merged = F.col(BATCH) < 0
+
+    set_aside = quarantine_table(spark, at.quarantine).all_rows().where(F.col("reason") == UNTIMELY)
+    unmerged = set_aside.join(published.where(was_merged), list(MESSAGE_KEY), "left_anti")
+    late = messages.decode(unmerged.select(*_ENVELOPE, "payload"), POSITION)
+    late = checkpointed(messages.accepted(late).where(_bucket_end(width_ms) <= watermark))
+    if late.isEmpty():
+        return
+
+    # The job's own messages arrived within the delay, which lets the scan skip all other times.
+    time = F.least(F.greatest("event_ms", F.lit(CALENDAR_MS[0])), F.lit(CALENDAR_MS[1]))
+    ranges = covering_ranges(late, time - 2 * width_ms, time + 2 * width_ms + delay_ms, MINUTE_MS)
+    instants = [tuple(F.timestamp_millis(F.lit(ms)) for ms in each) for each in ranges]
+    nearby = published.where(~was_merged & meets_any(instants, *[F.col("arrived_at")] * 2))
+    known = messages.read_back(nearby.union(published.where(was_merged)), POSITION)
+    own_bucket = bucket(width_ms=width_ms).alias("bucket")
+    buckets = late.select(own_bucket).distinct()
+    peers = checkpointed(lookup_join(known.select("*", own_bucket), buckets, ["bucket"], "inner"))
+    redone = _as_messages(late.unionByName(peers.select(*late.columns)), width_ms, k)
+    topic.publish(redone.join(peers, [*MESSAGE_KEY, "payload"], "left_anti"), number, peers)
 
 
 def stream_closed_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,6 +139,6 @@ def stream_closed_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
     minutes of the newest such time stay open at the end of the input and give no row.
     """
     at = Locations.for_table(spark, sf_dir, "position_messages")
-    await_all(*start_closed_seconds(spark, at, DRAIN))
-    events = messages.read_back(FolderTopic(at.sink).table(spark).all_rows(), WITH_NEIGHBOURS)
+    await_all(start_closed_seconds(spark, at, DRAIN))
+    events = messages.read_back(FolderTopic(at.sink).messages(spark), WITH_NEIGHBOURS)
     return events.select(*MESSAGE_KEY, *WITH_NEIGHBOURS.columns)

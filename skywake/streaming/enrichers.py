@@ -18,7 +18,8 @@ from skywake.sources.messages import MessageFormat
 from skywake.sources.tables import MESSAGE_KEY
 from skywake.sources.topics import BrokerTopic, FolderTopic, topic_at
 from skywake.sources.workspace import checkpointed
-from skywake.streaming.journal import Journal
+from skywake.streaming.holding import CLOSES, Holding
+from skywake.streaming.journal import Journal, Revision
 from skywake.streaming.runner import (
     DRAIN,
     LIVE,
@@ -38,7 +39,11 @@ class Scope(Enum):
     """All of them, whenever they come. A late event corrects the messages that it affects."""
 
     DELIVERY = "delivery"
-    """Those that arrived in the same five seconds, which a replay reproduces exactly."""
+    """Those that arrived in the same five seconds, which a replay reproduces exactly.
+
+    A delivery is published once, when it is complete or a drain ends, and then forgotten. Messages
+    that turn up for it afterwards are enriched from each other and published too.
+    """
 
     MICRO_BATCH = "micro-batch"
     """Those that Spark happens to read together. Nothing is remembered or corrected."""
@@ -70,34 +75,52 @@ class Enricher:
     ) -> StreamingQuery:
         """Start the job, or restart it from its checkpoint."""
         sink = topic_at(at.sink)
-        if isinstance(sink, BrokerTopic) and scope is not Scope.MICRO_BATCH:
-            raise ValueError(f"keyless messages cannot be corrected, as {scope.value} scope needs")
-        if scope is Scope.DELIVERY:
-            group, time_ms = ["batch_no", "bucket"], F.col("batch_no") * BATCH_MS
-        else:
-            group, time_ms = ["bucket"], F.col("bucket") * width_ms
-        journal = Journal(spark, at.checkpoint, [*group, *self.also_by], time_ms)
+        group = ["batch_no", "bucket"] if scope is Scope.DELIVERY else ["bucket"]
 
-        def as_messages(events: DataFrame) -> DataFrame:
-            complete = self.enrich(events, group)
+        def grouped(events: DataFrame) -> DataFrame:
+            numbers = {"bucket": bucket(width_ms=width_ms), "batch_no": batch_no()}
+            return events.withColumns({name: numbers[name] for name in group})
+
+        def as_messages(complete: DataFrame) -> DataFrame:
             return complete.select(*MESSAGE_KEY, "arrived_at", messages.encode(self.writes))
 
-        def settled(events: DataFrame) -> DataFrame:
+        def publish(events: DataFrame, batch: int) -> None:
+            sink.publish(as_messages(self.enrich(grouped(events), group)), batch)
+
+        run = partial(start_message_job, spark, self.reads, name=self.name, at=at, pace=pace)
+        if scope is Scope.MICRO_BATCH:
+            return run(publish, intake=intake)
+
+        if scope is Scope.DELIVERY:
+            holding = Holding(spark, at, pace)
+
+            def publish_complete(events: DataFrame, batch: int) -> None:
+                events = events.withColumn(CLOSES, (batch_no() + 1) * BATCH_MS)
+                publish(holding.release(events, F.col(CLOSES), batch).drop(CLOSES), batch)
+
+            return run(publish_complete, intake=intake, before=holding.watch)
+
+        if isinstance(sink, BrokerTopic):
+            raise ValueError(f"keyless messages cannot be corrected, as {scope.value} scope needs")
+        if isinstance(sink, FolderTopic):
+            sink.allow_corrections(spark)
+        journal = Journal(spark, at.checkpoint, [*group, *self.also_by], F.col("bucket") * width_ms)
+
+        def publish_changes(revision: Revision, batch: int) -> None:
+            sink.publish(as_messages(revision.changed), batch, revision.replaced)
+
+        def corrected(events: DataFrame) -> DataFrame:
             return checkpointed(latest_revisions(events))
 
-        def step(events: DataFrame, batch: int) -> None:
-            events = events.withColumn("bucket", bucket(width_ms=width_ms))
-            events = events.withColumn("batch_no", batch_no())
-            if scope is Scope.MICRO_BATCH:
-                sink.publish(as_messages(events), batch)
-            else:
-                journal.revise(events, batch, sink.publish, as_messages, settled)
+        def revise(events: DataFrame, batch: int) -> None:
+            enrich = partial(self.enrich, group=group)
+            journal.revise(grouped(events), batch, publish_changes, enrich, corrected)
 
-        return start_message_job(spark, self.reads, step, self.name, at, pace, intake)
+        return run(revise, intake=intake, corrections=True)
 
     def published(self, spark: SparkSession, sink: str) -> DataFrame:
-        """The events in the job's output folder, decoded, each as it was last published."""
-        current = FolderTopic(sink).table(spark).latest_rows()
+        """The messages in the job's output folder, decoded."""
+        current = FolderTopic(sink).messages(spark)
         return messages.read_back(current, self.writes).withColumn("batch_no", batch_no())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skywake.functions.address import rule_address
 from skywake.functions.clock import (
+    MINUTE_MS,
     WATERMARK_DELAY_MS,
     earlier_by,
     not_from_the_future,
@@ -15,19 +16,19 @@ from skywake.functions.clock import (
     window_start,
 )
 from skywake.functions.velocity import merged_velocity_totals, velocity_figures, velocity_totals
+from skywake.session import side_by_side
 from skywake.sources.batch_table import BatchTable
-from skywake.sources.tables import is_event
+from skywake.sources.tables import SCHEMAS, is_event
 from skywake.sources.workspace import checkpointed
-from skywake.streaming.journal import Journal
+from skywake.streaming.holding import CLOSES, Holding
+from skywake.streaming.journal import Journal, Revision
 from skywake.streaming.runner import (
     DRAIN,
     LIVE,
     Locations,
     Pace,
     await_all,
-    start,
     start_batches,
-    start_together,
     stream_positions,
 )
 
@@ -38,34 +39,48 @@ WINDOW_SCHEMA = (
 )
 
 
+def closed_minute_table(spark: SparkSession, path: str) -> BatchTable:
+    """Velocity statistics per plane and closed minute."""
+    return BatchTable(spark, path, WINDOW_SCHEMA)
+
+
 def start_closed_minutes(
     spark: SparkSession, at: Locations, pace: Pace = LIVE, delay_ms: int = WATERMARK_DELAY_MS
-) -> tuple[StreamingQuery, ...]:
+) -> StreamingQuery:
     """Append each plane's minute once, when the watermark closes it, and then forget it.
 
     An event is on time if it arrives at most ``delay_ms`` after its own time, and not before it.
-    Only those move the watermark, so one wrong clock cannot close windows early. The second query
-    writes all other events to the quarantine location. Files must come in order of arrival.
+    Only those move the watermark, so one wrong clock cannot close windows early. All other events
+    go to the quarantine location, and so do those whose minute was closed before they were read.
     """
-    events = stream_positions(spark, at.source, pace).where(is_event())
-    minutes = (
-        events.where(on_time(delay_ms))
-        .withColumn("event_time", F.timestamp_millis("event_ms"))
-        .withWatermark("event_time", f"{delay_ms} milliseconds")
-        .groupBy("plane_id", F.window("event_time", "1 minute"))
-        .agg(*velocity_totals())
-        .withColumn("window_start_ms", F.unix_millis("window.start"))
-        .select(*WINDOW_KEY, "events", *velocity_figures())
-    )
+    minutes, holding = closed_minute_table(spark, at.sink), Holding(spark, at, pace, delay_ms)
+    untimely = BatchTable(spark, at.quarantine, SCHEMAS["plane_positions"])
 
-    def append(rows: DataFrame, name: str, path: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return start(writer, name, f"{at.checkpoint}/{name}", pace)
+    def step(arrivals: DataFrame, batch: int) -> None:
+        holding.watch(arrivals, batch)
+        events, minute = arrivals.where(is_event()), window_start("event_ms", MINUTE_MS)
+        is_open = F.try_add(minute, F.lit(MINUTE_MS)) > holding.watermark_before(batch)
+        counts = on_time(delay_ms) & is_open
 
-    return start_together(
-        lambda: append(minutes, "closed-minutes", at.sink),
-        lambda: append(events.where(~on_time(delay_ms)), "untimely-events", at.quarantine),
-    )
+        def append_closed() -> None:
+            windows = events.where(counts).groupBy("plane_id", minute.alias("window_start_ms"))
+            totals = windows.agg(*velocity_totals(), F.max("event_ms").alias("latest_ms"))
+            totals = checkpointed(totals.withColumn(CLOSES, F.col("window_start_ms") + MINUTE_MS))
+            closed = holding.release(totals, F.col("latest_ms"), batch)
+            minutes.append(_figures(_merged(closed)), batch)
+
+        side_by_side(spark, append_closed, lambda: untimely.append(events.where(~counts), batch))
+
+    stream = stream_positions(spark, at.source, pace, with_files=True)
+    return start_batches(stream, step, "closed-minutes", at, pace)
+
+
+def _merged(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*WINDOW_KEY).agg(*merged_velocity_totals())
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    return totals.select(*WINDOW_KEY, "events", *velocity_figures())
 
 
 def stream_closed_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,8 +90,8 @@ def stream_closed_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     at the end of the input and give no row.
     """
     at = Locations.for_table(spark, sf_dir, "plane_positions")
-    await_all(*start_closed_minutes(spark, at, DRAIN))
-    return spark.read.schema(WINDOW_SCHEMA).parquet(at.sink)
+    await_all(start_closed_minutes(spark, at, DRAIN))
+    return closed_minute_table(spark, at.sink).all_rows()
 
 
 def sliding_velocity_table(spark: SparkSession, path: str) -> BatchTable:
@@ -94,18 +109,15 @@ def start_sliding_velocity(
     table = sliding_velocity_table(spark, at.sink)
     journal = Journal(spark, at.checkpoint, WINDOW_KEY, F.col("window_start_ms"))
 
-    def merged(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*WINDOW_KEY).agg(*merged_velocity_totals())
-
-    def figures(totals: DataFrame) -> DataFrame:
-        return totals.select(*WINDOW_KEY, "events", *velocity_figures())
+    def write(revision: Revision, batch: int) -> None:
+        table.upsert(_figures(revision.changed), batch)
 
     def step(events: DataFrame, batch: int) -> None:
         slide = window_start("event_ms", slide_ms).alias("slide")
         starts = F.sequence(earlier_by("slide", (slides - 1) * slide_ms), "slide", F.lit(slide_ms))
         totals = events.groupBy("plane_id", slide).agg(*velocity_totals())
-        windows = checkpointed(merged(totals.withColumn("window_start_ms", F.explode(starts))))
-        journal.revise(windows, batch, table.upsert, figures, merged)
+        windows = checkpointed(_merged(totals.withColumn("window_start_ms", F.explode(starts))))
+        journal.revise(windows, batch, write, combine=_merged)
 
     events = stream_positions(spark, at.source, pace).where(is_event())
     needed = events.select("plane_id", "event_ms", "velocity")

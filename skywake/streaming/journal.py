@@ -1,32 +1,53 @@
 """Keeps streamed results exact however late an event comes.
 
 Without a bound on lateness nothing can be forgotten, and a state store would have to hold the whole
-history, with each hot key in one task. A journal holds it in Parquet on shared storage instead,
-with a small table of which batches have rows of which second. A batch reads back only the groups it
-touches, runs the same skew-safe operator as the batch jobs on them, and sends on only the rows that
-have changed.
+history, with each hot key in one task. A journal holds the result rows in Parquet on shared storage
+instead, in *cells*: the groups of one second that hash alike. A batch takes over the cells that it
+touches, whole, so every cell lies in just one batch, which a small index names. A batch thus reads
+its own cells and nothing else, whatever the age of the stream, and computes their groups once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import bucket
 from skywake.operators.skew import Transform, lookup_join
+from skywake.operators.time_ranges import covering_ranges, meets_any
 from skywake.session import side_by_side
-from skywake.sources.batch_table import BatchTable
+from skywake.sources.batch_table import BATCH, BatchTable
 from skywake.sources.workspace import checkpointed
 
+_CELL = ["second", "shard"]
+_SHARDS = 16
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class Revision:
+    """What one batch has made of the result.
+
+    Attributes:
+        groups: All result rows of the groups that it touched.
+        changed: Those of them that are new or altered.
+        replaced: The rows that no longer stand, each with the ``batch`` that gave it. None if the
+            batch met nothing from earlier ones.
+    """
+
+    groups: DataFrame
+    changed: DataFrame
+    replaced: DataFrame | None
+
+
 class Journal:
-    """The rows that a job has seen, kept beside its checkpoint.
+    """The result rows of a job, kept beside its checkpoint.
 
     Args:
         group: Columns such that a result row depends only on the rows of one group.
@@ -39,52 +60,69 @@ class Journal:
         self.spark = spark
         self.path = f"{checkpoint}/journal"
         self.group = list(group)
-        self.second = bucket(time_ms)
-        self.seconds = BatchTable(spark, f"{self.path}/seconds", "second bigint, holder bigint")
+        self.cell = dict(zip(_CELL, [bucket(time_ms), F.pmod(F.xxhash64(*group), F.lit(_SHARDS))]))
+        schema = "second bigint, shard bigint, holder bigint"
+        self.index = BatchTable(spark, f"{self.path}/seconds", schema, _CELL, sort_by="second")
 
     def revise(
         self,
         rows: DataFrame,
         batch: int,
-        write: Callable[[DataFrame, int], None],
+        write: Callable[[Revision, int], None],
         compute: Transform = _unchanged,
         combine: Transform = _unchanged,
     ) -> None:
-        """Record a batch's rows, and ``write`` the result rows that they add or alter.
+        """Bring the groups of a batch's rows up to date, and ``write`` what that has changed.
 
-        ``compute`` gives distinct result rows from whole groups. If a group's rows stem from
-        several batches, ``combine`` first makes them look as if they had come in one. ``rows`` is
-        read several times, so it should be checkpointed.
+        ``compute`` gives distinct result rows from whole groups, and keeps their columns. If a
+        group's rows stem from several batches, ``combine`` first makes them look as if they had
+        come in one. ``rows`` is read several times, so it should be checkpointed.
         """
-        entries = rows.withColumn("second", self.second)
-        seconds = entries.select("second").distinct()
-        recorded = BatchTable(self.spark, f"{self.path}/rows", entries.schema.toDDL())
-
-        def record() -> None:
-            recorded.append(entries.sortWithinPartitions("second"), batch)
-            self.seconds.upsert(seconds.withColumn("holder", F.lit(batch).cast("long")), batch)
-
-        def write_changes() -> None:
-            earlier = self._earlier(recorded, rows, seconds, batch) if batch > 0 else None
-            if earlier is None:
-                write(compute(rows), batch)
-            else:
-                before, after = combine(earlier), combine(earlier.unionByName(rows))
-                write(compute(after).subtract(compute(before)), batch)
-
-        side_by_side(self.spark, record, write_changes)
-
-    def _earlier(
-        self, recorded: BatchTable, rows: DataFrame, seconds: DataFrame, batch: int
-    ) -> DataFrame | None:
-        """What earlier batches recorded for the groups of these rows, if anything."""
-        before = self.seconds.latest_rows().where(F.col("holder") < batch)
-        shared = lookup_join(before, seconds, ["second"], "inner")
-        overlap = F.collect_set("holder"), F.min("second"), F.max("second")
-        holders, first, last = shared.agg(*overlap).first()
+        number = F.lit(batch).cast("long")
+        stored = self._stored_cells(rows, batch) if batch > 0 else None
+        if stored is None:
+            after = compute(rows)
+            entries = after.withColumns({"since": number, "touched": F.lit(True)})
+        else:
+            before = stored.where("touched")
+            after = compute(combine(before.select(*rows.columns).unionByName(rows)))
+            whole = F.struct(*after.columns).alias("row")
+            dated = after.select(whole).join(before.select(whole, "since"), "row", "left")
+            entries = dated.select("row.*", F.coalesce("since", number).alias("since"))
+            entries = entries.withColumn("touched", F.lit(True))
+            entries = entries.unionByName(stored.where("NOT touched"))
+
+        entries = entries.withColumns(self.cell)
+        schema = entries.schema.toDDL()
+        table = BatchTable(self.spark, f"{self.path}/rows", schema, sort_by="second")
+        table.append(entries, batch)
+        recorded = table.batch_rows(batch)
+        groups = recorded.where("touched").select(*after.columns)
+        changed = recorded.where(F.col("since") == batch).select(*after.columns)
+        replaced = None
+        if stored is not None:
+            gone = before.select(whole, "since").join(groups.select(whole), "row", "left_anti")
+            replaced = gone.select("row.*", F.col("since").alias(BATCH))
+        cells = recorded.select(*_CELL).distinct().withColumn("holder", number)
+        side_by_side(
+            self.spark,
+            lambda: self.index.upsert(cells, batch),
+            lambda: write(Revision(groups, changed, replaced), batch),
+        )
+
+    def _stored_cells(self, rows: DataFrame, batch: int) -> DataFrame | None:
+        """What the cells of these rows hold so far; ``touched`` marks the rows' own groups."""
+        groups = checkpointed(rows.select(*self.group).distinct())
+        cells, second = groups.withColumns(self.cell).select(*_CELL).distinct(), F.col("second")
+        is_wanted = meets_any(covering_ranges(cells, second, second, 1), second, second)
+        held = checkpointed(self.index.latest_rows(is_wanted, before=batch).join(cells, _CELL))
+        holders = held.select("holder").distinct().collect()
         if not holders:
             return None
-        candidates = recorded.batch_rows(*holders).where(F.col("second").between(first, last))
-        related = lookup_join(candidates, rows.select(*self.group).distinct(), self.group, "inner")
-        earlier = checkpointed(related.select(*rows.columns))
-        return None if earlier.isEmpty() else earlier
+        folders = [f"{self.path}/rows/{BATCH}={holder}" for (holder,) in holders]
+        found = self.spark.read.option("basePath", f"{self.path}/rows").parquet(*folders)
+        found = found.where(is_wanted).withColumn("holder", F.col(BATCH).cast("long"))
+        current = lookup_join(found, held, [*_CELL, "holder"], "inner")
+        current = current.drop(*_CELL, "holder", BATCH, "touched")
+        marked = lookup_join(current, groups.withColumn("touched", F.lit(True)), self.group)
+        return checkpointed(marked.fillna(False, ["touched"]))

@@ -2,7 +2,8 @@
 
 The output table is also the job's memory. A batch sums its events up into short spans, merges them
 with the stored runs that they can reach, and writes the difference. A late event can therefore
-extend a run, or bridge two and withdraw one of them.
+extend a run, or bridge two and withdraw one of them. Runs are stored in order of time, and the
+times that a batch touches are pushed into the scan, so it skips the rest of the history.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from skywake.functions.clock import MINUTE_MS, earlier_by, not_from_the_future,
 from skywake.functions.velocity import mean_velocity
 from skywake.operators.geocode import current_cells, with_cell_entry
 from skywake.operators.runs import merge_runs
+from skywake.operators.time_ranges import covering_ranges, meets_any
 from skywake.sources.batch_table import WITHDRAWN, BatchTable, changes
 from skywake.sources.tables import is_event, is_identified, read_table
 from skywake.sources.workspace import checkpointed
@@ -28,6 +30,8 @@ from skywake.streaming.runner import (
     stream_positions,
 )
 
+_SILENCE = ("plane_id", "last_heard_ms", "resumed_ms")
+
 
 def _spans(events: DataFrame, keys: list[str], gap_ms: int, *totals: Column) -> DataFrame:
     slots = events.groupBy(*keys, window_no("event_ms", gap_ms).alias("_slot"))
@@ -35,8 +39,11 @@ def _spans(events: DataFrame, keys: list[str], gap_ms: int, *totals: Column) ->
     return checkpointed(slots.agg(*bounds, *totals).drop("_slot"))
 
 
-def _earliest(spans: DataFrame, keys: list[str]) -> DataFrame:
-    return spans.groupBy(*keys).agg(F.min("start_ms").alias("_since"))
+def _within_reach(spans: DataFrame, gap_ms: int, start: str, end: str) -> Column:
+    """True for a stored run that comes within ``gap_ms`` of the time of any span."""
+    latest = F.coalesce(F.try_add("end_ms", F.lit(gap_ms)), F.lit(2**63 - 1))
+    ranges = covering_ranges(spans, earlier_by("start_ms", gap_ms), latest, MINUTE_MS)
+    return meets_any(ranges, F.col(start), F.col(end))
 
 
 def visit_table(spark: SparkSession, path: str) -> BatchTable:
@@ -45,7 +52,7 @@ def visit_table(spark: SparkSession, path: str) -> BatchTable:
         "plane_id bigint, address string, start_ms bigint, end_ms bigint, events bigint, "
         f"velocity_sum double, {WITHDRAWN} boolean"
     )
-    return BatchTable(spark, path, schema, ["plane_id", "address", "start_ms"])
+    return BatchTable(spark, path, schema, ["plane_id", "address", "start_ms"], sort_by="end_ms")
 
 
 def current_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -66,12 +73,9 @@ def start_address_visits(
         located = with_cell_entry(events, addresses).where(F.col("address").isNotNull())
         totals = F.count("*").alias("events"), F.sum("velocity").alias("velocity_sum")
         spans = _spans(located, keys, gap_ms, *totals)
-
-        def reachable(visits: DataFrame) -> DataFrame:
-            joined = visits.join(_earliest(spans, keys), keys)
-            return joined.where(F.col("end_ms") >= earlier_by("_since", gap_ms)).drop("_since")
-
-        before = table.latest_rows(reachable)
+        # A visit only ever grows, so if any version of it is within reach, its newest is.
+        nearby = table.latest_rows(_within_reach(spans, gap_ms, "start_ms", "end_ms"), batch)
+        before = checkpointed(nearby.join(spans, keys, "left_semi"))
         after = merge_runs(before.unionByName(spans), keys, gap_ms, sums)
         table.upsert(changes(before, after, table.key), batch)
 
@@ -90,20 +94,32 @@ def stream_address_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_visits(spark, at.sink)
 
 
-def contact_table(spark: SparkSession, path: str) -> BatchTable:
-    """The periods in which each plane was heard; ``lost`` marks those that a silence followed."""
-    schema = (
-        "plane_id bigint, start_ms bigint, end_ms bigint, resumed_ms bigint, lost boolean, "
-        f"{WITHDRAWN} boolean"
-    )
-    return BatchTable(spark, path, schema, ["plane_id", "start_ms"])
+def silence_table(spark: SparkSession, path: str) -> BatchTable:
+    """The alerts. One never changes: it is withdrawn, and others take its place."""
+    schema = f"plane_id bigint, last_heard_ms bigint, resumed_ms bigint, {WITHDRAWN} boolean"
+    return BatchTable(spark, path, schema, _SILENCE, sort_by="resumed_ms")
 
 
 def current_signal_losses(spark: SparkSession, path: str) -> DataFrame:
     """The alerts as they stand; ``resumed_ms`` is null while the plane is still silent."""
-    lost = contact_table(spark, path).latest_rows().where("lost")
-    silence = F.try_subtract("resumed_ms", "end_ms").alias("silence_ms")
-    return lost.select("plane_id", F.col("end_ms").alias("last_heard_ms"), "resumed_ms", silence)
+    silences = silence_table(spark, path).latest_rows()
+    return silences.withColumn("silence_ms", F.try_subtract("resumed_ms", "last_heard_ms"))
+
+
+def _still_silent(planes: DataFrame, silence_ms: int) -> DataFrame:
+    """The open alerts, given the span over which each plane has been heard."""
+    clock = F.lit(planes.agg(F.max("end_ms")).first()[0]).cast("long")
+    lost = planes.where(F.col("end_ms") + silence_ms < clock)
+    return lost.select("plane_id", "end_ms", F.lit(None).cast("long")).toDF(*_SILENCE)
+
+
+def _contacts(planes: DataFrame, silences: DataFrame) -> DataFrame:
+    """What is left of each plane's span when some of its silences are cut out."""
+    beginnings = planes.select("plane_id", F.lit(None).cast("long"), "start_ms").toDF(*_SILENCE)
+    order = Window.partitionBy("plane_id").orderBy("resumed_ms")
+    end = F.coalesce(F.lead("last_heard_ms").over(order), "end_ms").alias("end_ms")
+    resumptions = silences.unionByName(beginnings).join(planes.drop("start_ms"), "plane_id")
+    return resumptions.select("plane_id", F.col("resumed_ms").alias("start_ms"), end)
 
 
 def start_signal_loss(
@@ -111,27 +127,29 @@ def start_signal_loss(
 ) -> StreamingQuery:
     """Keep the alerts for silent planes current.
 
-    The clock is the latest time at which any plane was heard. Each batch also looks at the planes
-    that were still in contact, so that one which sends nothing more gets its alert.
+    The clock is the latest time at which any plane was heard. Beside its checkpoint the job keeps
+    one row per plane, with the span over which it has been heard, so that one which sends nothing
+    more gets its alert. Of the silences that have ended, a batch reads only those it may split.
     """
-    table, keys = contact_table(spark, at.sink), ["plane_id"]
+    alerts, keys = silence_table(spark, at.sink), ["plane_id"]
+    schema = "plane_id bigint, start_ms bigint, end_ms bigint"
+    fleet = BatchTable(spark, f"{at.checkpoint}/planes", schema, keys)
 
     def step(heard: DataFrame, batch: int) -> None:
         spans = _spans(heard, keys, silence_ms)
+        planes = checkpointed(fleet.latest_rows(before=batch))
+        nearby = alerts.latest_rows(_within_reach(spans, 0, "last_heard_ms", "resumed_ms"), batch)
+        ended = checkpointed(nearby.join(spans, keys, "left_semi"))
+        known = _contacts(planes.join(spans, keys, "left_semi"), ended)
+        contacts = checkpointed(merge_runs(known.unionByName(spans), keys, silence_ms))
+        bounds = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+        fleet.upsert(contacts.groupBy(*keys).agg(*bounds), batch)
 
-        def reachable_or_open(contacts: DataFrame) -> DataFrame:
-            reachable = F.coalesce("resumed_ms", "_since") >= F.col("_since")
-            joined = contacts.join(_earliest(spans, keys), keys, "left")
-            return joined.where(reachable | ~F.col("lost")).drop("_since")
-
-        before = table.latest_rows(reachable_or_open)
-        contacts = merge_runs(before.select(*spans.columns).unionByName(spans), keys, silence_ms)
         following = F.lead("start_ms").over(Window.partitionBy(*keys).orderBy("start_ms"))
-        contacts = checkpointed(contacts.withColumn("resumed_ms", following))
-        # The contact that holds the clock is not lost, so it is always among these.
-        clock = F.lit(contacts.agg(F.max("end_ms")).first()[0]).cast("long")
-        after = contacts.withColumn("lost", F.col("end_ms") + silence_ms < clock)
-        table.upsert(changes(before, after, table.key), batch)
+        gaps = contacts.select("plane_id", "end_ms", following).toDF(*_SILENCE).dropna()
+        before = ended.union(_still_silent(planes, silence_ms))
+        after = gaps.union(_still_silent(fleet.latest_rows(before=batch + 1), silence_ms))
+        alerts.upsert(changes(before, after, _SILENCE), batch)
 
     heard = stream_positions(spark, at.source, pace).where(is_identified() & not_from_the_future())
     return start_batches(heard.select("plane_id", "event_ms"), step, "signal-loss", at, pace)

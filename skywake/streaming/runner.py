@@ -23,9 +23,10 @@ from skywake.sources.messages import (
     read_back,
     rejected,
     require_valid,
+    without_valid_payloads,
 )
 from skywake.sources.tables import MESSAGE_KEY, MESSAGE_SCHEMA, SCHEMAS, table_path
-from skywake.sources.topics import FolderTopic, stream_parquet, topic_at
+from skywake.sources.topics import FILE, FolderTopic, is_first_sending, stream_parquet, topic_at
 from skywake.sources.workspace import checkpointed, new_run_folder
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, bad_fields array<string>"
@@ -113,22 +114,38 @@ def start_message_job(
     at: Locations,
     pace: Pace,
     intake: Intake = Intake.TOLERANT,
+    corrections: bool = False,
+    before: BatchStep | None = None,
+    after: BatchStep | None = None,
 ) -> StreamingQuery:
-    """Run a step on the valid messages of each micro-batch, as typed rows."""
+    """Run a step on the valid messages of each micro-batch, as typed rows.
+
+    Args:
+        corrections: Whether the step also gets the messages that the sender has corrected.
+        before: Sees all that the batch has read, with its files, ahead of the step.
+        after: Sees each new message with its ``reason`` once the batch's outputs are written.
+    """
     quarantine = quarantine_table(spark, at.quarantine)
 
     def take_in(messages: DataFrame, batch: int) -> None:
-        decoded = checkpointed(_decoded(spread(messages, *MESSAGE_KEY), message_format, intake))
+        if before:
+            before(messages, batch)
+        messages = spread(messages.drop(FILE), *MESSAGE_KEY)
+        decoded = checkpointed(_decoded(messages, message_format, intake))
         invalid, revision = decoded.agg(F.count("reason"), F.max("revision")).first()
         if invalid and intake is Intake.STRICT:
             require_valid(decoded)
         events = latest_revisions(accepted(decoded)) if revision else accepted(decoded)
+        new = decoded.where(is_first_sending())
         writes = [lambda: step(events, batch)]
         if invalid:
-            writes.append(lambda: quarantine.append(rejected(decoded).hint("rebalance"), batch))
+            writes.append(lambda: quarantine.append(rejected(new).hint("rebalance"), batch))
         side_by_side(spark, *writes)
+        if after:
+            after(new, batch)
 
-    stream = topic_at(at.source).read_stream(spark, pace.files_per_batch)
+    source = topic_at(at.source)
+    stream = source.read_stream(spark, pace.files_per_batch, corrections, with_files=bool(before))
     return start_batches(stream, take_in, name, at, pace)
 
 
@@ -137,13 +154,14 @@ def _decoded(messages: DataFrame, message_format: MessageFormat, intake: Intake)
     if intake is Intake.TRUSTING:
         no_reason = F.lit(None).cast("string")
         return read_back(messages, message_format).drop("payload").withColumn("reason", no_reason)
-    needed_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return decode(messages, message_format).withColumn("payload", needed_payload)
+    return without_valid_payloads(decode(messages, message_format))
 
 
-def stream_positions(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+def stream_positions(
+    spark: SparkSession, path: str, pace: Pace, with_files: bool = False
+) -> DataFrame:
     """The position archive as a stream."""
-    return stream_parquet(spark, path, SCHEMAS["plane_positions"], pace.files_per_batch)
+    return stream_parquet(spark, path, SCHEMAS["plane_positions"], pace.files_per_batch, with_files)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> BatchTable:

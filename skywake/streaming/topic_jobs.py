@@ -15,7 +15,7 @@ from skywake.sources.messages import POSITION, encode, read_back
 from skywake.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY, MESSAGE_KEY_SCHEMA
 from skywake.sources.topics import FolderTopic, topic_at
 from skywake.sources.workspace import checkpointed
-from skywake.streaming.journal import Journal
+from skywake.streaming.journal import Journal, Revision
 from skywake.streaming.runner import (
     DRAIN,
     LIVE,
@@ -27,6 +27,7 @@ from skywake.streaming.runner import (
 )
 
 PREVIEW_ROWS = 10
+_PRINTED_ROWS = 100 * PREVIEW_ROWS
 
 
 def archive_table(spark: SparkSession, path: str) -> BatchTable:
@@ -63,8 +64,8 @@ def start_deduplication(spark: SparkSession, at: Locations, pace: Pace = LIVE) -
     def first_deliveries(events: DataFrame) -> DataFrame:
         return first_per_group(events, EVENT_COLUMNS, ["first_batch", "arrived_at", *MESSAGE_KEY])
 
-    def publish(unseen: DataFrame, batch: int) -> None:
-        sink.publish(unseen.select(*MESSAGE_KEY, "arrived_at", encode(POSITION)), batch)
+    def publish(revision: Revision, batch: int) -> None:
+        sink.publish(revision.changed.select(*MESSAGE_KEY, "arrived_at", encode(POSITION)), batch)
 
     def step(events: DataFrame, batch: int) -> None:
         events = events.withColumn("first_batch", F.lit(batch).cast("long"))
@@ -82,7 +83,7 @@ def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     at = Locations.for_table(spark, sf_dir, "position_messages")
     await_all(start_deduplication(spark, at, DRAIN))
-    published = FolderTopic(at.sink).table(spark).all_rows()
+    published = FolderTopic(at.sink).messages(spark)
     return read_back(published, POSITION).select(*EVENT_COLUMNS)
 
 
@@ -101,9 +102,17 @@ def start_proximity_alerts(
     alerts = proximity_alert_table(spark, at.sink)
     journal = Journal(spark, at.checkpoint, ["bucket"], F.col("bucket") * SECOND_MS)
 
+    def write(revision: Revision, batch: int) -> None:
+        pairs = close_planes(revision.groups, radius)
+        if revision.replaced is not None:
+            sides = pairs.withColumn("plane_id", F.explode(F.array("plane_a", "plane_b")))
+            with_news = sides.join(revision.changed, ["bucket", "plane_id"], "left_semi")
+            pairs = with_news.drop("plane_id").distinct()
+        alerts.upsert(pairs, batch)
+
     def step(events: DataFrame, batch: int) -> None:
         events = events.select(*MESSAGE_KEY, bucket().alias("bucket"), "plane_id", *AXES)
-        journal.revise(events, batch, alerts.upsert, lambda rows: close_planes(rows, radius))
+        journal.revise(events, batch, write)
 
     return start_message_job(spark, POSITION, step, "proximity-alerts", at, pace)
 
@@ -127,7 +136,10 @@ def preview_table(spark: SparkSession, path: str) -> BatchTable:
 def start_preview(
     spark: SparkSession, at: Locations, pace: Pace = LIVE, console: bool = True
 ) -> StreamingQuery:
-    """Watch a topic. With ``console``, previews are also printed, with their payloads whole."""
+    """Watch a topic. With ``console``, previews are also printed, with their payloads whole.
+
+    Of a backlog, the table gets all previews and the console the last thousand lines.
+    """
     previews = preview_table(spark, at.sink)
     journal = Journal(spark, at.checkpoint, ["batch_no"], F.col("batch_no") * BATCH_MS)
 
@@ -140,11 +152,15 @@ def start_preview(
         once = F.when(F.col("place") == 1, F.col("batch_size"))
         return heads(parts.withColumn("counts_for", once).drop("batch_size"))
 
+    def write(revision: Revision, batch: int) -> None:
+        previews.upsert(revision.changed, batch)
+
     def step(messages: DataFrame, batch: int) -> None:
         own = heads(messages.withColumns({"batch_no": batch_no(), "counts_for": F.lit(1)}))
-        journal.revise(checkpointed(own), batch, previews.upsert, combine=merged_heads)
+        journal.revise(checkpointed(own), batch, write, combine=merged_heads)
         if console:
-            for row in previews.batch_rows(batch).orderBy(*previews.key).toLocalIterator():
+            newest_first = previews.batch_rows(batch).orderBy(*map(F.desc, previews.key))
+            for row in reversed(newest_first.take(_PRINTED_ROWS)):
                 print(*row, sep="\t")
 
     stream = topic_at(at.source).read_stream(spark, pace.files_per_batch)

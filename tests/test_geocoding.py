@@ -4,24 +4,40 @@ from __future__ import annotations
 
 import math
 import sys
+import threading
 import uuid
 from collections import Counter
+from contextlib import closing
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
 from skywake.functions.address import rule_address
+from skywake.operators.geocode import with_geocoded_address
 from skywake.plans.addresses import geocode_archive
-from skywake.plans.consumers import AddressConsumer
+from skywake.plans.consumers import AddressConsumer, lag_report
 from skywake.plans.geocoder_log import GeocodeCache
 from skywake.plans.geocoder_log_sql import GEOCODE_CACHE_UPSERT
-from skywake.sources.geocoder import GeocodingService, HttpGeocoder, NoAddressError, RuleGeocoder
-from skywake.sources.tables import read_table
-from skywake.streaming.address_job import addressed_table, start_address_job
+from skywake.sources.geocoder import (
+    STAND_IN,
+    ClientPool,
+    GeocodingService,
+    HttpGeocoder,
+    NoAddressError,
+    RuleGeocoder,
+)
+from skywake.sources.messages import WITH_NEIGHBOURS, decode
+from skywake.sources.tables import read_checked, read_table
+from skywake.streaming.address_job import (
+    addressed_table,
+    commit_log,
+    start_address_job,
+    with_address,
+)
 from skywake.streaming.runner import DRAIN, Intake, Locations, await_all, quarantine_table
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -55,6 +71,21 @@ def unavailable_geocoder():
     raise RuntimeError("no client can be made")
 
 
+class Unclosable(RuleGeocoder):
+    def close(self) -> None:
+        raise ConnectionError
+
+
+class Reluctant:
+    """Makes a client only at the second attempt."""
+
+    attempts = 0
+
+    def __call__(self) -> RuleGeocoder:
+        self.attempts += 1
+        return RuleGeocoder() if self.attempts > 1 else unavailable_geocoder()
+
+
 def http_client(status: int, body: bytes = b"") -> tuple[HttpGeocoder, Mock]:
     connection = Mock()
     connection.getresponse.return_value = Mock(status=status, read=lambda: body)
@@ -113,13 +144,57 @@ def test_each_place_is_asked_for_once(either_spark, tmp_path_factory):
     assert_same_rows(result.positions.select("position_id", "address"), expected)
 
 
-def test_a_failed_batch_records_no_progress(spark, tmp_path, capfd):
+@pytest.mark.parametrize(
+    "connect, failures", [(unavailable_geocoder, 2), (Reluctant(), 0), (Unclosable, 0)]
+)
+def test_failing_to_connect_or_close_loses_no_event(spark, tmp_path, connect, failures):
+    rows = made_up.archived([(1, MIDNIGHT, x, 0.0, None, None) for x in (0.0, 0.5, 0.5)])
+    service = GeocodingService(connect, retries=1, clients=1)
+    result = geocode_archive(as_frame(spark, "plane_positions", rows), str(tmp_path), service)
+    assert (result.lookups, result.failures) == (2, failures)
+    assert_same_rows(result.positions.select("address"), [(None if failures else "USA",)] * 3)
+
+
+def test_a_task_has_as_many_lookups_under_way_as_it_has_connections():
+    all_waiting, connections = threading.Barrier(4, timeout=20), []
+
+    def stub_connection(host: str, timeout: float) -> Mock:
+        connection = Mock()
+        connection.request.side_effect = lambda *_: all_waiting.wait()
+        echo = Mock(status=200, read=lambda: connection.request.call_args.args[1].encode())
+        connection.getresponse.return_value = echo
+        connections.append(connection)
+        return connection
+
+    connect = partial(HttpGeocoder, "http://geocoder.invalid/", connect=stub_connection)
+    with closing(ClientPool(GeocodingService(connect, connections=4))) as pool:
+        answers = pool.answers(range(12), range(12))
+    assert answers == [f"/?latitude={n}&longitude={n}" for n in range(12)]
+    assert [connection.close.call_count for connection in connections] == [1] * 4
+
+
+def test_the_built_in_rule_needs_no_python_and_no_shuffle(spark, awkward_tables):
+    events = decode(read_table(spark, awkward_tables, "neighbour_messages"), WITH_NEIGHBOURS)
+    plan = with_address(events, STAND_IN)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Arrow", "Python", "Exchange"))
+
+
+def test_cached_tiles_are_not_asked_about(spark):
+    places = spark.createDataFrame([(0.1, 0.1), (0.3, 0.1), (None, 0.1)], "x double, y double")
+    cached = spark.createDataFrame([(0, 0, "Known")], "lat_tile int, lon_tile int, address string")
+    addressed = with_geocoded_address(places, GeocodingService(), cached)
+    assert_same_rows(addressed, [(0.1, 0.1, "Known"), (0.3, 0.1, "USA"), (None, 0.1, None)])
+
+
+def test_a_failed_batch_records_no_progress(spark, tmp_path, capfd, caplog):
+    caplog.set_level("INFO", "skywake")
     at = Locations.under(str(tmp_path), str(tmp_path / "input"))
     rows = delivered([neighbour_payload(n, 0, x=-1.0 * (n % 2)) for n in range(14)] + ["oops"])
     made_up.write_rows(tmp_path / "input" / "0.parquet", "neighbour_messages", rows)
     with pytest.raises(StreamingQueryException, match="offset 14: malformed"):
         await_all(start_address_job(spark, at, DRAIN, intake=Intake.STRICT))
     assert addressed_table(spark, at.sink).all_rows().isEmpty()
+    assert commit_log(spark, at).deliveries().isEmpty()
 
     await_all(start_address_job(spark, at, DRAIN))
     written = addressed_table(spark, at.sink).all_rows().select("plane_id", "address")
@@ -127,14 +202,20 @@ def test_a_failed_batch_records_no_progress(spark, tmp_path, capfd):
     set_aside = quarantine_table(spark, at.quarantine).all_rows()
     assert_same_rows(set_aside, [(*rows[-1], "malformed", [])])
     assert capfd.readouterr().out.count("|[] ") == 10
+    assert "14 events, lookups failed for 7" in caplog.text
+
+    topic = as_frame(spark, "neighbour_messages", rows + delivered([None] * 2, 20))
+    commits = read_checked(spark, f"{at.checkpoint}/offset_commits", "offset_commits")
+    lag = [("address_enricher", 0, 15, 22, 2, instant(MIDNIGHT))]
+    assert_same_rows(lag_report(topic, commits), lag)
 
 
 def test_consumer_finishes_a_stopped_run_and_then_only_takes_new_messages(spark, tmp_path):
     rows = delivered([neighbour_payload(n, 0) if n != 3 else "oops" for n in range(8)])
     earlier, later = (as_frame(spark, "neighbour_messages", part) for part in (rows[:6], rows))
     commits = as_frame(spark, "offset_commits", [("address_enricher", 0, 2, instant(4 * 10**12))])
-    stopped = AddressConsumer(spark, str(tmp_path), geocoder=GeocodingService(unavailable_geocoder))
-    with pytest.raises(Exception, match="no client can be made"):
+    stopped = AddressConsumer(spark, str(tmp_path))
+    with patch.object(stopped.events, "append", side_effect=OSError), pytest.raises(OSError):
         stopped.catch_up(earlier, commits)
     assert stopped.commits.all_rows().isEmpty()
 

@@ -10,16 +10,17 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skywake.functions.clock import batch_no
 from skywake.sources.folders import Folder
 from skywake.sources.messages import POSITION, WITH_NEIGHBOURS, read_back
 from skywake.sources.tables import read_table
-from skywake.sources.topics import FolderTopic
 from skywake.streaming import (
     address_job,
     address_job_sql,
@@ -33,6 +34,7 @@ from skywake.streaming import (
     topic_jobs,
     topic_jobs_sql,
 )
+from skywake.streaming.commit_log import CommitLog
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
 from skywake.streaming.runner import DRAIN, Locations, await_all, quarantine_table
 from tests import made_up
@@ -57,11 +59,17 @@ def latest(table: Callable) -> Callable:
 
 
 def every_message(message_format) -> Callable:
-    return lambda spark, path: read_back(FolderTopic(path).table(spark).all_rows(), message_format)
+    def read(spark, path: str):
+        plain = spark.read.parquet(path).withColumn("batch_no", batch_no())
+        return read_back(plain, message_format)
+
+    return read
 
 
 def enricher(table: str, job, scope: Scope, sql: str) -> Job:
-    return Job(table, partial(job.start, scope=scope), job.published, sql)
+    """A drain ends its last delivery, so the parts of a job in that scope are whole ones."""
+    start = partial(job.start, scope=scope)
+    return Job(table, start, every_message(job.writes), sql, scope is Scope.DELIVERY)
 
 
 JOBS = {
@@ -92,6 +100,12 @@ JOBS = {
         lambda spark, path: address_job.addressed_table(spark, path).all_rows(),
         address_job_sql.ADDRESS_ENRICHER,
     ),
+    "address-commits": Job(
+        "neighbour_messages",
+        partial(address_job.start_address_job, printed_rows=0),
+        lambda spark, path: CommitLog(spark, f"{path}/../checkpoint/offset_commits").deliveries(),
+        address_job_sql.ADDRESS_ENRICHER_COMMITS,
+    ),
     "closed-seconds": Job(
         "position_messages",
         closed_seconds.start_closed_seconds,
@@ -160,10 +174,14 @@ JOBS = {
 
 def cut_into_parts(table: str, in_order: bool) -> list[list[tuple]]:
     rows = made_up.awkward_rows()[table]
-    if not in_order:
-        random.Random(3).shuffle(rows)
-    size = -(-len(rows) // PARTS)
-    return [rows[start : start + size] for start in range(0, len(rows), size)]
+    if in_order:
+        arrival = list(made_up.COLUMNS[table]).index("arrived_at")
+        rows.sort(key=lambda row: row[arrival])
+        units = [list(same) for _, same in groupby(rows, lambda row: row[arrival].timestamp() // 5)]
+    else:
+        units = [[row] for row in random.Random(3).sample(rows, len(rows))]
+    size = -(-len(units) // PARTS)
+    return [sum(units[start : start + size], []) for start in range(0, len(units), size)]
 
 
 def lose_last_commits(checkpoint: Path) -> None:
@@ -217,7 +235,7 @@ def test_stages_of_the_chain_restart_alone(spark, tmp_path, awkward_tables):
     assert_same_rows(chain.enriched(spark), expected)
 
 
-@pytest.mark.parametrize("lost", ["output", "rows", "seconds", "quarantine"])
+@pytest.mark.parametrize("lost", ["output", "_changes", "rows", "seconds", "quarantine"])
 def test_a_batch_is_completed_whichever_of_its_writes_failed(spark, tmp_path, lost):
     at, rename = Locations.under(str(tmp_path), str(tmp_path / "input")), Folder.rename
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skywake.sources.topics import BrokerTopic, FolderTopic, from_records, to_records, topic_at
 from skywake.streaming.address_job_sql import CHAINED_ENRICHERS
-from skywake.streaming.broker import broker_topic_enrichers
+from skywake.streaming.broker import BROKER_SETTING, broker_topic_enrichers
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
 from skywake.streaming.journal import Journal
 from skywake.streaming.runner import DRAIN, Locations, Pace, await_all
@@ -48,10 +48,13 @@ def test_event_time_scope_corrects_what_it_has_published(spark, split_second):
 def test_journal_opens_only_the_batches_that_share_a_second(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), ["ms"], F.col("ms"))
 
+    def greatest(rows):
+        return rows.groupBy("ms").agg(F.max("value").alias("value"))
+
     def revised(batch: int, *rows: tuple) -> list:
         new, write = spark.createDataFrame(rows, "ms bigint, value bigint").coalesce(1), Mock()
-        journal.revise(new, batch, write, lambda both: both.groupBy("ms").max("value"))
-        return write.call_args.args[0].collect()
+        journal.revise(new, batch, write, greatest)
+        return write.call_args.args[0].changed.collect()
 
     assert sorted(revised(0, (1000, 5), (1001, 5))) == [(1000, 5), (1001, 5)]
     assert revised(1, (2000, 5)) == [(2000, 5)]
@@ -87,6 +90,13 @@ def test_live_chain_gives_the_same_events_and_stops_all_stages(spark, awkward_ta
     assert_matches_sql(result, CHAINED_ENRICHERS, awkward_tables)
 
 
+def test_nothing_is_replayed_into_a_named_broker_unasked(spark, awkward_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROKER_SETTING, str(tmp_path))
+    assert broker_topic_enrichers(session, awkward_tables).isEmpty()
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_broker_options():
     topic = topic_at("kafka://a.invalid:9092,b.invalid:9092/in?maxOffsetsPerTrigger=9&kafka.acks=1")
     client = {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092", "kafka.acks": "1"}
