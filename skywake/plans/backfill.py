@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Sequence
 from datetime import date
@@ -14,7 +15,7 @@ from skywake.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, arrival_ms, bu
 from skywake.operators.enrich import NEIGHBOUR_COUNT, enriched
 from skywake.operators.skew import lookup_join
 from skywake.session import side_by_side
-from skywake.sources.batch_table import BatchTable
+from skywake.sources.batch_table import BATCH, BatchTable
 from skywake.sources.messages import WITH_NEIGHBOURS
 from skywake.sources.tables import EVENT_COLUMNS, SCHEMAS, is_event, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder
@@ -27,9 +28,10 @@ _EPOCH = date(1970, 1, 1)
 class EnrichedHistory:
     """Archived events with all three enrichments, partitioned by their UTC date.
 
-    Every write adds one batch that supersedes whole dates. Readers see it entirely or not at all,
-    so a run that is stopped midway can simply be started again. ``merge_action`` tells what the
-    last merge to touch a row did with it; it is ``kept`` until one does.
+    A backfill adds one batch that supersedes whole dates, and a merge one that supersedes only the
+    rows of the buckets it touches. Readers see a batch entirely or not at all, so a run that is
+    stopped midway can simply be started again. ``merge_action`` tells what the last merge to touch
+    a row did with it; it is ``kept`` until one does.
     """
 
     def __init__(
@@ -43,14 +45,28 @@ class EnrichedHistory:
             return BatchTable(spark, f"{path}/{name}", columns, partition_by="event_date")
 
         added = "address string, merge_action string"
-        self.events = by_date("events", f"position_id bigint, {WITH_NEIGHBOURS.schema}, {added}")
+        schema = f"position_id bigint, {WITH_NEIGHBOURS.schema}, {added}"
+        self.events = by_date("events", schema)
+        # ``backfills`` counts the backfills that came before a merge.
+        merged = f"{schema}, event_date date, backfills bigint"
+        self.merges = BatchTable(spark, f"{path}/merges", merged, ["position_id"])
         self.quarantine = by_date("quarantine", SCHEMAS["plane_positions"])
         self.width_ms = width_ms
         self.k = k
 
     def read(self) -> DataFrame:
         """The enriched events as they stand."""
-        return self.events.latest_partitions()
+        filled = self.events.latest_partitions()
+        if not self.merges.has_batch(0):
+            return filled.drop(BATCH)
+        merged = self.merges.latest_rows()
+        marked = lookup_join(filled, merged.select("position_id", "backfills"), ["position_id"])
+        unmerged = marked.where(F.zeroifnull("backfills") <= F.col(BATCH)).drop(BATCH)
+        newest = {day or "": batch for day, batch in self.events.partition_batches().items()}
+        day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
+        filled_in = F.from_json(F.lit(json.dumps(newest)), "map<string, int>")[day]
+        standing = merged.where(F.coalesce(filled_in, F.lit(-1)) < F.col("backfills"))
+        return unmerged.unionByName(standing).drop("backfills")
 
     def backfill(self, positions: DataFrame, dates: Sequence[date] = ()) -> None:
         """Enrich archive rows, and quarantine those that are not events.
@@ -86,28 +102,28 @@ class EnrichedHistory:
         table, number = self.read(), bucket(width_ms=self.width_ms)
         offered = checkpointed(positions.where(is_event()).select(*_REPORT))
         ids = offered.select("position_id")
-        namesakes = checkpointed(lookup_join(table.select(*_REPORT), ids, ["position_id"], "inner"))
+        # Records are numbered as they arrive, so the range of the ids spares most of the scan.
+        least, greatest = ids.agg(F.min("position_id"), F.max("position_id")).first()
+        known = table.where(F.col("position_id").between(least, greatest)).select(*_REPORT)
+        namesakes = checkpointed(lookup_join(known, ids, ["position_id"], "inner"))
         new = checkpointed(offered.join(namesakes, list(_REPORT), "left_anti"))
         if new.isEmpty():
             return
 
         # An event whose time is corrected also changes the bucket that it leaves.
         changed = new.unionByName(namesakes.join(new, "position_id", "left_semi"))
-        touched = changed.select(number.alias("bucket"), F.lit(True).alias("touched"))
-        touched = checkpointed(touched.distinct())
-        dates = self._dates_of(touched)
-        table = table.where(_is_on(dates)).withColumn("bucket", number)
-        table = lookup_join(table, touched, ["bucket"])
-
-        peers = table.where("touched").select(*_REPORT).join(new, "position_id", "left_anti")
+        touched = checkpointed(changed.select(number.alias("bucket")).distinct())
+        nearby = table.where(_is_on(self._dates_of(touched))).withColumn("bucket", number)
+        peers = lookup_join(nearby, touched, ["bucket"], "inner").select(*_REPORT)
+        peers = peers.join(new, "position_id", "left_anti")
         redone = checkpointed(
             peers.withColumn("merge_action", F.lit("refreshed"))
             .unionByName(new.withColumn("merge_action", F.lit("inserted")))
             .withColumn("event_date", utc_date("event_ms"))
         )
-        kept = table.where(F.col("touched").isNull()).drop("touched")
-        rows = kept.unionByName(enriched(redone, self.width_ms, self.k))
-        self.events.append(rows, self.events.next_batch(), dates)
+        backfills = F.lit(self.events.next_batch()).cast("long")
+        rows = enriched(redone, self.width_ms, self.k).withColumn("backfills", backfills)
+        self.merges.upsert(rows, self.merges.next_batch())
 
     def _dates_of(self, buckets: DataFrame) -> list[date | None]:
         """The dates on which buckets begin or end; None stands for times beyond the calendar."""

@@ -6,9 +6,11 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from skywake.operators.enrich import enriched
 from skywake.plans.backfill import EnrichedHistory
+from skywake.sources import batch_table
 from skywake.sources.batch_table import BatchTable
 from skywake.sources.folders import Folder
 from tests.comparison import assert_same_rows
@@ -57,28 +59,45 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path):
 
     for _ in range(2):
         history.merge(positions(spark, late, first_id=5))
-    assert history.events.next_batch() == 2
+    assert (history.events.next_batch(), history.merges.next_batch()) == (1, 1)
     at_once = enriched(positions(spark, staying + late)).drop("arrived_at", "bucket")
     assert_same_rows(history.read().select(*at_once.columns), at_once)
     actions = [row.merge_action for row in history.read().orderBy("position_id").collect()]
     assert actions == ["refreshed", "kept", "kept", "refreshed"] + ["inserted"] * 3
 
 
-def test_later_batches_supersede_and_withdraw_rows_across_a_compaction(spark, tmp_path):
+def test_a_merge_writes_only_its_bucket_and_a_later_backfill_supersedes_it(spark, tmp_path):
+    history = EnrichedHistory(spark, str(tmp_path))
+    day = [(n % 2, MIDNIGHT + 500 * n, 1.0) for n in range(200)]
+    history.backfill(positions(spark, day))
+    history.merge(positions(spark, [(7, MIDNIGHT + 3001, 1.0), (7, 5, 1.0)], first_id=900))
+    assert_same_rows(history.merges.all_rows().select("position_id"), [(7,), (8,), (900,), (901,)])
+    assert (history.events.all_rows().count(), history.read().count()) == (200, 202)
+
+    history.backfill(positions(spark, day[:10]), [date(2025, 3, 2)])
+    expected = [(n, "kept") for n in range(1, 11)] + [(901, "inserted")]
+    assert_same_rows(history.read().select("position_id", "merge_action"), expected)
+
+
+def test_later_batches_supersede_and_withdraw_rows_across_merged_runs(spark, tmp_path):
     schema = "id int, value string, withdrawn boolean"
-    table = BatchTable(spark, str(tmp_path), schema, ["id"])
+    table = BatchTable(spark, str(tmp_path), schema, ["id"], sort_by="id")
     assert table.latest_rows().isEmpty()
 
-    def append(batch: int, *rows: tuple) -> None:
-        table.append(spark.createDataFrame(rows, schema).coalesce(1), batch)
-
-    append(0, (1, "a", False), (2, "a", False), (3, "a", False))
-    append(1, (1, "b", False), (2, None, True))
-    append(1, (1, "written twice", False))
-    table.compact()
-    assert_same_rows(table.latest_rows(), [(1, "b"), (3, "a")])
-    append(2, (2, "c", False))
-    append(3, (3, None, True))
-    assert_same_rows(table.latest_rows(), [(1, "b"), (2, "c")])
-    assert table.latest_rows(lambda rows: rows.where("value = 'a'")).isEmpty()
-    assert not any("batch=0" in name for name in table.latest_rows().inputFiles())
+    def upsert(batch: int, *rows: tuple) -> None:
+        table.upsert(spark.createDataFrame(rows, schema).coalesce(1), batch)
+
+    with patch.object(batch_table, "RUN_BATCHES", 2):
+        upsert(0, (1, "a", False), (2, "a", False), (3, "a", False))
+        upsert(1, (1, "b", False), (2, None, True))
+        upsert(1, (1, "written twice", False))
+        assert_same_rows(table.latest_rows(), [(1, "b"), (3, "a")])
+        upsert(2, (2, "c", False))
+        upsert(3, (3, None, True))
+        upsert(4, (4, "d", False))
+        assert_same_rows(table.latest_rows(), [(1, "b"), (2, "c"), (4, "d")])
+        assert_same_rows(table.latest_rows(F.col("id") > 1, before=3), [(2, "c"), (3, "a")])
+        folders = {name.split("/")[-2] for name in table.latest_rows().inputFiles()}
+    assert folders == {"batch=3", "batch=4"}
+    rewritten = spark.read.parquet(str(tmp_path / "_runs-of-2" / "batch=3"))
+    assert_same_rows(rewritten.select("id"), [(2,), (3,)])
