@@ -12,22 +12,27 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from skywake.catalog import CURRENT_OUTPUTS, all_queries
-from skywake.functions.clock import SECOND_MS, WATERMARK_DELAY_MS
+from skywake.functions.clock import DAY_MS, SECOND_MS, WATERMARK_DELAY_MS
 from skywake.operators.enrich import NEIGHBOUR_COUNT
 from skywake.operators.proximity import CLOSE
 from skywake.plans.addresses import geocode_archive
 from skywake.plans.backfill import EnrichedHistory
-from skywake.plans.consumers import ADDRESS_GROUP, AddressConsumer
+from skywake.plans.consumers import AddressConsumer, lag_report
 from skywake.plans.geocoder_log import GeocodeCache
+from skywake.plans.ghosts import repair_ghosts
 from skywake.plans.payloads import decode_whole_batches, republish
+from skywake.plans.retention import expire_messages
 from skywake.session import build_session
-from skywake.sources.geocoder import HTTP_CLIENTS, GeocodingService
-from skywake.sources.tables import read_as
+from skywake.sources.geocoder import HTTP_CLIENTS, HTTP_CONNECTIONS, GeocodingService
+from skywake.sources.tables import read_checked
 from skywake.sources.topics import FolderTopic
 from skywake.streaming import fleet, presence, topic_jobs
 from skywake.streaming.address_job import Chain, start_address_job
-from skywake.streaming.closed_seconds import start_closed_seconds
+from skywake.streaming.closed_seconds import merge_untimely, start_closed_seconds
+from skywake.streaming.commit_log import ADDRESS_GROUP
 from skywake.streaming.enrichers import Scope, nearest_planes_job, velocity_job
 from skywake.streaming.runner import LIVE, Intake, Locations, Pace, await_all
 
@@ -53,7 +58,10 @@ OPTIONS = {
     "strict": dict(action="store_true", help="stop at the first invalid message"),
     "geocoder_url": dict(help="the geocoding service (default: the built-in rule)"),
     "retries": dict(type=int, default=0, help="further attempts after a failed lookup"),
-    "clients": dict(type=int, default=HTTP_CLIENTS, help="lookups at once (default: %(default)s)"),
+    "clients": dict(type=int, default=HTTP_CLIENTS, help="tasks that ask (default: %(default)s)"),
+    "connections": dict(type=int, default=HTTP_CONNECTIONS, help="per task (default: %(default)s)"),
+    "cache": dict(help="folder of cache-answers; its tiles are not asked about again"),
+    "retention_ms": dict(type=int, default=DAY_MS, help="age to keep (default: %(default)s)"),
     "broker": dict(required=True, help="kafka://host:port"),
     "cells": dict(required=True, help="Parquet table of addresses by map cell"),
     "commits": dict(required=True, help="Parquet table of committed offsets"),
@@ -69,7 +77,7 @@ _COMPOUNDS = {
     "spark": (),
     "at": ("source", "sink", "checkpoint", "quarantine"),
     "pace": ("interval", "drain", "files_per_batch"),
-    "geocoder": ("geocoder_url", "retries", "clients"),
+    "geocoder": ("geocoder_url", "retries", "clients", "connections"),
     "intake": ("strict",),
 }
 
@@ -95,9 +103,10 @@ def run_nearest(spark, at, pace, scope, width_ms, neighbours, intake) -> None:
 
 
 @command
-def run_address(spark, at, pace, geocoder, intake) -> None:
-    """Stream neighbour messages, adding the geocoder's address."""
-    await_all(start_address_job(spark, at, pace, geocoder, intake))
+def run_address(spark, at, pace, geocoder, intake, group, cache) -> None:
+    """Stream neighbour messages, adding the geocoder's address and committing their offsets."""
+    cached = GeocodeCache(spark, cache).read() if cache else None
+    await_all(start_address_job(spark, at, pace, geocoder, intake, group=group, cached=cached))
 
 
 @command
@@ -116,7 +125,13 @@ def run_broker_chain(spark, broker, folder, pace, geocoder) -> None:
 @command
 def run_closed_seconds(spark, at, pace, delay_ms, width_ms, neighbours) -> None:
     """Stream position messages, enriching each second once the watermark closes it."""
-    await_all(*start_closed_seconds(spark, at, pace, delay_ms, width_ms, neighbours))
+    await_all(start_closed_seconds(spark, at, pace, delay_ms, width_ms, neighbours))
+
+
+@command
+def run_merge_untimely(spark, at, delay_ms, width_ms, neighbours) -> None:
+    """Merge the events that closed-seconds set aside into its output; takes that job's options."""
+    merge_untimely(spark, at, delay_ms, width_ms, neighbours)
 
 
 @command
@@ -146,7 +161,7 @@ def run_preview(spark, at, pace) -> None:
 @command
 def run_closed_minutes(spark, at, pace, delay_ms) -> None:
     """Stream positions, appending each plane's minute once the watermark closes it."""
-    await_all(*fleet.start_closed_minutes(spark, at, pace, delay_ms))
+    await_all(fleet.start_closed_minutes(spark, at, pace, delay_ms))
 
 
 @command
@@ -164,7 +179,7 @@ def run_plane_states(spark, at, pace) -> None:
 @command
 def run_address_visits(spark, at, pace, cells) -> None:
     """Stream positions, tracking each plane's stays over an address."""
-    entries = read_as(spark, cells, "geocode_cells")
+    entries = read_checked(spark, cells, "geocode_cells")
     await_all(presence.start_address_visits(spark, at, entries, pace))
 
 
@@ -178,47 +193,67 @@ def run_signal_loss(spark, at, pace) -> None:
 def run_backfill(spark, source, sink, width_ms, neighbours, dates) -> None:
     """Enrich archived positions into a history that is partitioned by date."""
     history = EnrichedHistory(spark, sink, width_ms, neighbours)
-    history.backfill(read_as(spark, source, "plane_positions"), dates)
+    history.backfill(read_checked(spark, source, "plane_positions"), dates)
 
 
 @command
 def run_merge_late(spark, source, sink, width_ms, neighbours) -> None:
     """Merge late positions into the history, correcting the seconds they fall in."""
     history = EnrichedHistory(spark, sink, width_ms, neighbours)
-    history.merge(read_as(spark, source, "plane_positions"))
+    history.merge(read_checked(spark, source, "plane_positions"))
 
 
 @command
 def run_resume(spark, source, commits, sink, group, geocoder) -> None:
     """Add addresses to the neighbour messages beyond a consumer group's committed offsets."""
     consumer = AddressConsumer(spark, sink, group, geocoder)
-    topic = read_as(spark, source, "neighbour_messages")
-    consumer.catch_up(topic, read_as(spark, commits, "offset_commits"))
+    topic = FolderTopic(source).messages(spark)
+    consumer.catch_up(topic, read_checked(spark, commits, "offset_commits"))
+
+
+@command
+def run_lag(spark, source, commits, output) -> None:
+    """Report how far each consumer group of a topic folder is behind."""
+    topic = FolderTopic(source).messages(spark)
+    _put_out(lag_report(topic, read_checked(spark, commits, "offset_commits")), output)
+
+
+@command
+def run_expire(spark, source, commits, retention_ms, output) -> None:
+    """Expire a topic folder's old messages that its consumers have processed, and count them."""
+    progress = read_checked(spark, commits, "offset_commits")
+    _put_out(expire_messages(FolderTopic(source), progress, retention_ms), output)
+
+
+@command
+def run_repair_ghosts(spark, source, sink) -> None:
+    """Give the archived positions of garbled plane ids back to the planes that they echo."""
+    repair_ghosts(read_checked(spark, source, "plane_positions"), sink)
 
 
 @command
 def run_geocode(spark, source, sink, geocoder) -> None:
     """Add addresses to archived positions, asking the service once for each place."""
-    positions = read_as(spark, source, "plane_positions")
+    positions = read_checked(spark, source, "plane_positions")
     geocode_archive(positions, sink, geocoder)
 
 
 @command
 def run_cache_answers(spark, source, sink) -> None:
     """Merge whole days of the geocoder's call log into the cache of answers."""
-    GeocodeCache(spark, sink).merge_calls(read_as(spark, source, "geocode_calls"))
+    GeocodeCache(spark, sink).merge_calls(read_checked(spark, source, "geocode_calls"))
 
 
 @command
 def run_decode(spark, source, sink, strict) -> None:
     """Write the events of the 5-second deliveries of neighbour messages that have no fault."""
-    decode_whole_batches(read_as(spark, source, "neighbour_messages"), sink, strict)
+    decode_whole_batches(FolderTopic(source).messages(spark), sink, strict)
 
 
 @command
 def run_republish(spark, source, sink) -> None:
     """Publish archived positions as messages in a topic folder."""
-    republish(read_as(spark, source, "plane_positions"), FolderTopic(sink))
+    republish(read_checked(spark, source, "plane_positions"), FolderTopic(sink))
 
 
 @command
@@ -233,11 +268,7 @@ def run_report(spark, name, tables, output) -> None:
     query = all_queries().get(name)
     if query is None:
         raise SystemExit(f"there is no query named {name}; the list command shows them")
-    result = query(spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _put_out(query(spark, tables), output)
 
 
 @command
@@ -277,12 +308,19 @@ def _argument(parameter: str, options: argparse.Namespace) -> object:
     if parameter == "pace":
         return Pace(None if options.drain else options.interval, options.files_per_batch)
     if parameter == "geocoder":
-        return GeocodingService.at(options.geocoder_url, options.retries, options.clients)
+        return GeocodingService.at(*(getattr(options, name) for name in _COMPOUNDS[parameter]))
     if parameter == "intake":
         return Intake.STRICT if options.strict else Intake.TOLERANT
     return getattr(options, parameter)
 
 
+def _put_out(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 

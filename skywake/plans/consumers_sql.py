@@ -2,7 +2,7 @@
 
 from skywake.sources.tables_sql import ADDRESS, NEIGHBOUR_MESSAGES
 
-_COMMITS = """
+LATEST_COMMITS = """
 commits AS (
     SELECT consumer_group, topic_partition,
            last(next_offset ORDER BY committed_at, next_offset) AS committed_offset
@@ -10,7 +10,7 @@ commits AS (
 )"""
 
 CONSUMER_LAG = f"""
-WITH {_COMMITS},
+WITH {LATEST_COMMITS},
 offered AS (
     SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM commits)) AS consumer_group
     FROM neighbour_messages
@@ -22,7 +22,7 @@ FROM offered LEFT JOIN commits USING (consumer_group, topic_partition) GROUP BY
 """
 
 ADDRESS_ENRICHER_RESUME = f"""
-WITH {NEIGHBOUR_MESSAGES}, {_COMMITS}
+WITH {NEIGHBOUR_MESSAGES}, {LATEST_COMMITS}
 SELECT topic_partition, topic_offset, plane_id, event_ms, {ADDRESS} AS address
 FROM events JOIN commits USING (topic_partition)
 WHERE consumer_group = 'address_enricher' AND topic_offset >= committed_offset

@@ -10,12 +10,14 @@ from tests.overlap import overlapping
 
 _STREAM = "--sink {out} --checkpoint {out}-checkpoint --drain --source {tables}/"
 _BATCH = "--sink {out} --source {tables}/"
+_COMMITS_REPORT = " --commits {tables}/offset_commits.parquet --output {out}"
 COMMAND_LINES = {
     "velocity": _STREAM + "position_messages.parquet --scope delivery --width-ms 60000",
     "nearest": _STREAM + "velocity_messages.parquet --neighbours 2",
     "address": _STREAM + "neighbour_messages.parquet --retries 1",
     "chain": "--folder {out} --drain --source {tables}/position_messages.parquet",
     "closed-seconds": _STREAM + "position_messages.parquet --delay-ms 5000",
+    "merge-untimely": _BATCH + "position_messages.parquet --checkpoint {out}-checkpoint",
     "archive": _STREAM + "position_messages.parquet --quarantine {out}-quarantine",
     "deduplicate": _STREAM + "position_messages.parquet",
     "proximity-alerts": _STREAM + "position_messages.parquet --radius 0.01",
@@ -28,17 +30,26 @@ COMMAND_LINES = {
     "backfill": _BATCH + "plane_positions.parquet --dates 2025-03-01 2025-03-02",
     "merge-late": _BATCH + "plane_positions.parquet",
     "resume": _BATCH + "neighbour_messages.parquet --commits {tables}/offset_commits.parquet",
+    "lag": "--source {tables}/neighbour_messages.parquet" + _COMMITS_REPORT,
+    "expire": "--source {out}-topic" + _COMMITS_REPORT,
+    "repair-ghosts": _BATCH + "plane_positions.parquet",
     "geocode": _BATCH + "plane_positions.parquet",
     "cache-answers": _BATCH + "geocode_calls.parquet",
     "decode": _BATCH + "neighbour_messages.parquet",
     "republish": _BATCH + "plane_positions.parquet",
     "report": "--name velocity_rollup --tables {tables} --output {out}",
 }
+# What must have run before the commands that change another's output.
+PREPARATIONS = {
+    "merge-untimely": f"closed-seconds {_STREAM}position_messages.parquet",
+    "expire": "republish --sink {out}-topic --source {tables}/plane_positions.parquet",
+}
 # Where the commands that write several tables put their main one.
 MAIN_TABLES = {
     "chain": "address/output",
     "backfill": "events",
-    "merge-late": "events",
+    "merge-late": "merges",
+    "repair-ghosts": "positions",
     "resume": "events",
     "geocode": "positions",
 }
@@ -51,8 +62,9 @@ def outputs(request, spark, awkward_tables, tmp_path_factory):
     root = tmp_path_factory.mktemp("commands")
 
     def run(command: str):
-        words = [command, *COMMAND_LINES[command].split()]
-        cli.main([word.format(tables=awkward_tables, out=root / command) for word in words])
+        lines = PREPARATIONS.get(command), f"{command} {COMMAND_LINES[command]}"
+        for line in filter(None, lines):
+            cli.main([w.format(tables=awkward_tables, out=root / command) for w in line.split()])
         if command in EXPORTED_AS:
             source, sink = (str(root / name) for name in (command, f"{command}-export"))
             cli.main(["export", "--kind", EXPORTED_AS[command], "--source", source, "--sink", sink])
@@ -84,3 +96,9 @@ def test_list_describes_every_query(capsys):
 def test_wrong_usage_is_refused(spark, line):
     with pytest.raises(SystemExit):
         cli.main(line.split())
+
+
+def test_a_source_without_the_needed_columns_is_refused(spark, awkward_tables, tmp_path):
+    source = f"{awkward_tables}/position_messages.parquet"
+    with pytest.raises(ValueError, match="lacks position_id, plane_id"):
+        cli.main(["merge-late", "--source", source, "--sink", str(tmp_path)])
