@@ -26,8 +26,8 @@ def expire_messages(
     Returns the ``kept`` and ``expired`` counts of each ``topic_partition``.
     """
     spark, arrival_us = commits.sparkSession, F.unix_micros("arrived_at")
-    end = topic.table(spark).next_batch()
-    messages = topic.messages(spark, before=end)
+    batches = topic.batches(spark)
+    messages = topic.messages(spark, batches)
     positions = latest_commits(commits).groupBy("topic_partition")
     partitions = checkpointed(
         messages.groupBy("topic_partition")
@@ -42,7 +42,7 @@ def expire_messages(
     judged = lookup_join(messages, needed, ["topic_partition"])
     counts = F.count_if(stays).alias("kept"), F.count_if(~stays).alias("expired")
     report = checkpointed(judged.groupBy("topic_partition").agg(*counts))
-    topic.retain(judged.where(stays), before=end)
+    topic.retain(judged.where(stays), batches)
     return report
 
 

@@ -7,6 +7,7 @@ the message it stems from. Its revision is 0, or greater if it corrects one that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -62,7 +63,8 @@ def earliest_unread_arrival(
     Spark takes files by their time of modification. The stream has come as far as ``modified_ms``,
     and has ``read`` these paths of that very time. Older files are not opened.
     """
-    rows = spark.read.schema("arrived_at timestamp").parquet(path, recursiveFileLookup=True)
+    reader = spark.read.schema("arrived_at timestamp, revision bigint")
+    rows = reader.parquet(path, recursiveFileLookup=True).where(is_first_sending())
     is_newer = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(modified_ms))
     unread = rows.where(is_newer & ~_source_file()["path"].isin(list(read)))
     return unread.agg(F.min(arrival_ms())).first()[0]
@@ -103,19 +105,24 @@ class FolderTopic:
         folder = Folder(spark, self.path)
         return folder.child(_CHANGES) if folder.has(_CHANGES) else self.path
 
-    def messages(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The messages as they stand, or those published ``before`` a batch, less expired ones."""
+    def messages(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
+        """The messages as they stand, less the expired ones; if asked, only of some ``batches``."""
         sent = spark.read.schema(f"{MESSAGE_SCHEMA}, {BATCH} bigint").parquet(self.path)
-        number = F.coalesce(BATCH, F.lit(0))
-        if before:
-            sent = sent.where(number < before)
-        generations = self._generations(spark)
-        if not generations:
+        if batches is not None:
+            sent = sent.where(_is_in(batches))
+        generation, superseded = self._newest_generation(spark)
+        if not superseded:
             return sent.select(*_MESSAGE_COLUMNS)
-        retained = self._retained(spark, generations - 1)
-        (end,) = retained.batches()
-        newer = sent.where(~number.between(0, end - 1)).select(*_MESSAGE_COLUMNS)
-        return retained.all_rows().join(newer, list(MESSAGE_KEY), "left_anti").union(newer)
+        retained = self._retained(spark, generation, superseded).all_rows()
+        newer = sent.where(~_is_in(superseded)).select(*_MESSAGE_COLUMNS)
+        return retained.join(newer, list(MESSAGE_KEY), "left_anti").union(newer)
+
+    def batches(self, spark: SparkSession) -> range:
+        """The numbers of the batches so far, in a folder that only :meth:`publish` has filled."""
+        table = self.table(spark)
+        if {name.partition("=")[0] for name in table.folder.matching("[^_.]*")} != {BATCH}:
+            raise ValueError(f"{self.path} does not consist of published batches")
+        return range(min([0, *table.batches()]), table.next_batch())
 
     def table(self, spark: SparkSession) -> BatchTable:
         """The published batches."""
@@ -151,21 +158,30 @@ class FolderTopic:
             current.retract(corrections.select(*MESSAGE_KEY, F.col("replaces").alias(BATCH)), batch)
         current.append(sendings, batch)
 
-    def retain(self, kept: DataFrame, before: int) -> None:
-        """Let a few merged files of ``kept`` messages stand for all batches ``before`` a number.
+    def retain(self, kept: DataFrame, batches: range) -> None:
+        """Let a few merged files of ``kept`` messages stand for the :meth:`batches` of some time.
 
         They are a new generation, which :meth:`messages` sees entirely or not at all. The batches
         and generations that it supersedes are left as they are, since a stream may be reading them.
         """
-        generation = self._retained(kept.sparkSession, self._generations(kept.sparkSession))
-        generation.append(kept.hint("rebalance"), max(before, 1))
+        spark = kept.sparkSession
+        generation = self._newest_generation(spark)[0] + 1
+        self._retained(spark, generation, batches).append(kept.hint("rebalance"), batches.stop)
+
+    def _newest_generation(self, spark: SparkSession) -> tuple[int, range]:
+        """Its number and the batches that it stands for, as its path spells them."""
+        names = Folder(spark, self.path).matching(f"{_RETAINED}/*/from=*/{BATCH}=*")
+        numbers = (tuple(map(int, re.findall(r"-?\d+", name))) for name in names)
+        generation, first, end = max(numbers, default=(-1, 0, 0))
+        return generation, range(first, end)
+
+    def _retained(self, spark: SparkSession, generation: int, batches: range) -> BatchTable:
+        path = f"{self.path}/{_RETAINED}/{generation}/from={batches.start}"
+        return BatchTable(spark, path, MESSAGE_SCHEMA)
 
-    def _generations(self, spark: SparkSession) -> int:
-        names = Folder(spark, self.path).matching(f"{_RETAINED}/*/{BATCH}=*")
-        return max((int(name.split("/")[1]) + 1 for name in names), default=0)
 
-    def _retained(self, spark: SparkSession, generation: int) -> BatchTable:
-        return BatchTable(spark, f"{self.path}/{_RETAINED}/{generation}", MESSAGE_SCHEMA)
+def _is_in(batches: range) -> Column:
+    return F.col(BATCH).between(batches.start, batches.stop - 1)
 
 
 @dataclass(frozen=True)

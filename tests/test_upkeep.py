@@ -37,7 +37,7 @@ def test_retention_keeps_what_is_pending_recent_or_last(spark, tmp_path):
         report = expire_messages(topic, commits)
         assert_same_rows(report, list(zip([0, 1, 2], [2, 1, 2], expired)))
         assert_same_rows(topic.messages(spark), kept)
-    assert len(list(tmp_path.glob("_retained/1/batch=*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("_retained/1/*/*/*.parquet"))) == 1
     assert_same_rows(lag_report(topic.messages(spark), commits), lag)
 
     later = [(0, 9, instant(2 * DAY), "y")]
@@ -45,6 +45,11 @@ def test_retention_keeps_what_is_pending_recent_or_last(spark, tmp_path):
     assert_same_rows(topic.messages(spark), kept + later)
 
 
+def test_retention_refuses_files_that_it_could_not_tell_from_later_ones(spark, awkward_tables):
+    with pytest.raises(ValueError, match="published batches"):
+        expire_messages(FolderTopic(awkward_tables), as_frame(spark, "offset_commits", []))
+
+
 def test_every_archive_row_is_written_once_with_its_owner(either_spark, tmp_path):
     reports = [(1, ms, 0.0, 0.0, 0.0, 5.0) for ms in (0, 1)]
     reports += [(ghost, 0, 0.0, 0.0, 0.0, 5.0) for ghost in range(100, 200)]
