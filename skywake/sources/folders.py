@@ -23,6 +23,10 @@ class Folder:
         """Full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that have another default."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))

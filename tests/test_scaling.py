@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -13,7 +14,7 @@ from skywake.catalog import all_queries
 from skywake.operators.components import connected_components
 from skywake.operators.skew import SALT, HotKeys, fits_broadcast, lookup_join
 from skywake.session import Limits, side_by_side
-from skywake.sources.workspace import checkpointed, shared_folder
+from skywake.sources.workspace import checkpointed, scratch_tables, shared_folder
 from tests.comparison import assert_same_rows
 
 
@@ -66,6 +67,16 @@ def test_checkpoints_are_reliable_and_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
 
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    settings = dict(spark.conf.getAll)
+    with pytest.raises(OSError), scratch_tables(spark) as store:
+        file = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists() and file.parents[2] == Path(shared_folder(spark))
+        raise OSError("made-up outage")
+    assert not file.parents[1].exists() and file.parents[2].exists()
+    assert settings.items() <= spark.conf.getAll.items()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
