@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +60,7 @@ def write_token_shards(
     if folder.has("manifest"):
         raise FileExistsError(f"{path} holds token shards already")
     folder.create()
-    root, tokenizer_path = folder.path, tokenizer_path or default_tokenizer_path()
+    root, tokenizer_path = folder.uri(), tokenizer_path or default_tokenizer_path()
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = Encoder(tokenizer_path), 0
@@ -70,7 +69,7 @@ def write_token_shards(
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             task = shard["task"][0].as_py()
             name = f"{task:06}-{written:012}-{uuid.uuid4().hex}.wm"
-            files, location = _locate(root, name)
+            files, location = fs.FileSystem.from_uri(f"{root}/{name}")
             with files.open_output_stream(location) as file:
                 write_shard(file, ids, shard["doc_id"].to_numpy(), bounds)
             entry = {"file": name, "n_documents": len(shard), "n_tokens": len(ids)}
@@ -88,7 +87,7 @@ def write_token_shards(
         placed = shards.join(totals.select("task", earlier.alias("earlier")), "task")
         start = (F.col("earlier") + F.col("before")).alias("start")
         stored(placed.select("file", "n_documents", "n_tokens", start), folder.child("manifest"))
-    return TokenShards(spark, root)
+    return TokenShards(spark, folder.path)
 
 
 @dataclass(frozen=True)
@@ -151,7 +150,7 @@ class TokenShards:
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each ``position``. Those outside the sequence give no row."""
-        root = self.path
+        root = Folder(self.spark, self.path).uri()
 
         def look_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
@@ -173,7 +172,7 @@ class TokenShards:
 
     def _ask(self, question: Callable[[Shard, int], dict], schema: str) -> DataFrame:
         """The columns that a function gives for each shard and its start, as one table."""
-        root = self.path
+        root = Folder(self.spark, self.path).uri()
 
         def run(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in entries for entry in batch.to_pylist()):
@@ -198,13 +197,8 @@ def _in_shards(rows: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def _locate(root: str, name: str) -> tuple[fs.FileSystem, str]:
-    path = f"{root}/{name}"
-    return fs.FileSystem.from_uri(path) if urlparse(path).scheme else (fs.LocalFileSystem(), path)
-
-
 @contextmanager
 def _opened(root: str, name: str) -> Iterator[Shard]:
-    files, location = _locate(root, name)
+    files, location = fs.FileSystem.from_uri(f"{root}/{name}")
     with files.open_input_file(location) as file:
         yield Shard(file)
