@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +67,11 @@ def fit_lexicon(
             return start
         proposed = _telling_terms(examples, n_toxic / n_examples, max_terms)
         expected = dict.fromkeys(proposed, 0.0) | start.folded_weights()
-        matches = _matches(examples, list(expected), start.exceptions).toArrow()
+        bare = [word for word in _bare_stems(expected) if not expected[word + STEM]]
+        matches = _matches(examples, list(expected), [*start.exceptions, *bare]).toArrow()
     weights = _most_likely_weights(matches, np.array(list(expected.values())), n_examples, n_toxic)
-    fitted = {term: round(weight, 6) for term, weight in zip(expected, weights.tolist())}
-    return Lexicon({t: w for t, w in fitted.items() if w >= _LEAST_WEIGHT}, start.exceptions)
+    fitted = {t: round(w, 6) for t, w in zip(expected, weights.tolist()) if w >= _LEAST_WEIGHT}
+    return Lexicon(fitted, [*start.exceptions, *(word for word in bare if word + STEM in fitted)])
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
@@ -120,7 +121,29 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
         clean > 0, clean * F.log((1 - precision) / (1 - toxic_share))
     ).otherwise(0)
     telling = totals.where((toxic >= _LEAST_TOXIC_EXAMPLES) & (precision >= (1 + toxic_share) / 2))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
+    best = telling.orderBy(evidence.desc(), "term").select("term", "examples").take(max_terms)
+    return _most_specific(dict(best))
+
+
+def _most_specific(examples: Mapping[str, int]) -> list[str]:
+    """Leave out each stem that finds no more examples than a longer term, as "path*" would."""
+    needless = {
+        stem
+        for term, count in examples.items()
+        for length in _STEM_LENGTHS
+        if (stem := term[:length] + STEM) != term and examples.get(stem) == count
+    }
+    return [term for term in examples if term not in needless]
+
+
+def _bare_stems(terms: Collection[str]) -> list[str]:
+    """The stems that, as whole words, no other term matches.
+
+    A learned stem was counted in longer words only, so the word itself becomes an exception.
+    """
+    matcher = Matcher(terms, ())
+    words = [term.removesuffix(STEM) for term in terms if term.endswith(STEM)]
+    return [word for word in words if len(matcher.count([word])) == 1]
 
 
 def _matches(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> DataFrame:

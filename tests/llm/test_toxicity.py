@@ -60,7 +60,7 @@ def test_learning_finds_the_stem_and_not_its_company(spark):
     rows = labelled_texts()
     labels = made_up.table(spark, [(n, 1, y) for n, (_, y) in enumerate(rows)], SCHEMAS["labels"])
     lexicon = fit_lexicon(made_up.documents(spark, [text for text, _ in rows]), labels)
-    probes = ["a grumbix and a grumbette", "a harbour by a harbour", "an idiot and a moron"]
+    probes = ["a grumbix and a grumbette", "a grumpy grumb harbour", "an idiot and a moron"]
     kept = drop_toxic(made_up.documents(spark, probes), lexicon)
     assert [row.doc_id for row in kept.collect()] == [1]
 
