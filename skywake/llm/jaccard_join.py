@@ -55,27 +55,32 @@ class Groups(NamedTuple):
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = False,
 ) -> Groups:
     """Group documents by the transitive closure of their links. A tie with the threshold links.
 
     ``block_sets`` is how many sets a task compares at once; it never changes the components.
+    ``count_links`` adds ``n_links``: how many other documents each links with, copies included.
+    That takes a comparison of every two different sets of a component, so it is off by default.
 
     A null text or one without words has an empty set and links with nothing, not even its like.
     Rows without an id are left out, and rows that share one count once, with the greatest text.
     Other columns are ignored.
     """
-    return _join(one_row_per_id(docs), similarity, block_sets)
+    return _join(one_row_per_id(docs), similarity, block_sets, count_links)
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each of the :func:`similar_groups`, with all columns."""
     docs = one_row_per_id(docs)
-    members = _join(docs, similarity, BLOCK_SETS).members
+    members = _join(docs, similarity, BLOCK_SETS, count_links=False).members
     return docs.join(growing(members.where("doc_id <> component_id")), "doc_id", "left_anti")
 
 
-def _join(docs: DataFrame, similarity: Similarity, block_sets: int) -> Groups:
+def _join(docs: DataFrame, similarity: Similarity, block_sets: int, count_links: bool) -> Groups:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession) as store:
         classes = store(_equal_sets(store(_fingerprints(docs, similarity)), store))
@@ -97,7 +102,10 @@ def _join(docs: DataFrame, similarity: Similarity, block_sets: int) -> Groups:
             links = links.union(more).distinct()
             components = store(connected_components(links))
         members = _labelled(classes, "representative_id", components)
-        columns = "doc_id", "n_shingles", "component_id", "representative_id"
+        columns = ["doc_id", "n_shingles", "component_id", "representative_id"]
+        if count_links:
+            members = _with_link_counts(store(members), sets, similarity, block_sets, store)
+            columns.append("n_links")
         return Groups(settled(members.select(*columns)), links)
 
 
@@ -162,7 +170,8 @@ def _in_blocks(canopies: DataFrame, block_sets: int, store: Store) -> DataFrame:
     """
     hub = F.max_by("doc_id", F.struct("shared", "doc_id"))
     members = canopies.select("pivot", "doc_id", "shared", "n_shingles")
-    sized = _with_totals(members, ["pivot"], {"load": _load(), "hub": hub}, store)
+    totals = {"load": _load(), "hub": hub, "smallest": F.min("n_shingles")}
+    sized = _with_totals(members, ["pivot"], totals, store)
     return sized.withColumn("blocks", _blocks_for("load", block_sets)).drop("shared", "load")
 
 
@@ -179,16 +188,19 @@ def _blocks(canopies: DataFrame) -> DataFrame:
 def _linkable(canopies: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out the members that have too many shingles of their own to link in their canopy.
 
-    This settles in linear time the documents that have only a stock passage in common.
+    A member's own shingles are in no intersection, and swell its union even with the smallest
+    set. This settles in linear time both the documents that have only a stock passage in common
+    and the copies that were edited too much.
     """
     shingles = canopies.join(sets, "doc_id").select("pivot", "doc_id", F.explode("shingles"))
     holders = shingles.groupBy("pivot", "col").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
     )
     own = holders.where("holders = 1").groupBy("pivot", "doc_id").count()
-    shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    size, unshared = F.col("n_shingles"), F.zeroifnull("count")
+    least_union = F.greatest(size, F.col("smallest") + unshared)
     counted = canopies.join(growing(own), ["pivot", "doc_id"], "left")
-    return counted.where(100 * shared >= similarity.percent * F.col("n_shingles")).drop("count")
+    return counted.where(100 * (size - unshared) >= similarity.percent * least_union).drop("count")
 
 
 def _labelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -216,12 +228,35 @@ def _tiles(members: DataFrame, block_sets: int, store: Store) -> DataFrame:
     block = F.when(is_stray, F.pmod(place, strays)).otherwise(strays + F.pmod(place, mains))
     others = F.explode(_numbers_below(F.when(is_stray, strays + mains).otherwise(strays)))
     paired = sized.where(strays > 0).withColumn("block", block).withColumn("other", others)
-    return paired.where((F.col("block") != F.col("other")) | (strays + mains == 1)).select(
-        "pivot",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "doc_id",
+    needed = paired.where((F.col("block") != F.col("other")) | (strays + mains == 1))
+    return needed.select("pivot", *_tile(), "doc_id")
+
+
+def _tile() -> list[Column]:
+    """The pair of a row's own ``block`` and an ``other`` one."""
+    return [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+
+
+def _with_link_counts(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int, store: Store
+) -> DataFrame:
+    """Add ``n_links``. Links lie within components, and each pair of sets there in one tile."""
+    classes = members.groupBy(
+        "component_id", F.col("representative_id").alias("doc_id"), "n_shingles"
+    ).agg(F.count("*").alias("copies"))
+    classes = store(_with_totals(classes, ["component_id"], {"load": _load()}, store))
+    blocks = _blocks_for("load", block_sets)
+    tiles = (
+        classes.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("other", F.explode(_numbers_below(blocks)))
+        .select("component_id", *_tile(), "block", "doc_id", "copies")
+        .join(sets, "doc_id")
     )
+    count = partial(_count_links, percent=similarity.percent)
+    partners = map_groups(tiles, ["component_id", "low", "high"], count, "doc_id bigint, n bigint")
+    partners = partners.union(classes.select("doc_id", F.col("copies") - 1)).groupBy("doc_id")
+    totals = growing(store(partners.sum("n").toDF("representative_id", "n_links")))
+    return salted_join(members, totals, ["representative_id"])
 
 
 def _verified(
@@ -233,21 +268,38 @@ def _verified(
     return map_groups(members.join(sets, "doc_id"), keys, compare, schema, ["doc_id"]).distinct()
 
 
-def _link_groups(batch: pa.RecordBatch, groups: np.ndarray, percent: int) -> pa.RecordBatch:
-    ids = batch["doc_id"].to_numpy()
+def _compared(batch: pa.RecordBatch, groups: np.ndarray, percent: int) -> Iterator[tuple]:
+    """Each group's rows, with the matrices of their links, intersections and unions."""
     values = batch["shingles"].flatten().to_numpy()
     bounds = bounds_of(batch["shingles"].value_lengths().to_numpy())
-    links = []
     for first, end in pairwise(groups):
         sizes = np.diff(bounds[first : end + 1])
         shared = Sets(values[bounds[first] : bounds[end]], sizes).overlaps()
         unions = sizes[:, None] + sizes - shared
-        for a, b in map(sorted, _spanning_edges(100 * shared >= percent * unions)):
-            links.append((ids[first + a], ids[first + b], shared[a, b], unions[a, b]))
+        yield slice(first, end), 100 * shared >= percent * unions, shared, unions
+
+
+def _link_groups(batch: pa.RecordBatch, groups: np.ndarray, percent: int) -> pa.RecordBatch:
+    ids = batch["doc_id"].to_numpy()
+    links = [
+        (ids[rows][a], ids[rows][b], shared[a, b], unions[a, b])
+        for rows, linked, shared, unions in _compared(batch, groups, percent)
+        for a, b in map(sorted, _spanning_edges(linked))
+    ]
     columns = np.array(links, np.int64).reshape(-1, len(_LINK_COLUMNS)).T
     return pa.record_batch(list(columns), list(_LINK_COLUMNS))
 
 
+def _count_links(batch: pa.RecordBatch, tiles: np.ndarray, percent: int) -> pa.RecordBatch:
+    """For each row, the documents of its tile's other block that it links with."""
+    block, low, high, copies = (batch[n].to_numpy() for n in ("block", "low", "high", "copies"))
+    opposite, counts = low + high - block, []
+    for rows, linked, *_ in _compared(batch, tiles, percent):
+        np.fill_diagonal(linked, False)
+        counts.append((linked & (opposite[rows, None] == block[rows])) @ copies[rows])
+    return pa.record_batch({"doc_id": batch["doc_id"], "n": np.concatenate(counts)})
+
+
 def _spanning_edges(linked: np.ndarray) -> Iterator[tuple[int, int]]:
     """The edges of a breadth-first forest of an adjacency matrix."""
     unseen = linked.sum(axis=1) > 1

@@ -87,11 +87,14 @@ def test_samples_equal_brute_force(spark, sample_tables):
 def test_groups_across_many_blocks_equal_brute_force(request, session, similarity, block_sets):
     texts = drifting_texts()
     docs = made_up.documents(request.getfixturevalue(session), texts)
-    members, links = similar_groups(docs, similarity, block_sets)
+    members, links = similar_groups(docs, similarity, block_sets, count_links=True)
     expected = brute_force(dict(enumerate(texts)), similarity)
     assert made_up.by_id(members, "n_shingles", "component_id") == expected
+    sets = [shingles(text, similarity.shingle_words) for text in texts]
+    counts = [sum(is_link(a, b, similarity.percent) for b in sets) - bool(a) for a in sets]
+    assert made_up.by_id(members, "n_links") == dict(enumerate(counts))
     for link in links.collect():
-        a, b = (shingles(texts[n], similarity.shingle_words) for n in (link.a, link.b))
+        a, b = sets[link.a], sets[link.b]
         assert link.a < link.b and is_link(a, b, similarity.percent)
         assert (link.n_shared, link.n_union) == (len(a & b), len(a | b))
 
