@@ -31,6 +31,7 @@ from skywake.sources.workspace import scratch_tables, stored
 
 _FILE = "file string, n_documents bigint, n_tokens bigint"
 _MANIFEST = f"{_FILE}, start bigint"
+_PARTITIONS_PER_TASK = 4
 _POSITIONS_PER_CELL = 1 << 22
 
 
@@ -76,7 +77,10 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([entry | {"task": task, "before": written}])
             written += len(ids)
 
-    ordered = docs.dropna(subset=["doc_id"]).repartitionByRange(*order)
+    # A task holds one shard at a time and encodes each word once, so it gains from being long.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK
+    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    ordered = docs.dropna(subset=["doc_id"]).repartitionByRange(partitions, *order)
     ordered = ordered.sortWithinPartitions(*order, "text")
     tasks = ordered.select("doc_id", "text", F.spark_partition_id().alias("task"))
     with scratch_tables(spark) as store:

@@ -13,6 +13,7 @@ from skywake.llm import batches
 
 _PIECES_PER_CALL = 256
 _CALL_BYTES = 256 << 10
+_REMEMBERED_BYTES = 32 << 20
 # Bytes that may begin a white-space character in UTF-8, other than those up to 0x20.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -26,8 +27,8 @@ class Encoder:
     """Encodes whole texts without special tokens; their spellings in a text are ordinary text.
 
     Byte-level BPE never merges across the space before a word. For such a tokenizer, texts are cut
-    there and each distinct piece is encoded once, which gives the same ids in a fraction of the
-    time. Any other tokenizer gets the texts as they are.
+    there and the ids of each piece are remembered, up to a bound on memory, which gives the same
+    ids in a fraction of the time. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,24 +43,37 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each within them. A null text has none."""
         if not self._by_pieces:
             return self._encode_each(texts)
         parts = [_pieces(texts[rows]) for rows in batches.text_ranges(texts)]
-        coded = pa.concat_arrays([pieces for pieces, _ in parts]).dictionary_encode()
-        piece_ids, piece_bounds = self._encode_pieces(coded.dictionary)
-        piece_sizes = np.diff(piece_bounds)
-
         ids, sizes = [], []
-        splits = np.cumsum([len(pieces) for pieces, _ in parts])
-        for numbers, (_, text_bounds) in zip(np.split(coded.indices.to_numpy(), splits), parts):
-            lengths = piece_sizes[numbers]
-            ids.append(piece_ids[batches.ranges(piece_bounds[numbers], lengths)])
+        for numbers, (_, text_bounds) in zip(self._numbered([each for each, _ in parts]), parts):
+            starts = self._piece_bounds[numbers]
+            lengths = self._piece_bounds[numbers + 1] - starts
+            ids.append(self._piece_ids[batches.ranges(starts, lengths)])
             sizes.append(np.diff(batches.bounds_of(lengths)[text_bounds]))
         return np.concatenate(ids), batches.bounds_of(np.concatenate(sizes))
 
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.large_string())
+        self._piece_ids, self._piece_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbered(self, parts: list[pa.Array]) -> list[np.ndarray]:
+        """The places of pieces among the remembered ones, to which the new ones are added."""
+        if self._pieces.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, *parts]).dictionary_encode()
+        ids, bounds = self._encode_pieces(coded.dictionary[known:])
+        self._pieces = coded.dictionary
+        self._piece_bounds = np.concatenate([self._piece_bounds, bounds[1:] + len(self._piece_ids)])
+        self._piece_ids = np.concatenate([self._piece_ids, ids])
+        return np.split(coded.indices.to_numpy()[known:], np.cumsum(list(map(len, parts)))[:-1])
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces to a call, and tell their ids apart by the bytes these stand for."""
         data, bounds = batches.utf8_bytes(pieces)

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from skywake.llm import queries
+from skywake.llm import queries, tokenizing
 from skywake.llm.token_shards import write_token_shards
 from skywake.llm.tokenizing import Encoder, default_tokenizer_path
 from skywake.llm.wavelet import Shard, write_shard
@@ -86,13 +86,14 @@ def test_damage_is_noticed():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_in_pieces_equals_encoding_whole_texts(name):
+def test_encoding_in_pieces_equals_encoding_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     chance, path = random.Random(12), os.path.join(os.environ["TOKENIZER_DIR"], name)
     fragments = [*"    \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'.é😀7\x00\x7f", "s", "ll", "the", "—"]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(4000)]
     texts += [*made_up.ODD_TEXTS, "a <|endoftext|> b"]
     encoder = Encoder(path)
-    for some in (texts, [None], [" "]):
+    for some in ([None], texts[:50], texts[:50], texts, [" "], texts[:9]):
         ids, bounds = encoder.encode(pa.array(["cut off", *some], pa.string())[1:])
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(some, path)
 
