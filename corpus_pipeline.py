@@ -3,10 +3,14 @@
 Each stage takes a session, what the stage before it kept, and the folder of the corpus's tables.
 All but the last return the columns they were given, whatever their names. Every stage takes texts
 whole, and turns an empty table into an empty one.
+
+    spark-submit --conf spark.skywake.token_folder=/data/tokens corpus_pipeline.py /data/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,12 @@ from skywake.llm.partenum import Similarity
 from skywake.llm.queries import END_OF_DOCUMENT, training_labels
 from skywake.llm.token_shards import write_token_shards
 from skywake.llm.toxicity import drop_toxic
+from skywake.session import SETTING_PREFIX, build_session
 from skywake.sources.workspace import new_run_folder, settled
 
+# Where the shards go; without it, to a new folder under ``spark.checkpoint.dir``.
+TOKEN_FOLDER_SETTING = SETTING_PREFIX + "token_folder"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon fitted on the training labels scores at 0.5 or more.
@@ -60,7 +68,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Returns each copy's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, and the ``folder`` of
     the shards. A null text is the end id alone, and rows without an id go.
     """
-    folder = new_run_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_run_folder(spark, "tokens")
     shards = write_token_shards(with_shuffle_keys(docs), folder, END_OF_DOCUMENT, order=MIXED_ORDER)
     return shards.checksums().withColumn("folder", F.lit(folder))
 
@@ -81,3 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the tables that the command line names, and say what it has written."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    tables = parser.parse_args().tables
+    totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
+    written = run(build_session("corpus pipeline"), tables)
+    written.groupBy("folder").agg(*totals).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
