@@ -57,4 +57,7 @@ def test_every_stage_takes_unruly_rows_and_keeps_their_columns(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, made_up.write_corpus(tmp_path)).count() == 0
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.TOKEN_FOLDER_SETTING, str(tmp_path / "tokens"))
+    assert corpus_pipeline.run(session, made_up.write_corpus(tmp_path)).count() == 0
+    assert TokenShards(spark, str(tmp_path / "tokens")).manifest().isEmpty()
