@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions.clock import bucket
-from skywake.operators.skew import Transform, lookup_join
+from skywake.operators.skew import Transform, lookup_in
 from skywake.operators.time_ranges import covering_ranges, meets_any
 from skywake.session import side_by_side
 from skywake.sources.batch_table import BATCH, BatchTable
@@ -112,17 +112,17 @@ class Journal:
 
     def _stored_cells(self, rows: DataFrame, batch: int) -> DataFrame | None:
         """What the cells of these rows hold so far; ``touched`` marks the rows' own groups."""
-        groups = checkpointed(rows.select(*self.group).distinct())
-        cells, second = groups.withColumns(self.cell).select(*_CELL).distinct(), F.col("second")
-        is_wanted = meets_any(covering_ranges(cells, second, second, 1), second, second)
-        held = checkpointed(self.index.latest_rows(is_wanted, before=batch).join(cells, _CELL))
+        groups, second = rows.select(*self.group).withColumns(self.cell), F.col("second")
+        is_wanted = meets_any(covering_ranges(groups, second, second, 1), second, second)
+        index = self.index.latest_rows(is_wanted, before=batch)
+        held = checkpointed(groups.distinct().join(index, _CELL))
         holders = held.select("holder").distinct().collect()
         if not holders:
             return None
         folders = [f"{self.path}/rows/{BATCH}={holder}" for (holder,) in holders]
         found = self.spark.read.option("basePath", f"{self.path}/rows").parquet(*folders)
         found = found.where(is_wanted).withColumn("holder", F.col(BATCH).cast("long"))
-        current = lookup_join(found, held, [*_CELL, "holder"], "inner")
-        current = current.drop(*_CELL, "holder", BATCH, "touched")
-        marked = lookup_join(current, groups.withColumn("touched", F.lit(True)), self.group)
-        return checkpointed(marked.fillna(False, ["touched"]))
+        join_held, place = lookup_in(held), [*_CELL, "holder"]
+        current = join_held(found, place, "left_semi").drop(*place, BATCH)
+        marked = join_held(current, self.group).withColumn("touched", F.isnotnull("holder"))
+        return checkpointed(marked.drop(*place))
