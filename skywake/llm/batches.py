@@ -23,9 +23,11 @@ def text_ranges(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, so that a task's memory stays bounded."""
-    return (batch[rows] for batch in batches for rows in text_ranges(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_ranges(batch["text"], most_bytes))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,12 @@ from skywake.sources.workspace import scratch_tables, stored
 _FILE = "file string, n_documents bigint, n_tokens bigint"
 _MANIFEST = f"{_FILE}, start bigint"
 _PARTITIONS_PER_TASK = 4
+_STEP_BYTES = 8 << 20
 _POSITIONS_PER_CELL = 1 << 22
 
+# The ids of some documents, and each document's own id and number of tokens.
+Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -41,7 +46,7 @@ def write_token_shards(
     end_id: int,
     tokenizer_path: str | None = None,
     order: Sequence[str] = ("doc_id",),
-    shard_bytes: int = 24 << 20,
+    shard_tokens: int = 10_000_000,
 ) -> TokenShards:
     """Encode every text, append ``end_id`` to it, and write the ids in the given order.
 
@@ -55,7 +60,7 @@ def write_token_shards(
         end_id: The id that ends each document.
         tokenizer_path: A file of the ``tokenizers`` library that every executor has.
         order: The columns by which the documents are sorted.
-        shard_bytes: About how much text goes into one shard. A document is never divided.
+        shard_tokens: A shard is closed once it has so many ids. A document is never divided.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.has("manifest"):
@@ -64,16 +69,14 @@ def write_token_shards(
     root, tokenizer_path = folder.uri(), tokenizer_path or default_tokenizer_path()
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(tokenizer_path), 0
-        for shard in _in_shards(rows, shard_bytes):
-            ids, bounds = encoder.encode(shard["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            task = shard["task"][0].as_py()
+        task, written = TaskContext.get().partitionId(), 0
+        encoded = _encoded(rows, Encoder(tokenizer_path), end_id, min(_STEP_BYTES, shard_tokens))
+        for ids, doc_ids, sizes in _in_shards(encoded, shard_tokens):
             name = f"{task:06}-{written:012}-{uuid.uuid4().hex}.wm"
             files, location = fs.FileSystem.from_uri(f"{root}/{name}")
             with files.open_output_stream(location) as file:
-                write_shard(file, ids, shard["doc_id"].to_numpy(), bounds)
-            entry = {"file": name, "n_documents": len(shard), "n_tokens": len(ids)}
+                write_shard(file, ids, doc_ids, batches.bounds_of(sizes))
+            entry = {"file": name, "n_documents": len(doc_ids), "n_tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([entry | {"task": task, "before": written}])
             written += len(ids)
 
@@ -81,10 +84,9 @@ def write_token_shards(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK
     partitions = max(partitions, spark.sparkContext.defaultParallelism)
     ordered = docs.dropna(subset=["doc_id"]).repartitionByRange(partitions, *order)
-    ordered = ordered.sortWithinPartitions(*order, "text")
-    tasks = ordered.select("doc_id", "text", F.spark_partition_id().alias("task"))
+    ordered = ordered.sortWithinPartitions(*order, "text").select("doc_id", "text")
     with scratch_tables(spark) as store:
-        shards = store(tasks.mapInArrow(write, f"{_FILE}, task bigint, before bigint"))
+        shards = store(ordered.mapInArrow(write, f"{_FILE}, task bigint, before bigint"))
         # This window sees one row for each task.
         totals = shards.groupBy("task").agg(F.sum("n_tokens").alias("total"))
         earlier = F.sum("total").over(Window.orderBy("task")) - F.col("total")
@@ -187,18 +189,25 @@ class TokenShards:
         return self.manifest().repartition(tasks).mapInArrow(run, schema)
 
 
-def _in_shards(rows: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup batches, in order, into ones with about so much text."""
-    held, size = [], 0
-    for batch in rows:
-        for part in batches.text_ranges(batch["text"], max(1, shard_bytes // 16)):
-            held.append(batch[part])
-            size += held[-1].nbytes
-            if size >= shard_bytes:
-                shard, held, size = pa.concat_batches(held), [], 0
-                yield shard
+def _encoded(
+    rows: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, step_bytes: int
+) -> Iterator[Encoded]:
+    for batch in batches.text_slices(rows, step_bytes):
+        ids, bounds = encoder.encode(batch["text"])
+        ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
+        yield np.insert(ids, bounds[1:], end_id), np.array(batch["doc_id"]), np.diff(bounds) + 1
+
+
+def _in_shards(parts: Iterator[Encoded], shard_tokens: int) -> Iterator[Encoded]:
+    """Join runs of documents, in order, until they have so many tokens."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(ids) for ids, _, _ in held) >= shard_tokens:
+            shard, held = tuple(map(np.concatenate, zip(*held))), []
+            yield shard
     if held:
-        yield pa.concat_batches(held)
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 @contextmanager

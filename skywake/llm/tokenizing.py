@@ -13,7 +13,7 @@ from skywake.llm import batches
 
 _PIECES_PER_CALL = 256
 _CALL_BYTES = 256 << 10
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 24 << 20
 # Bytes that may begin a white-space character in UTF-8, other than those up to 0x20.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -26,9 +26,9 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Encodes whole texts without special tokens; their spellings in a text are ordinary text.
 
-    Byte-level BPE never merges across the space before a word. For such a tokenizer, texts are cut
-    there and the ids of each piece are remembered, up to a bound on memory, which gives the same
-    ids in a fraction of the time. Any other tokenizer gets the texts as they are.
+    Byte-level BPE never merges across the space before a word or the end of a run of letters. For
+    such a tokenizer, texts are cut there and the ids of each piece are remembered, up to a bound on
+    memory. That gives the same ids in a fraction of the time. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,15 +43,18 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each within them. A null text has none."""
         if not self._by_pieces:
             return self._encode_each(texts)
-        parts = [_pieces(texts[rows]) for rows in batches.text_ranges(texts)]
+        parts = self._numbered_pieces(texts)
+        # Arrow would otherwise keep the room of its hash table beside all that follows.
+        pa.default_memory_pool().release_unused()
         ids, sizes = [], []
-        for numbers, (_, text_bounds) in zip(self._numbered([each for each, _ in parts]), parts):
+        for numbers, text_bounds in parts:
             starts = self._piece_bounds[numbers]
             lengths = self._piece_bounds[numbers + 1] - starts
             ids.append(self._piece_ids[batches.ranges(starts, lengths)])
@@ -60,19 +63,24 @@ class Encoder:
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
-        self._piece_ids, self._piece_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._piece_ids, self._piece_bounds = np.zeros(0, self._id_type), np.zeros(1, np.int64)
 
-    def _numbered(self, parts: list[pa.Array]) -> list[np.ndarray]:
-        """The places of pieces among the remembered ones, to which the new ones are added."""
+    def _numbered_pieces(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For runs of texts, their pieces' places among the remembered ones, and their bounds.
+
+        New pieces are encoded and remembered on the way.
+        """
         if self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
+        parts, text_bounds = zip(*(_pieces(texts[rows]) for rows in batches.text_ranges(texts)))
         known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, *parts]).dictionary_encode()
-        ids, bounds = self._encode_pieces(coded.dictionary[known:])
-        self._pieces = coded.dictionary
+        coded = pa.chunked_array([self._pieces, *parts]).dictionary_encode().chunks
+        self._pieces = coded[-1].dictionary if coded else self._pieces
+        ids, bounds = self._encode_pieces(self._pieces[known:])
         self._piece_bounds = np.concatenate([self._piece_bounds, bounds[1:] + len(self._piece_ids)])
         self._piece_ids = np.concatenate([self._piece_ids, ids])
-        return np.split(coded.indices.to_numpy()[known:], np.cumsum(list(map(len, parts)))[:-1])
+        numbers = pa.chunked_array([each.indices for each in coded], pa.int32())[known:].to_numpy()
+        return list(zip(np.split(numbers, np.cumsum(list(map(len, parts)))), text_bounds))
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces to a call, and tell their ids apart by the bytes these stand for."""
@@ -83,12 +91,12 @@ class Encoder:
         return ids, np.searchsorted(batches.bounds_of(self._token_bytes[ids]), bounds)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.zeros(0, np.uint32)], []
+        ids, sizes = [np.zeros(0, self._id_type)], []
         for rows in batches.text_ranges(texts, _CALL_BYTES):
             some = texts[rows].fill_null("").to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(found), self._id_type))
             sizes.extend(map(len, found))
         return np.concatenate(ids), batches.bounds_of(np.array(sizes, np.int64))
 
@@ -122,6 +130,8 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the bounds of each text within them."""
     data, bounds = batches.utf8_bytes(texts)
     is_cut = _word_gaps(data, bounds)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return batches.strings(data, cuts), np.searchsorted(cuts, bounds)

@@ -41,20 +41,25 @@ def write_shard(
     block_bits: int = BLOCK_BITS,
 ) -> None:
     """Write at least one token; document ``i`` has those from ``doc_bounds[i]`` to the next."""
-    frequencies = np.bincount(ids)
+    # Working block by block keeps the arrays of indices small enough for the processor's cache.
+    cuts, id_count = np.arange(block_bits, len(ids), block_bits), int(ids.max()) + 1
+    frequencies = sum(np.bincount(block, minlength=id_count) for block in np.split(ids, cuts))
     alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    numbering = np.zeros(len(frequencies), np.min_scalar_type(len(alphabet)))
+    numbering = np.zeros(id_count, np.min_scalar_type(len(alphabet)))
     numbering[alphabet] = np.arange(len(alphabet))
     numbers = numbering[ids]
 
     compress = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
     frames, ones_before = [], []
     for shift in reversed(range(_plane_count(len(alphabet)))):
-        bits = numbers & (1 << shift) != 0
-        blocks = [bits[first : first + block_bits] for first in range(0, len(ids), block_bits)]
-        frames += [compress(np.packbits(block).tobytes()) for block in blocks]
-        ones_before.append(bounds_of(np.array([np.count_nonzero(block) for block in blocks])))
-        numbers = np.concatenate([numbers.compress(~bits), numbers.compress(bits)])
+        zeros, ones = [], []
+        for block in np.split(numbers, cuts):
+            bits = block & (1 << shift) != 0
+            frames.append(compress(np.packbits(bits).tobytes()))
+            zeros.append(block.compress(~bits))
+            ones.append(block.compress(bits))
+        ones_before.append(bounds_of(np.array(list(map(len, ones)))))
+        np.concatenate(zeros + ones, out=numbers)
 
     frame_bounds = bounds_of(np.array(list(map(len, frames))))
     tables = np.concatenate([alphabet, doc_ids, doc_bounds, *ones_before, frame_bounds])
@@ -116,11 +121,14 @@ class Shard:
         """All ids, by undoing the sort of each plane from the last to the first."""
         numbers = np.zeros(self.n_tokens, np.min_scalar_type(len(self._alphabet)))
         for shift, plane in enumerate(reversed(self._planes)):
-            bits = np.concatenate([self._block(plane, n) for n in range(self._n_blocks)])
             zeros, ones = np.split(numbers, [self._zeros[plane]])
+            ones |= 1 << shift
             numbers = np.empty_like(numbers)
-            numbers[np.flatnonzero(~bits)] = zeros
-            numbers[np.flatnonzero(bits)] = ones | (1 << shift)
+            for number, before in enumerate(self._ones_before[plane, :-1].tolist()):
+                bits, first = self._block(plane, number), number * self._block_bits
+                for rest, wanted in ((zeros[first - before :], ~bits), (ones[before:], bits)):
+                    places = np.flatnonzero(wanted)
+                    numbers[first:][places] = rest[: len(places)]
         return self._alphabet.astype("<u4")[numbers]
 
     def _path(self, token_id: int) -> list[tuple[int, int]]:

@@ -90,6 +90,7 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     chance, path = random.Random(12), os.path.join(os.environ["TOKENIZER_DIR"], name)
     fragments = [*"    \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'.é😀7\x00\x7f", "s", "ll", "the", "—"]
+    fragments += "Z[@`{_,"
     texts = ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(4000)]
     texts += [*made_up.ODD_TEXTS, "a <|endoftext|> b"]
     encoder = Encoder(path)
@@ -113,7 +114,7 @@ def test_many_shards_read_as_one_sequence(either_spark, tmp_path):
     texts = [made_up.prose(chance, chance.randrange(60)) for _ in range(150)] + made_up.ODD_TEXTS
     texts.insert(70, made_up.prose(chance, 30_000))
     docs = made_up.documents(either_spark, texts)
-    shards = write_token_shards(docs, str(tmp_path / "to kens"), END, shard_bytes=2000)
+    shards = write_token_shards(docs, str(tmp_path / "to kens"), END, shard_tokens=1000)
     # A made-up leftover of a task that was lost.
     (tmp_path / "to kens" / "000000-000000000000-lost.wm").write_bytes(b"partial")
 
