@@ -2,15 +2,17 @@
 
 1. Documents with equal sets are collapsed into one representative.
 2. Representatives emit PartEnum signatures, of which similar sets share at least one.
-3. The least document with a signature is its *pivot*, and all documents that share a signature of
-   which one document is the pivot form its *canopy*. Every link lies within some canopy.
+3. The holders of a signature all join the *canopy* of one *pivot*: the least document that shares
+   any signature with the least of them. Every link lies within some canopy, and a group of near
+   copies mostly has a single one.
 4. Canopies are cut into blocks of bounded size. A task compares the sets of a block exactly and
    emits only enough links to span its groups, so no list of all pairs ever exists.
 5. In a canopy of several blocks, only the documents that this has not joined to the main group are
    compared across blocks.
 
-The last step alone is quadratic, and only in the number of documents that are nearly similar to
-each other without linking. It is spread over as many tasks as it has pairs of blocks.
+The last step alone is not linear: it costs a canopy's size times its strays, the documents that
+have too few shingles of their own to be ruled out and yet are not in its main group. It is spread
+over as many tasks as it has pairs of blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.llm.batches import bounds_of, lists, text_slices
@@ -31,7 +33,7 @@ from skywake.llm.partenum import Sets, Similarity
 from skywake.llm.repeats import repeated_keys
 from skywake.operators.components import connected_components
 from skywake.operators.grouped import map_groups
-from skywake.operators.skew import salted_join
+from skywake.operators.skew import over_small_groups, salted_join
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 BLOCK_SETS = 512
@@ -148,9 +150,12 @@ def _equal_sets(fingerprints: DataFrame, store: Store) -> DataFrame:
 def _canopies(signatures: DataFrame, store: Store) -> DataFrame:
     """Each ``pivot`` with its documents, and how many ``shared`` signatures these have in all."""
     pivoted = _with_totals(signatures, ["key"], {"pivot": F.min("doc_id")}, store)
-    members = pivoted.groupBy("doc_id", "pivot").count()
-    shared = F.sum("count").over(Window.partitionBy("doc_id"))
-    return members.select("pivot", "doc_id", shared.alias("shared"))
+    of_document = {"shared": F.sum("count"), "home": F.min("pivot")}
+    counts = pivoted.groupBy("doc_id", "pivot").count()
+    members = store(over_small_groups(counts, ["doc_id"], of_document))
+    homes = growing(members.where("doc_id = pivot").select("pivot", "home"))
+    merged = salted_join(members.drop("home"), homes, ["pivot"])
+    return merged.select(F.col("home").alias("pivot"), "doc_id", "shared").distinct()
 
 
 def _load(counts: Column | bool = True) -> Column:
