@@ -14,13 +14,14 @@ from skywake.session import Limits
 
 SALT = "_salt"
 _SLOTS = 16_384
+_SLOT_FOR_EACH_KEY = 2**62
 _NAMED_CROWDS = 500
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+def _slot(keys: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(slots))
 
 
 def salt_of(rows: DataFrame, pieces: Column) -> Column:
@@ -45,30 +46,34 @@ class HotKeys:
     side, and its result has at most 16,384 rows however many keys there are.
 
     A key is split if it exceeds ``task_rows``. In a table so large that most slots do, over 3.3
-    billion rows by default, it is split if it exceeds the median slot, about 1/16,384 of the table:
-    what each task gets anyway in a shuffle of that many partitions.
+    billion rows by default, the keys themselves are counted and the 16,384 heaviest are split. Any
+    other holds less than 1/16,384 of the table.
     """
 
     keys: Sequence[str]
+    slots: int
     pieces_by_slot: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Scan the key columns once for slots that are large and well above the median."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], slots: int = _SLOTS) -> HotKeys:
+        """Scan the key columns for heavy keys: once, or twice if the slots prove too coarse."""
         limit = Limits.of(rows.sparkSession).task_rows
-        counts = rows.groupBy(_slot(keys)).count()
-        large = dict(counts.where(F.col("count") > limit).collect())
-        sizes = sorted(large.values(), reverse=True)
-        piece_rows = 2 * sizes[_SLOTS // 2] if len(sizes) > _SLOTS // 2 else limit
-        hot = {slot: math.ceil(n / piece_rows) for slot, n in large.items() if n > piece_rows}
-        return cls(keys, hot)
+
+        def above_limit(among: int) -> DataFrame:
+            return rows.groupBy(_slot(keys, among)).count().where(F.col("count") > limit)
+
+        large = above_limit(slots).collect()
+        if len(large) > slots // 2:
+            large = above_limit(_SLOT_FOR_EACH_KEY).orderBy(F.desc("count")).take(slots)
+            slots = _SLOT_FOR_EACH_KEY
+        return cls(keys, slots, {slot: math.ceil(count / limit) for slot, count in large})
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_slot)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
-        hot = _slot(self.keys).isin(list(self.pieces_by_slot))
+        hot = _slot(self.keys, self.slots).isin(list(self.pieces_by_slot))
         return rows.where(~hot), rows.where(hot)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ class HotKeys:
         listed = json.dumps([{"_slot": s, "_pieces": n} for s, n in self.pieces_by_slot.items()])
         entries = F.from_json(F.lit(listed), "array<struct<_slot: bigint, _pieces: bigint>>")
         hot = rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
-        marked = rows.join(F.broadcast(hot), _slot(self.keys) == F.col("_slot"), "left")
+        marked = rows.join(F.broadcast(hot), _slot(self.keys, self.slots) == F.col("_slot"), "left")
         return marked.drop("_slot").fillna(1, ["_pieces"])
 
 

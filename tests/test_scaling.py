@@ -40,6 +40,23 @@ def test_a_hot_key_is_dealt_out_evenly(tight_spark):
     assert pieces.agg(F.max("count")).first()[0] <= 2 * Limits.of(tight_spark).task_rows
 
 
+def test_a_key_that_is_lighter_than_its_slot_is_split_in_a_huge_table(tight_spark):
+    key = F.when(F.col("id") < 300, 0).otherwise(F.col("id"))
+    rows = tight_spark.range(6000).withColumn("key", key)
+    hot = HotKeys.find(rows, ["key"], slots=4)
+    pieces = hot.scatter(rows).groupBy("key", SALT).count()
+    assert pieces.agg(F.max("count")).first()[0] <= 2 * Limits.of(tight_spark).task_rows
+    assert hot.split(rows)[1].count() == 300
+    table = tight_spark.range(0, 900, 3).select(F.col("id").alias("key"), F.hex("id"))
+    assert_same_rows(hot.join(rows, table, "left"), rows.join(table, ["key"], "left"))
+
+
+def test_of_very_many_hot_keys_the_heaviest_are_split(tight_spark):
+    rows = tight_spark.range(40**2).withColumn("key", F.floor(F.sqrt("id")))
+    _, heavy = HotKeys.find(rows, ["key"], slots=4).split(rows)
+    assert_same_rows(heavy.select("key").distinct(), [(36,), (37,), (38,), (39,)])
+
+
 def test_a_table_too_large_to_broadcast_is_joined_under_a_salt(tight_spark, plan_of):
     rows = skewed(tight_spark)
     table = tight_spark.range(900).select((F.col("id") % 600).cast("int").alias("key"), F.hex("id"))
