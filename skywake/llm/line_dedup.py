@@ -21,7 +21,7 @@ from skywake.functions.clock import quotient
 from skywake.llm.corpus import growing, one_row_per_id, unused_name, with_fields
 from skywake.llm.expressions import text_or_empty
 from skywake.operators.ranking import first_per_group
-from skywake.operators.skew import salted_join
+from skywake.operators.skew import over_small_groups, salted_join
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 _PLACE = ["doc_id", "line_no"]
@@ -175,22 +175,40 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     return variants.select(variant, "gaps", "head", "tail", *_PLACE)
 
 
+def _subsets(numbers: Column) -> Column:
+    def with_and_without(subsets: Column, number: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda each: F.array_append(each, number)))
+
+    return F.aggregate(numbers, F.array(F.array()).cast("array<array<int>>"), with_and_without)
+
+
+def _candidates(variants: DataFrame, max_edits: int) -> DataFrame:
+    """Join equal variants: lines with an ``earlier`` one, and a stretch that holds the edits.
+
+    Every deletion within a run of one character gives the same variant, so a join on the variant
+    alone would pair them all. The gaps that two lines have in ``common`` are therefore part of the
+    key, under which a line meets only the earliest line for each number of ``further`` gaps.
+    """
+    place, key = F.struct(*_PLACE), ["variant", "common"]
+    keyed = variants.withColumn("common", F.explode(_subsets(F.col("gaps"))))
+    further = (F.size("gaps") - F.size("common")).alias("further")
+    earliest = keyed.groupBy(*key, further).agg(F.min(place).alias("earlier"))
+    return (
+        keyed.join(growing(earliest), key)
+        .where((F.col("earlier") < place) & (F.size("gaps") + F.col("further") <= max_edits))
+        .groupBy(*_PLACE, "earlier")
+        .agg(F.min("head").alias("head"), F.max("tail").alias("tail"))
+    )
+
+
 def _near_an_earlier_line(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of the lines that lie within the bound of an earlier one.
 
     The lines are distinct, so the alphabet bounds how many can share a variant, whatever the size
     of the corpus.
     """
-    placed = lines.dropna(subset=_PLACE)
-    variants = _variants(placed, max_edits).repartition("variant")
-    earliest = variants.groupBy("variant", "gaps").agg(F.min(F.struct(*_PLACE)).alias("earlier"))
-    candidates = store(
-        variants.join(earliest.withColumnRenamed("gaps", "earlier_gaps"), "variant")
-        .where(F.col("earlier") < F.struct(*_PLACE))
-        .where(F.size(F.array_union("gaps", "earlier_gaps")) <= max_edits)
-        .select(*_PLACE, "head", "tail", "earlier")
-        .distinct()
-    )
+    counted = over_small_groups(_variants(lines, max_edits), ["variant"], {"count": F.count("*")})
+    candidates = store(_candidates(store(counted.where("count > 1")), max_edits))
     originals = lines.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("original"))
     pairs = salted_join(candidates, growing(originals), ["earlier"]).join(growing(lines), _PLACE)
     # Spark's Levenshtein takes quadratic time even with a bound, so it gets the stretches alone.

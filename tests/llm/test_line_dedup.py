@@ -71,6 +71,13 @@ def test_a_very_long_line_is_compared_whole(spark):
     assert made_up.by_id(result, "n_near_duplicates") == {0: 0, 1: 1, 2: 0}
 
 
+def test_long_runs_of_one_character(spark):
+    half = "═" * 40_000
+    texts = [half * 2, f"{half}═{half}", f"{half}╪{half}", f"{half}╫╫╫{half}"]
+    cleaned = remove_duplicate_lines(made_up.documents(spark, texts))
+    assert made_up.by_id(cleaned, "n_near_duplicates") == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
 def test_unruly_rows(spark):
     docs = made_up.unruly_documents(spark, "Page 1\n\nPage 2\nPage 1 ").selectExpr("*", "0 n_lines")
     result = remove_duplicate_lines(docs)
