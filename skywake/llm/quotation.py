@@ -21,7 +21,7 @@ from skywake.functions.clock import quotient
 from skywake.llm.corpus import growing, one_row_per_id
 from skywake.operators.as_of import as_of_join
 from skywake.operators.ranking import first_per_group
-from skywake.operators.skew import over_small_groups, salted_join
+from skywake.operators.skew import lookup_join, over_small_groups, salted_join
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -144,10 +144,8 @@ def _parents(messages: DataFrame, scope: str | None, least_chars: int, store: St
     just_before = F.try_subtract("sent_ms", F.lit(1))
     quotes = passages.where("depth > 0").withColumn("sent_ms", just_before).dropna()
     own = passages.where("depth = 0").select("hash", "sent_ms", "message_id")
-    quoted = growing(store(quotes.select("hash").distinct()))
-    originals = store(salted_join(own, quoted, ["hash"]))
 
-    traced = as_of_join(quotes, originals, ["hash"], "sent_ms", "source").repartition("message_id")
+    traced = _traced(quotes, own, store).repartition("message_id")
     votes = traced.groupBy("message_id", "sent_ms", "depth", "source")
     votes = votes.agg(F.sum("chars").alias("chars"))
     votes = over_small_groups(votes, ["message_id", "depth"], {"quoted": F.sum("chars")})
@@ -157,6 +155,24 @@ def _parents(messages: DataFrame, scope: str | None, least_chars: int, store: St
     return best.selectExpr("message_id", "sent_ms", "depth", "source.message_id AS parent_id")
 
 
+def _traced(quotes: DataFrame, own: DataFrame, store: Store) -> DataFrame:
+    """Add each quoted passage's ``source``: the latest message up to its time that has it.
+
+    Nearly all passages are the words of a single message, which one join finds. Only those that
+    several messages have, such as greetings, take the longer way through an as-of join.
+    """
+    sole_holder = F.struct(*(F.max(name).alias(name) for name in ("sent_ms", "message_id")))
+    holders = own.groupBy("hash").agg(F.count("*").alias("holders"), sole_holder.alias("holder"))
+    met = store(salted_join(quotes, growing(holders), ["hash"], "left"))
+    is_common = F.zeroifnull("holders") > 1
+    source = F.when(F.col("holder.sent_ms") <= F.col("sent_ms"), F.col("holder"))
+    unique = met.where(~is_common).select(*quotes.columns, source.alias("source"))
+
+    common = met.where(is_common).select(*quotes.columns)
+    originals = store(lookup_join(own, common.select("hash").distinct(), ["hash"], "inner"))
+    return unique.unionByName(as_of_join(common, originals, ["hash"], "sent_ms", "source"))
+
+
 def _chain_positions(links: DataFrame, store: Store) -> DataFrame:
     """The ``head`` of its chain and the ``turn`` of each first reply, by pointer jumping.
 

@@ -86,6 +86,14 @@ def test_a_repeated_text_links_to_its_latest_copy_in_the_same_scope(spark):
     assert_same_rows(turns.dropna(subset=["parent_id"]).select("message_id", "parent_id"), [(6, 3)])
 
 
+def test_a_question_that_very_many_ask_and_quote(either_spark):
+    asked = [(2 * n, 9000 * n, "user", QUESTION) for n in range(150)]
+    replies = [(n + 1, ms + 8000, "assistant", f"{quoted(QUESTION)}\n{n}") for n, ms, *_ in asked]
+    turns = build_conversations(made_up.table(either_spark, asked + replies, SCHEMA))
+    links = turns.dropna(subset=["parent_id"]).select("message_id", "parent_id")
+    assert_same_rows(links, [(n + 1, n) for n, *_ in asked])
+
+
 def test_unruly_rows(spark):
     rows = [(1, 1, "user", QUESTION)] * 2 + [(None, 2, "user", QUESTION), (2, None, None, None)]
     rows += [(3, 5, "user", quoted(QUESTION)), (4, -(2**63), "user", quoted(QUESTION))]
