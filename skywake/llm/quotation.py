@@ -28,8 +28,9 @@ CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKS = re.compile(r"[ \t]*>[> \t]*")
 # How mail programs announce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:$")
-_SENTENCE_END = re.compile(r"[.!?]\s")
-_WORD = re.compile(r"\w+")
+# All but words, spaces, line feeds and the marks that end a sentence.
+_IGNORED = re.compile(r"[^\w \n](?<![.!?](?=\s))")
+_SPACES = re.compile("  +")
 _PASSAGES = "array<struct<depth: int, hash: bigint, chars: int>>"
 _ARROW_PASSAGE = pa.struct({"depth": pa.int32(), "hash": pa.int64(), "chars": pa.int32()})
 
@@ -118,9 +119,11 @@ def _passages(text: str) -> Iterator[tuple[int, int, int]]:
     Lines survive being picked out of a message, and sentences survive being wrapped anew.
     """
     for depth, run in groupby(quote_levels(text.lower()), key=itemgetter(0)):
-        lines = [line for _, line in run]
-        for passage in {*lines, *_SENTENCE_END.split(" ".join(lines))}:
-            if plain := " ".join(_WORD.findall(passage)):
+        words = _IGNORED.sub(" ", "\n".join(line for _, line in run))
+        words = words.replace("!", ".").replace("?", ".")
+        lines, sentences = words.replace(".", " "), words.replace("\n", " ").replace(".", "\n")
+        for passage in _SPACES.sub(" ", f"{lines}\n{sentences}").split("\n"):
+            if plain := passage.strip():
                 yield depth, xxhash.xxh3_64_intdigest(plain.encode()) - 2**63, len(plain)
 
 
