@@ -98,6 +98,18 @@ def test_checksums_confirm_and_context_scores(spark):
     assert spans_of(spark, list(cases)) == list(cases.values())
 
 
+def test_an_iban_ends_before_the_capitals_and_digits_that_follow_it(spark):
+    ibans = ["BE68 5390 0754 7034", "DE89370400440532013000", "ES91 2100 0418 4502 0005 1332"]
+    ibans += ["NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    cases = [(iban, after) for iban in ibans for after in ("", " BIC ABCDEFGH", " 2500 EUR", " A")]
+    unlisted = f"ZZ{98 - 1234567890123456353500 % 97:02} 1234 5678 9012 3456"
+    cases.append((unlisted, " is of no listed country"))
+    found = spans_of(spark, [iban + after for iban, after in cases])
+    assert [[span for kind, span, _ in each if kind == "iban"] for each in found] == [
+        [iban] for iban, _ in cases
+    ]
+
+
 def test_redaction_merges_overlapping_spans(spark):
     texts = ["😀 a@10.0.0.1 or 10.0.0.2!", "a@b.co", "nothing", "", None]
     found = made_up.by_id(redact(made_up.documents(spark, texts)), "text")
