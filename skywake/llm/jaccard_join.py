@@ -90,22 +90,24 @@ def _join(docs: DataFrame, similarity: Similarity, block_sets: int, count_links:
         distinct = docs.join(representatives, "doc_id", "left_semi")
         signatures = store(repeated_keys(distinct, similarity.signatures))
         canopies = store(_canopies(signatures, store).join(representatives, "doc_id"))
-        suspects = docs.join(growing(canopies), "doc_id", "left_semi")
-        sets = growing(store(_shingle_sets(suspects, similarity)))
         canopies = store(_in_blocks(canopies, block_sets, store))
+        suspects = store(_suspects(docs, canopies, similarity))
 
-        links = settled(_verified(_blocks(canopies), ["pivot", "block"], sets, similarity))
+        links = settled(_verified(_blocks(suspects), ["pivot", "block"], similarity))
         components = store(connected_components(links))
         divided = canopies.where("blocks > 1")
         if not divided.isEmpty():
-            linkable = store(_labelled(_linkable(divided, sets, similarity), "doc_id", components))
-            tiles = _tiles(linkable, block_sets, store)
-            more = settled(_verified(tiles, ["pivot", "low", "high"], sets, similarity))
+            sets = _sets_of(suspects.where(F.array_max("canopies.blocks") > 1))
+            linkable = store(_linkable(divided, sets, similarity))
+            labelled = store(_labelled(linkable, "doc_id", components))
+            tiles = _tiles(labelled, block_sets, store).join(sets, "doc_id")
+            more = settled(_verified(tiles, ["pivot", "low", "high"], similarity))
             links = links.union(more).distinct()
             components = store(connected_components(links))
         members = _labelled(classes, "representative_id", components)
         columns = ["doc_id", "n_shingles", "component_id", "representative_id"]
         if count_links:
+            sets = _sets_of(suspects)
             members = _with_link_counts(store(members), sets, similarity, block_sets, store)
             columns.append("n_links")
         return Groups(settled(members.select(*columns)), links)
@@ -121,14 +123,26 @@ def _fingerprints(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, low bigint, high bigint")
 
 
-def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _suspects(docs: DataFrame, canopies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of each document that is in some ``canopies``, beside the list of these.
+
+    The list is no longer than the document has signatures. With it a set goes straight to its
+    blocks, and the sets of divided canopies are picked out before anything is shuffled.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = similarity.sets(batch["text"])
             shingles = lists(sets.values.view(np.int64), bounds_of(sets.sizes))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+            yield batch.drop_columns("text").append_column("shingles", shingles)
 
-    return docs.mapInArrow(run, "doc_id bigint, shingles array<bigint>")
+    listed = F.collect_list(F.struct("pivot", "hub", "blocks")).alias("canopies")
+    texts = docs.join(growing(canopies.groupBy("doc_id").agg(listed)), "doc_id")
+    return texts.mapInArrow(run, f"{texts.drop('text').schema.toDDL()}, shingles array<bigint>")
+
+
+def _sets_of(suspects: DataFrame) -> DataFrame:
+    return growing(suspects.select("doc_id", "shingles"))
 
 
 def _with_totals(
@@ -184,10 +198,11 @@ def _numbers_below(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _blocks(canopies: DataFrame) -> DataFrame:
+def _blocks(suspects: DataFrame) -> DataFrame:
+    members = suspects.select("doc_id", "shingles", F.inline("canopies"))
     own = F.array(F.pmod(F.xxhash64("pivot", "doc_id"), "blocks"))
     blocks = F.when(F.col("doc_id") == F.col("hub"), _numbers_below(F.col("blocks"))).otherwise(own)
-    return canopies.select("pivot", F.explode(blocks).alias("block"), "doc_id")
+    return members.select("pivot", F.explode(blocks).alias("block"), "doc_id", "shingles")
 
 
 def _linkable(canopies: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -264,13 +279,11 @@ def _with_link_counts(
     return salted_join(members, totals, ["representative_id"])
 
 
-def _verified(
-    members: DataFrame, keys: Sequence[str], sets: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _verified(members: DataFrame, keys: Sequence[str], similarity: Similarity) -> DataFrame:
     """Compare the sets of each group of members, and return links that span what they connect."""
     schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
     compare = partial(_link_groups, percent=similarity.percent)
-    return map_groups(members.join(sets, "doc_id"), keys, compare, schema, ["doc_id"]).distinct()
+    return map_groups(members, keys, compare, schema, ["doc_id"]).distinct()
 
 
 def _compared(batch: pa.RecordBatch, groups: np.ndarray, percent: int) -> Iterator[tuple]:
