@@ -9,6 +9,8 @@ distance of the candidates is verified. Three things keep this linear, and none
   only if another line has the same *frame*, that is, the same text on both sides of the stretch.
 * Lines that reach a variant by deleting at the same places are equally near to any other line, so
   the earliest of them stands for all in the join.
+
+Lines that differ by one word are found in the same way, with words in the place of characters.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from skywake.sources.workspace import Store, scratch_tables, settled
 _PLACE = ["doc_id", "line_no"]
 
 
-def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_duplicate_lines(
+    docs: DataFrame, max_edits: int = 1, shared_words: int | None = None
+) -> DataFrame:
     """Rewrite ``text`` without the lines that lie within ``max_edits`` of an earlier line.
 
     Lines end at line feeds, are ordered by ``doc_id`` and then by position, and are compared by
@@ -38,19 +42,29 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     A line of n characters has about n ** max_edits variants, and frames narrow down a single edit
     only, so a bound above 1 is for tables of short lines such as titles.
 
+    With ``shared_words``, a line also goes if it is an earlier one with at most one word replaced,
+    inserted or left out, and at least so many words stay the same. Words stand between ASCII white
+    space, whose kind and amount do not count. The minimum keeps short lines apart, in which one
+    word is much of what they say.
+
     A null text stays null and has no lines. Rows without an id are left out, and rows that share
     one count once, with the greatest text.
     """
     if max_edits < 0:
         raise ValueError(f"max_edits must not be negative: {max_edits}")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError(f"shared_words must be positive: {shared_words}")
     docs = one_row_per_id(docs)
     with scratch_tables(docs.sparkSession) as store:
-        firsts = store(_first_occurrences(docs))
+        firsts = store(_first_occurrences(docs, shared_words))
         if max_edits > 1:
-            suspects = _whole_lines(docs, firsts, max_edits)
+            suspects = store(_whole_lines(docs, firsts, max_edits, shared_words))
         else:
-            suspects = _framed_lines(docs, firsts, store)
-        near = _near_an_earlier_line(store(suspects), max_edits, store)
+            suspects = store(_framed_lines(docs, firsts, shared_words, store))
+        near = _near_an_earlier_line(_of_kind(suspects, in_words=False), max_edits, store)
+        if shared_words:
+            reworded = _a_word_from_an_earlier_line(_of_kind(suspects, in_words=True), store)
+            near = store(near.unionByName(reworded)).distinct()
         lines = firsts.join(growing(near.withColumn("near", F.lit(True))), _PLACE, "left")
         kept = F.collect_list(F.when(F.isnull("near"), F.col("line_no"))).alias("kept")
         verdict, name = F.struct(kept, F.count("near").alias("n_near")), unused_name(docs)
@@ -63,18 +77,22 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r"))
 
 
+def _words(trimmed_line: Column) -> Column:
+    return F.split(trimmed_line, r"\s+")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
 
 
-def _first_occurrences(docs: DataFrame) -> DataFrame:
+def _first_occurrences(docs: DataFrame, shared_words: int | None) -> DataFrame:
     """The place and the ``frames`` of each distinct line. Only hashes are shuffled."""
     hashed = _lines(docs).select(
         *_PLACE,
         F.xxhash64("line").alias("low"),
         F.xxhash64(F.lit(1), "line").alias("high"),
-        _stretches(F.col("line"))["frame"].alias("frames"),
+        _stretches(F.col("line"), shared_words)["frame"].alias("frames"),
     )
     return first_per_group(hashed, ["low", "high"], _PLACE).select(*_PLACE, "frames")
 
@@ -87,32 +105,62 @@ def _inside_frame(line: Column) -> Column:
     return line.substr(F.col("head") + 1, F.length(line) - F.col("head") - F.col("tail"))
 
 
-def _stretches(line: Column) -> Column:
+def _laid_on(units: Column, length: Column, deletions: int, in_words: bool) -> Column:
+    """The stretches of a line of so many characters or words, which is to lose one or none."""
+    longer = length + (1 - deletions)
+    count = F.greatest(F.floor(F.sqrt(longer) / 8), F.lit(2))
+
+    def stretch(number: Column) -> Column:
+        head, end = (quotient((number + step) * longer, count).cast("int") for step in (0, 1))
+        tail = longer - end
+        if in_words:
+            frame = F.struct(F.slice(units, 1, head), F.slice(units, length - tail + 1, tail))
+        else:
+            frame = _frame(units, head, tail)
+        return F.struct(
+            F.xxhash64(F.lit(in_words), longer, number, frame).alias("frame"),
+            head.alias("head"),
+            tail.alias("tail"),
+            F.lit(deletions).alias("deletions"),
+            F.lit(in_words).alias("in_words"),
+        )
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), stretch)
+
+
+def _stretches(line: Column, shared_words: int | None) -> Column:
     """The stretches of a line in which a single edit may lie, each with the hash of its frame.
 
     They are laid out on the longer line of a pair. A line has them once as the longer one, which
-    may lose a character, and once as the shorter one, which loses none. Long lines have more
-    stretches, so that the work of spelling out variants does not grow with the square.
+    may lose a character or word, and once as the shorter one, which loses none. Long lines have
+    more stretches, so that the work of spelling out variants does not grow with the square.
     """
 
-    def laid_on(longer: Column, deletions: int) -> Column:
-        count = F.greatest(F.floor(F.sqrt(longer) / 8), F.lit(2))
+    def of_characters(length: Column) -> Column:
+        return F.concat(*(_laid_on(line, length, lost, in_words=False) for lost in (1, 0)))
+
+    return _with_word_stretches(let(F.length(line), of_characters), line, shared_words)
+
 
-        def stretch(number: Column) -> Column:
-            start, end = (quotient((number + step) * longer, count).cast("int") for step in (0, 1))
-            return F.struct(
-                F.xxhash64(longer, number, _frame(line, start, longer - end)).alias("frame"),
-                start.alias("head"),
-                (longer - end).alias("tail"),
-                F.lit(deletions).alias("deletions"),
-            )
+def _with_word_stretches(stretches: Column, line: Column, shared_words: int | None) -> Column:
+    """Append a line's stretches of words, as far as their variants keep ``shared_words``."""
+    if shared_words is None:
+        return stretches
 
-        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), stretch)
+    def of_words(words: Column) -> Column:
+        n = F.size(words)
+        laid = (
+            F.when(n - lost >= shared_words, _laid_on(words, n, lost, in_words=True))
+            for lost in (1, 0)
+        )
+        return F.flatten(F.filter(F.array(*laid), lambda each: each.isNotNull()))
 
-    return let(F.length(line), lambda n: F.concat(laid_on(n, 1), laid_on(n + 1, 0)))
+    return F.concat(stretches, let(_words(line), of_words))
 
 
-def _framed_lines(docs: DataFrame, firsts: DataFrame, store: Store) -> DataFrame:
+def _framed_lines(
+    docs: DataFrame, firsts: DataFrame, shared_words: int | None, store: Store
+) -> DataFrame:
     """The distinct lines that share a frame, with the ``stretches`` of the frames they share."""
     frames = firsts.select(*_PLACE, F.posexplode("frames").alias("number", "frame"))
     shared = store(frames.groupBy("frame").count().where(F.col("count") > 1).select("frame"))
@@ -130,16 +178,26 @@ def _framed_lines(docs: DataFrame, firsts: DataFrame, store: Store) -> DataFrame
 
     picked = F.inline(let(F.split("text", "\n"), pick))
     lines = docs.select("doc_id", "text").join(growing(wanted), "doc_id").select("doc_id", picked)
-    open_ones = let(_stretches(F.col("line")), lambda s: F.transform("numbers", lambda n: s[n]))
+    stretches = _stretches(F.col("line"), shared_words)
+    open_ones = let(stretches, lambda s: F.transform("numbers", lambda n: s[n]))
     return lines.select(*_PLACE, "line", open_ones.alias("stretches"))
 
 
-def _whole_lines(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
-    """All distinct lines, each as a single stretch."""
-    fields = {"frame": 0, "head": 0, "tail": 0, "deletions": max_edits}
+def _whole_lines(
+    docs: DataFrame, firsts: DataFrame, max_edits: int, shared_words: int | None
+) -> DataFrame:
+    """All distinct lines, each as a single stretch of characters and with all those of words."""
+    fields = {"frame": 0, "head": 0, "tail": 0, "deletions": max_edits, "in_words": False}
     whole = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
     distinct = _lines(docs).join(growing(firsts), _PLACE, "left_semi")
-    return distinct.withColumn("stretches", F.array(whole))
+    stretches = _with_word_stretches(F.array(whole), F.col("line"), shared_words)
+    return distinct.withColumn("stretches", stretches)
+
+
+def _of_kind(lines: DataFrame, in_words: bool) -> DataFrame:
+    """The lines that have stretches of words, or else of characters, with only those."""
+    stretches = F.filter("stretches", lambda stretch: stretch["in_words"] == in_words)
+    return lines.withColumn("stretches", stretches).where(F.size("stretches") > 0)
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -201,6 +259,12 @@ def _candidates(variants: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _with_texts(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each candidate's ``line``, and the earlier one as ``original``."""
+    originals = lines.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("original"))
+    return salted_join(candidates, growing(originals), ["earlier"]).join(growing(lines), _PLACE)
+
+
 def _near_an_earlier_line(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of the lines that lie within the bound of an earlier one.
 
@@ -209,8 +273,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, store: Store) -> Dat
     """
     counted = over_small_groups(_variants(lines, max_edits), ["variant"], {"count": F.count("*")})
     candidates = store(_candidates(store(counted.where("count > 1")), max_edits))
-    originals = lines.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("original"))
-    pairs = salted_join(candidates, growing(originals), ["earlier"]).join(growing(lines), _PLACE)
+    pairs = _with_texts(candidates, lines)
     # Spark's Levenshtein takes quadratic time even with a bound, so it gets the stretches alone.
     both = F.col("line"), F.col("original")
     own_frame, other_frame = (_frame(line, F.col("head"), F.col("tail")) for line in both)
@@ -218,6 +281,50 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, store: Store) -> Dat
     return pairs.where((own_frame == other_frame) & (distance >= 0)).select(*_PLACE).distinct()
 
 
+def _word_variants(lines: DataFrame) -> DataFrame:
+    """The hash of every ``variant`` of every stretch of words: the stretch with one gap in it.
+
+    The gap takes the place of a word in the longer line of a pair, and lies between words in the
+    shorter one. Its position is hashed too, so all lines of a variant are within one word edit.
+    """
+    head, tail, deletions, inside, gap = map(F.col, ["head", "tail", "deletions", "inside", "gap"])
+
+    def hashed_stretch(words: Column) -> Column:
+        stretch = F.slice(words, head + 1, F.size(words) - head - tail)
+        return F.transform(stretch, lambda word: F.xxhash64(word))
+
+    stretches = lines.select(*_PLACE, "line", F.inline("stretches"))
+    stretches = stretches.withColumn("inside", let(_words(F.col("line")), hashed_stretch))
+    gaps = stretches.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size(inside) - deletions)))
+    before, after = F.slice(inside, 1, gap), F.slice(inside, gap + deletions + 1, F.size(inside))
+    return gaps.select(F.xxhash64("frame", gap, before, after).alias("variant"), *_PLACE)
+
+
+def _within_a_word(one: Column, other: Column) -> Column:
+    """Whether two arrays are at most one edit apart: equal behind their first difference."""
+    differs_at = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
+    longer = F.greatest(F.size(one), F.size(other))
+
+    def behind(words: Column, at: Column) -> Column:
+        return F.slice(words, at + (F.size(words) == longer).cast("int"), longer)
+
+    return let(differs_at.cast("int"), lambda at: behind(one, at) == behind(other, at))
+
+
+def _a_word_from_an_earlier_line(lines: DataFrame, store: Store) -> DataFrame:
+    """The places of the lines that lie within one word edit of an earlier one, some repeatedly.
+
+    Any number of lines can share a variant, as those of a form letter do, so the join is salted.
+    """
+    place, variants = F.struct(*_PLACE), store(_word_variants(lines))
+    groups = variants.groupBy("variant").agg(F.min(place).alias("earlier"), F.count("*").alias("n"))
+    met = salted_join(variants, growing(groups.where("n > 1")), ["variant"])
+    candidates = store(met.where(F.col("earlier") < place).select(*_PLACE, "earlier").distinct())
+    both = F.array(_words(F.col("line")), _words(F.col("original")))
+    verified = let(both, lambda words: _within_a_word(words[0], words[1]))
+    return _with_texts(candidates, lines).where(verified).select(*_PLACE)
+
+
 def _rewritten(lines: Column, verdict: Column) -> Column:
     """A document's new text and its counts. Without a verdict, none of its lines came first."""
     numbers = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))

@@ -44,8 +44,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that lie within one edit of an earlier line."""
-    return remove_duplicate_lines(read_documents(spark, sf_dir).select("doc_id", "text"))
+    """Each document without the lines that repeat an earlier one but for a character or a word.
+
+    A word may differ where nine others stay the same.
+    """
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    return remove_duplicate_lines(docs, shared_words=9)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

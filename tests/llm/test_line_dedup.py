@@ -4,29 +4,43 @@ from __future__ import annotations
 
 import os
 import random
+from collections.abc import Sequence
+from functools import cache
 
 import pytest
 
 from skywake.llm.line_dedup import remove_duplicate_lines
+from skywake.llm.queries import deduplicated_lines
 from tests.llm import made_up
 
 COLUMNS = "text", "n_lines", "n_exact_duplicates", "n_near_duplicates"
 
 
-def within(a: str, b: str, edits: int) -> bool:
+def within(a: Sequence, b: Sequence, edits: int) -> bool:
     if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
         return a == b
     same = len(os.path.commonprefix([a, b]))
     return any(within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def brute_force(texts: list[str | None], edits: int) -> dict[int, tuple]:
-    seen, results = set(), {}
+def within_a_word(a: list[str], b: list[str], shared_words: int) -> bool:
+    return max(len(a), len(b)) - (a != b) >= shared_words and within(a, b, 1)
+
+
+def brute_force(
+    texts: list[str | None], edits: int, shared_words: int | None = None
+) -> dict[int, tuple]:
+    def near(a: str, b: str) -> bool:
+        if shared_words and within_a_word(words(a), words(b), shared_words):
+            return True
+        return within(a, b, edits)
+
+    seen, results, words = set(), {}, cache(made_up.words)
     for doc_id, text in enumerate(texts):
         kept, fates = [], []
         for line in (text or "").split("\n"):
             plain = line.strip(" \t\v\f\r")
-            repeats = plain and any(within(plain, earlier, edits) for earlier in seen)
+            repeats = plain and any(near(plain, earlier) for earlier in seen)
             kept += [] if repeats else [line]
             if plain:
                 fates.append("exact" if plain in seen else "near" if repeats else "new")
@@ -64,6 +78,50 @@ def test_other_bounds_equal_brute_force(spark, edits):
     assert made_up.by_id(result, *COLUMNS) == brute_force(texts, edits)
 
 
+def reworded_texts(lengths: list[int]) -> list[str]:
+    # The lines, their changed words and their stray spacing are made up for the test.
+    chance = random.Random(7)
+
+    def reworded(line: str) -> str:
+        line = made_up.edited(chance, line, chance.randrange(3))
+        return line.replace(" ", chance.choice([" ", " ", " \t"]))
+
+    originals = [made_up.prose(chance, n, vocabulary) for n in lengths for vocabulary in (2, 5000)]
+    return ["\n".join(map(reworded, chance.choices(originals, k=8))) for _ in range(50)]
+
+
+def test_a_corpus_loses_the_lines_that_differ_by_one_word(spark, tmp_path):
+    # These sentences are made up for the test.
+    line = "the ferry leaves at noon or when the tide turns"
+    texts = [
+        line,
+        line.replace(" or ", " as "),
+        f"{line} again",
+        line.removeprefix("the "),
+        line.replace("noon or", "or noon"),
+        "the ferry leaves at noon",
+        "the ferry leaves at dusk",
+    ]
+    folder = made_up.write_corpus(tmp_path, documents=enumerate(texts))
+    kept = made_up.by_id(deduplicated_lines(spark, folder), "text")
+    assert kept == dict(enumerate([line, "", "", "", *texts[4:]]))
+
+
+def test_one_word_equals_brute_force(either_spark):
+    # A made-up form letter, of which more lines share a variant than a tight task takes.
+    letters = [f"your parcel {n**5} has left our depot and is on its way" for n in range(100)]
+    texts = [*reworded_texts([1, 8, 9, 10, 11, 30, 575, 576]), *letters, *mistyped_texts([4, 60])]
+    result = remove_duplicate_lines(made_up.documents(either_spark, texts), shared_words=9)
+    assert made_up.by_id(result, *COLUMNS) == brute_force(texts, 1, 9)
+
+
+@pytest.mark.parametrize("edits", [0, 2])
+def test_one_word_beside_other_bounds_equals_brute_force(spark, edits):
+    texts = reworded_texts([1, 2, 3, 5])
+    result = remove_duplicate_lines(made_up.documents(spark, texts), edits, shared_words=1)
+    assert made_up.by_id(result, *COLUMNS) == brute_force(texts, edits, 1)
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = made_up.prose(random.Random(6), 50_000)
     texts = [line, f"{line[:-9]}é{line[-8:]}", f"é{line[1:-1]}é"]
