@@ -14,7 +14,7 @@ from skywake.functions.clock import MINUTE_MS
 from skywake.functions.geometry import AXES, KMH_PER_UNIT_PER_MS, all_finite, distance, dot
 from skywake.functions.velocity import MAX_PLAUSIBLE_KMH, plausible_velocity
 from skywake.learning.linear import load_linear, train_linear
-from skywake.operators.skew import salted_join
+from skywake.operators.skew import HotKeys, salted_join, tasks_for
 from skywake.operators.tracks import SLICE, in_slices, track_order
 from skywake.sources.tables import is_identified, read_table
 from skywake.sources.workspace import checkpointed, new_run_folder
@@ -26,30 +26,58 @@ _INTERPOLATION = {"between": 1.0, "around": 0.0, "implied": 0.0, "alone": MAX_PL
 _NOISE_KMH = 5.0
 
 
+def _sliced_moments(reports: DataFrame) -> DataFrame:
+    """The moments of each plane and slice, in partitions whose size does not grow with the table.
+
+    A slice with too many reports for one task is reduced to its moments before it is gathered.
+    """
+
+    def per_moment(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_MOMENT, SLICE, "overlap").agg(
+            F.avg("label").alias("label"),
+            F.bool_or("unfilled").alias("unfilled"),
+            F.min("position_id").alias("position_id"),
+            *(F.min_by(axis, "position_id").alias(axis) for axis in AXES),
+        )
+
+    readings = F.col("observed").alias("label"), F.isnull("observed").alias("unfilled")
+    narrow = reports.select(*_MOMENT, *readings, "position_id", *AXES)
+    sliced = in_slices(narrow, MINUTE_MS, MINUTE_MS)
+    if hot := HotKeys.find(sliced, ["plane_id", SLICE]):
+        ordinary, heavy = hot.split(sliced)
+        sliced = ordinary.unionByName(per_moment(heavy))
+    return per_moment(sliced.repartition(tasks_for(reports), "plane_id", SLICE))
+
+
 def moment_features(reports: DataFrame) -> DataFrame:
-    """One row per plane and moment. Of the velocities, only the column ``observed`` is read."""
-    moments = reports.groupBy(*_MOMENT).agg(
-        F.avg("observed").alias("label"), *(F.min_by(a, "position_id").alias(a) for a in AXES)
-    )
+    """One row per plane and moment. Of the velocities, only the column ``observed`` is read.
+
+    ``unfilled`` tells whether any report of the moment lacks an observed velocity.
+    """
     now, order = F.col("event_ms"), track_order()
     reading = F.last(F.when(F.col("label").isNotNull(), F.struct(now, "label")), ignorenulls=True)
     past = Window.partitionBy("plane_id", SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    steps = [step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step]
+    # Spark computes a window expression as often as it is used, so each gets a column.
+    lags = {
+        f"{column}_lag{step}": F.lag(column, step).over(order)
+        for step in steps
+        for column in ("event_ms", "label", *(AXES if abs(step) == 1 else ()))
+    }
 
     def neighbour(step: int, column: str) -> Column:
         """A value of the moment so many before; null beyond the minute by which slices overlap."""
-        is_near = F.abs(F.lag(now, step).over(order) - now) <= MINUTE_MS
-        return F.when(is_near, F.lag(column, step).over(order))
+        is_near = F.abs(F.col(f"event_ms_lag{step}") - now) <= MINUTE_MS
+        return F.when(is_near, F.col(f"{column}_lag{step}"))
 
-    labels = [neighbour(step, "label") for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step]
+    labels = [neighbour(step, "label") for step in steps]
     others_sum = sum(map(F.zeroifnull, labels))
     others = sum(label.isNotNull().cast("int") for label in labels)
     *start, started = (F.coalesce(neighbour(1, c), c) for c in (*AXES, "event_ms"))
     *end, ended = (F.coalesce(neighbour(-1, c), c) for c in (*AXES, "event_ms"))
     surroundings = {
-        "before": reading.over(past.orderBy(now)),
         "around": F.try_divide(others_sum, others),
         "implied": F.try_divide(distance(start, end) * KMH_PER_UNIT_PER_MS, ended - started),
-        "after": reading.over(past.orderBy(now.desc())),
     }
 
     before, after = (
@@ -61,13 +89,17 @@ def moment_features(reports: DataFrame) -> DataFrame:
     implied = F.when(F.col("implied") <= MAX_PLAUSIBLE_KMH, F.col("implied"))
     between = F.col("between")
     return (
-        in_slices(moments, MINUTE_MS, MINUTE_MS)
-        .withColumns(surroundings)
+        _sliced_moments(reports)
+        # The backward pass comes first, so that neither sort has to hold the neighbours' values.
+        .withColumn("after", reading.over(past.orderBy(now.desc())))
+        .withColumns({"before": reading.over(past.orderBy(now)), **lags})
         .where(~F.col("overlap"))
+        .withColumns(surroundings)
         .withColumn("between", F.coalesce(line, before["label"], after["label"], implied, "around"))
         .select(
             *_MOMENT,
             "label",
+            "unfilled",
             F.zeroifnull(between).alias("between"),
             F.coalesce("around", between, F.lit(0.0)).alias("around"),
             F.coalesce(implied, between, F.lit(0.0)).alias("implied"),
@@ -85,7 +117,7 @@ def with_filled_velocity(reports: DataFrame, moments: DataFrame, path: str) -> D
     """Add ``filled_velocity``: the ``observed`` one, or else the saved model's estimate."""
     blend = dot(map(F.col, _INTERPOLATION), load_linear(reports.sparkSession, path))
     estimate = F.least(F.greatest(blend, F.lit(0.0)), F.lit(float(MAX_PLAUSIBLE_KMH)))
-    estimates = moments.select(*_MOMENT, estimate.alias("filled_velocity"))
+    estimates = moments.where("unfilled").select(*_MOMENT, estimate.alias("filled_velocity"))
     known = F.col("observed").isNotNull()
     filled = salted_join(reports.where(~known), estimates, _MOMENT)
     return reports.where(known).withColumn("filled_velocity", F.col("observed")).unionByName(filled)

@@ -200,6 +200,16 @@ def over_small_groups(
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many partitions give each about ``task_rows`` of these rows, and every core some.
+
+    A step that sorts or aggregates in that many takes the same memory per task at any size.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / Limits.of(spark).task_rows)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small scan among all cores ahead of costly work on each row.
 

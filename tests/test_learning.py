@@ -15,7 +15,7 @@ from skywake.learning.forecast import learned_position_forecast
 from skywake.learning.linear import load_linear, train_linear
 from skywake.learning.offline_geocoder import learned_offline_geocoder
 from skywake.learning.plane_class import learned_plane_class
-from skywake.learning.repair import learned_velocity_repair
+from skywake.learning.repair import learned_velocity_repair, moment_features
 from skywake.learning.routes import learned_common_routes
 from skywake.learning.traffic_zones import learned_traffic_zones
 from skywake.sources.tables_sql import EVENTS, MAPPED, POINTS
@@ -156,6 +156,27 @@ def test_repaired_velocities_do_not_depend_on_the_slices(spark, tight_spark, sam
     assert np.allclose(long["filled_velocity"], short["filled_velocity"], rtol=0, atol=1e-6)
 
 
+@pytest.mark.parametrize("planes", [50, 1000])
+def test_a_repair_task_holds_no_more_moments_in_a_larger_fleet(spark, planes):
+    session = spark.newSession()
+    session.conf.set("spark.skywake.task_rows", 500)
+    reports = session.range(20 * planes).selectExpr(
+        "id position_id", "id div 20 plane_id", "id % 20 event_ms", "0d x", "0d y", "0d z"
+    )
+    moments = moment_features(reports.selectExpr("*", "1d observed"))
+    sizes = moments.rdd.glom().map(len).collect()
+    assert sum(sizes) == 20 * planes and max(sizes) <= 2 * 500
+
+
+def test_the_reports_of_a_stuck_clock_are_one_moment(either_spark):
+    reports = either_spark.range(200).selectExpr(
+        "id position_id", "1L plane_id", "if(id < 199, 0L, 1000L) event_ms", "0d x", "0d y", "0d z"
+    )
+    moments = moment_features(reports.selectExpr("*", "double(nullif(position_id, 0)) observed"))
+    expected = [(0, 99.5, True, 199.0), (1000, 199.0, False, 99.5)]
+    assert_same_rows(moments.select("event_ms", "label", "unfilled", "between"), expected)
+
+
 def test_traffic_zones(spark, any_tables):
     zones = sorted(learned_traffic_zones(spark, any_tables).collect())
     spots = run_sql(f"WITH {MAPPED} SELECT x, y FROM mapped", any_tables).to_pandas().to_numpy()
