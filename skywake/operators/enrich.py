@@ -11,7 +11,7 @@ from skywake.functions.address import rule_address
 from skywake.functions.clock import SECOND_MS, bucket
 from skywake.functions.velocity import velocity_aggregates
 from skywake.operators.nearest import Search, find_crowds, with_neighbours
-from skywake.operators.skew import Crowds, over_small_groups, with_group_aggregates
+from skywake.operators.skew import Crowds, over_small_groups, tasks_for, with_group_aggregates
 from skywake.sources.workspace import checkpointed
 
 NEIGHBOUR_COUNT = 5
@@ -27,13 +27,14 @@ def with_nearest_planes(
     group: Sequence[str] = ("bucket",),
     k: int = NEIGHBOUR_COUNT,
     crowds: Crowds | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Add ``nearest_planes``: the ``k`` nearest events of other planes in the event's group.
 
     The list is a set of (distance, plane) pairs. Equal pairs merge after the cut to ``k``, so it
     may be shorter although there are more candidates, and one plane may fill several places.
     """
-    found = with_neighbours(events, Search(k, tuple(group)), crowds)
+    found = with_neighbours(events, Search(k, tuple(group)), crowds, gathered)
     return found.select(*events.columns, F.array_distinct("neighbours").alias("nearest_planes"))
 
 
@@ -43,19 +44,34 @@ def with_separation(events: DataFrame) -> DataFrame:
     return found.select(*events.columns, F.get("neighbours", 0)["distance"].alias("separation"))
 
 
-def enriched(events: DataFrame, width_ms: int = SECOND_MS, k: int = NEIGHBOUR_COUNT) -> DataFrame:
-    """Add velocity statistics, nearest planes and the rule's address to every event."""
+def enriched(
+    events: DataFrame,
+    width_ms: int = SECOND_MS,
+    k: int = NEIGHBOUR_COUNT,
+    period: str | None = None,
+) -> DataFrame:
+    """Add velocity statistics, nearest planes and the rule's address to every event.
+
+    ``period`` names a column that follows time, such as the date. Each task then takes a range of
+    time with about ``task_rows`` events, so that the result can be written to few files per period
+    without a shuffle of its wide rows.
+    """
     bucketed = events.withColumn("bucket", bucket(width_ms=width_ms))
     crowds = find_crowds(bucketed, ["bucket"])
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
-        together = rows.repartition("bucket")
+        if period:
+            together = rows.repartitionByRange(tasks_for(rows), "bucket")
+        else:
+            together = rows.repartition("bucket")
         measured = over_small_groups(together, ["bucket", "plane_id"], velocity_aggregates())
         no_crowds = Crowds(["bucket"], sizes_by_hash={})
-        return with_nearest_planes(measured, k=k, crowds=no_crowds)
+        return with_nearest_planes(measured, k=k, crowds=no_crowds, gathered=True)
 
     def step_by_step(rows: DataFrame) -> DataFrame:
-        return with_nearest_planes(with_velocity_statistics(checkpointed(rows)), k=k, crowds=crowds)
+        measured = with_velocity_statistics(checkpointed(rows))
+        found = with_nearest_planes(measured, k=k, crowds=crowds)
+        return found.hint("rebalance", period) if period else found
 
     complete = crowds.apply(bucketed, ordinary=in_one_shuffle, crowded=step_by_step)
     return complete.withColumn("address", rule_address())

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from skywake.functions.binding import let
 from skywake.functions.geometry import vector
-from skywake.operators.grouped import map_groups
+from skywake.operators.grouped import map_adjacent_groups
 from skywake.operators.nearest import tiles
 from skywake.operators.nearest.compare import in_tile, within_tiles
 from skywake.operators.nearest.spec import Search
@@ -34,31 +34,37 @@ def find_crowds(points: DataFrame, group: Sequence[str]) -> Crowds:
     return Crowds.find(points, group, Limits.of(points.sparkSession).search_rows)
 
 
-def with_neighbours(points: DataFrame, search: Search, crowds: Crowds | None = None) -> DataFrame:
+def with_neighbours(
+    points: DataFrame, search: Search, crowds: Crowds | None = None, gathered: bool = False
+) -> DataFrame:
     """Add ``neighbours`` to each point: its nearest points of other planes in the same group.
 
     The list is ordered by distance and then by the reported columns. It is empty, never null, for
     a point that has no candidates. Points need ``plane_id`` and finite ``x``, ``y`` and ``z``;
     their other columns pass through, and repeated rows stay. Guests are not returned.
 
-    A caller that has the result of :func:`find_crowds` at hand saves a scan by passing it.
+    A caller that has the result of :func:`find_crowds` at hand saves a scan by passing it. One
+    that has ``gathered`` each group in one partition saves the shuffle, and keeps its partitions.
     """
     if crowds is None:
         crowds = find_crowds(points, search.group)
     return crowds.apply(
         points,
-        ordinary=lambda rows: _search_directly(rows, search),
+        ordinary=lambda rows: _search_directly(rows, search, gathered),
         crowded=lambda rows: _search_by_tiles(rows, search, crowds.largest),
     )
 
 
-def _search_directly(points: DataFrame, search: Search) -> DataFrame:
+def _search_directly(points: DataFrame, search: Search, gathered: bool) -> DataFrame:
     """Search groups of at most ``search_rows`` points, each within one task."""
     def search_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         return batch.append_column("neighbours", within_tiles(batch, bounds, search))
 
     schema = StructType([*points.schema, search.neighbours_field(points.schema)])
-    return _without_guests(map_groups(points, search.group, search_groups, schema), search)
+    together = points if gathered else points.repartition(*search.group)
+    adjacent = together.sortWithinPartitions(*search.group)
+    searched = map_adjacent_groups(adjacent, search.group, search_groups, schema)
+    return _without_guests(searched, search)
 
 
 def _without_guests(points: DataFrame, search: Search) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skywake.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, arrival_ms, bucket, utc_date
 from skywake.operators.enrich import NEIGHBOUR_COUNT, enriched
-from skywake.operators.skew import lookup_join
+from skywake.operators.skew import fits_broadcast, lookup_join, salted_join
 from skywake.session import side_by_side
 from skywake.sources.batch_table import BATCH, BatchTable
 from skywake.sources.messages import WITH_NEIGHBOURS
@@ -40,13 +40,15 @@ class EnrichedHistory:
         if not 0 < width_ms <= DAY_MS:
             raise ValueError(f"a bucket must be from a millisecond to a day wide: {width_ms}")
 
-        def by_date(name: str, schema: str) -> BatchTable:
+        def by_date(name: str, schema: str, rebalance: bool = True) -> BatchTable:
             columns = f"{schema}, event_date date"
-            return BatchTable(spark, f"{path}/{name}", columns, partition_by="event_date")
+            return BatchTable(
+                spark, f"{path}/{name}", columns, partition_by="event_date", rebalance=rebalance
+            )
 
         added = "address string, merge_action string"
         schema = f"position_id bigint, {WITH_NEIGHBOURS.schema}, {added}"
-        self.events = by_date("events", schema)
+        self.events = by_date("events", schema, rebalance=False)
         # ``backfills`` counts the backfills that came before a merge.
         merged = f"{schema}, event_date date, backfills bigint"
         self.merges = BatchTable(spark, f"{path}/merges", merged, ["position_id"])
@@ -60,13 +62,12 @@ class EnrichedHistory:
         if not self.merges.has_batch(0):
             return filled.drop(BATCH)
         merged = self.merges.latest_rows()
-        marked = lookup_join(filled, merged.select("position_id", "backfills"), ["position_id"])
-        unmerged = marked.where(F.zeroifnull("backfills") <= F.col(BATCH)).drop(BATCH)
+        unmerged = _unmerged(filled, merged.select("position_id", "backfills")).drop(BATCH)
         newest = {day or "": batch for day, batch in self.events.partition_batches().items()}
         day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
         filled_in = F.from_json(F.lit(json.dumps(newest)), "map<string, int>")[day]
         standing = merged.where(F.coalesce(filled_in, F.lit(-1)) < F.col("backfills"))
-        return unmerged.unionByName(standing).drop("backfills")
+        return unmerged.unionByName(standing.drop("backfills"))
 
     def backfill(self, positions: DataFrame, dates: Sequence[date] = ()) -> None:
         """Enrich archive rows, and quarantine those that are not events.
@@ -88,7 +89,8 @@ class EnrichedHistory:
 
         def write_events() -> None:
             events = positions.where(is_event()).select(*_REPORT, "event_date")
-            rows = enriched(events, self.width_ms, self.k).withColumn("merge_action", F.lit("kept"))
+            rows = enriched(events, self.width_ms, self.k, period="event_date")
+            rows = rows.withColumn("merge_action", F.lit("kept"))
             self.events.append(rows.where(wanted), self.events.next_batch(), dates)
 
         side_by_side(positions.sparkSession, write_unusable, write_events)
@@ -115,15 +117,15 @@ class EnrichedHistory:
         touched = checkpointed(changed.select(number.alias("bucket")).distinct())
         nearby = table.where(_is_on(self._dates_of(touched))).withColumn("bucket", number)
         peers = lookup_join(nearby, touched, ["bucket"], "inner").select(*_REPORT)
-        peers = peers.join(new, "position_id", "left_anti")
+        peers = lookup_join(peers, new.select("position_id"), ["position_id"], "left_anti")
         redone = checkpointed(
             peers.withColumn("merge_action", F.lit("refreshed"))
             .unionByName(new.withColumn("merge_action", F.lit("inserted")))
             .withColumn("event_date", utc_date("event_ms"))
         )
         backfills = F.lit(self.events.next_batch()).cast("long")
-        rows = enriched(redone, self.width_ms, self.k).withColumn("backfills", backfills)
-        self.merges.upsert(rows, self.merges.next_batch())
+        rows = enriched(redone, self.width_ms, self.k, period="event_date")
+        self.merges.upsert(rows.withColumn("backfills", backfills), self.merges.next_batch())
 
     def _dates_of(self, buckets: DataFrame) -> list[date | None]:
         """The dates on which buckets begin or end; None stands for times beyond the calendar."""
@@ -134,6 +136,34 @@ class EnrichedHistory:
         return [day for (day,) in buckets.select(F.explode(ends)).distinct().collect()]
 
 
+def _unmerged(filled: DataFrame, merged_ids: DataFrame) -> DataFrame:
+    """The backfilled rows whose ``position_id`` no later merge has written.
+
+    In dense traffic a few late events refresh most rows, so the ids are too many to broadcast. But
+    merges replace whole buckets. A join of the ids alone tells which seconds are gone entirely, and
+    whole rows are shuffled only for the seconds that are gone in part.
+    """
+    stays, columns = F.zeroifnull("backfills") <= F.col(BATCH), filled.columns
+    if fits_broadcast(merged_ids):
+        marked = filled.join(F.broadcast(merged_ids), "position_id", "left")
+        return marked.where(stays).select(columns)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, merged_ids, ["position_id"], "left").withColumn("stays", stays)
+
+    timed = filled.withColumn("second", bucket())
+    seconds = judged(timed.select("position_id", "second", BATCH)).groupBy("second")
+    seconds = seconds.agg(F.bool_and("stays").alias("whole"), F.bool_or("stays").alias("in_part"))
+    touched = checkpointed(seconds.where(~F.col("whole")).drop("whole"))
+    if not fits_broadcast(touched):
+        return judged(filled).where("stays").select(columns)
+    marked = timed.join(F.broadcast(touched), "second", "left")
+    untouched = marked.where(F.isnull("in_part")).select(columns)
+    if touched.where("in_part").isEmpty():
+        return untouched
+    return untouched.unionByName(judged(marked.where("in_part")).where("stays").select(columns))
+
+
 def _is_on(dates: Sequence[date | None]) -> Column:
     listed = F.col("event_date").isin([day for day in dates if day])
     return listed | F.col("event_date").isNull() if None in dates else listed

@@ -36,6 +36,7 @@ class BatchTable:
         partition_by: Column by whose values each batch is divided into folders.
         version: Column that tells which row of a key is the later one.
         sort_by: Column by which files are sorted, so that a filter on it skips most of them.
+        rebalance: Whether rows must be shuffled by ``partition_by`` to keep the files few.
     """
 
     def __init__(
@@ -47,6 +48,7 @@ class BatchTable:
         partition_by: str | None = None,
         version: str = BATCH,
         sort_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -55,6 +57,7 @@ class BatchTable:
         self.partition_by = partition_by
         self.version = version
         self.sort_by = sort_by
+        self.rebalance = rebalance
         self._appended: set[int] = set()
 
     def has_batch(self, batch: int) -> bool:
@@ -188,7 +191,7 @@ class BatchTable:
     def _write(self, rows: DataFrame, name: str, covers: Iterable[object] = ()) -> None:
         hidden = f"_writing-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from unittest.mock import patch
 
@@ -79,6 +80,46 @@ def test_a_merge_writes_only_its_bucket_and_a_later_backfill_supersedes_it(spark
     assert_same_rows(history.read().select("position_id", "merge_action"), expected)
 
 
+def shuffled_columns(rows, capsys) -> set[str]:
+    capsys.readouterr()
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_a_backfill_writes_few_files_without_shuffling_enriched_rows(spark, tmp_path, capsys):
+    history, shuffled = EnrichedHistory(spark, str(tmp_path)), set()
+    events = positions(spark, [(n % 3, MIDNIGHT + n * DAY // 50, 1.0) for n in range(500)])
+    written, write = [], type(events).write.fget
+    noting = property(lambda rows: written.append(rows) or write(rows))
+    with patch.object(type(events), "write", noting):
+        history.backfill(events)
+    for rows in written:
+        shuffled |= shuffled_columns(rows, capsys)
+    assert "velocity" in shuffled and "nearest_planes" not in shuffled
+    assert len(history.read().inputFiles()) < 10 + spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("width_ms, broadcast_bytes", [(1000, 500), (300, 500), (1000, 1)])
+def test_a_merge_that_refreshes_more_rows_than_can_be_broadcast(
+    spark, tmp_path, capsys, width_ms, broadcast_bytes
+):
+    session = spark.newSession()
+    session.conf.set("spark.skywake.broadcast_bytes", broadcast_bytes)
+    history = EnrichedHistory(session, str(tmp_path), width_ms)
+    staying = [(n % 7, MIDNIGHT + 20 * n, float(n)) for n in range(200)]
+    history.backfill(positions(session, [*staying, (8, MIDNIGHT + 9000, 1.0)]))
+    # The first corrects the time of record 201, and leaves its old second empty.
+    late = [(8, MIDNIGHT + 1, 1.0), (9, MIDNIGHT + 2001, 2.0)]
+    history.merge(positions(session, late, first_id=201))
+
+    table = EnrichedHistory(session, str(tmp_path)).read()
+    at_once = enriched(positions(session, staying + late), width_ms).drop("arrived_at", "bucket")
+    assert_same_rows(table.select(*at_once.columns), at_once)
+    if (width_ms, broadcast_bytes) == (1000, 500):
+        assert "nearest_planes" not in shuffled_columns(table, capsys)
+
+
 def test_later_batches_supersede_and_withdraw_rows_across_merged_runs(spark, tmp_path):
     schema = "id int, value string, withdrawn boolean"
     table = BatchTable(spark, str(tmp_path), schema, ["id"], sort_by="id")
