@@ -15,6 +15,9 @@ Lines that differ by one word are found in the same way, with words in the place
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from skywake.operators.skew import over_small_groups, salted_join
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 _PLACE = ["doc_id", "line_no"]
+# Those of lines with under 1,600 characters or words.
+_USUAL_STRETCH_COUNTS = (2, 3, 4)
 
 
 def remove_duplicate_lines(
@@ -86,17 +91,67 @@ def _lines(docs: DataFrame) -> DataFrame:
     return numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
 
 
+def _single_spaced(trimmed_line: Column) -> Column:
+    """A line with one space between its words. Most have that already and skip the slow pattern."""
+    uneven = reduce(operator.or_, map(trimmed_line.contains, ["  ", *"\t\v\f\r"]))
+    return F.when(uneven, F.regexp_replace(trimmed_line, r"\s+", " ")).otherwise(trimmed_line)
+
+
 def _first_occurrences(docs: DataFrame, shared_words: int | None) -> DataFrame:
-    """The place and the ``frames`` of each distinct line. Only hashes are shuffled."""
-    hashed = _lines(docs).select(
+    """The place and the ``frames`` of each distinct line. Only hashes are shuffled.
+
+    The frames come in the order of :func:`_stretches`, whose lambdas Spark has to interpret and
+    which is therefore kept for the few lines that share a frame.
+    """
+    line, length, spaced, n_words = map(F.col, ["line", "length", "spaced", "n_words"])
+    lines = _lines(docs).withColumn("length", F.length(line))
+    frames = [_frame_hashes(line, length + (1 - lost), in_words=False) for lost in (1, 0)]
+    if shared_words is not None:
+        spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        lines = lines.withColumn("spaced", _single_spaced(line)).withColumn("n_words", spaces + 1)
+        for lost in (1, 0):
+            of_words = _frame_hashes(spaced, n_words + (1 - lost), in_words=True)
+            frames.append(F.when(n_words - lost >= shared_words, of_words).otherwise(F.array()))
+    hashed = lines.select(
         *_PLACE,
         F.xxhash64("line").alias("low"),
         F.xxhash64(F.lit(1), "line").alias("high"),
-        _stretches(F.col("line"), shared_words)["frame"].alias("frames"),
+        F.concat(*frames).alias("frames"),
     )
     return first_per_group(hashed, ["low", "high"], _PLACE).select(*_PLACE, "frames")
 
 
+def _stretch_count(longer: Column) -> Column:
+    return F.greatest(F.floor(F.sqrt(longer) / 8), F.lit(2))
+
+
+def _head_and_tail(number: Column, count: Column, longer: Column) -> tuple[Column, Column]:
+    """How many characters or words lie before a stretch, and how many behind it."""
+    head, end = (quotient((number + step) * longer, count).cast("int") for step in (0, 1))
+    return head, longer - end
+
+
+def _frame_hashes(line: Column, longer: Column, in_words: bool) -> Column:
+    """The hash of each stretch's frame. Words must be single-spaced.
+
+    The usual numbers of stretches are written out, so that Spark compiles their hashing.
+    """
+
+    def hashed(number: Column, count: Column) -> Column:
+        head, tail = _head_and_tail(number, count, longer)
+        if in_words:
+            sides = (F.call_function("substring_index", line, F.lit(" "), n) for n in (head, -tail))
+        else:
+            sides = F.left(line, head), F.right(line, tail)
+        return F.xxhash64(F.lit(in_words), longer, number, *sides)
+
+    count, usual = _stretch_count(longer), F
+    for n in _USUAL_STRETCH_COUNTS:
+        usual = usual.when(count == n, F.array(*(hashed(F.lit(i), F.lit(n)) for i in range(n))))
+    numbers = F.sequence(F.lit(0).cast("long"), count - 1)
+    return usual.otherwise(F.transform(numbers, lambda number: hashed(number, count)))
+
+
 def _frame(line: Column, head: Column, tail: Column) -> Column:
     return F.struct(F.left(line, head), F.right(line, tail))
 
@@ -108,11 +163,10 @@ def _inside_frame(line: Column) -> Column:
 def _laid_on(units: Column, length: Column, deletions: int, in_words: bool) -> Column:
     """The stretches of a line of so many characters or words, which is to lose one or none."""
     longer = length + (1 - deletions)
-    count = F.greatest(F.floor(F.sqrt(longer) / 8), F.lit(2))
+    count = _stretch_count(longer)
 
     def stretch(number: Column) -> Column:
-        head, end = (quotient((number + step) * longer, count).cast("int") for step in (0, 1))
-        tail = longer - end
+        head, tail = _head_and_tail(number, count, longer)
         if in_words:
             frame = F.struct(F.slice(units, 1, head), F.slice(units, length - tail + 1, tail))
         else:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from skywake.llm.line_dedup import remove_duplicate_lines
+from skywake.llm.line_dedup import _first_occurrences, _lines, _stretches, remove_duplicate_lines
 from skywake.llm.queries import deduplicated_lines
 from tests.llm import made_up
 
@@ -122,6 +123,23 @@ def test_one_word_beside_other_bounds_equals_brute_force(spark, edits):
     assert made_up.by_id(result, *COLUMNS) == brute_force(texts, edits, 1)
 
 
+def test_ordinary_lines_are_hashed_without_an_interpreted_lambda(spark, monkeypatch):
+    docs, transform = made_up.documents(spark, reworded_texts([3, 12, 200])), F.transform
+    fails = F.isnull(F.raise_error("a lambda was interpreted"))
+    monkeypatch.setattr(F, "transform", lambda values, body: transform(F.when(fails, values), body))
+    assert min(len(row.frames) for row in _first_occurrences(docs, 9).collect()) == 4
+
+
+@pytest.mark.parametrize("shared_words", [None, 1, 9])
+def test_lines_share_a_frame_hash_exactly_where_their_stretches_do(tight_spark, shared_words):
+    lengths = [1, 2, 8, 9, 10, 575, 576, 1024, 1599, 1600]
+    docs = made_up.documents(tight_spark, [*reworded_texts(lengths), *mistyped_texts(lengths)])
+    lines = _first_occurrences(docs, shared_words).join(_lines(docs), ["doc_id", "line_no"])
+    rows = lines.select("frames", _stretches(F.col("line"), shared_words)["frame"]).collect()
+    pairs = {pair for row in rows for pair in zip(*row, strict=True)}
+    assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = made_up.prose(random.Random(6), 50_000)
     texts = [line, f"{line[:-9]}é{line[-8:]}", f"é{line[1:-1]}é"]
