@@ -2,11 +2,13 @@
 
 Two lines within k edits of each other become equal once at most k characters are deleted from
 each. So lines emit their deletion variants as hashed keys, equal variants are joined, and the edit
-distance of the candidates is verified. Three things keep this linear, and none loses a match:
+distance of the candidates is verified. Four things keep this linear, and none loses a match:
 
 * Exact copies are settled first, by fingerprint, so that only distinct lines take part.
 * One edit leaves all of a line unchanged but one stretch. A line emits the variants of a stretch
   only if another line has the same *frame*, that is, the same text on both sides of the stretch.
+* One edit cannot reach both ends of a line of many words. The frames of such a line are hashed
+  only if another line starts or ends with the same words.
 * Lines that reach a variant by deleting at the same places are equally near to any other line, so
   the earliest of them stands for all in the join.
 
@@ -26,12 +28,15 @@ from skywake.functions.clock import quotient
 from skywake.llm.corpus import growing, one_row_per_id, unused_name, with_fields
 from skywake.llm.expressions import text_or_empty
 from skywake.operators.ranking import first_per_group
-from skywake.operators.skew import over_small_groups, salted_join
+from skywake.operators.skew import over_small_groups, salted_join, with_group_aggregates
 from skywake.sources.workspace import Store, scratch_tables, settled
 
 _PLACE = ["doc_id", "line_no"]
 # Those of lines with under 1,600 characters or words.
 _USUAL_STRETCH_COUNTS = (2, 3, 4)
+# Enough that unrelated lines seldom start or end alike. No result depends on it.
+_END_WORDS = 8
+_WHITE_SPACE = " \t\v\f\r"
 
 
 def remove_duplicate_lines(
@@ -61,7 +66,7 @@ def remove_duplicate_lines(
         raise ValueError(f"shared_words must be positive: {shared_words}")
     docs = one_row_per_id(docs)
     with scratch_tables(docs.sparkSession) as store:
-        firsts = store(_first_occurrences(docs, shared_words))
+        firsts = store(_first_occurrences(docs, shared_words, coarse=True))
         if max_edits > 1:
             suspects = store(_whole_lines(docs, firsts, max_edits, shared_words))
         else:
@@ -79,7 +84,9 @@ def remove_duplicate_lines(
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    """A line without white space at its ends. Most have none and skip the trim, which reads all."""
+    padded = reduce(operator.or_, (line.startswith(c) | line.endswith(c) for c in _WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
 def _words(trimmed_line: Column) -> Column:
@@ -91,34 +98,67 @@ def _lines(docs: DataFrame) -> DataFrame:
     return numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
 
 
-def _single_spaced(trimmed_line: Column) -> Column:
-    """A line with one space between its words. Most have that already and skip the slow pattern."""
-    uneven = reduce(operator.or_, map(trimmed_line.contains, ["  ", *"\t\v\f\r"]))
+def _single_spaced(trimmed_line: Column, part: Column) -> Column:
+    """A line with one space between its words, or as it is if the ``part`` that counts has that."""
+    uneven = reduce(operator.or_, map(part.contains, ["  ", *"\t\v\f\r"]))
     return F.when(uneven, F.regexp_replace(trimmed_line, r"\s+", " ")).otherwise(trimmed_line)
 
 
-def _first_occurrences(docs: DataFrame, shared_words: int | None) -> DataFrame:
-    """The place and the ``frames`` of each distinct line. Only hashes are shuffled.
+def _outer_words(spaced: Column, head: Column, tail: Column) -> list[Column]:
+    """So many first words of a single-spaced line, and so many last ones."""
+    return [F.call_function("substring_index", spaced, F.lit(" "), n) for n in (head, -tail)]
 
-    The frames come in the order of :func:`_stretches`, whose lambdas Spark has to interpret and
-    which is therefore kept for the few lines that share a frame.
+
+def _first_occurrences(
+    docs: DataFrame, shared_words: int | None, coarse: bool = False
+) -> DataFrame:
+    """The place and the full or coarse ``frames`` of each distinct line. No text is shuffled."""
+    framed = (_with_coarse_frames if coarse else _with_frames)(_lines(docs), shared_words)
+    hashed = framed.select(
+        *_PLACE,
+        F.xxhash64("line").alias("low"),
+        F.xxhash64(F.lit(1), "line").alias("high"),
+        "frames",
+    )
+    return first_per_group(hashed, ["low", "high"], _PLACE).select(*_PLACE, "frames")
+
+
+def _with_frames(lines: DataFrame, shared_words: int | None, column: str = "line") -> DataFrame:
+    """Add the hashes of all ``frames`` of the line in a column.
+
+    They come in the order of :func:`_stretches`, whose lambdas Spark has to interpret and which is
+    therefore kept for the few lines that share a frame.
     """
-    line, length, spaced, n_words = map(F.col, ["line", "length", "spaced", "n_words"])
-    lines = _lines(docs).withColumn("length", F.length(line))
+    line, length, spaced, n_words = map(F.col, [column, "length", "spaced", "n_words"])
+    measured = lines.withColumn("length", F.length(line))
     frames = [_frame_hashes(line, length + (1 - lost), in_words=False) for lost in (1, 0)]
     if shared_words is not None:
         spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
-        lines = lines.withColumn("spaced", _single_spaced(line)).withColumn("n_words", spaces + 1)
+        measured = measured.withColumn("spaced", _single_spaced(line, part=line))
+        measured = measured.withColumn("n_words", spaces + 1)
         for lost in (1, 0):
             of_words = _frame_hashes(spaced, n_words + (1 - lost), in_words=True)
             frames.append(F.when(n_words - lost >= shared_words, of_words).otherwise(F.array()))
-    hashed = lines.select(
-        *_PLACE,
-        F.xxhash64("line").alias("low"),
-        F.xxhash64(F.lit(1), "line").alias("high"),
-        F.concat(*frames).alias("frames"),
-    )
-    return first_per_group(hashed, ["low", "high"], _PLACE).select(*_PLACE, "frames")
+    return measured.select(*lines.columns, F.concat(*frames).alias("frames"))
+
+
+def _with_coarse_frames(lines: DataFrame, shared_words: int | None) -> DataFrame:
+    """Add as ``frames`` a line's first words and its last, and all frames if it has no others.
+
+    An edit touches two neighbouring words at most. So two near lines start alike, or end alike, or
+    both have no word between start and end. The spacing is checked up to one word further in, so
+    that a wide gap in the middle is not taken for a word.
+    """
+    line, even, start, end = map(F.col, ["line", "even", "start", "end"])
+    n = F.lit(_END_WORDS)
+    rim = F.concat_ws(" ", *_outer_words(line, n + 1, n + 1))
+    cut = lines.withColumn("even", _single_spaced(line, part=rim))
+    cut = cut.withColumns(dict(zip(["start", "end"], _outer_words(even, n, n))))
+    is_short = F.octet_length(even) <= F.octet_length(start) + 1 + F.octet_length(end)
+    framed = _with_frames(cut.withColumn("short", F.when(is_short, line)), shared_words, "short")
+    ends = F.array(F.xxhash64(F.lit("start"), start), F.xxhash64(F.lit("end"), end))
+    frames = F.when(F.isnull("short"), ends).otherwise(F.concat(ends, "frames"))
+    return framed.select(*lines.columns, frames.alias("frames"))
 
 
 def _stretch_count(longer: Column) -> Column:
@@ -140,7 +180,7 @@ def _frame_hashes(line: Column, longer: Column, in_words: bool) -> Column:
     def hashed(number: Column, count: Column) -> Column:
         head, tail = _head_and_tail(number, count, longer)
         if in_words:
-            sides = (F.call_function("substring_index", line, F.lit(" "), n) for n in (head, -tail))
+            sides = _outer_words(line, head, tail)
         else:
             sides = F.left(line, head), F.right(line, tail)
         return F.xxhash64(F.lit(in_words), longer, number, *sides)
@@ -212,26 +252,35 @@ def _with_word_stretches(stretches: Column, line: Column, shared_words: int | No
     return F.concat(stretches, let(_words(line), of_words))
 
 
-def _framed_lines(
-    docs: DataFrame, firsts: DataFrame, shared_words: int | None, store: Store
-) -> DataFrame:
-    """The distinct lines that share a frame, with the ``stretches`` of the frames they share."""
-    frames = firsts.select(*_PLACE, F.posexplode("frames").alias("number", "frame"))
-    shared = store(frames.groupBy("frame").count().where(F.col("count") > 1).select("frame"))
-    wanted = (
-        salted_join(frames, growing(shared), ["frame"])
-        .repartition("doc_id")
-        .groupBy(*_PLACE)
-        .agg(F.collect_list("number").alias("numbers"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("line_no", "numbers")).alias("wanted"))
-    )
+def _shared_frames(lines: DataFrame) -> DataFrame:
+    """The place of a line and the ``number`` of its frame, for each frame that occurs again."""
+    frames = lines.select(*_PLACE, F.posexplode("frames").alias("number", "frame"))
+    counted = with_group_aggregates(frames, ["frame"], {"count": F.count("*")})
+    return counted.where("count > 1").select(*_PLACE, "number")
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``line`` at each place, once however often the place is named."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda w: w.withField("line", _trimmed(lines[w["line_no"]])))
+        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
     picked = F.inline(let(F.split("text", "\n"), pick))
     lines = docs.select("doc_id", "text").join(growing(wanted), "doc_id").select("doc_id", picked)
+    return lines.withColumn("line", _trimmed(F.col("line")))
+
+
+def _framed_lines(
+    docs: DataFrame, firsts: DataFrame, shared_words: int | None, store: Store
+) -> DataFrame:
+    """The distinct lines that share a frame, with the ``stretches`` of the frames they share.
+
+    Only those that share one of the coarse frames in ``firsts`` are looked at.
+    """
+    alike = store(_with_frames(_lines_at(docs, _shared_frames(firsts)), shared_words))
+    wanted = _shared_frames(alike).groupBy(*_PLACE).agg(F.collect_list("number").alias("numbers"))
+    lines = alike.join(growing(wanted), _PLACE)
     stretches = _stretches(F.col("line"), shared_words)
     open_ones = let(stretches, lambda s: F.transform("numbers", lambda n: s[n]))
     return lines.select(*_PLACE, "line", open_ones.alias("stretches"))
@@ -368,11 +417,10 @@ def _within_a_word(one: Column, other: Column) -> Column:
 def _a_word_from_an_earlier_line(lines: DataFrame, store: Store) -> DataFrame:
     """The places of the lines that lie within one word edit of an earlier one, some repeatedly.
 
-    Any number of lines can share a variant, as those of a form letter do, so the join is salted.
+    Any number of lines can share a variant, as those of a form letter do, so hot ones are split.
     """
     place, variants = F.struct(*_PLACE), store(_word_variants(lines))
-    groups = variants.groupBy("variant").agg(F.min(place).alias("earlier"), F.count("*").alias("n"))
-    met = salted_join(variants, growing(groups.where("n > 1")), ["variant"])
+    met = with_group_aggregates(variants, ["variant"], {"earlier": F.min(place)})
     candidates = store(met.where(F.col("earlier") < place).select(*_PLACE, "earlier").distinct())
     both = F.array(_words(F.col("line")), _words(F.col("original")))
     verified = let(both, lambda words: _within_a_word(words[0], words[1]))

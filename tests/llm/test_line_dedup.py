@@ -6,10 +6,12 @@ import os
 import random
 from collections.abc import Sequence
 from functools import cache
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from skywake.llm import line_dedup
 from skywake.llm.line_dedup import _first_occurrences, _lines, _stretches, remove_duplicate_lines
 from skywake.llm.queries import deduplicated_lines
 from tests.llm import made_up
@@ -140,6 +142,34 @@ def test_lines_share_a_frame_hash_exactly_where_their_stretches_do(tight_spark,
     assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
 
 
+def test_long_lines_that_share_neither_end_are_not_framed(spark, monkeypatch):
+    chance, frame_hashes = random.Random(8), line_dedup._frame_hashes
+    lone = [f"{made_up.prose(chance, n)} LONE {made_up.prose(chance, n)}" for n in (8, 30, 400)]
+    line = made_up.prose(chance, 40)
+    texts = [*lone, line, f"{line} again", f"é{line}", lone[0]]
+
+    def guarded(text, longer, in_words):
+        hashes = frame_hashes(text, longer, in_words)
+        return F.when(text.contains("LONE"), F.raise_error("framed in vain")).otherwise(hashes)
+
+    monkeypatch.setattr(line_dedup, "_frame_hashes", guarded)
+    result = remove_duplicate_lines(made_up.documents(spark, texts), shared_words=9)
+    assert made_up.by_id(result, *COLUMNS) == brute_force(texts, 1, 9)
+
+
+def test_no_edit_is_missed_where_the_ends_of_a_line_meet(spark):
+    # Made-up pairs of lines that differ only in the middle, by a typo, a word or stray spacing.
+    middles = [" ", "\t", "    ", " \f\r ", " ab ", " a b ", " a\vb ", " a  b ", " xyz ", "é", ""]
+    chance, texts = random.Random(9), []
+    sizes = [line_dedup._END_WORDS + more for more in (-1, 0, 1)]
+    for before, after, pair in product(sizes, sizes, permutations(middles, 2)):
+        start, end = made_up.prose(chance, before), made_up.prose(chance, after)
+        texts.append("\n".join(start + middle + end for middle in pair))
+    result = remove_duplicate_lines(made_up.documents(spark, texts), shared_words=9)
+    expected = {doc_id: brute_force([text], 1, 9)[0] for doc_id, text in enumerate(texts)}
+    assert made_up.by_id(result, *COLUMNS) == expected
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = made_up.prose(random.Random(6), 50_000)
     texts = [line, f"{line[:-9]}é{line[-8:]}", f"é{line[1:-1]}é"]
